@@ -32,7 +32,7 @@ def split_cells(record: Column) -> Column:
 
 
 def without_byte_order_mark(header: Column) -> Column:
-    return F.regexp_replace(header, r"\A﻿", "")
+    return F.regexp_replace(header, r"\A\ufeff", "")
 
 
 def located_lines(text: DataFrame) -> DataFrame:

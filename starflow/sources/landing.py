@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow import rules
 from starflow.operators.frames import empty_frame, union_all
 from starflow.runtime import files
 from starflow.sources.delimited import TEXT_OPTIONS, assemble_records, located_lines
@@ -56,17 +55,15 @@ def read_landing(spark: SparkSession, landing_dir: str, skip: Collection[date] =
 
 def read_delivery(spark: SparkSession, paths: Mapping[str, str], delivered_on: date) -> DataFrame:
     """The records of one delivery, from a path per feed. An absent path is an absent feed."""
-    return union_all(
-        assemble_records(
-            _scan(spark, [path] if files.exists(spark, path) else []),
-            {
-                "delivered_on": F.lit(delivered_on),
-                "feed": F.lit(feed),
-                "file_id": _file_id(F.substring_index("path", "/", -1)),
-            },
-        )
+    day, file_id = F.lit(delivered_on), _file_id(F.substring_index("path", "/", -1))
+    feeds = (
+        assemble_records(_scan(spark, [path]), dict(zip(FILE_KEY, (day, F.lit(feed), file_id))))
         for feed, path in paths.items()
+        if files.exists(spark, path)
     )
+    # This row of no feed gets the delivery checked and reported even if no file came at all.
+    expected = spark.range(1).select(day, F.lit(""), "id", "id", F.lit(""))
+    return union_all([expected.toDF(*FILE_KEY, "record_no", "text"), *feeds])
 
 
 def stream_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
