@@ -1,6 +1,6 @@
 """Load sales feeds into a star warehouse, and run checks and reports.
 
-The exit status is 1 if a delivery or a batch was not loaded, so that a scheduler can raise an alert.
+The exit status is 1 if a delivery or a batch was not loaded, so that a scheduler notices.
 """
 
 import argparse
@@ -14,6 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from starflow.jobs import inputs
 from starflow.jobs.catalog import JOBS
 from starflow.plans.backfill import backfill
 from starflow.plans.cleaning import clean_rows
@@ -28,7 +29,6 @@ from starflow.sinks.database import Database
 from starflow.sinks.warehouse import Warehouse
 from starflow.sources.feeds import MissingColumnsError, read_feeds, stream_feeds
 from starflow.sources.landing import read_delivery
-from starflow.sources.tables import read_star
 from starflow.streaming.load import load_stream
 from starflow.streaming.runner import StreamJob
 
@@ -37,7 +37,7 @@ _OPTIONS = {
     "mon": {"required": True, "help": "path of the monitors feed"},
     "mob": {"required": True, "help": "path of the mobile devices feed"},
     "day": {"required": True, "type": date.fromisoformat, "help": "day of delivery, yyyy-MM-dd"},
-    "data": {"required": True, "help": "folder of <table>.parquet"},
+    "data": {"required": True, "help": "folder of <table>.parquet, or a warehouse"},
     "warehouse": {"required": True, "help": "folder of the Parquet warehouse"},
     "backups": {"required": True, "help": "folder for the batch's backups"},
     "load-id": {"required": True, "help": "name of the load; use it again to restart"},
@@ -46,6 +46,8 @@ _OPTIONS = {
     "per-commit": {"type": int, "help": "deliveries to load in each commit (default: all)"},
     "state": {"required": True, "help": "folder for the stream's checkpoint"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+    "version": {"required": True, "type": int, "help": "the last version that was right"},
+    "keep": {"default": 10, "type": int, "help": "versions that must stay readable (default: 10)"},
     "output": {"help": "folder for the job's tables and its result (default: show the result)"},
 }
 
@@ -73,7 +75,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse from six existing star tables."""
-    Warehouse(spark, args.warehouse).import_tables(read_star(spark, args.data))
+    Warehouse(spark, args.warehouse).import_tables(inputs.stored(spark, args.data))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,6 +97,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     load_stream(raw, Warehouse(spark, args.warehouse), StreamJob(args.state, args.every))
 
 
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo all loads after a version of the warehouse."""
+    Warehouse(spark, args.warehouse).roll_back(args.version)
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that the warehouse's latest versions no longer need."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
+        print(folder)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder."""
     job = JOBS[args.name]
@@ -114,6 +127,8 @@ _COMMANDS = {
     "load": (_load, ["mon", "mob", "warehouse", "backups", "load-id"]),
     "backfill": (_backfill, ["mon", "mob", "warehouse", "per-commit"]),
     "stream": (_stream, ["mon", "mob", "warehouse", "state", "every"]),
+    "roll-back": (_roll_back, ["warehouse", "version"]),
+    "unused": (_unused, ["warehouse", "keep"]),
 }
 
 

@@ -1,5 +1,6 @@
 """Missing values, numerals and spelling variants in raw text cells."""
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -10,13 +11,18 @@ from starflow import rules
 # Spark's own cast also reads "5d", "0x1p3" and "Infinity", so text is screened by this first.
 NUMERAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
-_MISSING_LIST = ", ".join(f"'{spelling}'" for spelling in rules.MISSING_SPELLINGS)
 _BIGINT_BOUND = float(2**63)
 
 
+def sql_list(texts: Iterable[str]) -> str:
+    """Texts as a SQL list in parentheses. One parse is much faster than a JVM call per literal."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return "(" + ", ".join(f"'{text}'" for text in escaped) + ")"
+
+
 def null_if_missing(name: str) -> Column:
     """The named text column, with every spelling of a missing value turned into null."""
-    return F.expr(f"IF(`{name}` IN ({_MISSING_LIST}), NULL, `{name}`)")
+    return F.expr(f"IF(`{name}` IN {sql_list(rules.MISSING_SPELLINGS)}, NULL, `{name}`)")
 
 
 def numeral(cell: Column) -> Column:

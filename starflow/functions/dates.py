@@ -38,6 +38,11 @@ def date_form(cell: Column) -> Column:
     )
 
 
+def compact_date(day: Column) -> Column:
+    """A day of a four-digit year as yyyyMMdd, without the cost and time zone of a formatter."""
+    return (F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).cast("string")
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

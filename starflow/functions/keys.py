@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starflow import rules
+from starflow.functions.dates import compact_date
 
 UNDATED = "undated"
 
@@ -20,7 +21,7 @@ def business_key(
         separator,
         product,
         separator,
-        F.replace(day.cast("string"), F.lit("-")),
+        compact_date(day),
         separator,
         units.cast("string"),
     )
@@ -34,5 +35,5 @@ def invoice_line(key: Column) -> Column:
 
 def key_month(key: Column) -> Column:
     """The yyyyMM inside a key. It depends on the key alone, so a fact never changes month."""
-    month = F.regexp_extract(F.substring_index(key, "_", -2), r"\A(\d{6})\d\d_", 1)
-    return F.coalesce(F.nullif(month, F.lit("")), F.lit(UNDATED))
+    ending = F.substring_index(key, "_", -2)
+    return F.when(ending.rlike(r"\A\d{8}_"), F.substring(ending, 1, 6)).otherwise(UNDATED)

@@ -43,7 +43,7 @@ def resolve_reseller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the star is built from: typed, filtered and with their business key."""
-    return inputs.clean(spark, data_dir).drop("arrival")
+    return cleaning.clean_rows(inputs.raw(spark, data_dir)).drop("arrival")
 
 
 def quarantine_filtered_rows(

@@ -6,6 +6,7 @@ from starflow.jobs import inputs
 from starflow.plans.extract import check_deliveries, describe_files, extract
 from starflow.plans.star import facts_with_natural_keys
 from starflow.plans.weekly_run import RUN_LOG, RunResult, run_landing
+from starflow.quality.feeds import header_changes
 from starflow.runtime.parallel import together
 from starflow.sources.landing import archived_records, read_landing
 from starflow.sources.tables import ARCHIVED_LINES, read_input
@@ -17,6 +18,12 @@ def check_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_deliveries(describe_files(records))
 
 
+def feed_header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that a feed added, dropped or moved from one delivery to its next."""
+    records = archived_records(read_input(spark, data_dir, ARCHIVED_LINES))
+    return header_changes(describe_files(records))
+
+
 def extract_feed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

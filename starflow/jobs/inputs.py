@@ -1,27 +1,31 @@
 """The inputs that jobs share."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.model import TABLES, Table
+from starflow.model import TABLES, Star, Table
 from starflow.operators.frames import highest
 from starflow.plans.cleaning import clean_rows, current_sales, loadable_rows
 from starflow.runtime import files
 from starflow.runtime.scratch import new_workspace
+from starflow.runtime.sizing import spread_if_small
 from starflow.sinks.warehouse import Warehouse
 from starflow.sources.feeds import read_feeds
 from starflow.sources.landing import restore_landing
-from starflow.sources.tables import ARCHIVED_LINES, feed_paths, read_input, read_star, read_table
+from starflow.sources.tables import ARCHIVED_LINES, feed_paths, read_input, read_star
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feeds(spark, feed_paths(data_dir))
 
 
+def spread_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows for a job that does enough work on each to want all cores even for a small feed."""
+    return spread_if_small(raw(spark, data_dir), "row_id")
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_rows(raw(spark, data_dir))
+    return clean_rows(spread_raw(spark, data_dir))
 
 
 def loadable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,23 +37,33 @@ def sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return current_sales(loadable(spark, data_dir), *columns)
 
 
+def stored(spark: SparkSession, data_dir: str, *tables: Table) -> Star:
+    """Some or all stored star tables: a warehouse's latest version, if the folder is one."""
+    snapshot = Warehouse(spark, data_dir).snapshot()
+    if snapshot.version:
+        return {table: snapshot.read(table.name) for table in tables or TABLES}
+    return read_star(spark, data_dir, tables or TABLES)
+
+
+def stored_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return stored(spark, data_dir, table)[table]
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_workspace(spark, "output")
 
 
-def warehouse_copy(
-    spark: SparkSession, data_dir: str, folder: str, tables: Iterable[Table] = TABLES
-) -> Warehouse:
+def warehouse_copy(spark: SparkSession, data_dir: str, folder: str, *tables: Table) -> Warehouse:
     """The warehouse in an output folder, which starts as a copy of the stored tables."""
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     if warehouse.snapshot().version == 0:
-        warehouse.import_tables(read_star(spark, data_dir, tables))
+        warehouse.import_tables(stored(spark, data_dir, *tables))
     return warehouse
 
 
 def is_unstored(spark: SparkSession, data_dir: str, table: Table) -> Column:
     """Whether a row of a warehouse copy was added, as its key lies above all stored ones."""
-    last_key = highest(read_table(spark, data_dir, table), table.key)
+    last_key = highest(stored_table(spark, data_dir, table), table.key)
     return F.lit(True) if last_key is None else F.col(table.key) > last_key
 
 

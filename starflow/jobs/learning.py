@@ -10,15 +10,16 @@ from starflow.learning.demand import forecast_demand
 from starflow.learning.product_types import backtest_types
 from starflow.learning.recommendations import backtest_recommendations
 from starflow.learning.segments import segment_by_mix
+from starflow.model import DATES, FACTS
 from starflow.plans.cleaning import consolidate
-from starflow.sources.tables import read_star
 
 
 def forecast_product_demand(
     spark: SparkSession, data_dir: str, test_from: date = date(2025, 3, 10)
 ) -> DataFrame:
     """Each product's forecast for four weeks, beside what was sold and a naive forecast."""
-    return forecast_demand(read_star(spark, data_dir), test_from)
+    star = inputs.stored(spark, data_dir, FACTS, DATES)
+    return forecast_demand(star, test_from)
 
 
 def predict_product_type(

@@ -13,13 +13,13 @@ from starflow.plans.cleaning import current_sales
 from starflow.plans.enrichment import fill_master_ids, fill_partner_ids
 from starflow.plans.staging import publish_staged
 from starflow.plans.star import Batch, facts_with_natural_keys
-from starflow.quality.warehouse import table_totals
+from starflow.quality.warehouse import fact_changes, table_totals
 from starflow.runtime.parallel import together
 from starflow.runtime.scratch import materialize
 from starflow.sinks.database import Database, embedded_database
 from starflow.sinks.export import export_sales
 from starflow.sinks.warehouse import Warehouse
-from starflow.sources.tables import STAGED_FACTS, read_input, read_star
+from starflow.sources.tables import STAGED_FACTS, read_input
 
 _LOAD_ID = "feeds"
 
@@ -29,7 +29,7 @@ def load_initial_warehouse(
 ) -> DataFrame:
     """The fact table of a new warehouse that is filled from the feeds alone."""
     warehouse = Warehouse(spark, f"{inputs.output_folder(spark, output_dir)}/warehouse")
-    loaded = load.load_feeds(inputs.raw(spark, data_dir), warehouse, _LOAD_ID)
+    loaded = load.load_feeds(inputs.spread_raw(spark, data_dir), warehouse, _LOAD_ID)
     return facts_with_natural_keys(loaded.star())
 
 
@@ -47,13 +47,14 @@ def load_resume_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A recovery drill: abandon a load before its facts, start it again, and total the tables."""
-    warehouse, batch = _warehouse_and_batch(spark, data_dir, inputs.output_folder(spark, output_dir))
+    folder = inputs.output_folder(spark, output_dir)
+    warehouse, batch = _warehouse_and_batch(spark, data_dir, folder)
     abandoned = warehouse.begin(_LOAD_ID)
     load.write_members(plan_members(batch, abandoned.star(months=())), abandoned)
 
     reopened = Warehouse(spark, warehouse.root)
-    loaded = load.load_feeds(inputs.raw(spark, data_dir), reopened, _LOAD_ID)
-    return table_totals(loaded.star(), read_star(spark, data_dir)).drop("with_project")
+    loaded = load.load_feeds(inputs.spread_raw(spark, data_dir), reopened, _LOAD_ID)
+    return table_totals(loaded.star(), inputs.stored(spark, data_dir)).drop("with_project")
 
 
 def backfill_deliveries(
@@ -61,12 +62,23 @@ def backfill_deliveries(
 ) -> DataFrame:
     """Load the feeds' backlog of deliveries, and return the ledger of what each one did."""
     warehouse = inputs.warehouse_copy(spark, data_dir, inputs.output_folder(spark, output_dir))
-    return backfill(inputs.raw(spark, data_dir), warehouse)
+    return backfill(inputs.spread_raw(spark, data_dir), warehouse)
 
 
 def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the facts that loading the feeds would insert or change, and in which columns."""
-    return preview_changes(inputs.loadable(spark, data_dir), read_star(spark, data_dir))
+    star = inputs.stored(spark, data_dir, FACTS, *FACT_DIMENSIONS)
+    return preview_changes(inputs.loadable(spark, data_dir), star)
+
+
+def load_change_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the feeds, and return only the facts that a downstream copy has to insert or update."""
+    folder = inputs.output_folder(spark, output_dir)
+    warehouse, batch = _warehouse_and_batch(spark, data_dir, folder)
+    before = warehouse.snapshot()
+    return fact_changes(before, load.load_batch(batch, warehouse, load_id=_LOAD_ID))
 
 
 def append_product_dimension(
@@ -88,7 +100,7 @@ def publish_staged_facts(
 ) -> DataFrame:
     """The fact table after the staged batch is upserted, with what happened to each row."""
     folder = inputs.output_folder(spark, output_dir)
-    warehouse = inputs.warehouse_copy(spark, data_dir, folder, (FACTS, *FACT_DIMENSIONS))
+    warehouse = inputs.warehouse_copy(spark, data_dir, folder, FACTS, *FACT_DIMENSIONS)
     return publish_staged(read_input(spark, data_dir, STAGED_FACTS), warehouse, "staged")
 
 
@@ -102,7 +114,7 @@ def publish_star_to_database(
 
     Without a ``database`` an embedded one is used, which only a local session can reach.
     """
-    folder, stored = inputs.output_folder(spark, output_dir), read_star(spark, data_dir)
+    folder, stored = inputs.output_folder(spark, output_dir), inputs.stored(spark, data_dir)
     with nullcontext(database) if database else embedded_database(spark) as target:
         batch, _ = together(
             spark,
@@ -113,9 +125,12 @@ def publish_star_to_database(
         return materialize(table_totals(target.star(), stored))
 
 
-def fill_partner_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fill_partner_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the feeds, then link their facts to the reseller and distributor dimensions."""
-    warehouse, batch = _warehouse_and_batch(spark, data_dir, inputs.output_folder(spark, output_dir))
+    folder = inputs.output_folder(spark, output_dir)
+    warehouse, batch = _warehouse_and_batch(spark, data_dir, folder)
     sales, _ = together(
         spark,
         lambda: materialize(current_sales(batch.rows, "cnpj_revenda", "distributor")),
@@ -134,23 +149,28 @@ def fill_customer_root_and_sku_ids(
     folder = inputs.output_folder(spark, output_dir)
     warehouse, sales = together(
         spark,
-        lambda: inputs.warehouse_copy(spark, data_dir, folder, (FACTS, PRODUCTS)),
+        lambda: inputs.warehouse_copy(spark, data_dir, folder, FACTS, PRODUCTS),
         lambda: materialize(inputs.sales(spark, data_dir, "end_customer_code")),
     )
     facts = fill_master_ids(sales, warehouse).read(FACTS.name)
     return facts.select("fato_id", "chave_negocio", "produto_key", "id_cf_raiz", "id_skus")
 
 
-def export_flat_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_flat_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the stored star as one wide table by year and month, and read it back."""
-    return export_sales(read_star(spark, data_dir), inputs.output_folder(spark, output_dir))
+    star = inputs.stored(spark, data_dir, FACTS, *FACT_DIMENSIONS)
+    return export_sales(star, inputs.output_folder(spark, output_dir))
 
 
 def _batch(spark: SparkSession, data_dir: str, folder: str) -> Batch:
-    return load.admit_rows(materialize(inputs.clean(spark, data_dir)), f"{folder}/unloadable_rows")
+    return load.admit_rows(inputs.clean(spark, data_dir), f"{folder}/unloadable_rows")
 
 
-def _warehouse_and_batch(spark: SparkSession, data_dir: str, folder: str) -> tuple[Warehouse, Batch]:
+def _warehouse_and_batch(
+    spark: SparkSession, data_dir: str, folder: str
+) -> tuple[Warehouse, Batch]:
     warehouse, batch = together(
         spark,
         lambda: inputs.warehouse_copy(spark, data_dir, folder),
@@ -160,6 +180,7 @@ def _warehouse_and_batch(spark: SparkSession, data_dir: str, folder: str) -> tup
 
 
 def _append(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> DataFrame:
-    warehouse = inputs.warehouse_copy(spark, data_dir, inputs.output_folder(spark, output_dir), [table])
+    folder = inputs.output_folder(spark, output_dir)
+    warehouse = inputs.warehouse_copy(spark, data_dir, folder, table)
     members = load.append_dimension(inputs.loadable(spark, data_dir), warehouse, table)
     return members.read(table.name).withColumn("is_new", inputs.is_unstored(spark, data_dir, table))

@@ -8,12 +8,11 @@ from starflow.plans.star import build_dimension, transform
 from starflow.quality.dimensions import batch_key_map, reseller_history
 from starflow.runtime.scratch import materialize
 from starflow.sinks.backups import list_members, read_backup, write_backup
-from starflow.sources.tables import read_star
 
 
 def transform_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact batch of the star that both feeds make."""
-    return transform(inputs.raw(spark, data_dir))[FACTS].drop("delivered_on")
+    return transform(inputs.spread_raw(spark, data_dir))[FACTS].drop("delivered_on")
 
 
 def build_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def build_distributor_dimension(spark: SparkSession, data_dir: str) -> DataFrame
 def remap_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the batch's own member keys to those of the warehouse once it is loaded."""
     clean = materialize(inputs.clean(spark, data_dir))
-    return batch_key_map(clean, read_star(spark, data_dir, DIMENSIONS))
+    return batch_key_map(clean, inputs.stored(spark, data_dir, *DIMENSIONS))
 
 
 def reseller_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def backup_fact_snapshot(
 ) -> DataFrame:
     """Replace the backup of the fact batch, and read it back."""
     folder = inputs.output_folder(spark, output_dir)
-    write_backup(spark, {FACTS: transform(inputs.raw(spark, data_dir))[FACTS]}, folder)
+    write_backup(spark, {FACTS: transform(inputs.spread_raw(spark, data_dir))[FACTS]}, folder)
     return read_backup(spark, folder, [FACTS])[FACTS]
 
 
@@ -66,6 +65,6 @@ def backup_dimension_snapshots(
 ) -> DataFrame:
     """Replace the backups of the batch's five dimensions, and list the members in them."""
     folder = inputs.output_folder(spark, output_dir)
-    star = transform(inputs.raw(spark, data_dir))
+    star = transform(inputs.spread_raw(spark, data_dir))
     write_backup(spark, {dimension: star[dimension] for dimension in DIMENSIONS}, folder)
     return list_members(spark, folder)

@@ -1,18 +1,18 @@
-"""Jobs that check constraints and report on data quality. A check that passes returns no rows."""
+"""Jobs that check constraints and report on data quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.jobs import inputs
-from starflow.model import FACT_DIMENSIONS, FACTS
+from starflow.model import DISTRIBUTORS, FACT_DIMENSIONS, FACTS, PRODUCTS, RESELLERS
 from starflow.operators.constraints import broken_cells
 from starflow.operators.frames import union_all
 from starflow.plans.staging import STAGED_RULES
 from starflow.plans.star import prepare_batch
 from starflow.plans.validation import batch_violations, orphan_facts
-from starflow.quality import dimensions, facts, feeds
+from starflow.quality import dimensions, facts, feeds, warehouse
 from starflow.runtime.scratch import materialize
-from starflow.sources.tables import STAGED_FACTS, read_input, read_star, read_table
+from starflow.sources.tables import STAGED_FACTS, read_input
 
 
 def validate_star_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +42,19 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension keys that stored or staged facts use but no member has."""
-    members = read_star(spark, data_dir, FACT_DIMENSIONS)
+    members = inputs.stored(spark, data_dir, *FACT_DIMENSIONS)
     orphans = {
-        FACTS.name: orphan_facts(read_table(spark, data_dir, FACTS), members),
+        FACTS.name: orphan_facts(inputs.stored_table(spark, data_dir, FACTS), members),
         STAGED_FACTS: orphan_facts(read_input(spark, data_dir, STAGED_FACTS), members, "staged_id"),
     }
     return union_all(rows.select(F.lit(t).alias("table_name"), "*") for t, rows in orphans.items())
 
 
+def audit_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared constraint of the six stored tables, with the rows that break it, if any."""
+    return warehouse.audit(inputs.stored(spark, data_dir))
+
+
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates, products and distributors about which the feed rows disagree."""
     return dimensions.attribute_conflicts(inputs.clean(spark, data_dir))
@@ -57,12 +62,14 @@ def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookalike_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product codes and distributor names that differ only in case or outer spaces."""
-    return dimensions.lookalike_keys(inputs.clean(spark, data_dir), read_star(spark, data_dir))
+    star = inputs.stored(spark, data_dir, PRODUCTS, DISTRIBUTORS)
+    return dimensions.lookalike_keys(inputs.clean(spark, data_dir), star)
 
 
 def stored_dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored product and reseller attributes that the latest feed rows contradict."""
-    return dimensions.attribute_drift(inputs.clean(spark, data_dir), read_star(spark, data_dir))
+    star = inputs.stored(spark, data_dir, PRODUCTS, RESELLERS)
+    return dimensions.attribute_drift(inputs.clean(spark, data_dir), star)
 
 
 def business_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +79,12 @@ def business_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines that are stored again under a corrected quantity, and the excess units."""
-    return facts.corrected_lines(read_table(spark, data_dir, FACTS))
+    return facts.corrected_lines(inputs.stored_table(spark, data_dir, FACTS))
 
 
 def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sales whose quantity is implausibly large for their product."""
-    return facts.outsize_quantities(read_table(spark, data_dir, FACTS))
+    return facts.outsize_quantities(inputs.stored_table(spark, data_dir, FACTS))
 
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +97,11 @@ def feed_quality_by_distributor(spark: SparkSession, data_dir: str) -> DataFrame
     return feeds.distributor_scores(inputs.raw(spark, data_dir))
 
 
+def recoverable_filtered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distributor, the rows and units that the filters drop for a mere slip of spelling."""
+    return feeds.near_misses(inputs.raw(spark, data_dir))
+
+
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every sales column of both feeds."""
     return feeds.column_profile(inputs.raw(spark, data_dir))
@@ -97,7 +109,9 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's reported units grew as late sales came in."""
-    return feeds.restatements(inputs.raw(spark, data_dir), read_table(spark, data_dir, FACTS))
+    return feeds.restatements(
+        inputs.raw(spark, data_dir), inputs.stored_table(spark, data_dir, FACTS)
+    )
 
 
 def distributor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starflow.jobs import inputs
-from starflow.model import DISTRIBUTORS, RESELLERS
+from starflow.model import DATES, DISTRIBUTORS, FACT_DIMENSIONS, FACTS, PRODUCTS, RESELLERS
 from starflow.reports import estimates, identity, network, partners, products, sales
-from starflow.sources.tables import read_star, read_table
 
 
 def units_by_month_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,32 +14,38 @@ def units_by_month_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fiscal_week_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sell-out and sell-through by fiscal week and product type, with subtotals."""
-    return sales.weekly_rollup(read_star(spark, data_dir))
+    star = inputs.stored(spark, data_dir, FACTS, *FACT_DIMENSIONS)
+    return sales.weekly_rollup(star)
 
 
 def project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, duration and leading product of each stored sales project."""
-    return sales.project_totals(read_star(spark, data_dir))
+    star = inputs.stored(spark, data_dir, FACTS, DATES, PRODUCTS)
+    return sales.project_totals(star)
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best sellers of each month and product type."""
-    return products.monthly_best_sellers(read_star(spark, data_dir))
+    star = inputs.stored(spark, data_dir, FACTS, DATES, PRODUCTS)
+    return products.monthly_best_sellers(star)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's class, A, B or C, by its cumulative share of units."""
-    return products.abc_classes(read_star(spark, data_dir))
+    star = inputs.stored(spark, data_dir, FACTS, PRODUCTS)
+    return products.abc_classes(star)
 
 
 def product_weekly_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's weekly units, four-week run rate and units a year before."""
-    return products.run_rates(read_star(spark, data_dir))
+    star = inputs.stored(spark, data_dir, FACTS, DATES)
+    return products.run_rates(star)
 
 
 def product_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trend line through each product's weekly units, to spot rising and fading ones."""
-    return products.demand_trends(read_star(spark, data_dir))
+    star = inputs.stored(spark, data_dir, FACTS, DATES)
+    return products.demand_trends(star)
 
 
 def products_invoiced_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +72,12 @@ def reseller_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return partners.cohort_retention(inputs.sales(spark, data_dir, *columns))
 
 
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return, with the reseller's latest purchase of that product and the days in between."""
+    columns = ("cnpj_revenda", "pn", "salesdate", "qty")
+    return partners.returns_with_last_sale(inputs.sales(spark, data_dir, *columns))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of twenty sales per distributor, to check against invoices."""
     columns = ("distributor", "salesdate", "qty")
@@ -75,12 +86,12 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_reseller_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored resellers in one city whose names are at most two edits apart."""
-    return identity.similar_names(read_table(spark, data_dir, RESELLERS))
+    return identity.similar_names(inputs.stored_table(spark, data_dir, RESELLERS))
 
 
 def reseller_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored resellers grouped into businesses, by company root and by name and city."""
-    return identity.business_groups(read_table(spark, data_dir, RESELLERS))
+    return identity.business_groups(inputs.stored_table(spark, data_dir, RESELLERS))
 
 
 def resale_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +112,8 @@ def approx_active_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and large order sizes per month and product type."""
-    return estimates.order_size_quantiles(read_star(spark, data_dir))
+    star = inputs.stored(spark, data_dir, FACTS, DATES, PRODUCTS)
+    return estimates.order_size_quantiles(star)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +123,5 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distributor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated resellers that each pair of stored distributors has in common."""
-    distributors = read_table(spark, data_dir, DISTRIBUTORS)
+    distributors = inputs.stored_table(spark, data_dir, DISTRIBUTORS)
     return estimates.distributor_overlap(inputs.clean(spark, data_dir), distributors)

@@ -10,7 +10,7 @@ from starflow.model import FACTS, RESELLERS
 from starflow.plans.changes import SALE_COLUMNS
 from starflow.plans.star import facts_with_natural_keys
 from starflow.sources.feeds import stream_feeds
-from starflow.sources.tables import feed_paths, read_table
+from starflow.sources.tables import feed_paths
 from starflow.streaming import monitors
 from starflow.streaming.duplicates import track_cross_feed_duplicates
 from starflow.streaming.ingest import ingest_landing
@@ -49,7 +49,9 @@ def stream_new_resellers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Resellers that appear in the feeds but not in the stored dimension."""
-    stored, job = read_table(spark, data_dir, RESELLERS), _job(spark, output_dir, "resellers")
+    stored, job = inputs.stored_table(spark, data_dir, RESELLERS), _job(
+        spark, output_dir, "resellers"
+    )
     return monitors.track_new_resellers(_raw(spark, data_dir), stored, job)
 
 

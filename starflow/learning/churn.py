@@ -15,7 +15,9 @@ FEATURES = ("recency_days", "active_days", "products")
 RIDGE_PENALTY = 0.01
 
 
-def buying_profiles(clean: DataFrame, first_day: date, last_day: date, quiet_days: int) -> DataFrame:
+def buying_profiles(
+    clean: DataFrame, first_day: date, last_day: date, quiet_days: int
+) -> DataFrame:
     """The features of each reseller that bought in the period, and whether it then went quiet."""
     day = F.col("salesdate")
     purchases = clean.where("tier2_code IS NOT NULL AND qty > 0").where(
@@ -34,7 +36,9 @@ def buying_profiles(clean: DataFrame, first_day: date, last_day: date, quiet_day
     )
 
 
-def score_churn(clean: DataFrame, first_day: date, last_day: date, quiet_days: int = 56) -> DataFrame:
+def score_churn(
+    clean: DataFrame, first_day: date, last_day: date, quiet_days: int = 56
+) -> DataFrame:
     """Buying profiles with the churn_probability of a logistic regression fitted to all of them."""
     profiles = checkpoint(buying_profiles(clean, first_day, last_day, quiet_days))
     return profiles.withColumn("churn_probability", _fit(profiles))

@@ -21,11 +21,6 @@ GRAM_LENGTHS = (3, 4, 5)
 # A rule is judged as if this many further codes had contradicted it, so rare n-grams count little.
 DOUBT = 3
 
-_LABEL = (
-    f"CASE WHEN product_type IN {rules.PRODUCT_TYPES} THEN product_type"
-    f" WHEN product_type IS NOT NULL THEN '{OTHER}' END AS label"
-)
-
 
 def _with_grams(codes: DataFrame) -> DataFrame:
     """One row per n-gram of pn. The empty n-gram, which every code has, is the fallback rule."""
@@ -69,9 +64,12 @@ def backtest_types(consolidated: DataFrame, test_from: date) -> DataFrame:
     def commonest(period: str) -> str:
         return f"min_by(label, struct(-count, label)) FILTER (WHERE {period} AND label IS NOT NULL)"
 
+    kind = F.col("product_type")
+    label = F.when(kind.isin(*rules.PRODUCT_TYPES), kind).when(kind.isNotNull(), OTHER)
     codes = materialize(
         consolidated.where("pn IS NOT NULL")
-        .groupBy("pn", (F.col("delivered_on") >= test_from).alias("is_later"), F.expr(_LABEL))
+        .withColumns({"is_later": F.col("delivered_on") >= test_from, "label": label})
+        .groupBy("pn", "is_later", "label")
         .count()
         .groupBy("pn")
         .agg(

@@ -55,7 +55,9 @@ def recommend(bought: DataFrame, count: int) -> DataFrame:
         .where("past_taken > 0")
     )
     choices = top_per_key(free, ["tier2_code"], ["place"], count, "choice_no")
-    return lookup(choices, rankings, ["peers", "place"], "inner").select("tier2_code", "choice_no", "pn")
+    return lookup(choices, rankings, ["peers", "place"], "inner").select(
+        "tier2_code", "choice_no", "pn"
+    )
 
 
 def _peer_rankings(owned: DataFrame) -> DataFrame:

@@ -26,10 +26,14 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
         .groupBy("item")
         .agg(F.sort_array(F.collect_list("basket")).alias("largest"))
         .where(F.size("largest") == min_baskets)
-        .selectExpr("item", "largest[0] AS last_paired", f"slice(largest, 2, {min_baskets}) AS held")
+        .selectExpr(
+            "item", "largest[0] AS last_paired", f"slice(largest, 2, {min_baskets}) AS held"
+        )
     )
     paired = materialize(
-        lookup(lines, held_back, ["item"], "inner").where("basket <= last_paired").select(lines.columns)
+        lookup(lines, held_back, ["item"], "inner")
+        .where("basket <= last_paired")
+        .select(lines.columns)
     )
     candidates = (
         tiled_join(_side(paired, "a", "basket"), _side(paired, "b", "basket"), ["basket"])

@@ -34,3 +34,9 @@ def highest(rows: DataFrame, column: str):
 def sum_where(condition: Column, amount: Column) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet the condition, 0 if none does."""
     return F.sum(F.when(condition, amount).otherwise(0))
+
+
+def differing_fields(one: str, other: str, fields: Iterable[str]) -> Column:
+    """The names, joined by ',', of the fields in which two struct columns differ."""
+    names = (f"IF({one}.{name} <=> {other}.{name}, NULL, '{name}')" for name in fields)
+    return F.concat_ws(",", *map(F.expr, names))

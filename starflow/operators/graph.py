@@ -8,7 +8,7 @@ large share of all edges is spread over many tasks. Each algorithm runs until it
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.operators.frames import union_all
@@ -26,25 +26,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node merges into
     its first neighbour by a hash, which shrinks any graph, even a long chain, by a constant factor.
     """
-    edges, labels = materialize(edges), None
-    for step in count():
-        ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-        # The first pass goes by plain ids, which at once closes every star around its lowest id.
-        node, other = (
-            f"struct({f'xxhash64({step}, {end})' if step else 0} AS rank, {end} AS id)"
-            for end in ends.columns
+    edges = materialize(edges)
+    # The first pass goes by plain ids, which at once closes every star around its lowest id.
+    labels = _first_neighbours(edges, F.col("neighbour"))
+    edges = _contract(edges, labels)
+    seeds = count()
+    while not edges.isEmpty():
+        merges = _first_neighbours(edges, F.xxhash64(F.lit(next(seeds)), "neighbour"))
+        edges, labels = together(
+            edges.sparkSession,
+            partial(_contract, edges, merges),
+            partial(materialize, _relabel(labels, "component", merges)),
         )
-        merges = materialize(ends.groupBy("node").agg(F.expr(f"min(least({node}, {other})).id")).toDF("node", "component"))
-        if labels is None:
-            edges, labels = _contract(edges, merges), merges
-        else:
-            edges, labels = together(
-                edges.sparkSession,
-                partial(_contract, edges, merges),
-                partial(materialize, _relabel(labels, "component", merges)),
-            )
-        if edges.isEmpty():
-            return labels
+    return labels
+
+
+def _first_neighbours(edges: DataFrame, rank: Column) -> DataFrame:
+    """node and component: the neighbour, or the node itself, with the lowest rank."""
+    ends = "explode(array(source, target))"
+    return materialize(
+        edges.selectExpr("*", f"{ends} AS node")
+        .selectExpr("node", f"{ends} AS neighbour")
+        .groupBy("node")
+        .agg(F.min_by("neighbour", rank).alias("component"))
+    )
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
@@ -71,7 +76,9 @@ def nearest_origins(edges: DataFrame) -> DataFrame:
     )
     links = edges.withColumn("hops", F.lit(1).cast("bigint"))
     inner = materialize(lookup(links, roles.selectExpr("node AS target"), ["target"], "left_semi"))
-    best = roles.where("is_origin").selectExpr("node", "struct(0L AS depth, node AS origin) AS path")
+    best = roles.where("is_origin").selectExpr(
+        "node", "struct(0L AS depth, node AS origin) AS path"
+    )
     while True:
         improved, inner = together(
             edges.sparkSession, partial(_improve, best, inner), partial(_shortcut, inner)
@@ -79,8 +86,8 @@ def nearest_origins(edges: DataFrame) -> DataFrame:
         best = improved.select("node", "path")
         if improved.where("has_changed").isEmpty():
             break
-    reached = best.unionByName(_extend(best, links)).groupBy("node").agg(F.min("path").alias("path"))
-    return reached.select("node", "path.*")
+    paths = best.unionByName(_extend(best, links))
+    return paths.groupBy("node").agg(F.min("path").alias("path")).select("node", "path.*")
 
 
 def _extend(best: DataFrame, links: DataFrame) -> DataFrame:
@@ -90,7 +97,8 @@ def _extend(best: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _improve(best: DataFrame, links: DataFrame) -> DataFrame:
-    offers = union_all([best.selectExpr("*", "path AS known"), _extend(best, links)], True)
+    known = best.withColumn("known", F.col("path"))
+    offers = known.unionByName(_extend(best, links), allowMissingColumns=True)
     has_changed = F.expr("min(path) IS DISTINCT FROM min(known) AS has_changed")
     return materialize(offers.groupBy("node").agg(F.min("path").alias("path"), has_changed))
 
@@ -110,7 +118,7 @@ def _shortcut(links: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
-    """node and score for edges with a positive ``weight``; each within ``tolerance`` of its own size.
+    """node and score for edges with a positive ``weight``, to a relative error of ``tolerance``.
 
     Nodes without out-edges share their score evenly, as the random jump does, so both only scale
     the result. It is enough to give each node one unit, let it flow until no node has more than
@@ -120,7 +128,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     flow = materialize(
-        lookup(edges, totals, ["source"]).select("source", "target", share, F.lit(1.0).alias("mass"))
+        lookup(edges, totals, ["source"]).select(
+            "source", "target", share, F.lit(1.0).alias("mass")
+        )
     )
     gains = [edges.selectExpr("explode(array(source, target)) AS node", "0D AS gain")]
     while True:

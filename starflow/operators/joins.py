@@ -1,39 +1,38 @@
 """Equi-joins that give no task more than its share, whatever the distribution of keys."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.runtime.scratch import materialize
+from starflow.runtime.sizing import fits_broadcast, shuffle_partitions
 
-# Keys with at least this share of the rows are salted, so there are at most 500 of them.
-HOT_SHARE = 0.002
+# Hot keys are found by counting rows in hash buckets: this many per shuffle partition, up to a cap.
+_BUCKETS_PER_PARTITION = 32
+_MAX_BUCKETS = 2**16
 
 # A task of a many-to-many join pairs about this many rows of a key with as many others.
 TILE_ROWS = 2_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    A table that fits is broadcast. Beyond that size the rows of hot keys are spread over all
-    shuffle partitions, and only those keys' table rows are repeated to meet them. ``how`` is
+    A table that fits is broadcast. Beyond that size the rows of hot keys are spread over several
+    tasks, and only the table rows in those keys' buckets are repeated to meet them. ``how`` is
     'left', 'inner', 'left_semi' or 'left_anti'. With ``null_safe``, a null key matches a null key.
     """
     keys = list(on)
     if fits_broadcast(table):
         table = F.broadcast(table)
-    else:
-        rows, table = _salt_hot_keys(rows, table, keys)
+    elif (salts := _salts_per_key(rows, keys)) is not None:
+        # Unlike a random number, a row's partition is the same when a lost task is run again.
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
     if not null_safe:
         return rows.join(table, keys, how).drop("_salt")
@@ -42,18 +41,18 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
 
 
-def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    key_hash = f"xxhash64({', '.join(f'CAST(`{key}` AS STRING)' for key in keys)})"
-    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot) or 'NULL'})")
-    salts = F.when(is_hot, _shuffle_partitions(rows)).otherwise(1)
-    # Unlike a random number, a row's partition is the same when a lost task is run again.
-    return (
-        rows.withColumn("_salt", F.spark_partition_id() % salts),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks to spread a key, in proportion to its rows. None if no key is hot."""
+    partitions = shuffle_partitions(rows)
+    # As text, equal keys hash alike even if one side has a wider type.
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    bucket = F.pmod(key_hash, F.lit(min(_BUCKETS_PER_PARTITION * partitions, _MAX_BUCKETS)))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    quarter_task = sum(sizes.values()) / partitions / 4
+    hot = [f"{b}, {math.ceil(n / quarter_task)}" for b, n in sizes.items() if n > quarter_task]
+    if not hot:
+        return None
+    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
 
 
 def tiled_join(
@@ -90,12 +89,8 @@ def tiled_join(
                 F.expr(f"explode(sequence(0, _{other}_tiles - 1)) AS _{other}_tile"),
             )
             # A fixed count keeps adaptive execution from merging tiles, which only look small.
-            .repartition(_shuffle_partitions(rows), *tile)
+            .repartition(shuffle_partitions(rows), *tile)
         )
 
     pairs = spread(left, "left", "right").join(spread(right, "right", "left").hint("merge"), tile)
     return pairs.drop("_left_tile", "_right_tile")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -66,7 +66,9 @@ def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each named integer amount, its sum up to and including the row."""
-    sliced = checkpoint(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    sliced = checkpoint(
+        rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    )
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     totals = sliced.groupBy("_slice").agg(*sums).collect()
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -93,4 +93,5 @@ def _compare(entries: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
         named = texts.selectExpr(*(f"{c} AS {c}_{side}" for c in ("id", "block", "text")))
         pairs = lookup(pairs, named, [f"id_{side}"])
     distance = F.levenshtein("text_a", "text_b", max_edits).alias("edit_distance")
-    return pairs.where("block_a = block_b").select("id_a", "id_b", distance).where("edit_distance >= 0")
+    compared = pairs.where("block_a = block_b").select("id_a", "id_b", distance)
+    return compared.where("edit_distance >= 0")

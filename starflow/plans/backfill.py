@@ -16,8 +16,7 @@ from starflow.plans.changes import sale_values, stored_sales
 from starflow.plans.cleaning import clean_rows
 from starflow.plans.load import admit_rows, write_batch
 from starflow.runtime.parallel import together
-from starflow.runtime.scratch import materialize
-from starflow.sinks.warehouse import Warehouse, months_of
+from starflow.sinks.warehouse import Warehouse
 
 LEDGER = "delivery_ledger"
 LEDGER_SCHEMA = (
@@ -69,11 +68,11 @@ def backfill(
 def _load_deliveries(raw: DataFrame, days: list[date], warehouse: Warehouse) -> None:
     draft = warehouse.begin(f"backfill-{days[0]}")
     before = warehouse.snapshot(draft.version - 1)
-    clean = materialize(clean_rows(raw.where(F.col("delivered_on").isin(days))))
+    clean = clean_rows(raw.where(F.col("delivered_on").isin(days)))
     batch = admit_rows(clean, warehouse.quarantine_path(draft.load_id))
 
     def write_ledger() -> None:
-        effects = delivery_effects(batch.rows, before.star(months_of(batch.rows)))
+        effects = delivery_effects(batch.rows, before.star(batch.months))
         calendar = warehouse.spark.range(1).select(F.explode(F.lit(days)).alias("delivered_on"))
         # This window has one row per delivery.
         inserted = F.sum("inserted_keys").over(Window.orderBy("delivered_on"))

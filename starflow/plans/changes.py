@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.model import DIMENSIONS, FACTS, Star, Table
-from starflow.operators.frames import highest, union_all
+from starflow.operators.frames import differing_fields, highest, union_all
 from starflow.operators.numbering import number_rows
 from starflow.plans.cleaning import current_sales
 from starflow.plans.star import Batch, with_attributes, with_fact_keys
 from starflow.plans.validation import require_none, star_violations
 from starflow.runtime.parallel import for_each, together
+from starflow.runtime.scratch import materialize
 
 # The columns of a clean row that make its fact, in the order in which changes are reported.
 SALE_COLUMNS = ("salesdate", "salestype", "pn", "qty", "invoice_number", "projeto")
@@ -61,7 +62,7 @@ def with_fact_ids(sales: DataFrame, target: Target, first_seen: str) -> DataFram
 def plan_changes(batch: Batch, target: Target) -> Star:
     """The members to append and the facts to upsert, all under the target's keys.
 
-    The facts also carry is_new, and the arrival and first_arrival of their key. Raises
+    The facts also carry is_new, their row's arrival and their key's first_delivered_on. Raises
     ``ConstraintError`` if any of these rows would break a constraint.
     """
     stored = target.tables
@@ -71,7 +72,10 @@ def plan_changes(batch: Batch, target: Target) -> Star:
         lambda: with_fact_ids(current_sales(batch.rows, *SALE_COLUMNS), target, "first_arrival"),
     )
     dimensions = {d: union_all([stored[d], added[d]], fill_absent=True) for d in DIMENSIONS}
-    changes = {**added, FACTS: with_fact_keys(sales, dimensions)}
+    facts = with_fact_keys(sales, dimensions).selectExpr(
+        *FACTS.columns, "is_new", "arrival", "first_arrival.delivered_on AS first_delivered_on"
+    )
+    changes = {**added, FACTS: materialize(facts)}
     require_none(star_violations(changes, dimensions))
     return changes
 
@@ -89,11 +93,11 @@ def sale_values() -> Column:
 
 def preview_changes(loadable: DataFrame, stored: Star) -> DataFrame:
     """Per business key, whether a load would 'insert' or 'update' it, and in which columns."""
-    differing = (f"IF({name} <=> stored.{name}, NULL, '{name}')" for name in SALE_COLUMNS)
-    changed = F.when(F.isnotnull(FACTS.key), F.concat_ws(",", *map(F.expr, differing)))
+    changed = F.when(F.isnotnull(FACTS.key), differing_fields("sale", "stored", SALE_COLUMNS))
     action = F.when(changed.isNull(), "insert").when(changed == "", "unchanged").otherwise("update")
     return (
         current_sales(loadable, *SALE_COLUMNS)
+        .withColumn("sale", sale_values())
         .join(stored_sales(stored), FACTS.natural_key, "left")
         .select(
             FACTS.natural_key,

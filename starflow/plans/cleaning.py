@@ -7,13 +7,13 @@ without a shuffle, on batches and streams alike.
 
 from dataclasses import replace
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow import rules
-from starflow.functions.cells import null_if_missing, quantity
+from starflow.functions.cells import null_if_missing, quantity, sql_list
 from starflow.functions.dates import sales_date
 from starflow.functions.keys import business_key
 from starflow.functions.tax_ids import bare_tax_id, padded_tax_id
@@ -49,17 +49,6 @@ CLEAN_COLUMNS = (
 # The tax IDs that may identify a row's reseller, by preference. Direct sales have no tier 2.
 RESELLER_SOURCES = ("tier2", "end_customer", "tier1")
 
-# By reason: the raw cell that decides, and the test that it must pass. No test is ever null, and
-# a row without a distributor passes.
-_BUSINESS_FILTERS = {
-    "sales_type": ("salestype", f"salestype IS NOT NULL AND salestype IN {rules.SALES_TYPES}"),
-    "distributor": ("distributor", f"distributor IS DISTINCT FROM '{rules.EXCLUDED_DISTRIBUTOR}'"),
-    "product_type": (
-        "product_type",
-        f"product_type IS NOT NULL AND product_type IN {rules.PRODUCT_TYPES}",
-    ),
-}
-
 # The warehouse field that each clean column has to fit, in the order in which they are tested.
 _DESTINATIONS = (
     FACTS.field("chave_negocio"),
@@ -111,15 +100,25 @@ def reseller_source() -> Column:
     return F.coalesce(*(F.when(F.isnotnull(f"{s}_code"), s) for s in RESELLER_SOURCES))
 
 
-def _filters(day: Column) -> dict[str, tuple[str, Column]]:
-    """For each reason to drop a raw row: the cell that decides, and whether the row passes."""
-    business = {reason: (cell, F.expr(test)) for reason, (cell, test) in _BUSINESS_FILTERS.items()}
-    return {"date": ("salesdate", day.isNotNull()), **business}
+def business_filters() -> dict[str, tuple[str, Column]]:
+    """For each business reason to drop a raw row: the cell that decides, and whether it passes.
+
+    No test is ever null. A missing type fails, but a missing distributor passes.
+    """
+
+    def is_one_of(cell: str, values: tuple[str, ...]) -> Column:
+        return F.expr(f"{cell} IS NOT NULL AND {cell} IN {sql_list(values)}")
+
+    return {
+        "sales_type": ("salestype", is_one_of("salestype", rules.SALES_TYPES)),
+        "distributor": ("distributor", ~is_one_of("distributor", rules.EXCLUDED_DISTRIBUTORS)),
+        "product_type": ("product_type", is_one_of("product_type", rules.PRODUCT_TYPES)),
+    }
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
     """The raw rows with a valid date that pass the business filters, typed and keyed."""
-    wanted = raw.where(" AND ".join(test for _, test in _BUSINESS_FILTERS.values()))
+    wanted = raw.where(reduce(and_, (passes for _, passes in business_filters().values())))
     typed = with_partner_codes(consolidate(wanted)).withColumns(
         {"salesdate": sales_date(F.col("salesdate")), "qty": quantity(F.col("qty"))}
     )
@@ -129,10 +128,11 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
 
 def with_drop_reason(raw: DataFrame) -> DataFrame:
-    """Add why ``clean_rows`` drops a raw row: reason (null if it stays), bad_value, failed_rules."""
+    """Add why a raw row is dropped: reason (null if it stays), bad_value and failed_rules."""
+    filters = {"date": ("salesdate", F.isnotnull("_day")), **business_filters()}
     failures = [
         F.when(~passes, F.struct(F.lit(reason).alias("reason"), F.col(cell).alias("bad_value")))
-        for reason, (cell, passes) in _filters(F.col("_day")).items()
+        for reason, (cell, passes) in filters.items()
     ]
     judged = raw.withColumn("_day", sales_date(F.col("salesdate"))).withColumns(
         {

@@ -28,7 +28,9 @@ def describe_files(records: DataFrame) -> DataFrame:
     """
     has_text = F.col("text") != ""
     # Counting lines by width first leaves a handful of rows per file, however long the file is.
-    widths = records.groupBy(*FILE_KEY, F.array_size(split_cells(F.col("text"))).alias("width")).agg(
+    widths = records.groupBy(
+        *FILE_KEY, F.array_size(split_cells(F.col("text"))).alias("width")
+    ).agg(
         F.count_if(has_text).alias("lines"),
         F.min(F.when(has_text, F.struct("record_no", "text"))).alias("first"),
     )
@@ -51,7 +53,9 @@ def check_deliveries(files: DataFrame) -> DataFrame:
     is_feed = F.col("feed").isin(*rules.FEEDS)
     file_counts = {f"{feed.lower()}_files": feed for feed in rules.FEEDS}
     absent = (
-        F.expr(f"IF(any(feed IN {rules.FEEDS} AND array_contains(header, '{name}')), NULL, '{name}')")
+        F.expr(
+            f"IF(any(feed IN {rules.FEEDS} AND array_contains(header, '{name}')), NULL, '{name}')"
+        )
         for name in _REQUIRED_HEADERS
     )
     status = (

@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame
 
 from starflow.model import DIMENSIONS, FACTS, TABLES, Star, Table
 from starflow.plans.changes import Target, new_members, plan_changes
-from starflow.plans.cleaning import clean_rows, loadable_rows, unloadable_rows
+from starflow.plans.cleaning import clean_rows, with_load_problem
 from starflow.plans.star import Batch, build_star, first_members, prepare_batch
 from starflow.runtime.parallel import for_each, together
 from starflow.runtime.scratch import materialize
 from starflow.sinks.backups import write_backup
 from starflow.sinks.database import Database
-from starflow.sinks.warehouse import Draft, Snapshot, Warehouse, months_of
+from starflow.sinks.warehouse import Draft, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
 
-def plan_load(batch: Batch, draft: Draft, months: Collection[str]) -> Star:
-    """The validated changes that the batch, whose keys fall in ``months``, makes to a draft."""
-    return plan_changes(batch, Target(draft.star(months), draft.last_fact_id))
+def plan_load(batch: Batch, draft: Draft) -> Star:
+    """The changes that a batch makes to a draft. Raises ``ConstraintError`` for unsound ones."""
+    return plan_changes(batch, Target(draft.star(batch.months), draft.last_fact_id))
 
 
 def write_members(changes: Star, draft: Draft) -> None:
@@ -39,20 +39,18 @@ def write_changes(changes: Star, draft: Draft, months: Collection[str]) -> None:
     log.info("Load %s rewrote %d months of facts", draft.load_id, len(months))
 
 
-def write_batch(batch: Batch, draft: Draft) -> Star:
-    """Write a batch to a draft and return the changes. A batch with a violation writes nothing."""
-    months = months_of(batch.rows)
-    changes = plan_load(batch, draft, months)
-    write_changes(changes, draft, months)
-    return changes
+def write_batch(batch: Batch, draft: Draft) -> None:
+    """Write a batch to a draft. A batch with a violation writes nothing."""
+    write_changes(plan_load(batch, draft), draft, batch.months)
 
 
 def admit_rows(clean: DataFrame, quarantine_path: str) -> Batch:
-    """Write the unloadable ones of stored clean rows to quarantine, and make a batch of the rest."""
+    """Write the unloadable ones of some clean rows to quarantine, and make a batch of the rest."""
+    judged = materialize(with_load_problem(clean))
     batch, _ = together(
         clean.sparkSession,
-        lambda: prepare_batch(loadable_rows(clean)),
-        lambda: set_aside(unloadable_rows(clean), quarantine_path),
+        lambda: prepare_batch(judged.where("problem IS NULL").drop("column_name", "problem")),
+        lambda: set_aside(judged.where("problem IS NOT NULL"), quarantine_path),
     )
     return batch
 
@@ -87,7 +85,7 @@ def load_feeds(
 
     After a failure at any point, call it again with the same ``load_id``.
     """
-    batch = admit_rows(materialize(clean_rows(raw)), warehouse.quarantine_path(load_id))
+    batch = admit_rows(clean_rows(raw), warehouse.quarantine_path(load_id))
     return load_batch(batch, warehouse, backup_dir, load_id)
 
 

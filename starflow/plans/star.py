@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow import rules
+from starflow.functions.dates import compact_date
 from starflow.model import (
     DATES,
     DIMENSIONS,
@@ -62,6 +64,12 @@ class Batch:
     members: Mapping[Table, DataFrame]
     split_by: tuple[str, ...] = ()
 
+    @cached_property
+    def months(self) -> list[str]:
+        """The yyyyMM of every sales date, and so of every business key. The calendar bounds it."""
+        months = self.members[DATES].select(F.substring(compact_date(F.col("salesdate")), 1, 6))
+        return sorted(month for (month,) in months.distinct().collect())
+
 
 def first_members(rows: DataFrame, dimension: Table, split_by: Sequence[str] = ()) -> DataFrame:
     """One member per natural key, null included, with its first row's attributes and arrival."""

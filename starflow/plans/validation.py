@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starflow.model import FACT_DIMENSIONS, FACTS, Star
+from starflow.model import FACT_DIMENSIONS, FACTS, Star, Table
 from starflow.operators.constraints import broken_cells, cell_rules, orphan_keys, repeated_keys
 from starflow.operators.frames import union_all
 from starflow.plans.star import Batch
@@ -27,24 +27,24 @@ def cell_violations(star: Star, split_by: Sequence[str] = ()) -> DataFrame:
 
     Declared columns that a table does not have yet, such as its surrogate key, are skipped.
     """
-    broken = union_all(
-        broken_cells(
-            rows, cell_rules(field for field in table.fields if field.name in rows.columns), split_by
-        ).withColumn("table_name", F.lit(table.name))
-        for table, rows in star.items()
-    )
+
+    def broken_in(table: Table, rows: DataFrame) -> DataFrame:
+        present = set(rows.columns)
+        rules = cell_rules(field for field in table.fields if field.name in present)
+        return broken_cells(rows, rules, [*split_by, f"'{table.name}' AS table_name"])
+
+    broken = union_all(broken_in(table, rows) for table, rows in star.items())
     return broken.groupBy(*split_by, *_FINDING).agg(F.count("*").alias("bad_rows"))
 
 
-def key_violations(star: Star) -> DataFrame:
-    """bad_rows per table and key column for 'repeated' surrogate and natural keys."""
+def key_violations(star: Star, surrogate: bool = False) -> DataFrame:
+    """bad_rows per table for 'repeated' natural keys, or else ``surrogate`` keys."""
+    keys = {table: table.key if surrogate else table.natural_key for table in star}
     values = union_all(
-        rows.selectExpr(
+        star[table].selectExpr(
             f"'{table.name}' AS table_name", f"'{key}' AS column_name", f"STRING({key}) AS value"
         )
-        for table, rows in star.items()
-        for key in (table.key, table.natural_key)
-        if key in rows.columns
+        for table, key in keys.items()
     )
     repeated = repeated_keys(values, ["value", "table_name", "column_name"])
     return (
@@ -60,7 +60,7 @@ def orphan_facts(facts: DataFrame, dimensions: Star, row_id: str = FACTS.key) ->
 
 
 def star_violations(star: Star, dimensions: Star) -> DataFrame:
-    """All of the above for keyed tables whose facts point into ``dimensions``."""
+    """Cell, natural key and foreign key violations of tables that point into ``dimensions``."""
     orphans = (
         orphan_facts(star[FACTS], dimensions)
         .withColumns({"table_name": F.lit(FACTS.name), "problem": F.lit("unknown_key")})

@@ -17,7 +17,7 @@ from starflow.operators.frames import union_all
 from starflow.operators.picking import first_per_key
 from starflow.plans.cleaning import clean_rows
 from starflow.plans.extract import extract
-from starflow.plans.load import write_batch
+from starflow.plans.load import plan_load, write_changes
 from starflow.plans.star import Batch, build_star, prepare_batch
 from starflow.plans.validation import cell_violations, unkeyed_tables
 from starflow.runtime.parallel import together
@@ -92,10 +92,14 @@ def _load_sound_deliveries(batches: Batch, checks: DataFrame, warehouse: Warehou
         },
     )
     draft = warehouse.begin("deliveries")
-    changes = write_batch(accepted, draft)
-    entries = _log_entries(checks, refusals, batches.rows, changes[FACTS])
-    earlier = draft.read_or_empty(RUN_LOG, RUN_LOG_SCHEMA).join(checks, "delivered_on", "left_anti")
-    draft.replace(RUN_LOG, earlier.unionByName(entries))
+    changes = plan_load(accepted, draft)
+
+    def write_log() -> None:
+        earlier = draft.read_or_empty(RUN_LOG, RUN_LOG_SCHEMA)
+        entries = _log_entries(checks, refusals, batches.rows, changes[FACTS])
+        draft.replace(RUN_LOG, earlier.join(checks, "delivered_on", "anti").unionByName(entries))
+
+    together(warehouse.spark, lambda: write_changes(changes, draft, accepted.months), write_log)
     return draft.commit()
 
 
@@ -113,14 +117,14 @@ def _log_entries(
 ) -> DataFrame:
     """A run log row per checked delivery, given all clean rows and the facts that were written."""
     keys = clean.groupBy("delivered_on", FACTS.natural_key).agg(F.count("*").alias("clean_rows"))
-    inserts = facts.where("is_new").selectExpr("first_arrival.delivered_on", "1 AS inserted")
+    inserts = facts.where("is_new").selectExpr("first_delivered_on AS delivered_on", "is_new")
     counts = (
         union_all([keys, inserts], fill_absent=True)
         .groupBy("delivered_on")
         .agg(
             F.sum("clean_rows").alias("clean_rows"),
             F.count(FACTS.natural_key).alias("keys"),
-            F.count("inserted").alias("inserted_keys"),
+            F.count("is_new").alias("inserted_keys"),
         )
     )
     refusal = F.coalesce(

@@ -47,7 +47,9 @@ def _statement(table: Table, key: str, value: str, column_name: str) -> Column:
 
 def attribute_conflicts(clean: DataFrame) -> DataFrame:
     """Members whose rows give several values for an attribute, of which the first one is kept."""
-    statements = [_statement(t, key, value, value) for t, (key, value) in _KEY_AND_ATTRIBUTE.items()]
+    statements = [
+        _statement(t, key, value, value) for t, (key, value) in _KEY_AND_ATTRIBUTE.items()
+    ]
     values = (
         clean.select("arrival", F.inline(F.array(*statements)))
         .where("natural_key IS NOT NULL")
@@ -119,7 +121,7 @@ def reseller_history(clean: DataFrame) -> DataFrame:
 
 
 def lookalike_keys(clean: DataFrame, stored: Star) -> DataFrame:
-    """Fed or stored product codes and distributor names that differ only in case or outer spaces."""
+    """Fed or stored spellings of a natural key that differ only in case or outer spaces."""
     cases = ", ".join(f"'{table.name}', {column}" for table, column in _TYPED_KEYS.items())
     fed = clean.selectExpr(
         f"stack({len(_TYPED_KEYS)}, {cases}) AS (table_name, spelling)", "false AS is_stored"

@@ -35,7 +35,9 @@ def staged_duplicates(staged: DataFrame) -> DataFrame:
 
 def key_collisions(loadable: DataFrame) -> DataFrame:
     """Lines of one delivery that become one fact although their sales type or reseller differs."""
-    lines = loadable.groupBy("chave_negocio", "delivered_on", "qty", "salestype", "cnpj_revenda").agg(
+    lines = loadable.groupBy(
+        "chave_negocio", "delivered_on", "qty", "salestype", "cnpj_revenda"
+    ).agg(
         F.count("*").alias("copies"), F.max("arrival").alias("arrival")
     )
     return (

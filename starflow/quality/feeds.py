@@ -1,16 +1,21 @@
 """How complete, sound and punctual the delivered rows are."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow import rules
-from starflow.functions.cells import null_if_missing, whole_number
-from starflow.functions.dates import month_start, sales_date
-from starflow.operators.frames import union_all
+from starflow.functions.cells import null_if_missing, quantity, whole_number
+from starflow.functions.dates import day_first_date, month_start, sales_date
+from starflow.operators.frames import union_all, where_computed
 from starflow.plans.cleaning import (
+    business_filters,
     clean_rows,
     consolidate,
     current_sales,
+    filtered_rows,
     loadable_rows,
     with_load_problem,
     with_partner_codes,
@@ -123,34 +128,78 @@ def reporting_gaps(raw: DataFrame) -> DataFrame:
     """Runs of deliveries without a row from a distributor that had reported before."""
     distributor = null_if_missing("distributor").alias("distributor")
     reports = checkpoint(raw.select(distributor, "delivered_on").distinct())
-    # Both windows hold at most one row per delivery.
-    by_date = Window.orderBy("delivered_on")
-    own_reports = Window.partitionBy("distributor").orderBy("delivered_on")
-    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    calendar = (
-        reports.select("delivered_on")
-        .distinct()
-        .withColumns(
-            {
-                "number": F.row_number().over(by_date),
-                "preceding": F.lag("delivered_on").over(by_date),
-                "following": F.lead("delivered_on").over(by_date),
-                "latest": F.max("delivered_on").over(whole),
-                "deliveries": F.count("*").over(whole),
-            }
-        )
-    )
-    next_report = F.lead(F.struct("number", "preceding")).over(own_reports)
+    # There is at most one delivery a day, which bounds both this list and the window.
+    days = sorted(day for (day,) in reports.select("delivered_on").distinct().collect())
+    calendar = F.lit(days).cast("array<date>")
+    number, next_number = F.col("number"), F.col("next_number")
+    own_reports = Window.partitionBy("distributor").orderBy(number)
     return (
         reports.where("distributor IS NOT NULL")
-        .join(calendar, "delivered_on")
-        .withColumn("next_report", next_report)
-        .selectExpr(
+        .withColumn("number", F.array_position(calendar, F.col("delivered_on")).cast("int"))
+        .withColumn("next_number", F.lead(number, 1, len(days) + 1).over(own_reports))
+        .where(next_number > number + 1)
+        .select(
             "distributor",
-            "following AS gap_start",
-            "coalesce(next_report.preceding, latest) AS gap_end",
-            "coalesce(next_report.number - 1, deliveries) - number AS missed_deliveries",
-            "next_report IS NULL AS is_open",
+            F.element_at(calendar, number + 1).alias("gap_start"),
+            F.element_at(calendar, next_number - 1).alias("gap_end"),
+            (next_number - number - 1).cast("bigint").alias("missed_deliveries"),
+            (next_number > len(days)).alias("is_open"),
         )
-        .where("missed_deliveries > 0")
+    )
+
+
+def near_misses(raw: DataFrame) -> DataFrame:
+    """Rows that are dropped only for a slip of spelling, and the units that this loses.
+
+    A slip is the wrong case or spacing in a sales or product type, or a date that is padded, has a
+    time, uses dashes or starts with the year. One row per distributor and first failing rule, so
+    that each sender can be told what to fix.
+    """
+
+    def tidy(cell: str) -> Column:
+        return F.upper(F.trim(F.regexp_replace(cell, r"\s+", " ")))
+
+    day = F.translate(F.substring_index(tidy("salesdate"), " ", 1), "-", "/")
+    day_first = F.regexp_replace(day, r"\A(\d{4})/(\d\d?)/(\d\d?)\z", "$3/$2/$1")
+    would_pass = (
+        (F.col("reason") != "date") | day_first_date(day_first).isNotNull(),
+        tidy("salestype").isin([name.upper() for name in rules.SALES_TYPES]),
+        business_filters()["distributor"][1],
+        tidy("product_type").isin([name.upper() for name in rules.PRODUCT_TYPES]),
+    )
+    judged = filtered_rows(raw).withColumn("is_slip", reduce(and_, would_pass))
+    return (
+        where_computed(judged, "is_slip")
+        .groupBy(null_if_missing("distributor").alias("distributor"), "reason")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(F.zeroifnull(quantity(F.col("qty")).try_cast("int"))).alias("lost_units"),
+            F.min("bad_value").alias("example"),
+        )
+    )
+
+
+def header_changes(files: DataFrame) -> DataFrame:
+    """Header names that a feed 'added', 'dropped' or 'moved' since its previous delivery.
+
+    A name's position is its first, counted from 1, in any of the delivery's described files. A
+    column that only one feed drops fails no check, but is silently null in that feed's rows.
+    """
+    places = checkpoint(
+        files.where(F.col("feed").isin(*rules.FEEDS))
+        .selectExpr("feed", "delivered_on", "posexplode(header) AS (index, header_name)")
+        .groupBy("feed", "delivered_on", "header_name")
+        .agg((F.min("index") + 1).alias("position"))
+    )
+    previous = F.lag("delivered_on").over(Window.partitionBy("feed").orderBy("delivered_on"))
+    deliveries = places.select("feed", "delivered_on").distinct()
+    steps = deliveries.withColumn("previous", previous).where("previous IS NOT NULL")
+    before = places.toDF("feed", "previous", "header_name", "old_position")
+    change = "IF(old_position IS NULL, 'added', IF(position IS NULL, 'dropped', 'moved')) AS change"
+    key = ["feed", "delivered_on", "header_name"]
+    return (
+        steps.join(places, ["feed", "delivered_on"])
+        .join(steps.join(before, ["feed", "previous"]), key, "full")
+        .where("position IS DISTINCT FROM old_position")
+        .selectExpr(*key, change, "old_position", "position AS new_position")
     )

@@ -1,15 +1,14 @@
 """Estimates from mergeable sketches, whose size does not grow with the data."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.functions.dates import month_start
 from starflow.model import FACTS, Star
-from starflow.operators.joins import lookup
 from starflow.operators.numbering import number_rows
 from starflow.plans.star import with_attributes
-from starflow.runtime.parallel import together
-from starflow.runtime.scratch import checkpoint
 
 # Distinct-count sketches keep 2^14 entries, for a standard error below 1%.
 SKETCH_BITS = 14
@@ -17,10 +16,21 @@ SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 2_000
 
+# A frequent-items sketch of this size overcounts by at most 0.03% of the rows.
+TRACKED_KEYS = 10_000
+
+# Every input partition yields a sketch per group. They are merged in this many lanes first, so that
+# no task has to merge all the sketches of one group.
+_LANES = 256
+
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _KEY_KINDS = {"product": "pn", "reseller": "cnpj_revenda"}
 
 
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES)
+
+
 def active_partners(clean: DataFrame) -> DataFrame:
     """Distinct resellers and end customers by distributor and month, with all totals.
 
@@ -29,7 +39,8 @@ def active_partners(clean: DataFrame) -> DataFrame:
     counted = {"resellers": "cnpj_revenda", "end_customers": "end_customer_code"}
     sketches = (
         clean.where("distributor IS NOT NULL")
-        .groupBy("distributor", month_start("salesdate").alias("month_start"))
+        .transform(_with_lane)
+        .groupBy("distributor", month_start("salesdate").alias("month_start"), "lane")
         .agg(
             F.count("*").alias("row_count"),
             *(F.hll_sketch_agg(code, SKETCH_BITS).alias(name) for name, code in counted.items()),
@@ -42,13 +53,15 @@ def active_partners(clean: DataFrame) -> DataFrame:
             F.sum("row_count").alias("row_count"),
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
         )
-        .select("grain", *sketches.columns)
+        .select("grain", "distributor", "month_start", "row_count", *counted)
     )
 
 
 def order_size_quantiles(star: Star) -> DataFrame:
     """The median, 90th and 99th percentile of the quantities sold per month and product type."""
-    sales = with_attributes(star[FACTS].where("qty > 0"), star, ["salesdate", "product_type"], "inner")
+    sales = with_attributes(
+        star[FACTS].where("qty > 0"), star, ["salesdate", "product_type"], "inner"
+    )
     quantiles = F.percentile_approx("qty", list(_QUANTILES.values()), QUANTILE_ACCURACY)
     return sales.groupBy(month_start("salesdate").alias("month_start"), "product_type").agg(
         F.count("*").alias("facts"),
@@ -57,26 +70,27 @@ def order_size_quantiles(star: Star) -> DataFrame:
 
 
 def heavy_keys(clean: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The products and resellers with at least ``min_share`` of the rows.
+    """The products and resellers with at least ``min_share`` of the rows, in one pass.
 
-    A frequent-items summary names a few hundred suspects and misses no heavy key. Only those are
-    counted, so the long tail of keys is never shuffled.
+    A frequent-items sketch never counts too few, so it misses no heavy key, and the long tail of
+    keys is never shuffled.
     """
-    keys = checkpoint(clean.select(*(F.col(c).alias(kind) for kind, c in _KEY_KINDS.items())))
-    suspects, total = together(
-        clean.sparkSession, keys.freqItems(list(_KEY_KINDS), 0.8 * min_share).first, keys.count
-    )
-    suspected = (
-        F.when(F.col(kind).isin(values), F.col(kind)).alias(kind)
-        for kind, values in zip(_KEY_KINDS, suspects)
+    sketches = (
+        clean.select(*(F.col(column).alias(kind) for kind, column in _KEY_KINDS.items()))
+        .unpivot([], list(_KEY_KINDS), "key_kind", "key_value")
+        .transform(_with_lane)
+        .groupBy("key_kind", "lane")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS}) AS sketch"),
+        )
     )
+    most = f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(1 / min_share)})"
     return (
-        keys.select(*suspected)
-        .unpivot([], list(_KEY_KINDS), "key_kind", "key_value")
-        .where("key_value IS NOT NULL")
-        .groupBy("key_kind", "key_value")
-        .agg(F.count("*").alias("estimated_rows"), F.lit(total).cast("bigint").alias("total_rows"))
-        .where(F.try_divide("estimated_rows", "total_rows") >= min_share)
+        sketches.groupBy("key_kind")
+        .agg(F.sum("row_count").alias("total_rows"), F.expr(most).alias("most"))
+        .selectExpr("key_kind", "inline(most) AS (key_value, estimated_rows)", "total_rows")
+        .where(f"key_value IS NOT NULL AND estimated_rows / total_rows >= {min_share}")
     )
 
 
@@ -88,8 +102,11 @@ def distributor_overlap(clean: DataFrame, distributors: DataFrame) -> DataFrame:
     known = distributors.selectExpr("nome_distribuidor AS distributor")
     sketches = (
         clean.where("tier2_code IS NOT NULL")
-        .groupBy("distributor")
+        .transform(_with_lane)
+        .groupBy("distributor", "lane")
         .agg(F.theta_sketch_agg("tier2_code", SKETCH_BITS).alias("resellers"))
+        .groupBy("distributor")
+        .agg(F.theta_union_agg("resellers", SKETCH_BITS).alias("resellers"))
         .join(known, "distributor")
     )
     numbered = number_rows(sketches, ["distributor"], "position")

@@ -32,9 +32,13 @@ def similar_names(resellers: DataFrame, max_edits: int = 2) -> DataFrame:
         .dropna(subset=["name", "state", "city"])
         .selectExpr("key", "(state, city) AS block", "name AS text")
     )
-    spellings = materialize(named.groupBy(*spelling).agg(F.min("key").alias("id"), F.count("*").alias("members")))
+    spellings = materialize(
+        named.groupBy(*spelling).agg(F.min("key").alias("id"), F.count("*").alias("members"))
+    )
     members = materialize(lookup(named, spellings, spelling).select("id", "key"))
-    shared = spellings.where("members > 1").selectExpr("id AS id_a", "id AS id_b", "0 AS edit_distance")
+    shared = spellings.where("members > 1").selectExpr(
+        "id AS id_a", "id AS id_b", "0 AS edit_distance"
+    )
     pairs = close_texts(spellings, max_edits).unionByName(shared)
     for side in "ab":
         pairs = tiled_join(materialize(pairs), members.toDF(f"id_{side}", side), [f"id_{side}"])
@@ -60,7 +64,9 @@ def business_groups(resellers: DataFrame) -> DataFrame:
     )
     links = lookup(traits, hubs, ["trait", "place"], "inner").where("key != hub")
     labels = connected_components(links.selectExpr("key AS source", "hub AS target"))
-    groups = labels.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    groups = labels.groupBy("component").agg(
+        F.min("node").alias("lowest"), F.count("*").alias("size")
+    )
     grouped = lookup(labels, groups, ["component"]).withColumnRenamed("node", "drevenda_key")
     return resellers.join(grouped, "drevenda_key", "left").selectExpr(
         "drevenda_key",

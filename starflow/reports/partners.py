@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starflow.functions.dates import month_start
 from starflow.functions.tax_ids import company_root
+from starflow.operators.frames import sum_where
 from starflow.operators.picking import top_per_key
 from starflow.runtime.scratch import checkpoint
 
@@ -70,7 +71,8 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     return (
         monthly.groupBy("cohort_month", "months_since")
         .agg(F.count("*").alias("active_resellers"), F.sum("units").alias("units"))
-        .select("cohort_month", "months_since", cohort_size.alias("cohort_size"), "active_resellers", "units")
+        .withColumn("cohort_size", cohort_size)
+        .select("cohort_month", "months_since", "cohort_size", "active_resellers", "units")
         .withColumn("retention", F.col("active_resellers") / F.col("cohort_size"))
     )
 
@@ -86,5 +88,35 @@ def sample_per_distributor(sales: DataFrame, size: int = 20, seed: str = "audit"
     return (
         top_per_key(sales, ["distributor"], lottery, size, "draw")
         .join(populations, "distributor")
-        .selectExpr(*sales.columns, "population", f"population / least(population, {size}) AS weight")
+        .selectExpr(
+            *sales.columns, "population", f"population / least(population, {size}) AS weight"
+        )
+    )
+
+
+def returns_with_last_sale(sales: DataFrame) -> DataFrame:
+    """A reseller's daily returns of a product, with its latest purchase on or before that day.
+
+    This as-of join runs on daily totals, so its window is bounded by the calendar. A return without
+    such a purchase has nulls; the sale lies before the feeds or was never reported.
+    """
+    qty, pair = F.col("qty"), ["cnpj_revenda", "pn"]
+    purchase = F.when(F.col("sold_units") > 0, F.struct("salesdate", "sold_units"))
+    so_far = Window.partitionBy(*pair).orderBy("salesdate")
+    return (
+        sales.groupBy(*pair, "salesdate")
+        .agg(
+            sum_where(qty > 0, qty).alias("sold_units"),
+            sum_where(qty < 0, -qty).alias("returned_units"),
+        )
+        .withColumn("purchase", F.last(purchase, ignorenulls=True).over(so_far))
+        .where("returned_units > 0")
+        .selectExpr(
+            *pair,
+            "salesdate AS returned_on",
+            "returned_units",
+            "purchase.salesdate AS sold_on",
+            "purchase.sold_units",
+            "datediff(salesdate, purchase.salesdate) AS days_held",
+        )
     )

@@ -14,10 +14,14 @@ from starflow.runtime.scratch import checkpoint
 def monthly_units(loadable: DataFrame) -> DataFrame:
     """Current sales per month, sales type and the type that the product's member would have."""
     sale = ("salesdate", "salestype", "pn", "qty")
-    rows = checkpoint(loadable.select("chave_negocio", "arrival", "product_type", "lfd_flag", *sale))
+    rows = checkpoint(
+        loadable.select("chave_negocio", "arrival", "product_type", "lfd_flag", *sale)
+    )
     per_product = (
         current_sales(rows, *sale)
-        .groupBy(F.year("salesdate").alias("ano"), F.month("salesdate").alias("mes"), "salestype", "pn")
+        .groupBy(
+            F.year("salesdate").alias("ano"), F.month("salesdate").alias("mes"), "salestype", "pn"
+        )
         .agg(F.count("*").alias("facts"), F.sum("qty").alias("units"))
     )
     return (

@@ -60,10 +60,10 @@ MISSING_SPELLINGS = (
     "null",
 )
 
-# Business filters: the sales and product types that count, and the one outlet that does not.
+# Business filters: the sales and product types that count, and the distributors that do not.
 SALES_TYPES = ("Sellout", "Seltru")
 PRODUCT_TYPES = ("MON", "LFD", "MOBILE", "TABLET", "NOTE PC")
-EXCLUDED_DISTRIBUTOR = "NAGEM_BRANDSHOP"
+EXCLUDED_DISTRIBUTORS = ("NAGEM_BRANDSHOP",)
 
 # Day 0 of spreadsheet serial dates, and the range of sales dates that are accepted.
 SERIAL_EPOCH = date(1899, 12, 30)

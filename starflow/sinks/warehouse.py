@@ -22,13 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.functions.keys import key_month
-from starflow.model import FACTS, TABLES, Star
+from starflow.model import FACTS, TABLES, Star, Table
 from starflow.operators.frames import empty_frame, highest
 from starflow.runtime import files
 from starflow.runtime.parallel import for_each
 
 _MONTH = "key_month"
 
+# A table that has been appended to this often is rewritten as one folder by its next append.
+MAX_APPENDS = 32
+
 
 def months_of(rows: DataFrame) -> list[str]:
     """The months that the rows' business keys fall in. The calendar bounds their number."""
@@ -79,6 +82,11 @@ class Snapshot:
             return self.read(name, months)
         return empty_frame(self.warehouse.spark, schema)
 
+    def months_changed_since(self, earlier: "Snapshot") -> set[str]:
+        """The months whose facts may differ between the two versions."""
+        now, then = (snapshot.folders.get(FACTS.name, {}) for snapshot in (self, earlier))
+        return {month for month, _ in now.items() ^ then.items()}
+
     def star(self, months: Collection[str] | None = None) -> Star:
         """The six tables, with the facts of all or only some ``months``."""
         return {t: self.read(t.name, months if t is FACTS else None) for t in TABLES}
@@ -89,9 +97,12 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which is created if it is new."""
-        folder = self._new_folder(name)
-        self._conform(name, rows).write.mode("overwrite").parquet(f"{self.warehouse.root}/{folder}")
-        self.folders.setdefault(name, {})[f"load {self.version}"] = folder
+        folder, rows = self._new_folder(name), self._conform(name, rows)
+        earlier = self.folders.get(name, {})
+        if len(earlier) >= MAX_APPENDS:
+            earlier, rows = {}, self.read(name).unionByName(rows).hint("rebalance")
+        rows.write.mode("overwrite").parquet(f"{self.warehouse.root}/{folder}")
+        self.folders[name] = {**earlier, f"load {self.version}": folder}
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -122,10 +133,9 @@ class Draft(Snapshot):
         if unmerged := (written.keys() & current.keys()) - set(months):
             raise ValueError(f"Rows of {name} fall outside the given months: {sorted(unmerged)}")
         current.update(written)
-        if name == FACTS.name and written:
-            last_id = highest(changed, FACTS.key)
-            if self.last_fact_id is None or last_id > self.last_fact_id:
-                self.last_fact_id = last_id
+        if name == FACTS.name:
+            ids = {self.last_fact_id, highest(changed, FACTS.key)} - {None}
+            self.last_fact_id = max(ids, default=None)
 
     def widen(self, name: str, *columns: str) -> None:
         """Turn int columns into bigint. Files stay as they are, since Spark widens on reading."""
@@ -181,13 +191,36 @@ class Warehouse:
         base = self.snapshot()
         return Draft(self, base.version + 1, load_id, base.last_fact_id, base.columns, base.folders)
 
+    def roll_back(self, version: int) -> Snapshot:
+        """Undo the loads after ``version`` by committing its tables again. No data is moved."""
+        draft, earlier = self.begin(f"back-to-{version}"), self.snapshot(version)
+        draft.columns, draft.folders = earlier.columns, earlier.folders
+        return draft.commit()
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """Folders that the latest versions do not need: superseded months and abandoned loads.
+
+        They are only listed. Deleting them, once no reader is on an older version, is up to the
+        owner. Folders of a load that may still be running are left out.
+        """
+        latest = self.snapshot()
+        versions = range(max(latest.version - keep_versions + 1, 0), latest.version)
+        kept = [latest, *map(self.snapshot, versions)]
+        used = {folder for s in kept for table in s.folders.values() for folder in table.values()}
+        unused = []
+        for name in latest.columns:
+            for load in self._subfolders(name, r"\d{8}-.+"):
+                if int(load.removeprefix(f"{name}/")[:8]) <= latest.version:
+                    unused += set(self._subfolders(load, f"{_MONTH}=.+") or [load]) - used
+        return sorted(f"{self.root}/{folder}" for folder in unused)
+
     def import_tables(self, star: Star) -> Snapshot:
         """Fill a new warehouse with copies of existing star tables, under their own keys."""
         draft = self.begin("import")
         if draft.version > 1:
             raise FileExistsError(f"{self.root} already holds a warehouse")
 
-        def copy(table) -> None:
+        def copy(table: Table) -> None:
             if table is FACTS:
                 draft.upsert(table.name, star[table], months=())
             else:
@@ -195,3 +228,7 @@ class Warehouse:
 
         for_each(self.spark, star, copy)
         return draft.commit()
+
+    def _subfolders(self, folder: str, pattern: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.root}/{folder}")
+        return [f"{folder}/{name}" for name in names if re.fullmatch(pattern, name)]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow.runtime.scratch import checkpoint, materialize
+from starflow.runtime.sizing import fits_broadcast
 
 DELIMITER = ";"
 
@@ -58,6 +59,9 @@ def assemble_records(lines: DataFrame, file_of_path: Mapping[str, Column]) -> Da
         "is_balanced AND (odd_quotes OR starts_inside != odd_before) AS is_fragment",
         "struct(split_no, line_no, line) AS piece",
     )
+    if not fits_broadcast(splits):
+        # The join has become a shuffle, which must not be repeated for every use of the records.
+        placed = checkpoint(placed)
     key = [*file_of_path, "record_no"]
     whole = placed.where("NOT is_fragment").selectExpr(*key, "piece.line AS text")
     joined = (
@@ -71,7 +75,9 @@ def assemble_records(lines: DataFrame, file_of_path: Mapping[str, Column]) -> Da
 
 def _count_within_splits(lines: DataFrame) -> DataFrame:
     """Count the non-empty lines so far that follow an even, and an odd, number of quotes."""
-    so_far = Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     has_text = ~F.col("line").isin("", "\r")
     odd_quotes, odd_before = F.col("odd_quotes"), F.col("odd_before")
     return (

@@ -14,8 +14,7 @@ from starflow.operators.joins import lookup
 from starflow.plans.cleaning import clean_rows
 from starflow.plans.load import admit_rows, plan_load, write_changes
 from starflow.runtime.parallel import together
-from starflow.runtime.scratch import materialize
-from starflow.sinks.warehouse import Snapshot, Warehouse, months_of
+from starflow.sinks.warehouse import Snapshot, Warehouse
 from starflow.streaming.runner import StreamJob
 
 ARRIVALS = "fact_arrivals"
@@ -29,18 +28,17 @@ def load_micro_batch(clean: DataFrame, warehouse: Warehouse, load_id: str) -> No
     if warehouse.snapshot().load_id == load_id:
         return
     draft = warehouse.begin(load_id)
-    batch = admit_rows(materialize(clean), warehouse.quarantine_path(load_id))
-    months = months_of(batch.rows)
-    applied = draft.read_or_empty(ARRIVALS, _ARRIVALS_SCHEMA, months)
+    batch = admit_rows(clean, warehouse.quarantine_path(load_id))
+    applied = draft.read_or_empty(ARRIVALS, _ARRIVALS_SCHEMA, batch.months)
     newer = lookup(batch.rows, applied, [FACTS.natural_key]).where(
         "applied IS NULL OR arrival > applied"
     )
-    changes = plan_load(replace(batch, rows=newer), draft, months)
+    changes = plan_load(replace(batch, rows=newer), draft)
     arrivals = changes[FACTS].selectExpr(FACTS.natural_key, "arrival AS applied")
     together(
         warehouse.spark,
-        lambda: write_changes(changes, draft, months),
-        lambda: draft.upsert(ARRIVALS, arrivals, months),
+        lambda: write_changes(changes, draft, batch.months),
+        lambda: draft.upsert(ARRIVALS, arrivals, batch.months),
     )
     draft.commit()
 

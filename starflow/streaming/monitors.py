@@ -103,6 +103,8 @@ def track_rejects(
         )
         .selectExpr("DATE(window.start) AS window_start", "* EXCEPT (window)")
         .withColumn("dropped_share", F.col("dropped_rows") / F.col("row_count"))
-        .withColumn("is_alert", (F.col("row_count") >= min_rows) & (F.col("dropped_share") > max_share))
+        .withColumn(
+            "is_alert", (F.col("row_count") >= min_rows) & (F.col("dropped_share") > max_share)
+        )
     )
     return _maintain(table, windows, job)

@@ -1,5 +1,6 @@
 """Running a stream into a function of its micro-batches."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,8 +13,11 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -28,9 +32,9 @@ class StreamJob:
     def run(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
-        """Call ``handle(rows, batch_id)`` for each micro-batch, again for one that was cut short."""
+        """Call ``handle(rows, batch_id)`` per micro-batch, and again if one was cut short."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
+        with _starting, _defaults(stream.sparkSession, STATE_SETTINGS):
             query = (
                 stream.writeStream.outputMode(mode)
                 .foreachBatch(handle)

@@ -14,7 +14,7 @@ from starflow import rules
 DELIVERIES = [date(2025, 4, 14) + timedelta(weeks=n) for n in (0, 1, 2, 5, 9, 14, 19, 22)]
 DAYS = [date(2024, 12, 23) + timedelta(days=n) for n in range(0, 280, 7)]
 PRODUCTS = ["P1"] * 6 + ["p1", "P1 ", "\u00a0P1", "P_2", "2", "É3", "E\u03013", "😀", "\uffff", "P4"]
-DISTRIBUTORS = ["ALFA"] * 4 + ["alfa", "ALFA ", "ALFA_1", "BETA", rules.EXCLUDED_DISTRIBUTOR]
+DISTRIBUTORS = ["ALFA"] * 4 + ["alfa", "ALFA ", "ALFA_1", "BETA", *rules.EXCLUDED_DISTRIBUTORS]
 TAX_IDS = ["22.222.222/0001-22"] * 4 + [
     *(f"{root:08d}000{branch}11" for root in (7, 33333333, 44444444) for branch in (1, 2)),
     *("7000111", "123.456.789-00", " ", "./-", "\t", "ISENTO", "1 2"),
@@ -99,7 +99,9 @@ def odd_tables(seed=1):
 def _cells(rng, dirt, missing):
     day = rng.choice(DAYS[14:])
     spellings = [f"{day.day}/{day.month}/{day.year}", f"{(day - rules.SERIAL_EPOCH).days}.5"]
-    cells = {name: rng.choice(values) for name, values in {**_USUAL, "salesdate": spellings}.items()}
+    cells = {
+        name: rng.choice(values) for name, values in {**_USUAL, "salesdate": spellings}.items()
+    }
     for name in cells:
         if rng.random() < 0.04:
             odd_values = [value for kind in dirt for value in kind.get(name, [])]
@@ -112,14 +114,16 @@ def _cells(rng, dirt, missing):
 def _feed(rng, count):
     row_ids = [*range(count // 2), *(rng.randrange(-(2**63), 2**63) for _ in range(count // 2))]
     return [
-        {"row_id": n, "delivered_on": rng.choice(DELIVERIES), **_cells(rng, [_DIRTY, _UNLOADABLE], 0.02)}
+        {"row_id": n, "delivered_on": rng.choice(DELIVERIES)}
+        | _cells(rng, [_DIRTY, _UNLOADABLE], missing=0.02)
         for n in row_ids
     ]
 
 
 def _facts(rng):
     keys = {
-        f"ALFA_{rng.choice(['1', 'nan', '1_1'])}_P1_{rng.choice(DAYS):%Y%m%d}_{rng.choice([1, 2, -3])}"
+        f"ALFA_{rng.choice(['1', 'nan', '1_1'])}_P1"
+        f"_{rng.choice(DAYS):%Y%m%d}_{rng.choice([1, 2, -3])}"
         for _ in range(400)
     }
     return [
@@ -139,7 +143,9 @@ def _facts(rng):
 
 
 def _staged(rng, facts):
-    keys = [*(fact[1] for fact in facts[:40]), *(f"NEW_{n}" for n in range(40)), "K" * 256, "K" * 255]
+    keys = [
+        *(fact[1] for fact in facts[:40]), *(f"NEW_{n}" for n in range(40)), "K" * 256, "K" * 255
+    ]
     rows = []
     for staged_id in rng.sample(range(-500, 500), 300):
         row = [staged_id, rng.choice(keys), *rng.choice(facts[:30])[2:]]
@@ -169,11 +175,14 @@ def _file(rng, records=25, without=(), last=None):
 
 def _file_lines(rng):
     deliveries = [
-        {"MON": [_file(rng) + ["", ";;", "short"]], "MOB": [_file(rng, without=["LFD"]), _file(rng)]},
+        {
+            "MON": [_file(rng) + ["", ";;", "short"]],
+            "MOB": [_file(rng, without=["LFD"]), _file(rng)],
+        },
         {"MON": [_file(rng)], "TV": [_file(rng)]},
         {"MON": [_file(rng) + [";" * 23]], "MOB": [_file(rng)]},
         {"MON": [_file(rng, 0)], "MOB": [[""]]},
-        {"MON": [_file(rng, without=["Week", "QTY"])], "MOB": [_file(rng, without=["Week", "QTY"])]},
+        {feed: [_file(rng, without=["Week", "QTY"])] for feed in rules.FEEDS},
         {"MON": [_file(rng, without=["Projeto"]), [""]], "MOB": [_file(rng)], "TV": [["a", "b;c"]]},
         {"MON": [_file(rng, last={"pn": "P" * 101})], "MOB": [_file(rng)]},
         {"MON": [_file(rng, last={"tier2_partnerstate": "Parana"})], "MOB": [_file(rng)]},

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starflow.model import FACTS, TABLES
 from starflow.jobs.sql import statement
+from starflow.model import FACTS, TABLES
 from starflow.sources.feeds import FEED_SCHEMA, unite_feeds
 
 _ARROW_TYPES = {
@@ -24,7 +24,9 @@ SCHEMAS = {
     **{table.name: table.schema for table in TABLES},
     "feed_mon": FEED_SCHEMA,
     "feed_mob": FEED_SCHEMA.replace("lfd string", "canal string, obs string"),
-    "feed_lines": "line_id bigint, delivered_on date, feed string, file_id bigint, line_text string",
+    "feed_lines": (
+        "line_id bigint, delivered_on date, feed string, file_id bigint, line_text string"
+    ),
     "fsellout_staging": FACTS.schema.replace("fato", "staged").replace("qty int", "qty bigint"),
 }
 
@@ -99,7 +101,7 @@ def star_rows(star):
 
 
 def assert_same_table(actual, expected):
-    """A DataFrame has the columns, types and rows of an Arrow table; doubles may differ slightly."""
+    """A DataFrame has the columns, types and rows of an Arrow table, up to rounding."""
     actual = actual.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

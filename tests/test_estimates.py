@@ -56,7 +56,9 @@ def test_distributor_overlap(job_args):
     exact = """
         SELECT distributor, list(tier2_code) FROM result WHERE tier2_code IS NOT NULL
         AND distributor IN (SELECT nome_distribuidor FROM ddistribuidor) GROUP BY ALL"""
-    sets = [(name, set(codes)) for name, codes in rows_of(sql_result(job_args[1], "clean_rows", exact))]
+    sets = [
+        (name, set(codes)) for name, codes in rows_of(sql_result(job_args[1], "clean_rows", exact))
+    ]
     assert rows_of(reports.approx_distributor_overlap(*job_args)) == [
         (a, b, about(len(x & y), len(x | y)), about(len(x | y)))
         for (a, x), (b, y) in combinations(sets, 2)
@@ -81,8 +83,8 @@ def test_heavy_keys(job_args):
 
 def test_heavy_keys_in_a_long_tail(many_partners):
     assert rows_of(estimates.heavy_keys(many_partners)) == [
-        ("product", "at the limit", 3_000, 600_000),
-        ("product", "hot", 199_000, 600_000),
+        ("product", "at the limit", pytest.approx(3_000, abs=180), 600_000),
+        ("product", "hot", pytest.approx(199_000, abs=180), 600_000),
     ]
 
 

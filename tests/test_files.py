@@ -44,7 +44,9 @@ def test_a_very_long_cell_is_read_whole(spark):
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_records_that_span_splits_are_put_together(spark, tmp_path, ending):
     rng = random.Random(5)
-    records = [["".join(rng.choices(ALPHABET, k=rng.randrange(9))) for _ in "abc"] for _ in range(300)]
+    records = [
+        ["".join(rng.choices(ALPHABET, k=rng.randrange(9))) for _ in "abc"] for _ in range(300)
+    ]
     records[100][1] = "a line in a cell that is longer than several splits\n" * 40
     text = ending.join(csv_line(cells) + rng.choice(["", ending]) for cells in records)
     assert [cells for cells in csv.reader(io.StringIO(text, ""), delimiter=";") if cells] == records

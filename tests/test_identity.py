@@ -63,7 +63,8 @@ def test_similar_names_in_a_crowded_city(spark, max_edits):
     short = ["".join(letters) for n in range(5) for letters in product("aÉ😀", repeat=n)]
     long = ["".join(rng.choices("abé ", k=rng.randrange(4, 8))) + " ltda me" for _ in range(250)]
     names = [*short, *long, *["Same"] * 20, None, "x" * 300, "y" + "x" * 300]
-    members = [member(-key, name, rng.choice(["A"] * 6 + [" a", "B", ""])) for key, name in enumerate(names)]
+    cities = ["A"] * 6 + [" a", "B", ""]
+    members = [member(-key, name, rng.choice(cities)) for key, name in enumerate(names)]
 
     pairs = similar_names(frame(spark, members, RESELLERS.schema), max_edits)
     assert rows_of(pairs) == all_close_pairs(members, max_edits)

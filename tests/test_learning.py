@@ -78,7 +78,9 @@ def test_types_are_learned_from_anywhere_in_a_code_and_only_from_the_past(spark)
     later = [{"pn": f"9{'-' * 200}{ending}"} for ending in ("TAB", "tel")]
     rows = consolidate(raw_rows(spark, *early, *later))
     predicted = backtest_types(rows, date(2025, 6, 1))
-    assert [row[1:] for row in rows_of(predicted)] == [(True, "MON", "TABLET"), (True, "MON", "OTHER")]
+    assert [row[1:] for row in rows_of(predicted)] == [
+        (True, "MON", "TABLET"), (True, "MON", "OTHER")
+    ]
     assert {row[3] for row in rows_of(backtest_types(rows, date(2020, 1, 1)))} == {"OTHER"}
 
 
@@ -95,7 +97,8 @@ def test_churn_model_is_the_penalised_optimum(job_args):
     assert [row[:5] for row in scored] == profiles
 
     x = np.array([[1, *np.log1p(row[1:4])] for row in profiles])
-    y, weights, penalty = np.array([row[4] for row in profiles]), np.zeros(4), np.diag([0, *[0.01] * 3])
+    y = np.array([row[4] for row in profiles])
+    weights, penalty = np.zeros(4), np.diag([0, *[0.01] * 3])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         slope = x.T @ (p - y) / len(y) + penalty @ weights
@@ -116,7 +119,9 @@ def test_churn_with_one_label_or_a_constant_feature(spark):
 
 
 def test_segments_are_settled_and_tighter_than_leading_types(job_args):
-    parts = ", ".join(f"sum(if(product_type = '{t}', qty, 0)) / sum(qty)" for t in rules.PRODUCT_TYPES)
+    parts = ", ".join(
+        f"sum(if(product_type = '{t}', qty, 0)) / sum(qty)" for t in rules.PRODUCT_TYPES
+    )
     exact = f"SELECT cnpj_revenda, {parts} FROM result WHERE qty > 0 GROUP BY cnpj_revenda"
     rows = rows_of(learning.segment_resellers(*job_args))
     assert [row[:6] for row in rows] == rows_of(sql_result(job_args[1], "current_sales", exact))
@@ -125,7 +130,8 @@ def test_segments_are_settled_and_tighter_than_leading_types(job_args):
 
     def distances(groups):
         to_mean = {g: ((shares - shares[groups == g].mean(0)) ** 2).sum(1) for g in set(groups)}
-        return np.array([to_mean[g][n] for n, g in enumerate(groups)]), np.min([*to_mean.values()], 0)
+        to_own = np.array([to_mean[g][n] for n, g in enumerate(groups)])
+        return to_own, np.min([*to_mean.values()], axis=0)
 
     own, nearest = distances(segments)
     assert set(segments) <= {1, 2, 3, 4, 5}

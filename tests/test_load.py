@@ -14,6 +14,7 @@ from starflow.plans.load import append_dimension, load_batch, load_feeds
 from starflow.plans.staging import publish_staged
 from starflow.plans.star import facts_with_natural_keys, prepare_batch
 from starflow.plans.validation import ConstraintError
+from starflow.quality.warehouse import fact_changes
 from starflow.sinks.backups import read_backup
 from starflow.sinks.warehouse import Draft, Warehouse
 from tests.support import SCHEMAS, frame, raw_rows, rows_of, star_rows
@@ -84,6 +85,23 @@ def test_other_months_and_older_versions_are_left_alone(spark, warehouse, first_
     assert sales_in(warehouse.snapshot(1)) == sales_in(first_load)
 
 
+def test_a_load_can_be_listed_and_rolled_back(spark, warehouse, first_load):
+    loaded = load_feeds(raw_rows(spark, {"projeto": "Z"}, {"pn": "P5"}), warehouse, "mistake")
+    changes = fact_changes(warehouse.snapshot(1), loaded)
+    listed = changes.select("fato_id", "change", "changed_columns", "projeto")
+    assert rows_of(listed) == [(2, "update", "projeto", "Z"), (3, "insert", None, None)]
+    assert all("=202510/" in path for path in changes.inputFiles())
+
+    restored = warehouse.roll_back(1)
+    assert star_rows(restored.star()) == star_rows(first_load.star())
+    undone = fact_changes(loaded, restored).select("fato_id", "change")
+    assert rows_of(undone) == [(2, "update"), (3, "delete")]
+
+    assert warehouse.unused_folders(keep_versions=2) == []
+    of_the_mistake = [folder for folder in data_folders(warehouse) if "mistake" in folder]
+    assert warehouse.unused_folders() == sorted(f"{warehouse.root}/{f}" for f in of_the_mistake)
+
+
 def test_unloadable_rows_are_kept_whole_and_use_no_key(spark, warehouse):
     batch = raw_rows(spark, {"pn": "P8", "branch": "B" * 5000}, {"pn": "P9"})
     assert sales_in(load_feeds(batch, warehouse, "mixed"))[2:] == [(3, 3, "P9", 10, None)]
@@ -160,7 +178,9 @@ def test_publishing_staged_facts_twice_equals_once(spark, warehouse):
     staged = frame(spark, rows, SCHEMAS["fsellout_staging"])
 
     for action in ("inserted", "updated"):
-        facts = publish_staged(staged, warehouse, "staged").select("fato_id", "projeto", "load_action")
+        facts = publish_staged(staged, warehouse, "staged").select(
+            "fato_id", "projeto", "load_action"
+        )
         assert rows_of(facts) == [(1, "X", "kept"), (2, "Y", "kept"), (3, "Z", action)]
     kept = spark.read.parquet(warehouse.quarantine_path("staged"))
     assert rows_of(kept.select("staged_id", "problem")) == [(2, "unknown_key")]

@@ -74,6 +74,10 @@ def test_partner_influence(job_args):
 
 
 def test_page_rank_converges_where_all_flows_into_a_closed_circle(spark):
-    weights = {(0, 1): 1, (1, 2): 5, (2, 0): 1, (3, 4): 9, **{(n, 0): n for n in range(3, 300) if n != 4}}
-    edges = frame(spark, [(*edge, w) for edge, w in weights.items()], "source int, target int, weight int")
+    weights = {
+        (0, 1): 1, (1, 2): 5, (2, 0): 1, (3, 4): 9, **{(n, 0): n for n in range(3, 300) if n != 4}
+    }
+    edges = frame(
+        spark, [(*edge, w) for edge, w in weights.items()], "source int, target int, weight int"
+    )
     assert dict(rows_of(graph.page_rank(edges))) == pytest.approx(exact_ranks(weights), rel=5e-4)

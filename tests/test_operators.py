@@ -13,7 +13,7 @@ from starflow.operators import cooccurrence, joins
 from starflow.operators.medians import with_median
 from starflow.operators.numbering import number_by_id, number_rows, number_within, running_totals
 from starflow.operators.picking import first_per_key, last_per_key
-from starflow.plans.validation import star_violations
+from starflow.quality.warehouse import audit
 from starflow.runtime.scratch import materialize
 from tests.support import frame, physical_plan, rows_of
 
@@ -43,7 +43,9 @@ def test_numbering(session):
     assert added(number_by_id(table, ["kind"], "id", "n")) == places
     assert added(number_rows(table, ["kind", "id"], "n", after=-7)) == [n - 7 for n in places]
     sizes = Counter(kind for kind, _, _ in rows).values()
-    assert added(number_within(table, ["kind"], ["id"], "n")) == [n for s in sizes for n in places[:s]]
+    assert added(number_within(table, ["kind"], ["id"], "n")) == [
+        n for s in sizes for n in places[:s]
+    ]
     totals = running_totals(table, ["kind", "id"], {"so_far": F.col("amount")})
     assert added(totals) == list(accumulate(amount for _, _, amount in rows))
 
@@ -84,7 +86,9 @@ def test_tiled_join_is_exact_and_spreads_a_hot_key(session):
 
 def test_weighted_medians(spark):
     rng = random.Random(8)
-    rows = [(key, rng.randrange(6), rng.randrange(1, 4)) for key in range(60) for _ in range(key % 5)]
+    rows = [
+        (key, rng.randrange(6), rng.randrange(1, 4)) for key in range(60) for _ in range(key % 5)
+    ]
     medians = with_median(frame(spark, rows, "key int, value int, n int"), "key", "value", "n", "m")
     assert dict(medians.select("key", "m").collect()) == {
         key: statistics.median(value for k, value, n in rows if k == key for _ in range(n))
@@ -115,7 +119,7 @@ def test_repeated_and_unknown_keys_are_violations(spark):
     facts = [{**fact, "chave_negocio": key, "produto_key": n} for n, key in enumerate("aAb", 2)]
     contents = {DATES: [], SALES_TYPES: [(1, "x")], PRODUCTS: [(1, "P"), (2, "P")], FACTS: facts}
     star = {table: frame(spark, rows, table.schema) for table, rows in contents.items()}
-    assert rows_of(star_violations(star, star)) == [
+    assert rows_of(audit(star).where("bad_rows > 0")) == [
         ("dim_produto", "pn", "repeated", 2),
         ("fsellout", "data_key", "unknown_key", 3),
         ("fsellout", "fato_id", "repeated", 3),

@@ -41,6 +41,15 @@ def test_of_two_loads_from_one_version_only_the_first_commits(spark, warehouse):
     assert rows_of(warehouse.snapshot().read(PRODUCTS.name).select("pn")) == [("P1",)]
 
 
+def test_a_table_of_many_appends_is_rewritten_as_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starflow.sinks.warehouse.MAX_APPENDS", 2)
+    for key, folders in enumerate([1, 2, 1, 2]):
+        draft = warehouse.begin()
+        draft.append(PRODUCTS.name, product(spark, key))
+        assert len(draft.commit().folders[PRODUCTS.name]) == folders
+    assert [row[0] for row in rows_of(warehouse.snapshot().read(PRODUCTS.name))] == [0, 1, 2, 3]
+
+
 def test_a_load_cannot_overwrite_its_own_write(spark, warehouse):
     draft = warehouse.begin()
     draft.append(PRODUCTS.name, product(spark, 1))

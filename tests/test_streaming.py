@@ -37,7 +37,9 @@ def crash_after(monkeypatch, owner, method, run):
         original(*args)
         raise InterruptedError("stopped by the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="by the test"
+    ):
         patch.setattr(owner, method, write_and_crash)
         run()
 
@@ -66,7 +68,9 @@ def test_instalments_and_a_crash_change_nothing(spark, odd_dir, tmp_path, monkey
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_the_streamed_warehouse_has_the_values_of_a_batch_load(spark, odd_dir, tmp_path, monkeypatch):
+def test_the_streamed_warehouse_has_the_values_of_a_batch_load(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     def run():
         return streams.stream_load_warehouse(spark, f"{tmp_path}/data", f"{tmp_path}/output")
 

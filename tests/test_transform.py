@@ -13,14 +13,18 @@ DIMENSION_STATEMENTS = ["date", "sales_type", "product", "reseller", "distributo
 def test_all_absent_columns_are_named_at_once(spark):
     feed = frame(spark, [], FEED_SCHEMA)
     with pytest.raises(MissingColumnsError) as error:
-        unite_feeds({"MON": feed.drop("pn", "qty", "lfd", "projeto"), "MOB": feed.drop("qty", "pn")})
+        unite_feeds(
+            {"MON": feed.drop("pn", "qty", "lfd", "projeto"), "MOB": feed.drop("qty", "pn")}
+        )
     assert error.value.columns == ["pn", "qty"]
 
 
 def test_a_column_of_one_feed_is_null_in_the_other(spark):
     feed = frame(spark, feed_lines({"projeto": "X", "lfd": "Y"}), FEED_SCHEMA)
     united = unite_feeds({"MON": feed.drop("projeto"), "MOB": feed.select(feed.columns[::-1])})
-    assert rows_of(united.select("feed", "projeto", "lfd")) == [("MOB", "X", "Y"), ("MON", None, "Y")]
+    assert rows_of(united.select("feed", "projeto", "lfd")) == [
+        ("MOB", "X", "Y"), ("MON", None, "Y")
+    ]
 
 
 def test_no_rows_give_six_typed_tables(spark):
@@ -38,7 +42,9 @@ def test_a_null_product_is_a_member_and_a_null_distributor_is_kept(spark):
 
 def test_every_row_is_either_clean_or_filtered(spark, odd_dir):
     raw = read_feeds(spark, feed_paths(odd_dir))
-    clean, dropped = (rows.select("feed", "row_id") for rows in (clean_rows(raw), filtered_rows(raw)))
+    clean, dropped = (
+        rows.select("feed", "row_id") for rows in (clean_rows(raw), filtered_rows(raw))
+    )
     assert rows_of(clean.union(dropped)) == rows_of(raw.select("feed", "row_id"))
 
 
@@ -47,4 +53,6 @@ def test_the_star_does_not_depend_on_physical_order(spark, odd_dir):
     shuffled = transform(raw.repartition(7, "qty").sortWithinPartitions("pn", ascending=False))
     assert star_rows(shuffled) == star_rows(transform(raw))
     for dimension, name in zip(DIMENSIONS, DIMENSION_STATEMENTS):
-        assert rows_of(shuffled[dimension]) == rows_of(sql_result(odd_dir, f"build_{name}_dimension"))
+        assert rows_of(shuffled[dimension]) == rows_of(
+            sql_result(odd_dir, f"build_{name}_dimension")
+        )

@@ -29,7 +29,9 @@ def members_of(row):
 
 
 def fact_of(row, keys):
-    return (row["chave_negocio"], *keys, 0, 0, 0, 0, row["qty"], row["invoice_number"], row["projeto"])
+    return (
+        row["chave_negocio"], *keys, 0, 0, 0, 0, row["qty"], row["invoice_number"], row["projeto"]
+    )
 
 
 def fits(table, values):
@@ -116,7 +118,9 @@ def test_failed_deliveries_are_reported_and_retried(spark, tmp_path):
         (folder / "1.csv").write_text(text, encoding="utf-8")
 
     def run():
-        return run_landing(spark, *(f"{tmp_path}/{name}" for name in ("landing", "star", "backups")))
+        return run_landing(
+            spark, *(f"{tmp_path}/{name}" for name in ("landing", "star", "backups"))
+        )
 
     deliver("06", "MON", MON)
     deliver("13", "MON", MON)
