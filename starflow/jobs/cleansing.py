@@ -7,7 +7,7 @@ from starflow.functions.cells import quantity, whole_number
 from starflow.functions.dates import date_form, sales_date
 from starflow.jobs import inputs
 from starflow.plans import cleaning
-from starflow.plans.load import set_aside
+from starflow.sinks.quarantine import Rejects, set_aside
 
 _ROW = ("feed", "row_id")
 
@@ -51,7 +51,7 @@ def quarantine_filtered_rows(
 ) -> DataFrame:
     """Keep the raw rows that the date and business filters drop, and list why."""
     dropped = cleaning.filtered_rows(inputs.raw(spark, data_dir))
-    kept = set_aside(dropped, f"{inputs.output_folder(spark, output_dir)}/filtered_rows")
+    kept = set_aside(dropped, inputs.output_folder(spark, output_dir), Rejects.FILTERED)
     return kept.select(*_ROW, "delivered_on", "reason", "bad_value", "failed_rules")
 
 
@@ -60,7 +60,7 @@ def quarantine_unloadable_rows(
 ) -> DataFrame:
     """Keep the clean rows that would break a warehouse constraint, and list which."""
     unloadable = cleaning.unloadable_rows(inputs.clean(spark, data_dir))
-    kept = set_aside(unloadable, f"{inputs.output_folder(spark, output_dir)}/unloadable_rows")
+    kept = set_aside(unloadable, inputs.output_folder(spark, output_dir), Rejects.UNLOADABLE)
     return kept.select(*_ROW, "delivered_on", "column_name", "problem")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starflow.jobs import inputs
 from starflow.plans.extract import check_deliveries, describe_files, extract
 from starflow.plans.star import facts_with_natural_keys
-from starflow.plans.weekly_run import RUN_LOG, RunResult, run_landing
+from starflow.plans.weekly_run import RunResult, run_landing
 from starflow.quality.feeds import header_changes
 from starflow.runtime.parallel import together
 from starflow.sources.landing import archived_records, read_landing
@@ -42,7 +42,7 @@ def etl_files_to_warehouse(
 
 def etl_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The weekly run's log: what became of each delivery, and how many keys it brought."""
-    return _weekly_run(spark, data_dir, output_dir).snapshot.read(RUN_LOG).drop("reason")
+    return _weekly_run(spark, data_dir, output_dir).run_log.drop("reason")
 
 
 def _weekly_run(spark: SparkSession, data_dir: str, output_dir: str | None) -> RunResult:

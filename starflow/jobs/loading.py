@@ -165,7 +165,7 @@ def export_flat_sales(
 
 
 def _batch(spark: SparkSession, data_dir: str, folder: str) -> Batch:
-    return load.admit_rows(inputs.clean(spark, data_dir), f"{folder}/unloadable_rows")
+    return load.admit_rows(inputs.clean(spark, data_dir), f"{folder}/quarantine")
 
 
 def _warehouse_and_batch(

@@ -27,12 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its first neighbour by a hash, which shrinks any graph, even a long chain, by a constant factor.
     """
     edges = materialize(edges)
-    # The first pass goes by plain ids, which at once closes every star around its lowest id.
-    labels = _first_neighbours(edges, F.col("neighbour"))
+    # Every other pass goes by plain ids, which at once closes a star around a low id.
+    by_id = F.col("neighbour")
+    ranks = (rank for seed in count() for rank in (by_id, F.xxhash64(F.lit(seed), by_id)))
+    labels = _first_neighbours(edges, by_id)
     edges = _contract(edges, labels)
-    seeds = count()
     while not edges.isEmpty():
-        merges = _first_neighbours(edges, F.xxhash64(F.lit(next(seeds)), "neighbour"))
+        merges = _first_neighbours(edges, next(ranks))
         edges, labels = together(
             edges.sparkSession,
             partial(_contract, edges, merges),

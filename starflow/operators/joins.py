@@ -30,8 +30,7 @@ def lookup(
     if fits_broadcast(table):
         table = F.broadcast(table)
     elif (salts := _salts_per_key(rows, keys)) is not None:
-        # Unlike a random number, a row's partition is the same when a lost task is run again.
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        rows = rows.withColumn("_salt", F.pmod(_row_hash(rows), salts).cast("int"))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
     if not null_safe:
@@ -41,6 +40,12 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Tells rows apart like a random number, but is the same when a lost task is run again."""
+    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+    return F.xxhash64(F.spark_partition_id(), *ids)
+
+
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Over how many tasks to spread a key, in proportion to its rows. None if no key is hot."""
     partitions = shuffle_partitions(rows)

@@ -14,6 +14,7 @@ from starflow.runtime.parallel import for_each, together
 from starflow.runtime.scratch import materialize
 from starflow.sinks.backups import write_backup
 from starflow.sinks.database import Database
+from starflow.sinks.quarantine import Rejects, set_aside
 from starflow.sinks.warehouse import Draft, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,24 +45,17 @@ def write_batch(batch: Batch, draft: Draft) -> None:
     write_changes(plan_load(batch, draft), draft, batch.months)
 
 
-def admit_rows(clean: DataFrame, quarantine_path: str) -> Batch:
+def admit_rows(clean: DataFrame, quarantine_dir: str) -> Batch:
     """Write the unloadable ones of some clean rows to quarantine, and make a batch of the rest."""
     judged = materialize(with_load_problem(clean))
     batch, _ = together(
         clean.sparkSession,
         lambda: prepare_batch(judged.where("problem IS NULL").drop("column_name", "problem")),
-        lambda: set_aside(judged.where("problem IS NOT NULL"), quarantine_path),
+        lambda: set_aside(judged.where("problem IS NOT NULL"), quarantine_dir, Rejects.UNLOADABLE),
     )
     return batch
 
 
-def set_aside(rows: DataFrame, path: str) -> DataFrame:
-    """Write rejected rows as they are, in place of an earlier attempt's, and read them back."""
-    rows = rows.drop("arrival")
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def load_batch(
     batch: Batch, warehouse: Warehouse, backup_dir: str | None = None, load_id: str | None = None
 ) -> Snapshot:

@@ -8,9 +8,9 @@ from starflow.operators.constraints import CellRule, cell_rules, with_first_prob
 from starflow.operators.joins import lookup
 from starflow.operators.picking import last_per_key
 from starflow.plans.changes import Target, with_fact_ids
-from starflow.plans.load import set_aside
 from starflow.runtime.parallel import together
 from starflow.runtime.scratch import materialize
+from starflow.sinks.quarantine import Rejects, set_aside
 from starflow.sinks.warehouse import Warehouse, months_of
 
 # A staged row has every fact column but fato_id.
@@ -35,10 +35,11 @@ def publish_staged(staged: DataFrame, warehouse: Warehouse, load_id: str) -> Dat
     draft = warehouse.begin(load_id)
     judged = materialize(with_staging_problem(staged, draft.star(months=())))
     sound = judged.where("problem IS NULL").select(*staged.columns)
+    unsound = judged.where("problem IS NOT NULL")
     months, _ = together(
         warehouse.spark,
         lambda: months_of(sound),
-        lambda: set_aside(judged.where("problem IS NOT NULL"), warehouse.quarantine_path(load_id)),
+        lambda: set_aside(unsound, warehouse.quarantine_path(load_id), Rejects.STAGED),
     )
     latest = last_per_key(
         sound, [FACTS.natural_key], "staged_id", F.min("staged_id").alias("first_staged_id")

@@ -45,10 +45,20 @@ END"""
 
 @dataclass(frozen=True)
 class RunResult:
-    """The warehouse after a run, and what is wrong with each delivery that is not in it."""
+    """The warehouse after a run, and what became of the deliveries."""
 
     snapshot: Snapshot
-    failures: dict[date, str]
+
+    @property
+    def run_log(self) -> DataFrame:
+        """One row per delivery ever seen, from its latest attempt."""
+        return self.snapshot.read_or_empty(RUN_LOG, RUN_LOG_SCHEMA)
+
+    @property
+    def failures(self) -> dict[date, str]:
+        """What is wrong with each delivery that is not in the warehouse."""
+        failed = sorted(self.run_log.where("status != 'loaded'").collect())
+        return {run.delivered_on: f"{run.status}: {run.reason}" for run in failed}
 
 
 def run_landing(
@@ -69,14 +79,15 @@ def run_deliveries(records: DataFrame, warehouse: Warehouse, backup_dir: str) ->
     """
     spark = warehouse.spark
     raw, checks = extract(records)
+    if checks.isEmpty():
+        return RunResult(warehouse.snapshot())
     batches = prepare_batch(materialize(clean_rows(raw)), split_by=["delivered_on"])
     snapshot, _ = together(
         spark,
         lambda: _load_sound_deliveries(batches, checks, warehouse),
         lambda: write_backup(spark, build_star(batches), backup_dir, batches.split_by),
     )
-    failed = sorted(snapshot.read(RUN_LOG).where("status != 'loaded'").collect())
-    return RunResult(snapshot, {run.delivered_on: f"{run.status}: {run.reason}" for run in failed})
+    return RunResult(snapshot)
 
 
 def _load_sound_deliveries(batches: Batch, checks: DataFrame, warehouse: Warehouse) -> Snapshot:

@@ -106,7 +106,7 @@ def test_unloadable_rows_are_kept_whole_and_use_no_key(spark, warehouse):
     batch = raw_rows(spark, {"pn": "P8", "branch": "B" * 5000}, {"pn": "P9"})
     assert sales_in(load_feeds(batch, warehouse, "mixed"))[2:] == [(3, 3, "P9", 10, None)]
 
-    kept = spark.read.parquet(warehouse.quarantine_path("mixed"))
+    kept = spark.read.parquet(warehouse.quarantine_path("mixed") + "/unloadable_rows")
     reasons = kept.select("tier2_partnername", "column_name", "problem")
     assert rows_of(reasons) == [("B" * 5000, "tier2_partnername", "too_long")]
 
@@ -182,7 +182,7 @@ def test_publishing_staged_facts_twice_equals_once(spark, warehouse):
             "fato_id", "projeto", "load_action"
         )
         assert rows_of(facts) == [(1, "X", "kept"), (2, "Y", "kept"), (3, "Z", action)]
-    kept = spark.read.parquet(warehouse.quarantine_path("staged"))
+    kept = spark.read.parquet(warehouse.quarantine_path("staged") + "/staged_facts")
     assert rows_of(kept.select("staged_id", "problem")) == [(2, "unknown_key")]
 
 
