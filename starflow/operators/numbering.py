@@ -14,22 +14,23 @@ from pyspark.sql import functions as F
 from starflow.operators.joins import lookup
 from starflow.runtime.scratch import checkpoint
 
-# monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
-_POSITION_MASK = 2**33 - 1
-
 # Rows whose ids agree in all but this many low bits are numbered by one task.
 _BLOCK_BITS = 16
 
 
+def position_in_partition() -> Column:
+    """A row's position from 0, which ``monotonically_increasing_id`` keeps in its low 33 bits."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
     """Add the column ``name``, counting from ``after`` + 1 in an ``order`` without ties."""
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     sliced = checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), name: position})
+        .withColumns({"_slice": F.spark_partition_id(), name: position_in_partition()})
     )
     sizes = dict(sliced.groupBy("_slice").count().collect())
     return sliced.withColumn(name, F.col(name) + _slice_start(sizes, after + 1)).drop("_slice")

@@ -34,7 +34,8 @@ def _with_lane(rows: DataFrame) -> DataFrame:
 def active_partners(clean: DataFrame) -> DataFrame:
     """Distinct resellers and end customers by distributor and month, with all totals.
 
-    Totals merge the finest HyperLogLog sketches, so rows are read once and nobody counts twice.
+    Totals merge the finest sketches, so rows are read once and nobody counts twice. A theta sketch
+    keeps the smallest hashes, so neither repeats nor the order of rows can move an estimate.
     """
     counted = {"resellers": "cnpj_revenda", "end_customers": "end_customer_code"}
     sketches = (
@@ -43,7 +44,7 @@ def active_partners(clean: DataFrame) -> DataFrame:
         .groupBy("distributor", month_start("salesdate").alias("month_start"), "lane")
         .agg(
             F.count("*").alias("row_count"),
-            *(F.hll_sketch_agg(code, SKETCH_BITS).alias(name) for name, code in counted.items()),
+            *(F.theta_sketch_agg(code, SKETCH_BITS).alias(name) for name, code in counted.items()),
         )
     )
     return (
@@ -51,7 +52,7 @@ def active_partners(clean: DataFrame) -> DataFrame:
         .agg(
             F.expr("array('both', 'distributor', 'month', 'all')[grouping_id()] AS grain"),
             F.sum("row_count").alias("row_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(F.theta_sketch_estimate(F.theta_union_agg(n, SKETCH_BITS)).alias(n) for n in counted),
         )
         .select("grain", "distributor", "month_start", "row_count", *counted)
     )
@@ -85,7 +86,7 @@ def heavy_keys(clean: DataFrame, min_share: float = 0.005) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS}) AS sketch"),
         )
     )
-    most = f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(1 / min_share)})"
+    most = f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(2 / min_share)})"
     return (
         sketches.groupBy("key_kind")
         .agg(F.sum("row_count").alias("total_rows"), F.expr(most).alias("most"))

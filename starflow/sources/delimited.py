@@ -15,6 +15,7 @@ from starflow.runtime.scratch import checkpoint, materialize
 from starflow.runtime.sizing import fits_broadcast
 
 DELIMITER = ";"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Lines end at a line feed only, so that a carriage return inside a cell survives.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -33,7 +34,7 @@ def split_cells(record: Column) -> Column:
 
 
 def without_byte_order_mark(header: Column) -> Column:
-    return F.regexp_replace(header, r"\A\ufeff", "")
+    return F.regexp_replace(header, rf"\A{BYTE_ORDER_MARK}", "")
 
 
 def located_lines(text: DataFrame) -> DataFrame:

@@ -14,8 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.operators.frames import empty_frame, union_all
+from starflow.operators.numbering import position_in_partition
 from starflow.runtime import files
-from starflow.sources.delimited import TEXT_OPTIONS, assemble_records, located_lines
+from starflow.sources.delimited import (
+    BYTE_ORDER_MARK,
+    TEXT_OPTIONS,
+    assemble_records,
+    located_lines,
+)
 
 FILE_KEY = ("delivered_on", "feed", "file_id")
 
@@ -78,11 +84,13 @@ def archived_records(archive: DataFrame) -> DataFrame:
 
 def restore_landing(archive: DataFrame, landing_dir: str) -> None:
     """Write archived file text to a new landing folder. Many tasks share a long file, in parts."""
-    order = [*FILE_KEY, "line_id"]
+    order, text = [*FILE_KEY, "line_id"], F.col("line_text")
+    # Readers drop a byte-order mark that opens a part. An empty line shields one that is data.
+    at_risk = (position_in_partition() == 0) & text.startswith(BYTE_ORDER_MARK)
     (
         archive.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select(*FILE_KEY, "line_text")
+        .select(*FILE_KEY, F.concat(F.when(at_risk, "\n").otherwise(""), text))
         .write.partitionBy(*FILE_KEY)
         .text(landing_dir, lineSep="\n")
     )

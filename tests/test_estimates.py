@@ -52,6 +52,12 @@ def test_active_partners_beyond_the_sketch_size(many_partners):
     ]
 
 
+def test_repeated_rows_do_not_move_an_estimate(many_partners):
+    repeated = many_partners.union(many_partners.where("pn = 'hot'")).repartition(5)
+    once, again = map(estimates.active_partners, (many_partners, repeated))
+    assert rows_of(again.drop("row_count")) == rows_of(once.drop("row_count"))
+
+
 def test_distributor_overlap(job_args):
     exact = """
         SELECT distributor, list(tier2_code) FROM result WHERE tier2_code IS NOT NULL

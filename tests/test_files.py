@@ -16,7 +16,7 @@ from starflow.sources.delimited import split_cells
 from starflow.sources.landing import read_landing, restore_landing
 from starflow.sources.tables import read_input
 from tests.odd_data import csv_line
-from tests.support import frame, rows_of, setting
+from tests.support import SCHEMAS, frame, rows_of, setting
 
 ALPHABET = 'a;;""\n\r\\ é😀'
 
@@ -99,3 +99,11 @@ def test_a_restored_file_is_its_parts_in_order(wide_spark, odd_dir, tmp_path):
     lines = [text for _, text in rows_of(one_file.select("line_id", "line_text"))]
     assert len(parts) > 1
     assert b"".join(part.read_bytes() for part in parts).decode() == "\n".join([*lines, ""])
+
+
+def test_a_record_keeps_a_byte_order_mark_even_at_the_start_of_a_part(wide_spark, tmp_path):
+    texts = ["PN", *(f"\ufeff{n}" for n in range(30))]
+    lines = [(n, date(2025, 1, 6), "MON", 1, text) for n, text in enumerate(texts)]
+    restore_landing(frame(wide_spark, lines, SCHEMAS["feed_lines"]), f"{tmp_path}/landing")
+    records = read_landing(wide_spark, f"{tmp_path}/landing").where("text != ''")
+    assert rows_of(records.select("record_no", "text")) == list(enumerate(texts))
