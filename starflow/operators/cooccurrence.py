@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.operators.joins import lookup, tiled_join
+from starflow.operators.numbering import number_rows
 from starflow.operators.picking import top_per_key
-from starflow.runtime.scratch import materialize
+from starflow.runtime.scratch import checkpoint, materialize
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     """item_a < item_b and their shared ``baskets``, from stored, distinct (basket, item) rows."""
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    # As a struct, a basket sorts by size first, in an order that all items agree on.
-    lines = materialize(
-        lookup(contents, sizes, ["basket"], "inner").selectExpr("item", "(size, basket) AS basket")
-    )
+    # From here on a basket is its number by size: an order that all items agree on.
+    numbered = lookup(contents, number_rows(sizes, ["size", "basket"], "no"), ["basket"], "inner")
+    lines = materialize(numbered.selectExpr("item", "no AS basket"))
     held_back = materialize(
         top_per_key(lines, ["item"], [F.desc("basket")], min_baskets, "rank")
         .groupBy("item")
@@ -35,13 +35,14 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
         .where("basket <= last_paired")
         .select(lines.columns)
     )
-    candidates = (
+    candidates = checkpoint(
         tiled_join(_side(paired, "a", "basket"), _side(paired, "b", "basket"), ["basket"])
         .where("item_a < item_b")
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("found"))
     )
-    return _add_held_baskets(candidates, held_back, lines).where(F.col("baskets") >= min_baskets)
+    counted = _add_held_baskets(candidates, held_back, lines)
+    return checkpoint(counted.where(F.col("baskets") >= min_baskets))
 
 
 def _add_held_baskets(candidates: DataFrame, held_back: DataFrame, lines: DataFrame) -> DataFrame:

@@ -22,9 +22,11 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    A table that fits is broadcast. Beyond that size the rows of hot keys are spread over several
-    tasks, and only the table rows in those keys' buckets are repeated to meet them. ``how`` is
-    'left', 'inner', 'left_semi' or 'left_anti'. With ``null_safe``, a null key matches a null key.
+    A table that fits is broadcast. Beyond that size, a first pass over ``rows`` counts their keys.
+    The rows of hot keys are then spread over several tasks, and only the table rows in those keys'
+    buckets are repeated to meet them.
+
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. With ``null_safe``, null matches null.
     """
     keys = list(on)
     if fits_broadcast(table):

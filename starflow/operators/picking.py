@@ -1,6 +1,6 @@
 """Choosing rows per key. Every task reduces its own rows first, so a hot key costs nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, *totals: Column) -> DataFrame:
     """Each key's whole row with the lowest ``order``, nulls included, and any other ``totals``."""
-    return _pick(F.min_by, rows, keys, order, totals)
+    return _pick(F.min, rows, keys, order, totals)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, *totals: Column) -> DataFrame:
     """Each key's whole row with the highest ``order``, nulls included, and any other ``totals``."""
-    return _pick(F.max_by, rows, keys, order, totals)
+    return _pick(F.max, rows, keys, order, totals)
 
 
-def _pick(choose, rows, keys, order, totals) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(choose(values, order).alias("_row"), *totals)
+def _pick(
+    choose: Callable[[Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    totals: Sequence[Column],
+) -> DataFrame:
+    # Structs compare by their first field first, so the rest of the row just comes along.
+    row = F.struct(order, *(name for name in rows.columns if name not in (*keys, order)))
+    picked = rows.groupBy(*keys).agg(choose(row).alias("_row"), *totals)
     return picked.select("*", "_row.*").drop("_row")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starflow.operators.frames import union_all
 from starflow.operators.joins import lookup, tiled_join
-from starflow.runtime.scratch import materialize
+from starflow.runtime.scratch import checkpoint, materialize
 
 # A bucket with more entries than this on both sides is cut again rather than paired.
 CROWDED = 24
@@ -83,7 +83,7 @@ def _enter_piece_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
 def _compare(entries: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     cut = entries.where("is_cut").selectExpr("bucket", "id AS one")
     searched = entries.where("NOT is_cut").selectExpr("bucket", "id AS other")
-    pairs = (
+    pairs = checkpoint(
         tiled_join(cut, searched, ["bucket"])
         .where("one != other")
         .selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b")

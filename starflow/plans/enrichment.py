@@ -33,7 +33,7 @@ def fill_partner_ids(sales: DataFrame, warehouse: Warehouse) -> Snapshot:
     )
     ids = lookup(lookup(sales, distributors, ["distributor"]), resellers, ["cnpj_revenda"])
     months = months_of(sales)
-    filled = (
+    filled = materialize(
         draft.read(FACTS.name, months)
         .drop("id_revenda", "id_dist")
         .join(ids.select("chave_negocio", "id_revenda", "id_dist"), "chave_negocio")

@@ -28,9 +28,8 @@ def describe_files(records: DataFrame) -> DataFrame:
     """
     has_text = F.col("text") != ""
     # Counting lines by width first leaves a handful of rows per file, however long the file is.
-    widths = records.groupBy(
-        *FILE_KEY, F.array_size(split_cells(F.col("text"))).alias("width")
-    ).agg(
+    width = F.array_size(split_cells(F.col("text"))).alias("width")
+    widths = records.groupBy(*FILE_KEY, width).agg(
         F.count_if(has_text).alias("lines"),
         F.min(F.when(has_text, F.struct("record_no", "text"))).alias("first"),
     )
@@ -52,11 +51,9 @@ def check_deliveries(files: DataFrame) -> DataFrame:
     """Per delivery of described files: what came, and a status that is 'ok' if it can be read."""
     is_feed = F.col("feed").isin(*rules.FEEDS)
     file_counts = {f"{feed.lower()}_files": feed for feed in rules.FEEDS}
+    header = F.when(is_feed, F.col("header"))
     absent = (
-        F.expr(
-            f"IF(any(feed IN {rules.FEEDS} AND array_contains(header, '{name}')), NULL, '{name}')"
-        )
-        for name in _REQUIRED_HEADERS
+        F.when(F.count_if(F.array_contains(header, name)) == 0, name) for name in _REQUIRED_HEADERS
     )
     status = (
         F.when(F.least(*file_counts) == 0, "missing_feed")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -14,8 +15,10 @@ Result = TypeVar("Result")
 
 def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run every task to its end, then return their results or raise the first one's error."""
+    # Each thread takes on the caller's job group and scratch scope.
+    inheriting = (inheritable_thread_target(spark)(task) for task in tasks)
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, task) for task in inheriting]
     return [future.result() for future in futures]
 
 

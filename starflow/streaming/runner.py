@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starflow.runtime.scratch import scratch_scope
+
 # State without a watermark only grows, so it belongs on disk rather than on the executors' heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,7 +39,7 @@ class StreamJob:
         with _starting, _defaults(stream.sparkSession, STATE_SETTINGS):
             query = (
                 stream.writeStream.outputMode(mode)
-                .foreachBatch(handle)
+                .foreachBatch(scratch_scope()(handle))
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
                 .trigger(**trigger)
                 .start()

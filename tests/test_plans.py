@@ -36,7 +36,7 @@ def test_filters_do_not_repeat_the_parsing_of_a_cell(spark, data_dir):
 
 def test_the_last_row_of_a_key_is_picked_before_the_only_shuffle(spark, data_dir):
     after, before = physical_plan(JOBS["current_sales"](spark, data_dir)).split("Exchange")
-    assert "partial_max_by" in before and "Window" not in after
+    assert "partial_max" in before and "Window" not in after
 
 
 @pytest.mark.parametrize("name", ["top_products_by_month", "audit_sample"])

@@ -5,7 +5,12 @@ import pytest
 
 from starflow.runtime import files
 from starflow.runtime.parallel import together
-from starflow.runtime.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from starflow.runtime.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -14,6 +19,15 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert paths and all(f"{folder}/" in path for path in paths)
 
 
+def test_a_scope_removes_only_the_tables_made_within_it(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        (within,) = together(spark, lambda: materialize(spark.range(1)))
+    after = materialize(spark.range(1))
+    left = [files.exists(spark, table.inputFiles()[0]) for table in (before, within, after)]
+    assert left == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
