@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starflow.model import FACTS, Star
 from starflow.operators.frames import sum_where
-from starflow.operators.medians import with_median
+from starflow.operators.medians import medians
 from starflow.plans.star import with_attributes
 from starflow.runtime.scratch import checkpoint
 
@@ -37,8 +37,7 @@ def forecast_demand(star: Star, start: date, weeks: int = 4) -> DataFrame:
         .agg(F.sum("smoothed").alias("weight"))
     )
     # The weighted median of the ideal factors is the factor with the least absolute error.
-    fitted = with_median(replays, "frequency_class", "ideal", "weight", "factor")
-    model = fitted.select("frequency_class", "factor").distinct()
+    model = medians(replays, "frequency_class", "ideal", "weight", "factor")
     return (
         views.where("origin = 0")
         .join(F.broadcast(model), "frequency_class", "left")

@@ -8,7 +8,7 @@ large share of all edges is spread over many tasks. Each algorithm runs until it
 from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.operators.frames import union_all
@@ -24,16 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """node and component, a label that all nodes connected by undirected edges share.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node merges into
-    its first neighbour by a hash, which shrinks any graph, even a long chain, by a constant factor.
+    its first neighbour by a hash, which shrinks even a long chain by a constant factor per pass.
+    Nodes with many more edges go before the hash, so that a hub absorbs its neighbours at once.
     """
-    edges = materialize(edges)
-    # Every other pass goes by plain ids, which at once closes a star around a low id.
-    by_id = F.col("neighbour")
-    ranks = (rank for seed in count() for rank in (by_id, F.xxhash64(F.lit(seed), by_id)))
-    labels = _first_neighbours(edges, by_id)
+    edges, seeds = materialize(edges), count()
+    labels = _first_neighbours(edges, next(seeds))
     edges = _contract(edges, labels)
     while not edges.isEmpty():
-        merges = _first_neighbours(edges, next(ranks))
+        merges = _first_neighbours(edges, next(seeds))
         edges, labels = together(
             edges.sparkSession,
             partial(_contract, edges, merges),
@@ -42,14 +40,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _first_neighbours(edges: DataFrame, rank: Column) -> DataFrame:
-    """node and component: the neighbour, or the node itself, with the lowest rank."""
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """node and component: the first among the node's neighbours and itself."""
     ends = "explode(array(source, target))"
+    sides = edges.selectExpr("*", f"{ends} AS neighbour")
+    sizes = sides.groupBy("neighbour").agg(F.floor(F.log2(F.count("*"))).alias("size_class"))
+    rank = F.struct("size_class", F.xxhash64(F.lit(seed), "neighbour"))
     return materialize(
-        edges.selectExpr("*", f"{ends} AS node")
-        .selectExpr("node", f"{ends} AS neighbour")
+        lookup(sides, sizes, ["neighbour"])
+        .selectExpr("*", f"{ends} AS node")
         .groupBy("node")
-        .agg(F.min_by("neighbour", rank).alias("component"))
+        .agg(F.max_by("neighbour", rank).alias("component"))
     )
 
 

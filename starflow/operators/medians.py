@@ -1,19 +1,39 @@
-"""Exact medians from value counts, so that a group's rows are never gathered."""
+"""Exact medians from value counts, so that a group's values are never gathered in one task.
+
+The median is found in two steps: first the range of values that holds it, then the value within
+that range. Ranges lie between square numbers, so for 32-bit values each step sees no more than a
+few hundred thousand rows of any key, and usually a few dozen.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_median(counts: DataFrame, key: str, value: str, weight: str, name: str) -> DataFrame:
-    """Add the key's median ``value``, where each row stands for ``weight`` equal values.
+def medians(counts: DataFrame, key: str, value: str, weight: str, name: str) -> DataFrame:
+    """Each key and its median ``value``, where a row stands for ``weight`` equal values.
 
-    For an even number of values it is the mean of the middle two. Calls on the same key share one
-    shuffle.
+    For an even number of values it is the mean of the middle two. ``counts`` is read twice.
     """
-    group = Window.partitionBy(key)
-    in_order = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    past_middle = 2 * F.sum(weight).over(in_order) - F.sum(weight).over(group)
-    lower = F.min(F.when(F.col("_past_middle") >= 0, F.col(value).cast("double"))).over(group)
-    upper = F.min(F.when(F.col("_past_middle") > 0, F.col(value).cast("double"))).over(group)
-    placed = counts.withColumn("_past_middle", past_middle)
-    return placed.withColumn(name, (lower + upper) / 2).drop("_past_middle")
+    ranged = counts.select(
+        key,
+        F.col(value).cast("double").alias("value"),
+        F.col(weight).alias("weight"),
+        F.floor(F.signum(value) * F.sqrt(F.abs(value))).alias("range"),
+    )
+    by_range = Window.partitionBy(key).orderBy("range")
+    middle_ranges = (
+        ranged.groupBy(key, "range")
+        .agg(F.sum("weight").alias("size"))
+        .withColumn("before", F.sum("size").over(by_range) - F.col("size"))
+        .withColumn("total", F.sum("size").over(Window.partitionBy(key)))
+        .where("total BETWEEN 2 * before AND 2 * (before + size)")
+    )
+    by_value = Window.partitionBy(key, "range").orderBy("value")
+    lower = F.expr("min(value) FILTER (WHERE 2 * so_far >= total)")
+    upper = F.expr("min(value) FILTER (WHERE 2 * so_far > total)")
+    return (
+        ranged.join(middle_ranges, [key, "range"])
+        .withColumn("so_far", F.col("before") + F.sum("weight").over(by_value))
+        .groupBy(key)
+        .agg(((lower + upper) / 2).alias(name))
+    )

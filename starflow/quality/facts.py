@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from starflow.functions.keys import invoice_line
 from starflow.model import FACT_VALUES
 from starflow.operators.joins import lookup
-from starflow.operators.medians import with_median
-from starflow.runtime.scratch import materialize
+from starflow.operators.medians import medians
+from starflow.runtime.scratch import checkpoint, materialize
 
 
 def staged_duplicates(staged: DataFrame) -> DataFrame:
@@ -74,16 +74,18 @@ def corrected_lines(facts: DataFrame) -> DataFrame:
 def outsize_quantities(facts: DataFrame, min_facts: int = 10, max_score: float = 10) -> DataFrame:
     """Sales far above their product's median quantity, in median absolute deviations (mad)."""
     sales = facts.where("qty > 0").select("fato_id", "produto_key", "qty")
-    counts = sales.groupBy("produto_key", "qty").agg(F.count("*").alias("facts"))
-    deviations = with_median(counts, "produto_key", "qty", "facts", "median_qty").withColumn(
-        "deviation", F.abs(F.col("qty") - F.col("median_qty"))
+    counts = checkpoint(sales.groupBy("produto_key", "qty").agg(F.count("*").alias("facts")))
+    sizes = counts.groupBy("produto_key").agg(F.sum("facts").alias("facts"))
+    centres = materialize(
+        medians(counts, "produto_key", "qty", "facts", "median_qty").join(
+            sizes.where(F.col("facts") >= min_facts), "produto_key", "left_semi"
+        )
     )
-    norms = materialize(
-        with_median(deviations, "produto_key", "deviation", "facts", "mad")
-        .groupBy("produto_key", "median_qty", "mad")
-        .agg(F.sum("facts").alias("facts"))
-        .where(F.col("facts") >= min_facts)
+    deviations = lookup(counts, centres, ["produto_key"], "inner").withColumn(
+        "deviation", F.abs(F.col("qty") - F.col("median_qty"))
     )
+    spreads = medians(deviations, "produto_key", "deviation", "facts", "mad")
+    norms = materialize(centres.join(spreads, "produto_key"))
     score = "(qty - median_qty) / greatest(mad, 1) AS score"
     return (
         lookup(sales, norms, ["produto_key"], "inner")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starflow.model import DATES, FACTS, PRODUCTS, SALES_TYPES
 from starflow.operators import cooccurrence, joins
-from starflow.operators.medians import with_median
+from starflow.operators.medians import medians
 from starflow.operators.numbering import number_by_id, number_rows, number_within, running_totals
 from starflow.operators.picking import first_per_key, last_per_key
 from starflow.quality.warehouse import audit
@@ -87,10 +87,12 @@ def test_tiled_join_is_exact_and_spreads_a_hot_key(session):
 def test_weighted_medians(spark):
     rng = random.Random(8)
     rows = [
-        (key, rng.randrange(6), rng.randrange(1, 4)) for key in range(60) for _ in range(key % 5)
+        (key, rng.randrange(-9, 12), rng.randrange(1, 4))
+        for key in range(60)
+        for _ in range(key % 9)
     ]
-    medians = with_median(frame(spark, rows, "key int, value int, n int"), "key", "value", "n", "m")
-    assert dict(medians.select("key", "m").collect()) == {
+    result = medians(frame(spark, rows, "key int, value int, n int"), "key", "value", "n", "m")
+    assert dict(result.collect()) == {
         key: statistics.median(value for k, value, n in rows if k == key for _ in range(n))
         for key, _, _ in rows
     }
