@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -50,10 +51,10 @@ def admit_rows(clean: DataFrame, quarantine_dir: str) -> Batch:
     judged = materialize(with_load_problem(clean))
     batch, _ = together(
         clean.sparkSession,
-        lambda: prepare_batch(judged.where("problem IS NULL").drop("column_name", "problem")),
+        lambda: prepare_batch(judged.where("problem IS NULL").select(clean.columns)),
         lambda: set_aside(judged.where("problem IS NOT NULL"), quarantine_dir, Rejects.UNLOADABLE),
     )
-    return batch
+    return replace(batch, before_quarantine=judged.select(clean.columns))
 
 
 def load_batch(
@@ -111,5 +112,10 @@ def publish_batch(batch: Batch, database: Database, backup_dir: str | None = Non
 def _with_backup(load: Callable[[], Result], batch: Batch, backup_dir: str | None) -> Result:
     if backup_dir is None:
         return load()
-    spark = batch.rows.sparkSession
-    return together(spark, load, lambda: write_backup(spark, build_star(batch), backup_dir))[0]
+    spark, all_rows = batch.rows.sparkSession, batch.before_quarantine
+
+    def back_up() -> None:
+        whole = batch if all_rows is None else prepare_batch(all_rows)
+        write_backup(spark, build_star(whole), backup_dir)
+
+    return together(spark, load, back_up)[0]

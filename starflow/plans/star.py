@@ -58,11 +58,13 @@ class Batch:
     """Clean rows and the members that they name, both stored, as many outputs read them.
 
     With ``split_by`` it is several independent batches, modelled in the same passes over the data.
+    If rows were set aside, ``before_quarantine`` has them all, for the backup.
     """
 
     rows: DataFrame
     members: Mapping[Table, DataFrame]
     split_by: tuple[str, ...] = ()
+    before_quarantine: DataFrame | None = None
 
     @cached_property
     def months(self) -> list[str]:

@@ -102,9 +102,13 @@ def test_a_load_can_be_listed_and_rolled_back(spark, warehouse, first_load):
     assert warehouse.unused_folders() == sorted(f"{warehouse.root}/{f}" for f in of_the_mistake)
 
 
-def test_unloadable_rows_are_kept_whole_and_use_no_key(spark, warehouse):
+def test_unloadable_rows_are_kept_whole_and_use_no_key(spark, warehouse, tmp_path):
     batch = raw_rows(spark, {"pn": "P8", "branch": "B" * 5000}, {"pn": "P9"})
-    assert sales_in(load_feeds(batch, warehouse, "mixed"))[2:] == [(3, 3, "P9", 10, None)]
+    loaded = load_feeds(batch, warehouse, "mixed", f"{tmp_path}/backups")
+    assert sales_in(loaded)[2:] == [(3, 3, "P9", 10, None)]
+
+    backed_up = read_backup(spark, f"{tmp_path}/backups")[PRODUCTS]
+    assert rows_of(backed_up.select("produto_key", "pn")) == [(1, "P8"), (2, "P9")]
 
     kept = spark.read.parquet(warehouse.quarantine_path("mixed") + "/unloadable_rows")
     reasons = kept.select("tier2_partnername", "column_name", "problem")
