@@ -18,11 +18,13 @@ Built = TypeVar("Built")
 CHUNK_BYTES = 2**22
 
 
-def map_texts(function: Callable[..., pa.Array], returns: str, *others: Column | str) -> Column:
+def map_texts(
+    function: Callable[..., pa.Array], returns: str, *others: Column | str, limit: int = CHUNK_BYTES
+) -> Column:
     """Apply ``function`` to chunks of the ``text`` column, and the same rows of ``others``."""
 
     def apply(texts: pa.Array, *columns: pa.Array) -> pa.Array:
-        chunks = text_chunks(texts)
+        chunks = text_chunks(texts, limit)
         return pa.concat_arrays([function(texts[c], *(o[c] for o in columns)) for c in chunks])
 
     return F.arrow_udf(apply, returns)(whole_text(), *others)
@@ -59,7 +61,7 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
 
 def to_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the offsets at which each starts and the last one ends."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

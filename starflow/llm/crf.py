@@ -1,7 +1,7 @@
 """Forward-backward for a linear-chain conditional random field, over many sequences at once.
 
 The sequences lie end to end, and ``is_first`` marks where each begins. ``scores`` has a row per
-position and a column per label; ``transitions[a, b]`` scores label ``b`` right after label ``a``.
+label and a column per position; ``transitions[a, b]`` scores label ``b`` right after label ``a``.
 """
 
 import math
@@ -11,20 +11,26 @@ import numpy as np
 _TOLERANCE = 1e-13
 
 
-def forward_backward(
-    scores: np.ndarray, transitions: np.ndarray, is_first: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each position's label probabilities, and the expected count of each transition."""
-    local = np.exp(scores - scores.max(axis=1, keepdims=True))
-    moves = np.exp(transitions - transitions.max())
-    up_to = _messages(local, moves, is_first) * local
-    after = _messages(local[::-1], moves.T, np.roll(is_first, -1)[::-1])[::-1]
-    marginals = up_to * after
-    marginals /= marginals.sum(axis=1, keepdims=True)
+class ForwardBackward:
+    """The posterior of the labels, given all positions of their sequence."""
 
-    left, right = up_to[:-1], (local * after)[1:]
-    totals = np.einsum("ij,ij->i", left @ moves, right)
-    return marginals, moves * ((left.T * (~is_first[1:] / totals)) @ right)
+    def __init__(self, scores: np.ndarray, transitions: np.ndarray, is_first: np.ndarray):
+        self._is_first = is_first
+        self._local = local = np.exp(scores - scores.max(axis=0))
+        self._moves = moves = np.exp(transitions - transitions.max())
+        self._forward = _messages(local, moves, is_first) * local
+        self._backward = _messages(local[:, ::-1], moves.T, np.roll(is_first, -1)[::-1])[:, ::-1]
+
+    def marginals(self) -> np.ndarray:
+        """The probability of each label at each position."""
+        joint = self._forward * self._backward
+        joint /= joint.sum(axis=0)
+        return joint
+
+    def expected_transitions(self) -> np.ndarray:
+        left, right = self._forward[:, :-1], (self._local * self._backward)[:, 1:]
+        totals = (left * (self._moves @ right)).sum(axis=0)
+        return self._moves * ((left * (~self._is_first[1:] / totals)) @ right.T)
 
 
 def _messages(local: np.ndarray, moves: np.ndarray, is_first: np.ndarray) -> np.ndarray:
@@ -34,19 +40,19 @@ def _messages(local: np.ndarray, moves: np.ndarray, is_first: np.ndarray) -> np.
     many short ones. A lane starts from a guess. Its end is then handed to the next lane, which runs
     again until it reproduces its messages. That happens within a few steps, as a chain forgets.
     """
-    count, labels = local.shape
+    labels, count = local.shape
     steps = math.isqrt(count) // 2 + 1
     lanes = count // steps + 1
     padding = steps * lanes - count
-    folded = np.pad(local, ((0, padding), (0, 0)), constant_values=1).reshape(lanes, steps, labels)
-    folded = folded.transpose(1, 2, 0).copy()
+    folded = np.pad(local, ((0, 0), (0, padding)), constant_values=1).reshape(labels, lanes, steps)
+    folded = folded.transpose(2, 0, 1).copy()
     restarts = np.pad(is_first, (0, padding), constant_values=True).reshape(lanes, steps).T.copy()
     messages, message = np.zeros_like(folded), np.full((labels, lanes), 1 / labels)
     while True:
         for step in range(steps):
             message[:, restarts[step]] = 1 / labels
             if not (np.abs(message - messages[step]) > _TOLERANCE).any():
-                return messages.transpose(2, 0, 1).reshape(-1, labels)[:count]
+                return messages.transpose(1, 2, 0).reshape(labels, -1)[:, :count]
             messages[step] = message
             message = moves.T @ (message * folded[step])
             message /= message.sum(axis=0)

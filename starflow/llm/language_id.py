@@ -6,6 +6,8 @@ may still switch language. Documents have only one label each, so the model is t
 text that is spliced from their passages.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starflow.llm import batches
 from starflow.llm.columns import whole_text, with_fields
-from starflow.llm.crf import forward_backward
+from starflow.llm.crf import ForwardBackward
 from starflow.llm.fragments import Features, Fragments, concatenate
 from starflow.operators.joins import lookup
 from starflow.runtime.scratch import materialize
@@ -72,7 +74,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und``, with score 0 and no spans. So is every text if
     the model learned no language. Repeated rows get equal results, and nothing is shuffled.
     """
-    return with_fields(documents, batches.map_texts(lambda texts: _label(texts, model), _RESULT))
+    # The tables of a chunk have a row per language.
+    chunk_bytes = 2 * batches.CHUNK_BYTES // max(len(model.languages), 4)
+    labels = batches.map_texts(lambda texts: _label(texts, model), _RESULT, limit=chunk_bytes)
+    return with_fields(documents, labels)
 
 
 def keep_identified(
@@ -115,21 +120,22 @@ def _commonest(words: batches.Words, counted: np.ndarray) -> list[str]:
     return words.vocabulary.take(ids[np.argsort(-counts, stable=True)[:_LEXICON_WORDS]]).to_pylist()
 
 
-def _features(vocabulary: pa.Array, lexicons: list[list[str]]) -> Features:
-    """The index of a word and of a weight, for every feature of every word."""
+def _features(vocabulary: pa.Array, lexicons: list[list[str]]) -> Iterator[Features]:
+    """For each kind of feature, the index of a word and of a weight wherever a word has one."""
     cut = Fragments(vocabulary)
-    kinds = (cut.prefixes, cut.suffixes, cut.ngrams)
-    words, hashes = concatenate([kind(size) for kind in kinds for size in (1, 2, 3)])
-    features = [(words, (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64))]
+    for kind, size in product((cut.prefixes, cut.suffixes, cut.ngrams), (1, 2, 3)):
+        words, hashes = kind(size)
+        yield words, (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
     for slot, lexicon in enumerate(lexicons, 2**_FEATURE_BITS):
         listed = np.flatnonzero(pc.is_in(vocabulary, pa.array(lexicon, vocabulary.type)))
-        features.append((listed, np.full(len(listed), slot)))
-    return concatenate(features)
+        yield listed, np.full(len(listed), slot)
 
 
-def _word_scores(features: Features, weights: np.ndarray, count: int) -> np.ndarray:
-    words, slots = features
-    return np.stack([np.bincount(words, row[slots], count) for row in weights], axis=1)
+def _word_scores(features: Iterable[Features], weights: np.ndarray, count: int) -> np.ndarray:
+    scores = np.zeros((len(weights), count))
+    for words, slots in features:
+        scores += [np.bincount(words, row.take(slots), count) for row in weights]
+    return scores
 
 
 def _train(
@@ -141,14 +147,14 @@ def _train(
     for _ in range(max(len(labels) // _BATCH_WORDS, _MIN_STEPS)):
         places, is_first = _splice(len(labels), random)
         distinct, word_at = np.unique(words.ids[places], return_inverse=True)
-        owners, slots = features = _features(words.vocabulary.take(distinct), model.lexicons)
-        scores = _word_scores(features, model.weights, len(distinct))[word_at]
-        marginals, expected_moves = forward_backward(scores, model.transitions, is_first)
+        owners, slots = concatenate(_features(words.vocabulary.take(distinct), model.lexicons))
+        scores = _word_scores([(owners, slots)], model.weights, len(distinct))
+        posterior = ForwardBackward(scores[:, word_at], model.transitions, is_first)
         truth = np.eye(len(model.languages))[labels[places]]
-        by_word = (np.bincount(word_at, errors) for errors in (truth - marginals).T)
+        by_word = (np.bincount(word_at, errors) for errors in truth.T - posterior.marginals())
         gradients = (
             np.stack([np.bincount(slots, row[owners], model.weights.shape[1]) for row in by_word]),
-            (truth[:-1].T * ~is_first[1:]) @ truth[1:] - expected_moves,
+            (truth[:-1].T * ~is_first[1:]) @ truth[1:] - posterior.expected_transitions(),
         )
         for values, square, gradient in zip(parameters, squares, gradients):
             square += gradient**2
@@ -169,16 +175,16 @@ def _label(texts: pa.Array, model: LanguageModel) -> pa.Array:
     words = _words(texts if model.languages else pa.repeat("", len(texts)))
     owners, sizes = words.owners(), np.diff(words.offsets)
     is_first = np.diff(owners, prepend=-1) != 0
-    marginals = np.zeros((0, 1))
+    marginals = np.zeros((1, 0))
     if len(owners):
         features = _features(words.vocabulary, model.lexicons)
-        scores = _word_scores(features, model.weights, len(words.vocabulary))
-        marginals, _ = forward_backward(scores[words.ids], model.transitions, is_first)
+        scores = _word_scores(features, model.weights, len(words.vocabulary)).take(words.ids, 1)
+        marginals = ForwardBackward(scores, model.transitions, is_first).marginals()
 
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
-    expected = np.stack([np.bincount(owners, column, len(texts)) for column in marginals.T])
+    expected = np.stack([np.bincount(owners, row, len(texts)) for row in marginals])
     shares = np.round(expected / np.maximum(sizes, 1), 9)
-    labels = marginals.argmax(axis=1)
+    labels = marginals.argmax(axis=0)
     starts = np.flatnonzero(is_first | (np.diff(labels, prepend=-1) != 0))
     origins = words.offsets[owners[starts]]
     spans = batches.struct_array(
