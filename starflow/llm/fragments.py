@@ -1,5 +1,7 @@
 """Hashed affixes and n-grams of a vocabulary's words, as features for the text classifiers."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 
@@ -32,18 +34,24 @@ class Fragments:
         words, starts = expand_ranges(self._starts, np.maximum(self._sizes - size + 1, 0))
         return words, self._hash(starts, size, _NGRAM)
 
-    def whole_words(self) -> Features:
-        words = np.flatnonzero(self._sizes)
+    def stems(self, sizes: Iterable[int]) -> Features:
+        """Each whole word, and its beginnings of these sizes, which may be longer than 7 bytes."""
         _, places = expand_ranges(np.zeros_like(self._sizes), self._sizes)
-        terms = _scramble((places << 8 | self._data).astype(np.uint64))
-        return words, np.add.reduceat(terms, self._starts[words])
+        terms = _scramble((places << 8 | self._data).view(np.uint64))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms)))
+        before, through = sums[self._starts], sums[self._starts + self._sizes]
+        parts = [(np.arange(len(before)), ~(through - before))]
+        for size in sizes:
+            words = np.flatnonzero(self._sizes >= size)
+            parts.append((words, sums[self._starts[words] + size] - before[words]))
+        return concatenate(parts)
 
     def _hash(self, starts: np.ndarray, size: int, kind: int) -> np.ndarray:
         fragments = self._next_eight[starts] & np.uint64(256**size - 1)
         return _scramble(fragments | np.uint64(kind << 56))
 
 
-def concatenate(parts: list[Features]) -> Features:
+def concatenate(parts: Iterable[Features]) -> Features:
     words, hashes = zip(*parts)
     return np.concatenate(words), np.concatenate(hashes)
 
@@ -51,4 +59,6 @@ def concatenate(parts: list[Features]) -> Features:
 def _scramble(values: np.ndarray) -> np.ndarray:
     # Two odd multipliers of the SplitMix64 generator.
     values = values * np.uint64(0x9E3779B97F4A7C15)
-    return (values ^ values >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(32)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    return values

@@ -1,11 +1,10 @@
 """Score toxicity on text whose disguises have been undone.
 
-The classifier is a noisy OR: every occurrence of a word or stem has its own small chance of making
-the document toxic. A few insults therefore count as much in a long text as in a short one, and
-fitting gives no weight to words that merely keep their company.
+The classifier is a logistic regression on how densely a text holds certain words and stems. Weights
+are never negative, so friendly words cannot cancel insults, and each is shrunk by how little its
+fragment sets toxic texts apart, which lets the model learn from a few hundred labels.
 """
 
-from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -18,28 +17,29 @@ from pyspark.sql import functions as F
 from starflow.llm import batches
 from starflow.llm.columns import whole_text, with_fields
 from starflow.llm.deobfuscation import fit_character_model, restore
-from starflow.llm.fragments import Features, Fragments, concatenate
+from starflow.llm.fragments import Fragments, concatenate
 from starflow.runtime.scratch import materialize
 
-# As if every fragment had this many more harmless occurrences, which keeps rates finite.
-_PRIOR_OCCURRENCES = 0.1
-_ITERATIONS = 300
+# A fragment's density is the logarithm of one plus its count in a page of this many words. A text
+# counts as a few words longer than it is, so that one word alone is not overrated.
+_PAGE_WORDS = 300
+_EXTRA_WORDS = 10
+_SHRINKAGE = 0.01
+_ITERATIONS = 1000
 
 
 class ToxicityModel(NamedTuple):
-    """A text is harmless with chance exp(-(base_rate + the rates of all fragments in it))."""
-
     gram_costs: np.ndarray
     fragments: np.ndarray
-    rates: np.ndarray
-    base_rate: float
+    weights: np.ndarray
+    bias: float
 
 
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     sample_size: int = 20_000,
-    max_fragments: int = 2048,
+    max_fragments: int = 512,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn the spelling of all ``documents``, and toxicity from ``doc_id`` and ``toxic`` labels.
@@ -65,7 +65,7 @@ def fit_toxicity_model(
         .groupBy("text")
         .agg(F.bool_or("toxic").alias("toxic"))
     )
-    return ToxicityModel(gram_costs, *_fit_noisy_or(examples, sample_size, max_fragments))
+    return ToxicityModel(gram_costs, *_fit_classifier(examples, sample_size, max_fragments))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -76,11 +76,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        words = batches.split_words(restore(texts, model.gram_costs))
-        owners, slots = _known_fragments(words.vocabulary, model.fragments)
-        word_rates = np.bincount(owners, model.rates[slots], len(words.vocabulary))
-        evidence = np.bincount(words.owners(), word_rates[words.ids], len(texts))
-        return pa.array(-np.expm1(-(model.base_rate + evidence)))
+        restored = restore(texts, model.gram_costs)
+        owners, slots, values = _cells(_densities(restored, model.fragments))
+        evidence = np.bincount(owners, values * model.weights[slots], len(texts))
+        return pa.array(_logistic(model.bias + evidence))
 
     return with_fields(documents, F.struct(batches.map_texts(score, "double").alias("score")))
 
@@ -91,86 +90,89 @@ def restore_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(documents, F.struct(restored.alias("restored")))
 
 
-def _fit_noisy_or(
+def _fit_classifier(
     examples: DataFrame, sample_size: int, max_fragments: int
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Harmless texts enter the likelihood only through totals, so only toxic ones are collected."""
-    texts, toxic_texts = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    if not toxic_texts:
-        return np.zeros(0, np.int64), np.zeros(0), 0.0
-    chosen = _telling_fragments(examples, toxic_texts / texts, max_fragments).sort_by("fragment")
-    fragments = chosen["fragment"].to_numpy()
-    count_known = partial(_count_per_text, describe=partial(_known_fragments, known=fragments))
+    """At most ``max_fragments`` numbers are collected for each of ``sample_size`` texts."""
+    toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    if not toxic_share:
+        return np.zeros(0, np.int64), np.zeros(0), -np.inf
+    chosen = _telling_fragments(examples, toxic_share, max_fragments)
+    fragments, surprise = chosen["fragment"].to_numpy(), chosen["surprise"].to_numpy()
     rows = (
-        examples.where("toxic")
-        .select(F.xxhash64("text").alias("draw"), _counts_column(count_known).alias("counts"))
+        examples.select("toxic", F.xxhash64("text").alias("draw"), _density_column(fragments))
         .orderBy("draw")
         .limit(sample_size)
-        .toArrow()["counts"]
-        .combine_chunks()
+        .toArrow()
     )
-    owners = rows.value_parent_indices().to_numpy()
-    slots, counts = (field.to_numpy() for field in rows.flatten().flatten())
-
-    # Expectation-maximisation: each toxic text is blamed on its fragments by their current rates.
-    exposure = chosen["occurrences"].to_numpy() + _PRIOR_OCCURRENCES
-    rates, base_rate = np.full(len(fragments), 0.01), 0.01
-    for _ in range(_ITERATIONS):
-        evidence = base_rate + np.bincount(owners, counts * rates[slots], len(rows))
-        blame = -1 / np.expm1(-evidence)
-        rates = rates * np.bincount(slots, counts * blame[owners], len(rates)) / exposure
-        base_rate *= blame.sum() / (texts + _PRIOR_OCCURRENCES)
-    return fragments, rates, float(base_rate)
+    owners, slots, values = _cells(rows["densities"].combine_chunks())
+    truth, penalties = rows["toxic"].to_numpy(), _SHRINKAGE * surprise.max(initial=0) / surprise
+
+    # Projected gradient ascent with momentum, in steps that a bound on the curvature makes safe.
+    reach = np.bincount(owners, values, len(truth)) + 1
+    steps = 1 / (np.bincount(slots, values * reach[owners], len(fragments)) / 4 + penalties)
+    fitted = ahead = np.zeros(len(fragments) + 1)
+    for iteration in range(_ITERATIONS):
+        weights, bias = ahead[:-1], ahead[-1]
+        errors = truth - _logistic(bias + np.bincount(owners, values * weights[slots], len(truth)))
+        slopes = np.bincount(slots, values * errors[owners], len(weights)) - penalties * weights
+        new_bias = bias + 4 * errors.sum() / reach.sum()
+        better = np.append(np.maximum(weights + steps * slopes, 0), new_bias)
+        fitted, ahead = better, better + iteration / (iteration + 3) * (better - fitted)
+    return fragments, fitted[:-1], float(fitted[-1])
 
 
 def _telling_fragments(examples: DataFrame, toxic_share: float, limit: int) -> pa.Table:
-    """The fragments whose texts are toxic most clearly beyond chance, with their occurrences."""
-    counts = _counts_column(partial(_count_per_text, describe=_fragments))
-    observed, expected = F.col("toxic_texts"), F.col("texts") * toxic_share
-    log_likelihood_ratio = observed * F.log(observed / expected) - (observed - expected)
+    """The fragments that toxic texts hold most clearly beyond chance, by log-likelihood ratio."""
+    observed, expected = F.col("in_toxic"), F.col("in_all") * toxic_share
+    surprise = F.round(observed * F.log(observed / expected) - (observed - expected), 6)
     return (
-        examples.select("toxic", F.inline(counts))
+        examples.select("toxic", F.inline(_density_column()))
         .groupBy("fragment")
         .agg(
-            F.count("*").alias("texts"),
             F.count_if("toxic").alias("toxic_texts"),
-            F.sum("occurrences").alias("occurrences"),
+            F.expr("sum(density) FILTER (WHERE toxic) AS in_toxic"),
+            F.sum("density").alias("in_all"),
         )
-        .where((observed > 1) & (observed >= expected))
-        .orderBy(log_likelihood_ratio.desc(), "fragment")
+        .where((F.col("toxic_texts") > 1) & (observed > expected) & (surprise > 0))
+        .select("fragment", surprise.alias("surprise"))
+        .orderBy(F.desc("surprise"), "fragment")
         .limit(limit)
         .toArrow()
     )
 
 
-def _counts_column(count: Callable[[pa.Array], pa.Array]) -> Column:
-    return batches.map_texts(count, "array<struct<fragment: bigint, occurrences: bigint>>")
-
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
-def _fragments(vocabulary: pa.Array) -> Features:
-    cut = Fragments(vocabulary)
-    words, hashes = concatenate([cut.whole_words(), cut.suffixes(5), *map(cut.prefixes, (4, 5, 6))])
-    return words, hashes.view(np.int64)
 
+def _density_column(known: np.ndarray | None = None) -> Column:
+    kind = "array<struct<fragment: bigint, density: double>>"
+    return batches.map_texts(partial(_densities, known=known), kind, limit=2**20).alias("densities")
 
-def _known_fragments(vocabulary: pa.Array, known: np.ndarray) -> Features:
-    """The index of a word and an index into the sorted ``known``, for each that the word has."""
-    words, hashes = _fragments(vocabulary)
-    slots = pc.index_in(hashes, pa.array(known)).fill_null(-1).to_numpy()
-    return words[slots >= 0], slots[slots >= 0].astype(np.int64)
 
-
-def _count_per_text(texts: pa.Array, describe: Callable[[pa.Array], Features]) -> pa.Array:
-    """Each text's distinct features, as ``describe`` gives them for a vocabulary, with counts."""
+def _densities(texts: pa.Array, known: np.ndarray | None) -> pa.Array:
+    """Each text's fragments and their density: all by their hash, or ``known`` ones by index."""
     words = batches.split_words(texts)
-    described, features = describe(words.vocabulary)
-    distinct, codes = np.unique(features[np.argsort(described)], return_inverse=True)
-    sizes = np.bincount(described, minlength=len(words.vocabulary))
-    occurrences, entries = batches.expand_ranges(
-        batches.offsets_of(sizes)[words.ids], sizes[words.ids]
-    )
+    cut = Fragments(words.vocabulary)
+    holders, hashes = concatenate([cut.stems(range(4, 11)), cut.suffixes(5)])
+    fragments = hashes.view(np.int64)
+    if known is not None:
+        slots = pc.index_in(fragments, pa.array(known)).fill_null(-1).to_numpy()
+        holders, fragments = holders[slots >= 0], slots[slots >= 0].astype(np.int64)
+
+    distinct, codes = np.unique(fragments[np.argsort(holders)], return_inverse=True)
+    sizes = np.bincount(holders, minlength=len(words.vocabulary))
+    places, entries = batches.expand_ranges(batches.offsets_of(sizes)[words.ids], sizes[words.ids])
     width = len(distinct) + 1
-    cells = words.owners()[occurrences] * width + codes[entries]
-    cells, counts = np.unique(cells, return_counts=True)
-    listed = batches.struct_array(fragment=distinct[cells % width], occurrences=counts)
-    return batches.list_array(np.searchsorted(cells, np.arange(len(texts) + 1) * width), listed)
+    cells, counts = np.unique(words.owners()[places] * width + codes[entries], return_counts=True)
+    owners, columns = np.divmod(cells, width)
+    density = np.log1p(counts * _PAGE_WORDS / (np.diff(words.offsets)[owners] + _EXTRA_WORDS))
+    listed = batches.struct_array(fragment=distinct[columns], density=density)
+    return batches.list_array(np.searchsorted(owners, np.arange(len(texts) + 1)), listed)
+
+
+def _cells(densities: pa.Array) -> list[np.ndarray]:
+    """The text, fragment and density of every entry."""
+    columns = densities.value_parent_indices(), *densities.flatten().flatten()
+    return [column.to_numpy() for column in columns]
