@@ -38,8 +38,9 @@ class FmIndex:
         while len(active):
             matched += 1
             wanted = symbols[ends[active] - matched]
-            bounds[:, active[wanted < 0]] = 0
-            active, wanted = active[wanted >= 0], wanted[wanted >= 0]
+            in_alphabet = wanted >> len(self._levels) == 0
+            bounds[:, active[~in_alphabet]] = 0
+            active, wanted = active[in_alphabet], wanted[in_alphabet]
             rows = bounds[:, active]
             for bit, level in enumerate(self._levels):
                 rows = level.descend(rows, wanted >> bit & 1)
