@@ -8,7 +8,6 @@ from starflow.operators.frames import highest
 from starflow.plans.cleaning import clean_rows, current_sales, loadable_rows
 from starflow.runtime import files
 from starflow.runtime.scratch import new_workspace
-from starflow.runtime.sizing import spread_if_small
 from starflow.sinks.warehouse import Warehouse
 from starflow.sources.feeds import read_feeds
 from starflow.sources.landing import restore_landing
@@ -19,13 +18,8 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feeds(spark, feed_paths(data_dir))
 
 
-def spread_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows for a job that does enough work on each to want all cores even for a small feed."""
-    return spread_if_small(raw(spark, data_dir), "row_id")
-
-
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_rows(spread_raw(spark, data_dir))
+    return clean_rows(raw(spark, data_dir))
 
 
 def loadable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +64,6 @@ def is_unstored(spark: SparkSession, data_dir: str, table: Table) -> Column:
 def landing_copy(spark: SparkSession, data_dir: str, folder: str) -> str:
     """The landing folder in an output folder, which starts with the archived deliveries."""
     landing_dir = f"{folder}/landing"
-    if not files.exists(spark, f"{landing_dir}/_SUCCESS"):
+    if not files.exists(spark, landing_dir):
         restore_landing(read_input(spark, data_dir, ARCHIVED_LINES), landing_dir)
     return landing_dir

@@ -1,8 +1,9 @@
 """Graph algorithms as repeated joins over an edge table with ``source`` and ``target`` columns.
 
-Every pass ends in a stored table, so plans stay short and a lost executor costs at most one pass.
-Edges meet node values through ``lookup`` and are reduced before they are shuffled, so a hub with a
-large share of all edges is spread over many tasks. Each algorithm runs until it has converged.
+Every pass ends in a stored table, which replaces that of the pass before it, so plans stay short
+and a lost executor costs at most one pass. Edges meet node values through ``lookup`` and are
+reduced before they are shuffled, so a hub with a large share of all edges is spread over many
+tasks. Each algorithm runs until it has converged.
 """
 
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from starflow.operators.frames import union_all
 from starflow.operators.joins import lookup
 from starflow.runtime.parallel import together
-from starflow.runtime.scratch import materialize
+from starflow.runtime.scratch import RollingTable, materialize, scratch_scope
 
 # Only a shortcut that keeps going around a circle can grow this long.
 _ENDLESS = 2**48
@@ -27,17 +28,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its first neighbour by a hash, which shrinks even a long chain by a constant factor per pass.
     Nodes with many more edges go before the hash, so that a hub absorbs its neighbours at once.
     """
-    edges, seeds = materialize(edges), count()
-    labels = _first_neighbours(edges, next(seeds))
-    edges = _contract(edges, labels)
-    while not edges.isEmpty():
-        merges = _first_neighbours(edges, next(seeds))
-        edges, labels = together(
-            edges.sparkSession,
-            partial(_contract, edges, merges),
-            partial(materialize, _relabel(labels, "component", merges)),
-        )
-    return labels
+    left, seeds = RollingTable(edges), count()
+    labels = RollingTable(_first_neighbours(left.rows, next(seeds)))
+    with scratch_scope():
+        _contract(left, labels.rows)
+    while not left.rows.isEmpty():
+        with scratch_scope():
+            merges = materialize(_first_neighbours(left.rows, next(seeds)))
+            together(
+                edges.sparkSession,
+                partial(_contract, left, merges),
+                partial(labels.replace, _relabel(labels.rows, "component", merges)),
+            )
+    return labels.rows
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -46,7 +49,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     sides = edges.selectExpr("*", f"{ends} AS neighbour")
     sizes = sides.groupBy("neighbour").agg(F.floor(F.log2(F.count("*"))).alias("size_class"))
     rank = F.struct("size_class", F.xxhash64(F.lit(seed), "neighbour"))
-    return materialize(
+    return (
         lookup(sides, sizes, ["neighbour"])
         .selectExpr("*", f"{ends} AS node")
         .groupBy("node")
@@ -54,9 +57,9 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = _relabel(_relabel(edges, "source", merges), "target", merges)
-    return materialize(moved.where("source != target").distinct())
+def _contract(edges: RollingTable, merges: DataFrame) -> None:
+    moved = _relabel(_relabel(edges.rows, "source", merges), "target", merges)
+    edges.replace(moved.where("source != target").distinct())
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -77,17 +80,13 @@ def nearest_origins(edges: DataFrame) -> DataFrame:
         .where("leads_on")
     )
     links = edges.withColumn("hops", F.lit(1).cast("bigint"))
-    inner = materialize(lookup(links, roles.selectExpr("node AS target"), ["target"], "left_semi"))
-    best = roles.where("is_origin").selectExpr(
-        "node", "struct(0L AS depth, node AS origin) AS path"
-    )
-    while True:
-        improved, inner = together(
-            edges.sparkSession, partial(_improve, best, inner), partial(_shortcut, inner)
-        )
-        best = improved.select("node", "path")
-        if improved.where("has_changed").isEmpty():
-            break
+    inner = RollingTable(lookup(links, roles.selectExpr("node AS target"), ["target"], "left_semi"))
+    start = "struct(0L AS depth, node AS origin) AS path"
+    search = RollingTable(_improve(roles.where("is_origin").selectExpr("node", start), inner.rows))
+    while not search.rows.where("has_changed").isEmpty():
+        inner.replace(_shortcut(inner.rows))
+        search.replace(_improve(search.rows.select("node", "path"), inner.rows))
+    best = search.rows.select("node", "path")
     paths = best.unionByName(_extend(best, links))
     return paths.groupBy("node").agg(F.min("path").alias("path")).select("node", "path.*")
 
@@ -102,7 +101,7 @@ def _improve(best: DataFrame, links: DataFrame) -> DataFrame:
     known = best.withColumn("known", F.col("path"))
     offers = known.unionByName(_extend(best, links), allowMissingColumns=True)
     has_changed = F.expr("min(path) IS DISTINCT FROM min(known) AS has_changed")
-    return materialize(offers.groupBy("node").agg(F.min("path").alias("path"), has_changed))
+    return offers.groupBy("node").agg(F.min("path").alias("path"), has_changed)
 
 
 def _shortcut(links: DataFrame) -> DataFrame:
@@ -116,7 +115,7 @@ def _shortcut(links: DataFrame) -> DataFrame:
     longer = lookup(links, only_way_in, ["source"]).selectExpr(
         "coalesce(way.source, source) AS source", "target", "hops + coalesce(way.hops, 0) AS hops"
     )
-    return materialize(longer.where(F.col("hops") < _ENDLESS))
+    return longer.where(F.col("hops") < _ENDLESS)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -124,23 +123,33 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
 
     Nodes without out-edges share their score evenly, as the random jump does, so both only scale
     the result. It is enough to give each node one unit, let it flow until no node has more than
-    ``tolerance`` left to pass on, and normalise. Edges drop out once nothing more can reach them.
+    ``tolerance`` left to pass on, and normalise. The edges are stored once, and a pass writes only
+    one row per node: all that it has received, and what has just arrived.
     """
     edges = materialize(edges)
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    flow = materialize(
-        lookup(edges, totals, ["source"]).select(
-            "source", "target", share, F.lit(1.0).alias("mass")
-        )
+    shares = materialize(lookup(edges, totals, ["source"]).select("source", "target", share))
+    nodes = RollingTable(
+        edges.selectExpr("stack(2, source, true, target, false) AS (node, passes_on)")
+        .groupBy("node")
+        .agg(F.some("passes_on").alias("passes_on"))
+        .selectExpr("*", "1D AS mass", "1D AS arrived")
     )
-    gains = [edges.selectExpr("explode(array(source, target)) AS node", "0D AS gain")]
-    while True:
-        gains.append(flow.selectExpr("target AS node", "share * mass AS gain"))
-        if flow.where(F.col("mass") > tolerance).isEmpty():
-            break
-        arrived = gains[-1].groupBy("node").agg(F.sum("gain")).toDF("source", "mass")
-        flow = materialize(lookup(flow.drop("mass"), arrived, ["source"], "inner"))
-    masses = materialize(union_all(gains).groupBy("node").agg((1 + F.sum("gain")).alias("mass")))
-    total = masses.agg(F.sum("mass")).first()[0] or 1.0
-    return masses.select("node", (F.col("mass") / total).alias("score"))
+    is_last = False
+    while not is_last:
+        senders = nodes.rows.where("passes_on AND arrived > 0")
+        is_last = senders.where(F.col("arrived") > tolerance).isEmpty()
+        sent = lookup(shares, senders.selectExpr("node AS source", "arrived"), ["source"], "inner")
+        gains = sent.selectExpr("target AS node", "share * arrived AS arrived")
+        nodes.replace(
+            union_all([nodes.rows.drop("arrived"), gains], fill_absent=True)
+            .groupBy("node")
+            .agg(
+                F.some("passes_on").alias("passes_on"),
+                F.sum(F.coalesce("mass", "arrived")).alias("mass"),
+                F.sum("arrived").alias("arrived"),
+            )
+        )
+    total = nodes.rows.agg(F.sum("mass")).first()[0] or 1.0
+    return nodes.rows.select("node", (F.col("mass") / total).alias("score"))

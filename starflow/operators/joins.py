@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.runtime.scratch import materialize
-from starflow.runtime.sizing import fits_broadcast, shuffle_partitions
+from starflow.runtime.sizing import fits_broadcast, needs_shuffle, shuffle_partitions
 
 # Hot keys are found by counting rows in hash buckets: this many per shuffle partition, up to a cap.
 _BUCKETS_PER_PARTITION = 32
@@ -22,19 +22,22 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    A table that fits is broadcast. Beyond that size, a first pass over ``rows`` counts their keys.
-    The rows of hot keys are then spread over several tasks, and only the table rows in those keys'
-    buckets are repeated to meet them.
+    A table that fits is broadcast. Beyond that size, a first pass over ``rows`` counts their keys;
+    rows that come out of a shuffle are stored for it, so that the shuffle runs once. The rows of
+    hot keys are then spread over several tasks, and only the table rows in those keys' buckets are
+    repeated to meet them.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. With ``null_safe``, null matches null.
     """
     keys = list(on)
     if fits_broadcast(table):
         table = F.broadcast(table)
-    elif (salts := _salts_per_key(rows, keys)) is not None:
-        rows = rows.withColumn("_salt", F.pmod(_row_hash(rows), salts).cast("int"))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys.append("_salt")
+    else:
+        rows = materialize(rows) if needs_shuffle(rows) else rows
+        if (salts := _salts_per_key(rows, keys)) is not None:
+            rows = rows.withColumn("_salt", F.pmod(_row_hash(rows, keys), salts).cast("int"))
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys.append("_salt")
     if not null_safe:
         return rows.join(table, keys, how).drop("_salt")
     twins = {key: f"_table_{key}" for key in keys}
@@ -42,10 +45,13 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
 
 
-def _row_hash(rows: DataFrame) -> Column:
+def _row_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Tells rows apart like a random number, but is the same when a lost task is run again."""
-    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
-    return F.xxhash64(F.spark_partition_id(), *ids)
+    ids, texts = (
+        [name for name, kind in rows.dtypes if kind == wanted and name not in keys]
+        for wanted in ("bigint", "string")
+    )
+    return F.xxhash64(F.spark_partition_id(), *(ids or texts))
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:

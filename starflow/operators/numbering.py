@@ -1,18 +1,22 @@
 """Gapless row numbers and running totals over a whole table, without a single-task window.
 
 Rows are cut into ordered slices, and each slice starts where the ones before it end. Only one
-total per slice is collected. Slices are checkpointed because Spark picks their bounds by sampling,
+total per slice is collected. Slices are stored because Spark picks their bounds by sampling,
 and totals and rows must come from the same cut.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starflow.operators.frames import union_all
 from starflow.operators.joins import lookup
-from starflow.runtime.scratch import checkpoint
+from starflow.runtime.scratch import materialize, materialize_parts
 
 # Rows whose ids agree in all but this many low bits are numbered by one task.
 _BLOCK_BITS = 16
@@ -27,15 +31,40 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
     """Add the column ``name``, counting from ``after`` + 1 in an ``order`` without ties."""
-    sliced = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), name: position_in_partition()})
-    )
+    sliced = materialize(_sorted_slices(rows, order, name))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     return sliced.withColumn(name, F.col(name) + _slice_start(sizes, after + 1)).drop("_slice")
 
 
+def number_parts(
+    rows: DataFrame, part: str, order: Sequence[str], name: str, groups: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """A stored table for each name in the column ``part``, numbered from 1, all in one sort.
+
+    With ``groups``, each of them starts from 1 again. Parts and groups must be few, as days are.
+    """
+    parts = materialize_parts(_sorted_slices(rows, [part, *groups, *order], name), part)
+    if not parts:
+        return {}
+    group = F.concat_ws("/", *groups)
+    labelled = union_all(table.withColumn(part, F.lit(label)) for label, table in parts.items())
+    runs = labelled.groupBy(part, "_slice", group.alias("group")).agg(
+        F.min(name).alias("first"), F.count("*").alias("size")
+    )
+    shifts, group_starts, totals = defaultdict(dict), defaultdict(dict), Counter()
+    for label, index, key, first, size in sorted(runs.collect(), key=itemgetter("_slice", "first")):
+        shifts[label].setdefault(index, totals[label] - first + 1)
+        group_starts[label].setdefault(key, totals[label])
+        totals[label] += size
+
+    def number(label: str) -> Column:
+        by_slice = (shifts[label].get(index, 0) for index in range(max(shifts[label]) + 1))
+        by_group = F.from_json(F.lit(json.dumps(group_starts[label])), "map<string, bigint>")
+        return F.col(name) + _of_slice(by_slice) - by_group[group]
+
+    return {label: t.withColumn(name, number(label)).drop("_slice") for label, t in parts.items()}
+
+
 def number_within(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
@@ -50,7 +79,7 @@ def number_by_id(rows: DataFrame, leading: Sequence[str], row_id: str, name: str
     """Number rows from 1 by the ``leading`` columns, then by an integer that is unique in them.
 
     Ranges of such ids are slices of bounded size that need no sampling, so wide rows are shuffled
-    once and never checkpointed.
+    once and never stored.
     """
     block = F.struct(*leading, F.shiftright(row_id, _BLOCK_BITS).alias("high_bits"))
     blocked = rows.withColumn("_block", block)
@@ -67,7 +96,7 @@ def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each named integer amount, its sum up to and including the row."""
-    sliced = checkpoint(
+    sliced = materialize(
         rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
     )
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
@@ -80,7 +109,18 @@ def running_totals(
     return sliced.withColumns(running).drop("_slice")
 
 
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    return (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_slice": F.spark_partition_id(), name: position_in_partition()})
+    )
+
+
 def _slice_start(totals: Mapping[int, int], initial: int = 0) -> Column:
     earlier = (totals.get(index) or 0 for index in range(max(totals, default=0)))
-    starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=initial))
-    return F.expr(f"array({starts})[_slice]")
+    return _of_slice(accumulate(earlier, initial=initial))
+
+
+def _of_slice(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[_slice]")

@@ -51,7 +51,7 @@ def weekly_rollup(star: Star) -> DataFrame:
     levels = ["sales_year", "semana_fiscal", "product_type"]
     grain = F.expr("array('type', 'week', 'year', 'all')[bit_count(grouping_id())] AS grain")
     return (
-        with_attributes(per_product, star, ["product_type"], "inner")
+        per_product.join(star[PRODUCTS], PRODUCTS.key)
         .rollup(*levels)
         .agg(grain, *(F.sum(name).alias(name) for name in measures))
         .select("grain", *levels, *measures)

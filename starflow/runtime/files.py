@@ -1,6 +1,8 @@
 """Small metadata operations on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each Parquet file directly under ``folder``, by name."""
+    system, location = _locate(spark, folder)
+    named = ((status.getPath().getName(), status) for status in system.listStatus(location))
+    return {name: status.getLen() for name, status in named if name.endswith(".parquet")}
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -47,14 +56,34 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class TemporaryFolder:
-    """A new folder under ``parent``, which is removed when the application ends, if not before."""
+    """A new folder under ``parent``. Unless it is kept, it goes when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/tmp-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str = "tmp"):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def keep(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
+
+    def remove_entry(self, relative_path: str) -> None:
+        """Remove one of the files or folders that were written into this one."""
+        self._system.delete(self._location.suffix(f"/{relative_path}"), True)
+
+
+@contextmanager
+def publishing_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A place to write the new folder ``path``, which appears whole when the block ends."""
+    system, location = _locate(spark, path)
+    unfinished = TemporaryFolder(spark, system.makeQualified(location).getParent().toString(), "_")
+    try:
+        yield (written := f"{unfinished.path}/folder")
+        if system.exists(location) or not system.rename(_locate(spark, written)[1], location):
+            raise FileExistsError(path)
+    finally:
+        unfinished.remove()

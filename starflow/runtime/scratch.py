@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +37,12 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. Best for rows that are always read whole."""
+    """Compute ``rows`` once and cut their lineage. Best for rows that are always read whole.
+
+    Only Spark's cleaner frees a checkpoint, so within a ``scratch_scope`` a table is made instead.
+    """
+    if _scope.get() is not None:
+        return materialize(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -47,17 +52,51 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table lets its readers prune columns, and tells joins its true size.
     """
-    spark = rows.sparkSession
+    return _store(rows, _new_folder(rows.sparkSession))
+
+
+def materialize_parts(rows: DataFrame, column: str) -> dict[str, DataFrame]:
+    """Like ``materialize``, but with a table of its own true size for each name in ``column``."""
+    spark, folder = rows.sparkSession, _new_folder(rows.sparkSession)
+    rows.write.mode("append").partitionBy(column).parquet(folder.path)
+    reader = spark.read.schema(rows.drop(column).schema)
+    return {
+        entry.removeprefix(f"{column}="): reader.parquet(f"{folder.path}/{entry}")
+        for entry in files.list_names(spark, folder.path)
+        if entry.startswith(f"{column}=")
+    }
+
+
+class RollingTable:
+    """The state of a loop. Storing a pass's rows frees those of the pass before it."""
+
+    def __init__(self, rows: DataFrame):
+        self._context, self._folder = copy_context(), None
+        self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        # The table belongs to the scope in which the loop began, and outlives that of a pass.
+        earlier, self._folder = self._folder, self._context.run(_new_folder, rows.sparkSession)
+        self.rows = _store(rows, self._folder)
+        if earlier:
+            earlier.remove()
+
+
+def _new_folder(spark: SparkSession) -> files.TemporaryFolder:
     folder = files.TemporaryFolder(spark, shared_folder(spark))
     if (scope := _scope.get()) is not None:
         scope.callback(folder.remove)
+    return folder
+
+
+def _store(rows: DataFrame, folder: files.TemporaryFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that ``materialize`` makes within the block when it ends.
+    """Remove the tables that are made within the block when it ends.
 
     A long-running application wraps each unit of work in this, so that they do not pile up.
     """

@@ -1,9 +1,8 @@
 """Choices that depend on the size of a table, by Spark's estimate and the session's own limits."""
 
-from pyspark.sql import DataFrame
+import re
 
-# Less input than this does not pay for a task of its own.
-_MIN_TASK_BYTES = 2**19
+from pyspark.sql import DataFrame
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -22,13 +21,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
 
 
-def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
-    """Share out a table no larger than one file split, which a task or two would otherwise get.
-
-    Worth it only before costly work on every row. Larger tables are returned as they are.
-    """
-    size = _estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    if tasks > 2 and size <= _settings(rows).filesMaxPartitionBytes():
-        return rows.repartition(tasks, by)
-    return rows
+def needs_shuffle(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` takes more than scans and broadcast joins."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.search(r"- Exchange \w*[pP]artition", plan) is not None

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results. All names and tax IDs are made up for the tests."""
 
+import uuid
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
@@ -28,6 +29,8 @@ SCHEMAS = {
         "line_id bigint, delivered_on date, feed string, file_id bigint, line_text string"
     ),
     "fsellout_staging": FACTS.schema.replace("fato", "staged").replace("qty int", "qty bigint"),
+    "customer_master": "id_cf_raiz bigint, cnpj_raiz string, nome_cliente string",
+    "sku_master": "entry_id bigint, pn string, id_skus bigint",
 }
 
 SOUND_LINE = {
@@ -115,6 +118,27 @@ def _nearly(value):
     return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
 
+def shuffled_rows(spark, action):
+    """Run ``action``, and count the rows that its stages wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured by a test")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def scratch_tables(spark):
+    """The intermediate tables and checkpoints that are in the session's shared folder now."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {*shared.glob("tmp-*"), *shared.glob("*/rdd-*")}
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -9,7 +9,7 @@ import pytest
 
 from starflow.jobs.reports import partner_influence_rank, resale_chain_depth
 from starflow.operators import graph
-from tests.support import frame, rows_of, sql_result
+from tests.support import frame, rows_of, scratch_tables, sql_result
 
 
 def search(edges):
@@ -81,3 +81,10 @@ def test_page_rank_converges_where_all_flows_into_a_closed_circle(spark):
         spark, [(*edge, w) for edge, w in weights.items()], "source int, target int, weight int"
     )
     assert dict(rows_of(graph.page_rank(edges))) == pytest.approx(exact_ranks(weights), rel=5e-4)
+
+
+def test_passes_around_a_circle_leave_a_fixed_number_of_tables(spark):
+    links = [("in", "a", 1), ("a", "b", 1), ("b", "a", 1)]
+    before = scratch_tables(spark)
+    graph.page_rank(frame(spark, links, "source string, target string, weight int"), tolerance=0.5)
+    assert len(scratch_tables(spark) - before) == 3
