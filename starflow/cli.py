@@ -20,7 +20,9 @@ from starflow.plans.backfill import backfill
 from starflow.plans.cleaning import clean_rows
 from starflow.plans.extract import extract
 from starflow.plans.load import load_feeds, publish_batch
+from starflow.plans.restore import restore_backups
 from starflow.plans.star import prepare_batch
+from starflow.plans.upkeep import compact, unused_paths
 from starflow.plans.validation import ConstraintError
 from starflow.plans.weekly_run import RunResult, run_deliveries, run_landing
 from starflow.runtime.scratch import materialize
@@ -43,11 +45,13 @@ _OPTIONS = {
     "load-id": {"required": True, "help": "name of the load; use it again to restart"},
     "url": {"required": True, "help": "JDBC URL of the database"},
     "login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
+    "names": {"type": Path, "help": "JSON file of the database's own name for each column"},
     "per-commit": {"type": int, "help": "deliveries to load in each commit (default: all)"},
     "state": {"required": True, "help": "folder for the stream's checkpoint"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "version": {"required": True, "type": int, "help": "the last version that was right"},
     "keep": {"default": 10, "type": int, "help": "versions that must stay readable (default: 10)"},
+    "file-mb": {"default": 128, "type": int, "help": "size of a merged file (default: 128)"},
     "output": {"help": "folder for the job's tables and its result (default: show the result)"},
 }
 
@@ -68,7 +72,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     raw, checks = extract(read_delivery(spark, _feeds(args), args.day))
     if checks.first().status != "ok":
         return 1
-    database = Database(spark, args.url, json.loads(args.login.read_text()) if args.login else {})
+    login, names = (json.loads(f.read_text()) if f else {} for f in (args.login, args.names))
+    database = Database(spark, args.url, login, column_names=names)
     publish_batch(prepare_batch(materialize(clean_rows(raw))), database, args.backups)
     return 0
 
@@ -103,9 +108,20 @@ def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that the warehouse's latest versions no longer need."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
-        print(folder)
+    """List the folders and files that the warehouse's latest versions no longer need."""
+    for path in unused_paths(Warehouse(spark, args.warehouse), args.keep):
+        print(path)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that loads have left, without changing a row."""
+    compact(Warehouse(spark, args.warehouse), args.file_mb * 2**20)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load the weekly run's backups into a warehouse, skipping those that are unsound."""
+    _, skipped = restore_backups(args.backups, Warehouse(spark, args.warehouse))
+    return 1 if skipped else 0
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,13 +138,15 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS = {
     "run": (_run, ["landing", "warehouse", "backups"]),
     "run-files": (_run_files, ["mon", "mob", "day", "warehouse", "backups"]),
-    "publish": (_publish, ["mon", "mob", "day", "url", "login", "backups"]),
+    "publish": (_publish, ["mon", "mob", "day", "url", "login", "names", "backups"]),
     "import": (_import, ["data", "warehouse"]),
     "load": (_load, ["mon", "mob", "warehouse", "backups", "load-id"]),
     "backfill": (_backfill, ["mon", "mob", "warehouse", "per-commit"]),
     "stream": (_stream, ["mon", "mob", "warehouse", "state", "every"]),
     "roll-back": (_roll_back, ["warehouse", "version"]),
     "unused": (_unused, ["warehouse", "keep"]),
+    "compact": (_compact, ["warehouse", "file-mb"]),
+    "restore": (_restore, ["backups", "warehouse"]),
 }
 
 

@@ -34,6 +34,12 @@ def invoice_line(key: Column) -> Column:
 
 
 def key_month(key: Column) -> Column:
-    """The yyyyMM inside a key. It depends on the key alone, so a fact never changes month."""
+    """The yyyyMM inside a key. It depends on the key alone, so a fact never changes month.
+
+    A key whose digits are no accepted sales date is undated, so the calendar bounds the months.
+    """
     ending = F.substring_index(key, "_", -2)
-    return F.when(ending.rlike(r"\A\d{8}_"), F.substring(ending, 1, 6)).otherwise(UNDATED)
+    parts = (F.substring(ending, start, size) for start, size in ((1, 4), (5, 2), (7, 2)))
+    day = F.concat_ws("-", *parts).try_cast("date")
+    is_dated = ending.rlike(r"\A\d{8}_") & day.between(rules.EARLIEST_DATE, rules.LATEST_DATE)
+    return F.when(is_dated, F.substring(ending, 1, 6)).otherwise(UNDATED)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starflow.jobs import inputs
 from starflow.plans.extract import check_deliveries, describe_files, extract
+from starflow.plans.restore import restore_backups
 from starflow.plans.star import facts_with_natural_keys
-from starflow.plans.weekly_run import RunResult, run_landing
+from starflow.plans.weekly_run import RunResult, back_up_deliveries, model_deliveries, run_landing
 from starflow.quality.feeds import header_changes
 from starflow.runtime.parallel import together
 from starflow.sources.landing import archived_records, read_landing
@@ -45,6 +46,21 @@ def etl_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return _weekly_run(spark, data_dir, output_dir).run_log.drop("reason")
 
 
+def restore_from_backups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A recovery drill: back up each delivery, then rebuild the fact table from backups alone."""
+    folder = inputs.output_folder(spark, output_dir)
+
+    def back_up() -> None:
+        raw, _ = extract(read_landing(spark, inputs.landing_copy(spark, data_dir, folder)))
+        back_up_deliveries(model_deliveries(raw), f"{folder}/backups")
+
+    warehouse, _ = together(spark, lambda: inputs.warehouse_copy(spark, data_dir, folder), back_up)
+    restored, _ = restore_backups(f"{folder}/backups", warehouse)
+    return facts_with_natural_keys(restored.star())
+
+
 def _weekly_run(spark: SparkSession, data_dir: str, output_dir: str | None) -> RunResult:
     folder = inputs.output_folder(spark, output_dir)
     landing_dir, warehouse = together(

@@ -1,25 +1,37 @@
 """Jobs that load a warehouse. All but the first load start from a copy of the stored tables."""
 
-from contextlib import nullcontext
+from contextlib import nullcontext, suppress
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starflow.jobs import inputs
-from starflow.model import FACT_DIMENSIONS, FACTS, PRODUCTS, RESELLERS, Table
-from starflow.plans import load
+from starflow.model import (
+    DATES,
+    DISTRIBUTORS,
+    FACT_DIMENSIONS,
+    FACTS,
+    PRODUCTS,
+    RESELLERS,
+    TABLES,
+    Table,
+)
+from starflow.operators.frames import highest
+from starflow.plans import load, upkeep
 from starflow.plans.backfill import backfill
-from starflow.plans.changes import plan_members, preview_changes
+from starflow.plans.changes import preview_changes
 from starflow.plans.cleaning import current_sales
-from starflow.plans.enrichment import fill_master_ids, fill_partner_ids
+from starflow.plans.enrichment import fill_master_ids, fill_partner_ids, recover_distributors
 from starflow.plans.staging import publish_staged
-from starflow.plans.star import Batch, facts_with_natural_keys
-from starflow.quality.warehouse import fact_changes, table_totals
+from starflow.plans.star import Batch, facts_with_natural_keys, prepare_batch
+from starflow.quality.warehouse import fact_changes, table_totals, undone_rows
 from starflow.runtime.parallel import together
 from starflow.runtime.scratch import materialize
 from starflow.sinks.database import Database, embedded_database
 from starflow.sinks.export import export_sales
-from starflow.sinks.warehouse import Warehouse
-from starflow.sources.tables import STAGED_FACTS, read_input
+from starflow.sinks.warehouse import Snapshot, Warehouse
+from starflow.sources.tables import CUSTOMER_MASTER, SKU_MASTER, STAGED_FACTS, read_input
 
 _LOAD_ID = "feeds"
 
@@ -29,7 +41,7 @@ def load_initial_warehouse(
 ) -> DataFrame:
     """The fact table of a new warehouse that is filled from the feeds alone."""
     warehouse = Warehouse(spark, f"{inputs.output_folder(spark, output_dir)}/warehouse")
-    loaded = load.load_feeds(inputs.spread_raw(spark, data_dir), warehouse, _LOAD_ID)
+    loaded = load.load_feeds(inputs.raw(spark, data_dir), warehouse, _LOAD_ID)
     return facts_with_natural_keys(loaded.star())
 
 
@@ -37,32 +49,61 @@ def load_incremental_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The fact table after the feeds are loaded on top of the stored tables, with backups."""
-    folder = inputs.output_folder(spark, output_dir)
-    warehouse, batch = _warehouse_and_batch(spark, data_dir, folder)
-    loaded = load.load_batch(batch, warehouse, f"{folder}/backups", _LOAD_ID)
+    loaded = _load_with_backups(spark, data_dir, inputs.output_folder(spark, output_dir))
     return facts_with_natural_keys(loaded.star())
 
 
 def load_resume_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A recovery drill: abandon a load before its facts, start it again, and total the tables."""
-    folder = inputs.output_folder(spark, output_dir)
-    warehouse, batch = _warehouse_and_batch(spark, data_dir, folder)
-    abandoned = warehouse.begin(_LOAD_ID)
-    load.write_members(plan_members(batch, abandoned.star(months=())), abandoned)
+    """A recovery drill: stop a load before its facts, start it again, and total the tables."""
+
+    def stop_at_facts(name: str) -> None:
+        if name == FACTS.name:
+            raise InterruptedError("The drill stops the load here")
 
-    reopened = Warehouse(spark, warehouse.root)
-    loaded = load.load_feeds(inputs.spread_raw(spark, data_dir), reopened, _LOAD_ID)
+    folder = inputs.output_folder(spark, output_dir)
+    with suppress(InterruptedError):
+        _load_with_backups(spark, data_dir, folder, before_write=stop_at_facts)
+    loaded = _load_with_backups(spark, data_dir, folder)
     return table_totals(loaded.star(), inputs.stored(spark, data_dir)).drop("with_project")
 
 
+def roll_back_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the feeds, undo their latest delivery, and show every row before and after undoing."""
+    warehouse = _load_latest_delivery_apart(spark, data_dir, output_dir)
+    loaded = warehouse.snapshot()
+    return undone_rows(loaded.star(), warehouse.roll_back(loaded.version - 1).star())
+
+
+def compact_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target_bytes: int = upkeep.TARGET_FILE_BYTES,
+    keep_versions: int = 1,
+) -> DataFrame:
+    """Load the feeds in two steps, merge small files, free old versions and total the tables."""
+    warehouse = _load_latest_delivery_apart(spark, data_dir, output_dir)
+
+    def file_counts() -> Column:
+        counts = (f"'{t.name}', {upkeep.count_files(warehouse, t.name)}L" for t in TABLES)
+        return F.expr(f"map({', '.join(counts)})[table_name]")
+
+    files_before = file_counts().alias("files_before")
+    star = upkeep.compact(warehouse, target_bytes).star()
+    upkeep.free_space(warehouse, keep_versions)
+    files_after = file_counts().alias("files_after")
+    totals = table_totals(star, star)
+    return totals.select("table_name", "row_count", "max_key", "units", files_before, files_after)
+
+
 def backfill_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the feeds' backlog of deliveries, and return the ledger of what each one did."""
     warehouse = inputs.warehouse_copy(spark, data_dir, inputs.output_folder(spark, output_dir))
-    return backfill(inputs.spread_raw(spark, data_dir), warehouse)
+    return backfill(inputs.raw(spark, data_dir), warehouse)
 
 
 def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +171,7 @@ def fill_partner_keys(
 ) -> DataFrame:
     """Load the feeds, then link their facts to the reseller and distributor dimensions."""
     folder = inputs.output_folder(spark, output_dir)
-    warehouse, batch = _warehouse_and_batch(spark, data_dir, folder)
-    sales, _ = together(
-        spark,
-        lambda: materialize(current_sales(batch.rows, "cnpj_revenda", "distributor")),
-        lambda: load.load_batch(batch, warehouse, load_id=_LOAD_ID),
-    )
+    warehouse, sales = _load_keeping_sales(spark, data_dir, folder, "cnpj_revenda", "distributor")
     facts = fill_partner_ids(sales, warehouse).read(FACTS.name)
     return facts.join(sales, "chave_negocio", "left").selectExpr(
         "fato_id", "chave_negocio", "id_revenda", "id_dist", "versions IS NOT NULL AS is_filled"
@@ -145,15 +181,23 @@ def fill_partner_keys(
 def fill_customer_root_and_sku_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Link the stored facts to customer and SKU master tables, built from feeds and products."""
+    """Load the feeds, link all facts to the customer and SKU masters, and say why any is not."""
     folder = inputs.output_folder(spark, output_dir)
-    warehouse, sales = together(
-        spark,
-        lambda: inputs.warehouse_copy(spark, data_dir, folder, FACTS, PRODUCTS),
-        lambda: materialize(inputs.sales(spark, data_dir, "end_customer_code")),
-    )
-    facts = fill_master_ids(sales, warehouse).read(FACTS.name)
-    return facts.select("fato_id", "chave_negocio", "produto_key", "id_cf_raiz", "id_skus")
+    warehouse, sales = _load_keeping_sales(spark, data_dir, folder, "end_customer_code")
+    masters = (read_input(spark, data_dir, name) for name in (CUSTOMER_MASTER, SKU_MASTER))
+    facts = fill_master_ids(sales, *masters, warehouse)
+    outcome = ["id_cf_raiz", "id_skus", "customer_status", "sku_status"]
+    return facts.select("fato_id", "chave_negocio", "produto_key", *outcome)
+
+
+def recover_fact_distributors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Link the stored facts to the distributor that their business key names."""
+    folder = inputs.output_folder(spark, output_dir)
+    warehouse = inputs.warehouse_copy(spark, data_dir, folder, FACTS, DATES, PRODUCTS, DISTRIBUTORS)
+    facts = recover_distributors(warehouse)
+    return facts.select("fato_id", "chave_negocio", "distributor", "id_dist", "status")
 
 
 def export_flat_sales(
@@ -179,6 +223,35 @@ def _warehouse_and_batch(
     return warehouse, batch
 
 
+def _load_with_backups(spark: SparkSession, data_dir: str, folder: str, **hooks) -> Snapshot:
+    warehouse, batch = _warehouse_and_batch(spark, data_dir, folder)
+    return load.load_batch(batch, replace(warehouse, **hooks), f"{folder}/backups", _LOAD_ID)
+
+
+def _load_keeping_sales(
+    spark: SparkSession, data_dir: str, folder: str, *columns: str
+) -> tuple[Warehouse, DataFrame]:
+    """The loaded warehouse, and those columns of the current sales that its facts lack."""
+    warehouse, batch = _warehouse_and_batch(spark, data_dir, folder)
+    sales, _ = together(
+        spark,
+        lambda: materialize(current_sales(batch.rows, *columns)),
+        lambda: load.load_batch(batch, warehouse, load_id=_LOAD_ID),
+    )
+    return warehouse, sales
+
+
+def _load_latest_delivery_apart(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> Warehouse:
+    folder = inputs.output_folder(spark, output_dir)
+    warehouse, batch = _warehouse_and_batch(spark, data_dir, folder)
+    is_latest = F.col("delivered_on").eqNullSafe(highest(batch.rows, "delivered_on"))
+    for load_id, is_wanted in {"earlier": ~is_latest, "latest": is_latest}.items():
+        load.load_batch(prepare_batch(batch.rows.where(is_wanted)), warehouse, load_id=load_id)
+    return warehouse
+
+
 def _append(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> DataFrame:
     folder = inputs.output_folder(spark, output_dir)
     warehouse = inputs.warehouse_copy(spark, data_dir, folder, table)

@@ -1,6 +1,6 @@
 """Catching up on a backlog of deliveries, with a ledger of what each one did.
 
-Loading deliveries one by one would rewrite the same months again and again. Since keys go by first
+Loading deliveries one by one would rewrite the same files again and again. Since keys go by first
 appearance and values by last, one load of them all ends in the same warehouse. The ledger comes
 from comparing each delivery's version of a sale with the version before it.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starflow.model import FACTS, Star
 from starflow.operators.picking import last_per_key
+from starflow.plans.arrivals import applied_since, is_superseded
 from starflow.plans.changes import sale_values, stored_sales
 from starflow.plans.cleaning import clean_rows
 from starflow.plans.load import admit_rows, write_batch
@@ -25,8 +26,11 @@ LEDGER_SCHEMA = (
 )
 
 
-def delivery_effects(loadable: DataFrame, stored: Star) -> DataFrame:
-    """Per delivery, its loadable rows and the keys that it inserts, updates or leaves unchanged."""
+def delivery_effects(loadable: DataFrame, stored: Star, applied: DataFrame) -> DataFrame:
+    """Per delivery, its loadable rows and the keys that it inserts, updates or leaves unchanged.
+
+    A key that a later delivery has ``applied`` before this one is loaded stays unchanged.
+    """
     versions = last_per_key(
         loadable.select("chave_negocio", "delivered_on", "arrival", sale_values().alias("sale")),
         ["chave_negocio", "delivered_on"],
@@ -35,9 +39,11 @@ def delivery_effects(loadable: DataFrame, stored: Star) -> DataFrame:
     )
     # By now a key has at most one row per delivery, however often it was sent.
     history = Window.partitionBy("chave_negocio").orderBy("delivered_on")
+    held = F.coalesce(F.lag("sale").over(history), "stored")
     return (
         versions.join(stored_sales(stored), "chave_negocio", "left")
-        .withColumn("before", F.coalesce(F.lag("sale").over(history), "stored"))
+        .join(applied, "chave_negocio", "left")
+        .withColumn("before", F.when(is_superseded(), F.col("sale")).otherwise(held))
         .groupBy("delivered_on")
         .agg(
             F.sum("copies").alias("loadable_rows"),
@@ -72,7 +78,8 @@ def _load_deliveries(raw: DataFrame, days: list[date], warehouse: Warehouse) ->
     batch = admit_rows(clean, warehouse.quarantine_path(draft.load_id))
 
     def write_ledger() -> None:
-        effects = delivery_effects(batch.rows, before.star(batch.months))
+        applied = applied_since(before, days[0])
+        effects = delivery_effects(batch.rows, before.star(batch.months), applied)
         calendar = warehouse.spark.range(1).select(F.explode(F.lit(days)).alias("delivered_on"))
         # This window has one row per delivery.
         inserted = F.sum("inserted_keys").over(Window.orderBy("delivered_on"))
@@ -80,5 +87,6 @@ def _load_deliveries(raw: DataFrame, days: list[date], warehouse: Warehouse) ->
         stored_facts = before.read(FACTS.name).count()
         draft.append(LEDGER, entries.withColumn("facts_after", inserted + stored_facts))
 
-    together(warehouse.spark, lambda: write_batch(batch, draft), write_ledger)
-    draft.commit()
+    with draft:
+        together(warehouse.spark, lambda: write_batch(batch, draft), write_ledger)
+        draft.commit()

@@ -9,14 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starflow.model import DIMENSIONS, FACTS, Star, Table
+from starflow.model import DIMENSIONS, FACT_VALUES, FACTS, Star, Table
 from starflow.operators.frames import differing_fields, highest, union_all
 from starflow.operators.numbering import number_rows
+from starflow.plans.arrivals import is_superseded
 from starflow.plans.cleaning import current_sales
-from starflow.plans.star import Batch, with_attributes, with_fact_keys
+from starflow.plans.star import MEMBER_KEY, Batch, number_members, with_attributes, with_fact_keys
 from starflow.plans.validation import require_none, star_violations
-from starflow.runtime.parallel import for_each, together
+from starflow.runtime.parallel import together
 from starflow.runtime.scratch import materialize
+from starflow.sinks.warehouse import FILE
 
 # The columns of a clean row that make its fact, in the order in which changes are reported.
 SALE_COLUMNS = ("salesdate", "salestype", "pn", "qty", "invoice_number", "projeto")
@@ -24,10 +26,15 @@ SALE_COLUMNS = ("salesdate", "salestype", "pn", "qty", "invoice_number", "projet
 
 @dataclass(frozen=True)
 class Target:
-    """The star that is loaded into. It needs only its key columns, and the facts that may match."""
+    """The star that is loaded into.
+
+    It needs only the keys of its dimensions, and the located facts that may match. ``applied`` says
+    which row each of those facts last took its values from, as far as that is known.
+    """
 
     tables: Star
     last_fact_id: int | None
+    applied: DataFrame | None = None
 
 
 def new_members(members: DataFrame, stored: DataFrame, dimension: Table) -> DataFrame:
@@ -39,43 +46,56 @@ def new_members(members: DataFrame, stored: DataFrame, dimension: Table) -> Data
 
 def plan_members(batch: Batch, stored: Star) -> Star:
     """The batch's new members of all five dimensions."""
-    spark = batch.rows.sparkSession
-    return for_each(spark, DIMENSIONS, lambda d: new_members(batch.members[d], stored[d], d))
+    known = union_all(
+        stored[d]
+        .selectExpr(f"'{d.name}'", f"STRING({d.natural_key})", d.key)
+        .toDF(*MEMBER_KEY, "id")
+        for d in DIMENSIONS
+    )
+    last_keys, added = together(
+        known.sparkSession,
+        lambda: dict(known.groupBy("dimension").agg(F.max("id")).collect()),
+        lambda: number_members(batch.members.join(known, list(MEMBER_KEY), "left_anti")),
+    )
+    return {
+        d: d.conform(added[d].withColumn(d.key, F.col(d.key) + last_keys.get(d.name, 0)))
+        for d in DIMENSIONS
+    }
 
 
-def with_fact_ids(sales: DataFrame, target: Target, first_seen: str) -> DataFrame:
-    """Add fato_id and is_new to one row per business key.
+def match_facts(facts: DataFrame, target: Target, first_seen: str) -> DataFrame:
+    """Add fato_id, is_new, is_changed and the stored fact's file, to one row per business key.
 
-    A stored key keeps its id. New keys follow the last id, in the order of ``first_seen``.
+    A stored key keeps its id. Only new keys are sorted, by ``first_seen``, to follow the last id.
     """
-    stored_ids = target.tables[FACTS].select(FACTS.natural_key, FACTS.key)
-    matched = sales.join(stored_ids, FACTS.natural_key, "left")
-    numbered = number_rows(
-        matched.withColumn("is_new", F.isnull(FACTS.key)),
-        [F.desc("is_new"), first_seen],
-        "_next_id",
-        after=target.last_fact_id or 0,
+    stored = target.tables[FACTS].select(
+        FACTS.natural_key, FACTS.key, FILE, F.struct(*FACT_VALUES).alias("stored")
     )
-    return numbered.withColumn(FACTS.key, F.coalesce(FACTS.key, "_next_id")).drop("_next_id")
+    is_new = F.isnull(FACTS.key)
+    is_same = F.expr(" AND ".join(f"{name} <=> stored.{name}" for name in FACT_VALUES))
+    matched = materialize(
+        facts.join(stored, FACTS.natural_key, "left")
+        .withColumns({"is_new": is_new, "is_changed": is_new | ~is_same})
+        .drop("stored")
+    )
+    new = number_rows(matched.where("is_new"), [first_seen], FACTS.key, target.last_fact_id or 0)
+    return new.unionByName(matched.where("NOT is_new"))
 
 
-def plan_changes(batch: Batch, target: Target) -> Star:
-    """The members to append and the facts to upsert, all under the target's keys.
+def plan_changes(batch: Batch, target: Target, by_row: bool = False) -> Star:
+    """The members to append, and a fact for each business key that the batch has the last word on.
 
-    The facts also carry is_new, their row's arrival and their key's first_delivered_on. Raises
-    ``ConstraintError`` if any of these rows would break a constraint.
+    A key that a later delivery has already written is left out; with ``by_row``, so is one that a
+    later row of the same delivery has. The facts carry the columns of ``match_facts``, their row's
+    arrival and their key's first_arrival. Raises ``ConstraintError`` if a row breaks a constraint.
     """
     stored = target.tables
-    added, sales = together(
-        batch.rows.sparkSession,
-        lambda: plan_members(batch, stored),
-        lambda: with_fact_ids(current_sales(batch.rows, *SALE_COLUMNS), target, "first_arrival"),
-    )
+    added = plan_members(batch, stored)
     dimensions = {d: union_all([stored[d], added[d]], fill_absent=True) for d in DIMENSIONS}
-    facts = with_fact_keys(sales, dimensions).selectExpr(
-        *FACTS.columns, "is_new", "arrival", "first_arrival.delivered_on AS first_delivered_on"
-    )
-    changes = {**added, FACTS: materialize(facts)}
+    facts = current_sales(with_fact_keys(batch.rows, dimensions), *FACT_VALUES).drop("versions")
+    if target.applied is not None:
+        facts = facts.join(target.applied, FACTS.natural_key, "left").where(~is_superseded(by_row))
+    changes = {**added, FACTS: match_facts(facts, target, "first_arrival")}
     require_none(star_violations(changes, dimensions))
     return changes
 

@@ -3,82 +3,103 @@
 A load resets the placeholders of the facts that it writes, so these jobs run after it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.functions.cells import fold_code
+from starflow.functions.keys import business_key
 from starflow.functions.tax_ids import company_root
 from starflow.model import DISTRIBUTORS, FACTS, PRODUCTS, RESELLERS
-from starflow.operators.frames import highest
 from starflow.operators.joins import lookup
-from starflow.operators.numbering import number_rows
-from starflow.runtime.parallel import together
+from starflow.plans.star import with_attributes
 from starflow.runtime.scratch import materialize
 from starflow.sinks.warehouse import Draft, Snapshot, Warehouse, months_of
 
-CUSTOMER_ROOTS = "customer_roots"
-SKUS = "skus"
-
 
 def fill_partner_ids(sales: DataFrame, warehouse: Warehouse) -> Snapshot:
     """Point the facts of loaded current ``sales`` at their reseller and distributor members.
 
     id_revenda and id_dist become 64-bit columns, like the keys that they now hold.
     """
-    draft = warehouse.begin()
-    draft.widen(FACTS.name, "id_revenda", "id_dist")
-    resellers = draft.read(RESELLERS.name).selectExpr("cnpj_revenda", "drevenda_key AS id_revenda")
-    distributors = draft.read(DISTRIBUTORS.name).selectExpr(
-        "nome_distribuidor AS distributor", "ddist_key AS id_dist"
-    )
-    ids = lookup(lookup(sales, distributors, ["distributor"]), resellers, ["cnpj_revenda"])
-    months = months_of(sales)
-    filled = materialize(
-        draft.read(FACTS.name, months)
-        .drop("id_revenda", "id_dist")
-        .join(ids.select("chave_negocio", "id_revenda", "id_dist"), "chave_negocio")
+    draft = warehouse.begin("partners")
+    resellers = draft.read(RESELLERS.name).select("cnpj_revenda", "drevenda_key")
+    ids = lookup(_with_distributor_key(sales, draft), resellers, ["cnpj_revenda"])
+    matched = draft.located_facts(months_of(sales)).join(
+        ids.select("chave_negocio", "drevenda_key", "ddist_key"), "chave_negocio"
     )
-    draft.upsert(FACTS.name, filled, months)
-    return draft.commit()
+    return _fill(draft, materialize(matched), id_revenda="drevenda_key", id_dist="ddist_key")
+
+
+def recover_distributors(warehouse: Warehouse) -> DataFrame:
+    """Fill id_dist from the business key alone, for history whose feed files are gone.
+
+    What is left of a key without the fact's own invoice, product, date and quantity is the
+    distributor. Returns the written facts with that name and a status: 'filled', 'unmatched' if no
+    member has the name, or 'unreadable' if the key does not end in those values.
+    """
+    draft, key = warehouse.begin("distributors"), F.col("chave_negocio")
+    tail = business_key(F.lit(""), *map(F.col, ("invoice_number", "pn", "salesdate", "qty")))
+    name = F.when(key.endswith(tail), F.left(key, F.length(key) - F.length(tail)))
+    facts = with_attributes(draft.located_facts(), draft.star(months=()), ["salesdate", "pn"])
+    status = "IF(distributor IS NULL, 'unreadable', IF(ddist_key IS NULL, 'unmatched', 'filled'))"
+    named = _with_distributor_key(facts.withColumn("distributor", name), draft)
+    judged = materialize(named.withColumn("status", F.expr(status)))
+    written = _fill(draft, judged, id_dist="ddist_key").read(FACTS.name)
+    return written.join(judged.select(FACTS.key, "distributor", "status"), FACTS.key)
+
 
+def fill_master_ids(
+    sales: DataFrame, customers: DataFrame, skus: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Fill id_cf_raiz and id_skus from master data, and say of every fact how that went.
 
-def fill_master_ids(sales: DataFrame, warehouse: Warehouse) -> Snapshot:
-    """Fill id_cf_raiz and id_skus from two master tables, which grow with the sales and products.
+    A fact's customer is the company root of its end customer among the loaded current ``sales``.
+    Its product code is looked up as it is written, and else regardless of case and outer spaces.
 
-    A customer root is the company of a sale's end customer, so private buyers and facts without a
-    current sale keep their id. A SKU is a product code regardless of case and outer spaces. Master
-    ids never change once given, and only months in which a fact changes are rewritten.
+    Returns the written facts with customer_status and sku_status: 'filled', 'ambiguous' if several
+    ids are listed (the smallest is taken) or 'unlisted'. A customer may also be 'not_a_company', or
+    'unknown' if no sale names one, as facts themselves do not. Unfilled ids stay as they were.
     """
-    draft = warehouse.begin()
-    roots = sales.select("chave_negocio", company_root(F.col("end_customer_code")).alias("root"))
-    codes = draft.read(PRODUCTS.name).select("produto_key", fold_code(F.col("pn")).alias("sku"))
-    root_ids, sku_ids = together(
-        warehouse.spark,
-        lambda: _with_master_id(roots, draft, CUSTOMER_ROOTS, "root"),
-        lambda: _with_master_id(codes, draft, SKUS, "sku"),
+    draft = warehouse.begin("masters")
+    buyers = sales.select("chave_negocio", "end_customer_code").withColumn(
+        "code", company_root(F.col("end_customer_code"))
     )
-    matched = lookup(draft.read(FACTS.name), sku_ids, ["produto_key"])
-    changed = materialize(
-        matched.join(root_ids, "chave_negocio", "left")
-        .withColumns(
-            {
-                "root_id": F.coalesce("root_id", "id_cf_raiz"),
-                "sku_id": F.coalesce("sku_id", "id_skus"),
-            }
-        )
-        .where("root_id IS DISTINCT FROM id_cf_raiz OR sku_id IS DISTINCT FROM id_skus")
-        .drop("id_cf_raiz", "id_skus")
-        .withColumnsRenamed({"root_id": "id_cf_raiz", "sku_id": "id_skus"})
+    buyers = lookup(buyers, _listed(customers, F.col("cnpj_raiz"), "id_cf_raiz"), ["code"])
+    folded = fold_code(F.col("pn"))
+    products = materialize(
+        draft.read(PRODUCTS.name)
+        .withColumn("code", folded)
+        .join(_listed(skus, F.col("pn"), "id_skus").toDF("pn", "exact"), "pn", "left")
+        .join(_listed(skus, folded, "id_skus"), "code", "left")
+        .select(PRODUCTS.key, F.coalesce("exact", "listed").alias("sku"))
     )
-    draft.widen(FACTS.name, "id_cf_raiz", "id_skus")
-    draft.upsert(FACTS.name, changed, months_of(changed))
-    return draft.commit()
-
-
-def _with_master_id(rows: DataFrame, draft: Draft, master: str, code: str) -> DataFrame:
-    """Append unseen values of ``code`` to a master table, and swap that column for its id."""
-    key = f"{code}_id"
-    stored = draft.read_or_empty(master, f"{code} string, {key} bigint")
-    unseen = rows.select(code).dropna().distinct().join(stored, code, "left_anti")
-    draft.append(master, number_rows(unseen, [code], key, after=highest(stored, key) or 0))
-    return materialize(lookup(rows, draft.read(master), [code], "inner").drop(code))
+    unfilled = "nvl2(end_customer_code, nvl2(code, 'unlisted', 'not_a_company'), 'unknown')"
+    judged = materialize(
+        lookup(draft.located_facts(), products, [PRODUCTS.key])
+        .join(buyers, "chave_negocio", "left")
+        .withColumn("customer_status", F.coalesce("listed.status", F.expr(unfilled)))
+        .withColumn("sku_status", F.coalesce("sku.status", F.lit("unlisted")))
+    )
+    written = _fill(draft, judged, id_cf_raiz="listed.id", id_skus="sku.id").read(FACTS.name)
+    return written.join(judged.select(FACTS.key, "customer_status", "sku_status"), FACTS.key)
+
+
+def _listed(master: DataFrame, code: Column, key: str) -> DataFrame:
+    status = f"IF(min({key}) = max({key}), 'filled', 'ambiguous')"
+    listed = F.expr(f"struct(min({key}) AS id, {status} AS status) AS listed")
+    return materialize(master.groupBy(code.alias("code")).agg(listed))
+
+
+def _with_distributor_key(rows: DataFrame, draft: Draft) -> DataFrame:
+    keys = draft.read(DISTRIBUTORS.name).selectExpr("nome_distribuidor AS distributor", "ddist_key")
+    return lookup(rows, keys, ["distributor"])
+
+
+def _fill(draft: Draft, facts: DataFrame, **sources: str) -> Snapshot:
+    """Commit the located facts in which a placeholder's source column holds another id."""
+    differs = " OR ".join(f"NOT coalesce({new}, {old}) <=> {old}" for old, new in sources.items())
+    filled = {old: F.coalesce(new, old) for old, new in sources.items()}
+    with draft:
+        draft.widen(FACTS.name, *sources)
+        draft.upsert(facts.where(differs).withColumns(filled))
+        return draft.commit()

@@ -1,74 +1,85 @@
 """Loading a batch: append members, upsert facts, commit, and keep backups."""
 
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import replace
+from collections.abc import Callable
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starflow.model import DIMENSIONS, FACTS, TABLES, Star, Table
+from starflow.operators.picking import first_per_key
+from starflow.plans.arrivals import applied_since, record_arrivals
 from starflow.plans.changes import Target, new_members, plan_changes
 from starflow.plans.cleaning import clean_rows, with_load_problem
-from starflow.plans.star import Batch, build_star, first_members, prepare_batch
+from starflow.plans.star import MEMBER_KEY, Batch, build_star, find_members, first_members
 from starflow.runtime.parallel import for_each, together
 from starflow.runtime.scratch import materialize
 from starflow.sinks.backups import write_backup
 from starflow.sinks.database import Database
 from starflow.sinks.quarantine import Rejects, set_aside
-from starflow.sinks.warehouse import Draft, Snapshot, Warehouse
+from starflow.sinks.warehouse import FILE, Draft, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
 
-def plan_load(batch: Batch, draft: Draft) -> Star:
+def plan_load(batch: Batch, draft: Draft, by_row: bool = False) -> Star:
     """The changes that a batch makes to a draft. Raises ``ConstraintError`` for unsound ones."""
-    return plan_changes(batch, Target(draft.star(batch.months), draft.last_fact_id))
+    tables = {**draft.star(months=()), FACTS: draft.located_facts(batch.months)}
+    applied = applied_since(draft, batch.first_delivery)
+    return plan_changes(batch, Target(tables, draft.last_fact_id, applied), by_row)
 
 
-def write_members(changes: Star, draft: Draft) -> None:
-    for_each(draft.warehouse.spark, DIMENSIONS, lambda d: draft.append(d.name, changes[d]))
-
-
-def write_changes(changes: Star, draft: Draft, months: Collection[str]) -> None:
+def write_changes(changes: Star, draft: Draft) -> None:
     together(
         draft.warehouse.spark,
-        lambda: write_members(changes, draft),
-        lambda: draft.upsert(FACTS.name, changes[FACTS], months),
+        *(partial(draft.append, dimension.name, changes[dimension]) for dimension in DIMENSIONS),
+        partial(draft.upsert, changes[FACTS].where("is_changed")),
+        partial(record_arrivals, changes[FACTS], draft),
     )
-    log.info("Load %s rewrote %d months of facts", draft.load_id, len(months))
+    log.info("Load %s has written version %d", draft.load_id, draft.version)
 
 
-def write_batch(batch: Batch, draft: Draft) -> None:
+def write_batch(batch: Batch, draft: Draft, by_row: bool = False) -> None:
     """Write a batch to a draft. A batch with a violation writes nothing."""
-    write_changes(plan_load(batch, draft), draft, batch.months)
+    write_changes(plan_load(batch, draft, by_row), draft)
 
 
 def admit_rows(clean: DataFrame, quarantine_dir: str) -> Batch:
-    """Write the unloadable ones of some clean rows to quarantine, and make a batch of the rest."""
+    """Write the unloadable ones of some clean rows to quarantine, and make a batch of the rest.
+
+    One pass finds the members of both kinds of row, and so serves the load and its backup.
+    """
     judged = materialize(with_load_problem(clean))
-    batch, _ = together(
+    marked = judged.withColumn("is_loadable", F.isnull("problem"))
+    members, _ = together(
         clean.sparkSession,
-        lambda: prepare_batch(judged.where("problem IS NULL").select(clean.columns)),
+        lambda: materialize(find_members(marked, ["is_loadable"])),
         lambda: set_aside(judged.where("problem IS NOT NULL"), quarantine_dir, Rejects.UNLOADABLE),
     )
-    return replace(batch, before_quarantine=judged.select(clean.columns))
+    all_members = first_per_key(members.drop("is_loadable"), MEMBER_KEY, "arrival")
+    return Batch(
+        marked.where("is_loadable").select(clean.columns),
+        members.where("is_loadable").drop("is_loadable"),
+        before_quarantine=Batch(judged.select(clean.columns), all_members),
+    )
 
 
 def load_batch(
-    batch: Batch, warehouse: Warehouse, backup_dir: str | None = None, load_id: str | None = None
+    batch: Batch, warehouse: Warehouse, backup_dir: str | None = None, load_id: str = "batch"
 ) -> Snapshot:
     """Load a batch whole, or raise ``ConstraintError`` and leave the warehouse as it was.
 
-    The backup is written even if the load fails. Loading the same batch again changes no row.
+    The backup is written even if the load fails. Loading the same batch again writes no fact.
     """
 
     def load() -> Snapshot:
-        draft = warehouse.begin(load_id)
-        write_batch(batch, draft)
-        return draft.commit()
+        with warehouse.begin(load_id) as draft:
+            write_batch(batch, draft)
+            return draft.commit()
 
     return _with_backup(load, batch, backup_dir)
 
@@ -86,25 +97,28 @@ def load_feeds(
 
 def append_dimension(loadable: DataFrame, warehouse: Warehouse, dimension: Table) -> Snapshot:
     """Add the rows' unseen members to one dimension. Stored members never change."""
-    draft = warehouse.begin()
-    stored = draft.read(dimension.name)
-    draft.append(dimension.name, new_members(first_members(loadable, dimension), stored, dimension))
-    return draft.commit()
+    with warehouse.begin(dimension.name) as draft:
+        members, stored = first_members(loadable, dimension), draft.read(dimension.name)
+        draft.append(dimension.name, new_members(members, stored, dimension))
+        return draft.commit()
 
 
 def publish_batch(batch: Batch, database: Database, backup_dir: str | None = None) -> None:
-    """Like ``load_batch``, but into a database, whose tables are created if need be."""
+    """Like ``load_batch``, but into a database, whose tables are created if need be.
+
+    A database keeps no arrivals, so there the batch that is published last wins.
+    """
+
+    def fetch(table: Table) -> DataFrame:
+        if table is FACTS:
+            return database.matching_facts(batch.rows).withColumn(FILE, F.lit(FACTS.name))
+        return materialize(database.read(table).select(table.key, table.natural_key))
 
     def publish() -> None:
         database.create_tables()
-        # Matching needs only the two keys of each table, and fetches them from the database once.
-        keys = for_each(
-            database.spark,
-            TABLES,
-            lambda table: materialize(database.read(table).select(table.key, table.natural_key)),
-        )
         _, last_fact_id = database.key_range(FACTS)
-        database.apply(plan_changes(batch, Target(keys, last_fact_id)))
+        changes = plan_changes(batch, Target(for_each(database.spark, TABLES, fetch), last_fact_id))
+        database.apply({**changes, FACTS: changes[FACTS].where("is_changed")})
 
     _with_backup(publish, batch, backup_dir)
 
@@ -112,10 +126,5 @@ def publish_batch(batch: Batch, database: Database, backup_dir: str | None = Non
 def _with_backup(load: Callable[[], Result], batch: Batch, backup_dir: str | None) -> Result:
     if backup_dir is None:
         return load()
-    spark, all_rows = batch.rows.sparkSession, batch.before_quarantine
-
-    def back_up() -> None:
-        whole = batch if all_rows is None else prepare_batch(all_rows)
-        write_backup(spark, build_star(whole), backup_dir)
-
-    return together(spark, load, back_up)[0]
+    spark, whole = batch.rows.sparkSession, batch.before_quarantine or batch
+    return together(spark, load, lambda: write_backup(spark, build_star(whole), backup_dir))[0]

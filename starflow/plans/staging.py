@@ -7,7 +7,7 @@ from starflow.model import FACT_DIMENSIONS, FACTS, Star
 from starflow.operators.constraints import CellRule, cell_rules, with_first_problem
 from starflow.operators.joins import lookup
 from starflow.operators.picking import last_per_key
-from starflow.plans.changes import Target, with_fact_ids
+from starflow.plans.changes import Target, match_facts
 from starflow.runtime.parallel import together
 from starflow.runtime.scratch import materialize
 from starflow.sinks.quarantine import Rejects, set_aside
@@ -44,10 +44,11 @@ def publish_staged(staged: DataFrame, warehouse: Warehouse, load_id: str) -> Dat
     latest = last_per_key(
         sound, [FACTS.natural_key], "staged_id", F.min("staged_id").alias("first_staged_id")
     )
-    target = Target({FACTS: draft.read(FACTS.name, months)}, draft.last_fact_id)
-    changes = with_fact_ids(latest, target, "first_staged_id")
-    draft.upsert(FACTS.name, changes, months)
-    facts = draft.commit().read(FACTS.name)
+    target = Target({FACTS: draft.located_facts(months)}, draft.last_fact_id)
+    changes = match_facts(latest, target, "first_staged_id")
+    with draft:
+        draft.upsert(changes.where("is_changed"))
+        facts = draft.commit().read(FACTS.name)
     action = "CASE is_new WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'kept' END"
     return facts.join(changes.select(FACTS.key, "is_new"), FACTS.key, "left").selectExpr(
         *facts.columns, f"{action} AS load_action"

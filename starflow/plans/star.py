@@ -1,10 +1,12 @@
 """Dimensional modelling: clean rows become five dimensions and a fact batch."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow import rules
@@ -24,28 +26,32 @@ from starflow.model import (
     Table,
 )
 from starflow.operators.joins import lookup
-from starflow.operators.numbering import number_rows, number_within
+from starflow.operators.numbering import number_parts, number_rows
 from starflow.operators.picking import first_per_key
 from starflow.plans.cleaning import CLEAN_COLUMNS, clean_rows
-from starflow.runtime.parallel import for_each
 from starflow.runtime.scratch import materialize
 
-# What a clean row says about its member of each dimension.
+# What a clean row says about its member of each dimension, the natural key first.
 _MEMBER_COLUMNS = {
-    DATES: ("salesdate", "fiscal_week AS semana_fiscal"),
-    SALES_TYPES: ("salestype",),
-    PRODUCTS: ("pn", "product_type", "lfd_flag"),
-    RESELLERS: (
-        "cnpj_revenda",
-        "distributor AS distributor_name",
-        "tier1_code AS tier1_partner_code",
-        "tier2_partnername AS tier2_partner_name",
-        "tier2_partnerstate AS estado",
-        "tier2_partnercity AS cidade",
-    ),
-    DISTRIBUTORS: ("distributor AS nome_distribuidor", "tier1_code AS cnpj_distribuidor"),
+    DATES: {"salesdate": "salesdate", "semana_fiscal": "fiscal_week"},
+    SALES_TYPES: {"salestype": "salestype"},
+    PRODUCTS: {"pn": "pn", "product_type": "product_type", "lfd_flag": "lfd_flag"},
+    RESELLERS: {
+        "cnpj_revenda": "cnpj_revenda",
+        "distributor_name": "distributor",
+        "tier1_partner_code": "tier1_code",
+        "tier2_partner_name": "tier2_partnername",
+        "estado": "tier2_partnerstate",
+        "cidade": "tier2_partnercity",
+    },
+    DISTRIBUTORS: {"nome_distribuidor": "distributor", "cnpj_distribuidor": "tier1_code"},
 }
 
+# Members are "stacked" in one table, as a dimension's name and these text columns, so that one
+# aggregation finds those of all five dimensions and one sort numbers them.
+MEMBER_KEY = ("dimension", "natural_key")
+_SLOTS = ("natural_key", *(f"attribute_{n}" for n in range(1, 6)))
+
 # Attributes that follow from the member itself.
 _DERIVED_COLUMNS = {
     DATES: ("day(salesdate) AS dia", "month(salesdate) AS mes", "year(salesdate) AS ano"),
@@ -58,48 +64,107 @@ class Batch:
     """Clean rows and the members that they name, both stored, as many outputs read them.
 
     With ``split_by`` it is several independent batches, modelled in the same passes over the data.
-    If rows were set aside, ``before_quarantine`` has them all, for the backup.
+    If rows were set aside, ``before_quarantine`` is the batch of them all, for the backup.
     """
 
     rows: DataFrame
-    members: Mapping[Table, DataFrame]
+    members: DataFrame
     split_by: tuple[str, ...] = ()
-    before_quarantine: DataFrame | None = None
+    before_quarantine: "Batch | None" = None
 
-    @cached_property
+    @property
     def months(self) -> list[str]:
         """The yyyyMM of every sales date, and so of every business key. The calendar bounds it."""
-        months = self.members[DATES].select(F.substring(compact_date(F.col("salesdate")), 1, 6))
-        return sorted(month for (month,) in months.distinct().collect())
+        return sorted(self._first_deliveries)
+
+    @property
+    def first_delivery(self) -> date | None:
+        return min(filter(None, self._first_deliveries.values()), default=None)
+
+    @cached_property
+    def _first_deliveries(self) -> dict[str, date]:
+        month = F.substring(compact_date(F.col("salesdate")), 1, 6)
+        days = members_of(self.members, DATES)
+        return dict(days.groupBy(month).agg(F.min("arrival.delivered_on")).collect())
+
+
+def find_members(
+    rows: DataFrame, split_by: Sequence[str] = (), dimensions: Sequence[Table] = DIMENSIONS
+) -> DataFrame:
+    """One stacked member per natural key, null included, with its first row's values and arrival.
+
+    Picking a whole row takes a sort. A hash aggregate therefore goes first, and leaves one row for
+    each version of a member in each delivered feed or file.
+    """
+    *source, position = rows.schema["arrival"].dataType.names
+    named = F.inline(F.array(*(_stacked(d, _MEMBER_COLUMNS[d].values()) for d in dimensions)))
+    places = {f"_{name}": F.col(f"arrival.{name}") for name in source}
+    versions = (
+        rows.select(*split_by, "arrival", named)
+        .withColumns(places)
+        .groupBy(*split_by, "dimension", *_SLOTS, *places)
+        .agg(F.min(f"arrival.{position}").alias(f"_{position}"))
+    )
+    arrival = F.struct(*(F.col(f"_{name}").alias(name) for name in (*source, position)))
+    candidates = versions.select(*split_by, "dimension", *_SLOTS, arrival.alias("arrival"))
+    return first_per_key(candidates, [*MEMBER_KEY, *split_by], "arrival")
+
 
+def stack_members(members: DataFrame, dimension: Table, arrival: Column) -> DataFrame:
+    """The rows of a dimension table as stacked members, which arrive in the given order."""
+    stacked = _stacked(dimension, _MEMBER_COLUMNS[dimension])
+    return members.select(arrival.alias("arrival"), F.inline(F.array(stacked)))
 
-def first_members(rows: DataFrame, dimension: Table, split_by: Sequence[str] = ()) -> DataFrame:
-    """One member per natural key, null included, with its first row's attributes and arrival."""
-    candidates = rows.selectExpr(*split_by, *_MEMBER_COLUMNS[dimension], "arrival")
-    members = first_per_key(candidates, [dimension.natural_key, *split_by], "arrival")
-    return members.selectExpr("*", *_DERIVED_COLUMNS.get(dimension, ()))
 
+def members_of(stacked: DataFrame, dimension: Table) -> DataFrame:
+    """One dimension's stacked members under its own column names."""
+    return _unstack(stacked.where(F.col("dimension") == dimension.name), dimension)
 
-def number_members(members: DataFrame, dimension: Table, split_by: Sequence[str] = ()) -> DataFrame:
-    """Give members the batch's own keys: from 1, without gaps, by first appearance."""
-    if not split_by:
-        return number_rows(members, ["arrival"], dimension.key).drop("arrival")
-    return materialize(number_within(members, split_by, ["arrival"], dimension.key).drop("arrival"))
+
+def _stacked(dimension: Table, columns: Iterable[str]) -> Column:
+    filled = zip_longest(columns, _SLOTS, fillvalue="NULL")
+    values = ", ".join(f"STRING({column}) AS {slot}" for column, slot in filled)
+    return F.expr(f"struct('{dimension.name}' AS dimension, {values})")
+
+
+def _unstack(members: DataFrame, dimension: Table) -> DataFrame:
+    natural_key, *attributes = (
+        f"TRY_CAST({slot} AS {dimension.field(name).type}) AS {name}"
+        for slot, name in zip(_SLOTS, _MEMBER_COLUMNS[dimension])
+    )
+    others = [name for name in members.columns if name not in ("dimension", "key", *_SLOTS)]
+    numbered = [f"key AS {dimension.key}"] if "key" in members.columns else []
+    derived = _DERIVED_COLUMNS.get(dimension, ())
+    return members.selectExpr(natural_key, *others, *attributes, *derived, *numbered)
+
+
+def first_members(rows: DataFrame, dimension: Table) -> DataFrame:
+    """One dimension's members, with their first row's attributes and arrival."""
+    return _unstack(find_members(rows, dimensions=[dimension]), dimension)
+
+
+def number_members(stacked: DataFrame, split_by: Sequence[str] = ()) -> Star:
+    """The five dimensions under the batch's own keys: from 1, without gaps, by first appearance."""
+    parts = number_parts(stacked, "dimension", ["arrival"], "key", split_by)
+    no_members = stacked.selectExpr("*", "0L AS key").where("false")
+    return {d: _unstack(parts.get(d.name, no_members).drop("arrival"), d) for d in DIMENSIONS}
 
 
 def build_dimension(rows: DataFrame, dimension: Table) -> DataFrame:
     """One dimension of a batch of clean rows."""
-    return number_members(first_members(rows, dimension), dimension)
+    return number_rows(first_members(rows, dimension), ["arrival"], dimension.key).drop("arrival")
 
 
 def prepare_batch(rows: DataFrame, split_by: Sequence[str] = ()) -> Batch:
-    """Find the members in stored clean rows. Each dimension scans only its own few columns."""
-    members = for_each(
-        rows.sparkSession,
-        DIMENSIONS,
-        lambda dimension: materialize(first_members(rows, dimension, split_by)),
-    )
-    return Batch(rows, members, tuple(split_by))
+    """Find the members in stored clean rows."""
+    return Batch(rows, materialize(find_members(rows, split_by)), tuple(split_by))
+
+
+def unite_deliveries(batches: Batch, but: Iterable[date] = ()) -> Batch:
+    """One batch of the batches of several deliveries, but for those of some days."""
+    is_wanted = ~F.col("arrival.delivered_on").isin(list(but))
+    members = first_per_key(batches.members.where(is_wanted), MEMBER_KEY, "arrival")
+    return Batch(batches.rows.where(is_wanted), members)
 
 
 def with_fact_keys(sales: DataFrame, dimensions: Star, split_by: Sequence[str] = ()) -> DataFrame:
@@ -130,11 +195,7 @@ def facts_with_natural_keys(star: Star) -> DataFrame:
 
 def build_star(batch: Batch) -> Star:
     """The batch's six tables under its own keys. There is one fact per row, repeats included."""
-    dimensions = for_each(
-        batch.rows.sparkSession,
-        DIMENSIONS,
-        lambda dimension: number_members(batch.members[dimension], dimension, batch.split_by),
-    )
+    dimensions = number_members(batch.members, batch.split_by)
     origin = [name for name in batch.rows.columns if name not in (*CLEAN_COLUMNS, "arrival")]
     facts = with_fact_keys(batch.rows, dimensions, batch.split_by)
     return {**dimensions, FACTS: facts.select(*origin, FACTS.natural_key, *FACT_VALUES)}

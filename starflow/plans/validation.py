@@ -1,14 +1,15 @@
 """Check star tables against the warehouse's declarations before anything is written."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starflow.model import FACT_DIMENSIONS, FACTS, Star, Table
+from starflow.model import DIMENSIONS, FACT_DIMENSIONS, FACTS, Star, Table
 from starflow.operators.constraints import broken_cells, cell_rules, orphan_keys, repeated_keys
 from starflow.operators.frames import union_all
-from starflow.plans.star import Batch
+from starflow.plans.star import Batch, members_of
 
 _FINDING = ("table_name", "column_name", "problem")
 
@@ -37,19 +38,22 @@ def cell_violations(star: Star, split_by: Sequence[str] = ()) -> DataFrame:
     return broken.groupBy(*split_by, *_FINDING).agg(F.count("*").alias("bad_rows"))
 
 
-def key_violations(star: Star, surrogate: bool = False) -> DataFrame:
+def key_violations(star: Star, surrogate: bool = False, split_by: Sequence[str] = ()) -> DataFrame:
     """bad_rows per table for 'repeated' natural keys, or else ``surrogate`` keys."""
     keys = {table: table.key if surrogate else table.natural_key for table in star}
     values = union_all(
         star[table].selectExpr(
-            f"'{table.name}' AS table_name", f"'{key}' AS column_name", f"STRING({key}) AS value"
+            *split_by,
+            f"'{table.name}' AS table_name",
+            f"'{key}' AS column_name",
+            f"STRING({key}) AS value",
         )
         for table, key in keys.items()
     )
-    repeated = repeated_keys(values, ["value", "table_name", "column_name"])
+    repeated = repeated_keys(values, ["value", "table_name", "column_name", *split_by])
     return (
         repeated.withColumn("problem", F.lit("repeated"))
-        .groupBy(*_FINDING)
+        .groupBy(*split_by, *_FINDING)
         .agg(F.sum("copies").alias("bad_rows"))
     )
 
@@ -72,7 +76,7 @@ def star_violations(star: Star, dimensions: Star) -> DataFrame:
 
 def unkeyed_tables(batch: Batch) -> Star:
     """A batch's six tables before numbering, which can neither cause nor cure a violation."""
-    return {**batch.members, FACTS: batch.rows}
+    return {**{d: members_of(batch.members, d) for d in DIMENSIONS}, FACTS: batch.rows}
 
 
 def batch_violations(batch: Batch) -> DataFrame:
@@ -83,6 +87,14 @@ def batch_violations(batch: Batch) -> DataFrame:
     return found.withColumn("blocks_load", ~settled)
 
 
+def reasons_by_delivery(violations: DataFrame) -> dict[date, str]:
+    """The constraints that each delivery breaks; at most one row for each of both is collected."""
+    reasons: dict[date, list[str]] = {}
+    for day, *found in sorted(violations.select("delivered_on", *_FINDING).collect()):
+        reasons.setdefault(day, []).append("{}.{} {}".format(*found))
+    return {day: "; ".join(found) for day, found in reasons.items()}
+
+
 def require_none(violations: DataFrame) -> None:
     """Raise ``ConstraintError`` for violations, of which there is at most one per constraint."""
     if found := violations.collect():

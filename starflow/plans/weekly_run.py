@@ -2,7 +2,8 @@
 
 Every delivery is a batch of its own, accepted or refused whole. All pending deliveries are still
 modelled in the same passes over the data, and the accepted ones loaded in one commit, which gives
-the same tables as loading them one by one in date order.
+the same tables as loading them one by one in date order. One that is repaired after a later one was
+loaded adds its new keys, and overwrites nothing that the later one wrote.
 """
 
 import logging
@@ -14,12 +15,11 @@ from pyspark.sql import functions as F
 
 from starflow.model import FACTS
 from starflow.operators.frames import union_all
-from starflow.operators.picking import first_per_key
 from starflow.plans.cleaning import clean_rows
 from starflow.plans.extract import extract
 from starflow.plans.load import plan_load, write_changes
-from starflow.plans.star import Batch, build_star, prepare_batch
-from starflow.plans.validation import cell_violations, unkeyed_tables
+from starflow.plans.star import Batch, build_star, prepare_batch, unite_deliveries
+from starflow.plans.validation import cell_violations, reasons_by_delivery, unkeyed_tables
 from starflow.runtime.parallel import together
 from starflow.runtime.scratch import materialize
 from starflow.sinks.backups import write_backup
@@ -81,46 +81,38 @@ def run_deliveries(records: DataFrame, warehouse: Warehouse, backup_dir: str) ->
     raw, checks = extract(records)
     if checks.isEmpty():
         return RunResult(warehouse.snapshot())
-    batches = prepare_batch(materialize(clean_rows(raw)), split_by=["delivered_on"])
+    batches = model_deliveries(raw)
     snapshot, _ = together(
         spark,
         lambda: _load_sound_deliveries(batches, checks, warehouse),
-        lambda: write_backup(spark, build_star(batches), backup_dir, batches.split_by),
+        lambda: back_up_deliveries(batches, backup_dir),
     )
     return RunResult(snapshot)
 
 
+def model_deliveries(raw: DataFrame) -> Batch:
+    return prepare_batch(materialize(clean_rows(raw)), split_by=["delivered_on"])
+
+
+def back_up_deliveries(batches: Batch, backup_dir: str) -> None:
+    write_backup(batches.rows.sparkSession, build_star(batches), backup_dir, batches.split_by)
+
+
 def _load_sound_deliveries(batches: Batch, checks: DataFrame, warehouse: Warehouse) -> Snapshot:
-    refusals = _refusals(batches)
+    refusals = reasons_by_delivery(cell_violations(unkeyed_tables(batches), batches.split_by))
     for day, reason in refusals.items():
         log.warning("Delivery %s is refused: %s", day, reason)
-    is_accepted = ~F.col("delivered_on").isin(list(refusals))
-    accepted = Batch(
-        batches.rows.where(is_accepted),
-        {
-            dimension: first_per_key(members.where(is_accepted), [dimension.natural_key], "arrival")
-            for dimension, members in batches.members.items()
-        },
-    )
-    draft = warehouse.begin("deliveries")
-    changes = plan_load(accepted, draft)
+    accepted = unite_deliveries(batches, but=refusals)
 
     def write_log() -> None:
         earlier = draft.read_or_empty(RUN_LOG, RUN_LOG_SCHEMA)
         entries = _log_entries(checks, refusals, batches.rows, changes[FACTS])
         draft.replace(RUN_LOG, earlier.join(checks, "delivered_on", "anti").unionByName(entries))
 
-    together(warehouse.spark, lambda: write_changes(changes, draft, accepted.months), write_log)
-    return draft.commit()
-
-
-def _refusals(batches: Batch) -> dict[date, str]:
-    """The constraints that each delivery breaks; at most one row for each of both is collected."""
-    reasons: dict[date, list[str]] = {}
-    for found in sorted(cell_violations(unkeyed_tables(batches), batches.split_by).collect()):
-        reason = f"{found.table_name}.{found.column_name} {found.problem}"
-        reasons.setdefault(found.delivered_on, []).append(reason)
-    return {day: "; ".join(found) for day, found in reasons.items()}
+    with warehouse.begin("deliveries") as draft:
+        changes = plan_load(accepted, draft)
+        together(warehouse.spark, lambda: write_changes(changes, draft), write_log)
+        return draft.commit()
 
 
 def _log_entries(
@@ -128,7 +120,7 @@ def _log_entries(
 ) -> DataFrame:
     """A run log row per checked delivery, given all clean rows and the facts that were written."""
     keys = clean.groupBy("delivered_on", FACTS.natural_key).agg(F.count("*").alias("clean_rows"))
-    inserts = facts.where("is_new").selectExpr("first_delivered_on AS delivered_on", "is_new")
+    inserts = facts.where("is_new").selectExpr("first_arrival.delivered_on", "is_new")
     counts = (
         union_all([keys, inserts], fill_absent=True)
         .groupBy("delivered_on")

@@ -1,36 +1,42 @@
 """A warehouse of plain Parquet folders whose tables change together or not at all.
 
 A load writes new folders, then publishes one small JSON file that lists the folders of every
-table. Readers go by the latest such file, so they never see a load that has not finished.
+table, and the files in them that later loads have replaced. Readers go by the latest such file, so
+they never see a load that has not finished. No folder is written twice: each attempt has its own.
 
     <root>/_versions/00000002.json
-    <root>/dim_produto/00000002-<load>/                 the members that the load added
-    <root>/fsellout/00000002-<load>/key_month=202504/   a month that the load rewrote
-    <root>/quarantine/<load>/                           the rows that the load set aside
+    <root>/dim_produto/00000002-<load>-<attempt>/                 the members that it added
+    <root>/fsellout/00000002-<load>-<attempt>/key_month=202504/   its facts of one month
+    <root>/quarantine/<load>/                                     the rows that it set aside
 
-Facts are kept by the month in their business key. An upsert therefore reads and rewrites only the
-months in its batch, however long the history. One writer at a time is assumed.
+Facts are kept by the month in their business key. An upsert reads only the months in its batch, and
+rewrites only the files that hold a changed fact. Of two loads from one version, the first commits.
 """
 
 import json
 import re
-import uuid
-from collections.abc import Collection
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass, field, fields
+from posixpath import split
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.functions.keys import key_month
 from starflow.model import FACTS, TABLES, Star, Table
-from starflow.operators.frames import empty_frame, highest
+from starflow.operators.frames import empty_frame
 from starflow.runtime import files
 from starflow.runtime.parallel import for_each
 
-_MONTH = "key_month"
+# The column that says which file holds a stored fact.
+FILE = "stored_in"
 
-# A table that has been appended to this often is rewritten as one folder by its next append.
+# A table or month that lies in this many folders has its small files merged by its next load.
 MAX_APPENDS = 32
+SMALL_FILE_BYTES = 2**24
+
+_MONTH = "key_month"
 
 
 def months_of(rows: DataFrame) -> list[str]:
@@ -39,8 +45,13 @@ def months_of(rows: DataFrame) -> list[str]:
     return sorted(month for (month,) in months.collect())
 
 
+def _month_of(folder: str) -> str:
+    """A fact folder's month. Other tables have only the month ''."""
+    return folder.partition(f"/{_MONTH}=")[2]
+
+
 def _folder_name(load_id: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][\w-]*", load_id):
+    if not re.fullmatch(r"[A-Za-z0-9][\w-]*", load_id, re.ASCII):
         raise ValueError(f"A load id is made of letters, digits, '_' and '-', unlike {load_id!r}")
     return load_id
 
@@ -53,7 +64,8 @@ def _declared_columns() -> dict[str, dict[str, str]]:
 class Snapshot:
     """One version of the warehouse. Version 0 has the six star tables, empty.
 
-    ``columns`` gives each table's column types, and ``folders`` its folders by month or by load.
+    ``columns`` gives each table's column types, and ``folders`` its folders, each with the names
+    of its files that no longer count.
     """
 
     warehouse: "Warehouse"
@@ -61,81 +73,139 @@ class Snapshot:
     load_id: str | None = None
     last_fact_id: int | None = None
     columns: dict[str, dict[str, str]] = field(default_factory=_declared_columns)
-    folders: dict[str, dict[str, str]] = field(default_factory=dict)
+    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
-        """A whole table, or just some ``months`` of one that is kept by business key."""
-        spark, root = self.warehouse.spark, self.warehouse.root
-        schema = ", ".join(f"{column} {kind}" for column, kind in self.columns[name].items())
-        paths = [
-            f"{root}/{folder}"
-            for part, folder in self.folders.get(name, {}).items()
-            if months is None or part in months
-        ]
-        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+        """A whole table, or just some ``months`` of the facts."""
+        return self.read_paths(name, self._paths(name, months))
 
-    def read_or_empty(
-        self, name: str, schema: str, months: Collection[str] | None = None
-    ) -> DataFrame:
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """A table that a job keeps beside the star, and which its first run does not find."""
         if name in self.columns:
-            return self.read(name, months)
+            return self.read(name)
         return empty_frame(self.warehouse.spark, schema)
 
-    def months_changed_since(self, earlier: "Snapshot") -> set[str]:
-        """The months whose facts may differ between the two versions."""
-        now, then = (snapshot.folders.get(FACTS.name, {}) for snapshot in (self, earlier))
-        return {month for month, _ in now.items() ^ then.items()}
+    def read_paths(self, name: str, paths: Iterable[str]) -> DataFrame:
+        """The rows of a table in some of its files or folders."""
+        spark, located = self.warehouse.spark, [f"{self.warehouse.root}/{path}" for path in paths]
+        schema = ", ".join(f"{column} {kind}" for column, kind in self.columns[name].items())
+        if not located:
+            return empty_frame(spark, schema)
+        return spark.read.schema(schema).parquet(*located)
+
+    def located_facts(self, months: Collection[str] | None = None) -> DataFrame:
+        """Facts with the file that holds each, which ``Draft.upsert`` needs to replace one."""
+        paths = self._paths(FACTS.name, months)
+        file = "substring_index(_metadata.file_path, '/', -4)" if paths else "STRING(NULL)"
+        return self.read_paths(FACTS.name, paths).selectExpr("*", f"{file} AS {FILE}")
 
     def star(self, months: Collection[str] | None = None) -> Star:
         """The six tables, with the facts of all or only some ``months``."""
         return {t: self.read(t.name, months if t is FACTS else None) for t in TABLES}
 
+    def folders_by_month(self, name: str) -> dict[str, list[str]]:
+        grouped = defaultdict(list)
+        for folder in self.folders.get(name, {}):
+            grouped[_month_of(folder)].append(folder)
+        return grouped
+
+    def file_sizes(self, name: str, folders: Iterable[str]) -> dict[str, int]:
+        """The bytes of each file that counts in these folders of a table."""
+        return {
+            f"{folder}/{file}": size
+            for folder in folders
+            for file, size in self.warehouse.files_in(folder).items()
+            if file not in self.folders[name][folder]
+        }
+
+    def facts_apart_from(self, other: "Snapshot") -> DataFrame:
+        """The facts in those files that the other version does not have."""
+        own, theirs = (snapshot.folders.get(FACTS.name, {}) for snapshot in (self, other))
+        differing = {folder for folder in own if own[folder] != theirs.get(folder)}
+        shared = other.file_sizes(FACTS.name, differing & theirs.keys())
+        return self.read_paths(FACTS.name, self.file_sizes(FACTS.name, differing).keys() - shared)
+
+    def _paths(self, name: str, months: Collection[str] | None) -> list[str]:
+        return [
+            path
+            for folder, replaced in self.folders.get(name, {}).items()
+            if months is None or _month_of(folder) in months
+            for path in (self.file_sizes(name, [folder]) if replaced else [folder])
+        ]
+
 
+@dataclass
 class Draft(Snapshot):
-    """The next version while it is being written. Each table may be written once."""
+    """The next version while it is being written.
+
+    Use it in a ``with`` block: if that ends without a commit, the draft removes what it wrote.
+    """
+
+    _written: list[files.TemporaryFolder] = field(default_factory=list)
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._written:
+            self._written.pop().remove()
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, which is created if it is new."""
-        folder, rows = self._new_folder(name), self._conform(name, rows)
-        earlier = self.folders.get(name, {})
-        if len(earlier) >= MAX_APPENDS:
-            earlier, rows = {}, self.read(name).unionByName(rows).hint("rebalance")
-        rows.write.mode("overwrite").parquet(f"{self.warehouse.root}/{folder}")
-        self.folders[name] = {**earlier, f"load {self.version}": folder}
+        """Add rows to a table other than the facts, which is created if it is new."""
+        rows, crowded = self._conform(name, rows), self._crowded_files(name, [""])
+        if crowded:
+            rows = rows.unionByName(self.read_paths(name, crowded)).hint("rebalance")
+        self.exchange(name, crowded, rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self.folders[name] = {}
         self.append(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, months: Collection[str]) -> None:
-        """Insert or overwrite one row per business key. ``months`` must cover those keys."""
-        folder = self._new_folder(name)
-        path = f"{self.warehouse.root}/{folder}"
-        changed = self._conform(name, rows)
-        kept = self.read(name, months).join(changed, FACTS.natural_key, "left_anti")
-        (
-            changed.unionByName(kept)
-            .withColumn(_MONTH, key_month(F.col(FACTS.natural_key)))
-            # Rebalancing gathers a month into few files, yet splits a large one over many tasks.
-            .hint("rebalance", _MONTH)
-            .write.mode("overwrite")
-            .partitionBy(_MONTH)
-            .parquet(path)
+    def upsert(self, changed: DataFrame) -> None:
+        """Write one fact per business key, from stored rows that also have the column ``FILE``.
+
+        It is null for a new fact, and otherwise as ``located_facts`` gave it. Only those files are
+        rewritten. One row per file or month is collected.
+        """
+        month = key_month(F.col(FACTS.natural_key)).alias(_MONTH)
+        touched = changed.groupBy(month, FILE).agg(F.max(FACTS.key).alias("last_id")).collect()
+        if not touched:
+            return
+        replaced = {row[FILE] for row in touched} - {None}
+        replaced.update(self._crowded_files(FACTS.name, {row[_MONTH] for row in touched}))
+        kept = self.read_paths(FACTS.name, replaced).join(
+            changed.where(F.isnotnull(FILE)), FACTS.key, "left_anti"
         )
-        written = {
-            entry.removeprefix(f"{_MONTH}="): f"{folder}/{entry}"
-            for entry in files.list_names(self.warehouse.spark, path)
-            if entry.startswith(f"{_MONTH}=")
-        }
-        current = self.folders.setdefault(name, {})
-        if unmerged := (written.keys() & current.keys()) - set(months):
-            raise ValueError(f"Rows of {name} fall outside the given months: {sorted(unmerged)}")
-        current.update(written)
+        rows = self._conform(FACTS.name, changed).unionByName(kept).withColumn(_MONTH, month)
+        # Rebalancing gathers a month into few files, yet splits a large one over many tasks.
+        self.exchange(FACTS.name, replaced, rows.hint("rebalance", _MONTH))
+        self.last_fact_id = max({self.last_fact_id, *(row.last_id for row in touched)} - {None})
+
+    def exchange(self, name: str, old_files: Collection[str], rows: DataFrame) -> None:
+        """Write ``rows``, as they are partitioned, in place of some of a table's files."""
+        warehouse, folders = self.warehouse, self.folders.setdefault(name, {})
+        live = self.file_sizes(name, {split(path)[0] for path in old_files} & folders.keys())
+        if stale := set(old_files) - live.keys():
+            raise ValueError(f"These files are not part of {name} now: {sorted(stale)}")
+        warehouse.before_write(name)
+        label = f"{self.version:08d}-{self.load_id}"
+        new = files.TemporaryFolder(warehouse.spark, f"{warehouse.root}/{name}", label)
+        self._written.append(new)
+        written = [new.path.removeprefix(f"{warehouse.root}/")]
         if name == FACTS.name:
-            ids = {self.last_fact_id, highest(changed, FACTS.key)} - {None}
-            self.last_fact_id = max(ids, default=None)
+            by_month = rows.withColumn(_MONTH, key_month(F.col(FACTS.natural_key)))
+            by_month.write.mode("append").partitionBy(_MONTH).parquet(new.path)
+            written = warehouse.subfolders(written[0], f"{_MONTH}=.+")
+        else:
+            rows.write.mode("append").parquet(new.path)
+
+        for folder, file in map(split, sorted(old_files)):
+            folders[folder] = [*folders[folder], file]
+        still_used = {split(path)[0] for path in live.keys() - old_files}
+        for folder in {split(path)[0] for path in old_files} - still_used:
+            del folders[folder]
+        folders.update({folder: [] for folder in written})
 
     def widen(self, name: str, *columns: str) -> None:
         """Turn int columns into bigint. Files stay as they are, since Spark widens on reading."""
@@ -143,16 +213,26 @@ class Draft(Snapshot):
 
     def commit(self) -> Snapshot:
         """Show all writes to readers. Raises ``FileExistsError`` if another load came first."""
-        state = {name: value for name, value in vars(self).items() if name != "warehouse"}
-        path = self.warehouse.version_path(self.version)
-        files.publish_text(self.warehouse.spark, path, json.dumps(state, indent=1))
-        return Snapshot(self.warehouse, **state)
-
-    def _new_folder(self, name: str) -> str:
-        folder = f"{name}/{self.version:08d}-{self.load_id}"
-        if any(f"{used}/".startswith(f"{folder}/") for used in self.folders.get(name, {}).values()):
-            raise ValueError(f"This load has already written {name}")
-        return folder
+        warehouse, written = self.warehouse, self._written
+        state = {f.name: getattr(self, f.name) for f in fields(Snapshot) if f.name != "warehouse"}
+        # After any error but a plain refusal, the version may be out, so its folders must stay.
+        self._written = []
+        for folder in written:
+            folder.keep()
+        try:
+            path = warehouse.version_path(self.version)
+            files.publish_text(warehouse.spark, path, json.dumps(state, indent=1))
+        except FileExistsError:
+            self._written = written
+            raise
+        warehouse.own_folders.extend(written)
+        return Snapshot(warehouse, **state)
+
+    def _crowded_files(self, name: str, months: Iterable[str]) -> list[str]:
+        by_month = self.folders_by_month(name)
+        crowded = (f for m in months if len(by_month[m]) >= MAX_APPENDS for f in by_month[m])
+        sizes = self.file_sizes(name, crowded)
+        return [path for path, size in sizes.items() if size < SMALL_FILE_BYTES]
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         columns = self.columns.setdefault(name, dict(rows.dtypes))
@@ -161,10 +241,15 @@ class Draft(Snapshot):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The warehouse under the folder ``root``, which need not exist yet."""
+    """The warehouse under the folder ``root``, which need not exist yet.
+
+    ``before_write`` is told each table that is about to be written, and may raise to stop the load.
+    """
 
     spark: SparkSession
     root: str
+    before_write: Callable[[str], None] = lambda name: None
+    own_folders: list[files.TemporaryFolder] = field(default_factory=list, init=False, repr=False)
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:08d}.json"
@@ -181,54 +266,58 @@ class Warehouse:
             return Snapshot(self)
         return Snapshot(self, **json.loads(files.read_text(self.spark, self.version_path(version))))
 
-    def begin(self, load_id: str | None = None) -> Draft:
-        """Start the next version.
-
-        A load that is started again under the same ``load_id`` takes over the folders of its
-        unfinished attempt, and so leaves nothing behind.
-        """
-        load_id = _folder_name(load_id or uuid.uuid4().hex)
-        base = self.snapshot()
+    def begin(self, load_id: str = "load") -> Draft:
+        """Start the next version."""
+        load_id, base = _folder_name(load_id), self.snapshot()
         return Draft(self, base.version + 1, load_id, base.last_fact_id, base.columns, base.folders)
 
     def roll_back(self, version: int) -> Snapshot:
-        """Undo the loads after ``version`` by committing its tables again. No data is moved."""
-        draft, earlier = self.begin(f"back-to-{version}"), self.snapshot(version)
-        draft.columns, draft.folders = earlier.columns, earlier.folders
-        return draft.commit()
-
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders that the latest versions do not need: superseded months and abandoned loads.
+        """Undo the loads after ``version`` by committing its tables again. No data is moved.
 
-        They are only listed. Deleting them, once no reader is on an older version, is up to the
-        owner. Folders of a load that may still be running are left out.
+        Their keys are free again, and so are their deliveries, as logs and ledgers go back too.
+        Doing it twice changes nothing. Raises ``FileNotFoundError`` if the version has expired.
         """
-        latest = self.snapshot()
-        versions = range(max(latest.version - keep_versions + 1, 0), latest.version)
-        kept = [latest, *map(self.snapshot, versions)]
-        used = {folder for s in kept for table in s.folders.values() for folder in table.values()}
-        unused = []
-        for name in latest.columns:
-            for load in self._subfolders(name, r"\d{8}-.+"):
-                if int(load.removeprefix(f"{name}/")[:8]) <= latest.version:
-                    unused += set(self._subfolders(load, f"{_MONTH}=.+") or [load]) - used
-        return sorted(f"{self.root}/{folder}" for folder in unused)
+        load_id, earlier = f"back-to-{version}", self.snapshot(version)
+        if (latest := self.snapshot()).load_id == load_id:
+            return latest
+        for name, folders in earlier.folders.items():
+            for folder, replaced in folders.items():
+                since = set(latest.folders.get(name, {}).get(folder, ())) - set(replaced)
+                for path in (folder, *(f"{folder}/{file}" for file in since)):
+                    if not files.exists(self.spark, f"{self.root}/{path}"):
+                        raise FileNotFoundError(f"Version {version} needs {self.root}/{path}")
+        state = earlier.last_fact_id, earlier.columns, earlier.folders
+        return Draft(self, latest.version + 1, load_id, *state).commit()
 
     def import_tables(self, star: Star) -> Snapshot:
         """Fill a new warehouse with copies of existing star tables, under their own keys."""
-        draft = self.begin("import")
-        if draft.version > 1:
-            raise FileExistsError(f"{self.root} already holds a warehouse")
 
         def copy(table: Table) -> None:
             if table is FACTS:
-                draft.upsert(table.name, star[table], months=())
+                draft.upsert(star[table].withColumn(FILE, F.lit(None).cast("string")))
             else:
                 draft.append(table.name, star[table])
 
-        for_each(self.spark, star, copy)
-        return draft.commit()
+        with self.begin("import") as draft:
+            if draft.version > 1:
+                raise FileExistsError(f"{self.root} already holds a warehouse")
+            for_each(self.spark, star, copy)
+            return draft.commit()
 
-    def _subfolders(self, folder: str, pattern: str) -> list[str]:
+    def files_in(self, folder: str) -> dict[str, int]:
+        return files.file_sizes(self.spark, f"{self.root}/{folder}")
+
+    def subfolders(self, folder: str, pattern: str) -> list[str]:
         names = files.list_names(self.spark, f"{self.root}/{folder}")
         return [f"{folder}/{name}" for name in names if re.fullmatch(pattern, name)]
+
+    def tables_on_disk(self) -> list[str]:
+        return sorted(set(files.list_names(self.spark, self.root)) - {"_versions", "quarantine"})
+
+    def folders_on_disk(self, name: str) -> dict[str, int]:
+        """A table's data folders of all versions and attempts, with the version each was for."""
+        return {
+            folder: int(split(attempt)[1][:8])
+            for attempt in self.subfolders(name, r"\d{8}-.+")
+            for folder in self.subfolders(attempt, f"{_MONTH}=.+") or [attempt]
+        }

@@ -9,6 +9,8 @@ from starflow.model import TABLES, Star, Table
 
 STAGED_FACTS = "fsellout_staging"
 ARCHIVED_LINES = "feed_lines"
+CUSTOMER_MASTER = "customer_master"
+SKU_MASTER = "sku_master"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -1,46 +1,26 @@
 """Keeping the warehouse current from a stream of raw rows, one commit per micro-batch.
 
-A stream may bring a sale's earlier row after its later one. The warehouse therefore also keeps the
-arrival of the row behind each streamed fact, committed with the facts, and older rows are ignored.
+A stream may bring a sale's earlier row after its later one, even within one delivery. Rows are
+therefore held against the exact arrival of the row behind each fact, and older ones are ignored.
 """
 
 import hashlib
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from starflow.model import FACTS
-from starflow.operators.joins import lookup
 from starflow.plans.cleaning import clean_rows
-from starflow.plans.load import admit_rows, plan_load, write_changes
-from starflow.runtime.parallel import together
+from starflow.plans.load import admit_rows, write_batch
 from starflow.sinks.warehouse import Snapshot, Warehouse
 from starflow.streaming.runner import StreamJob
 
-ARRIVALS = "fact_arrivals"
-_ARRIVALS_SCHEMA = (
-    "chave_negocio string, applied struct<delivered_on: date, feed_rank: int, row_id: bigint>"
-)
-
 
 def load_micro_batch(clean: DataFrame, warehouse: Warehouse, load_id: str) -> None:
     """Load clean rows that may be older than loaded ones. Doing so twice changes nothing."""
     if warehouse.snapshot().load_id == load_id:
         return
-    draft = warehouse.begin(load_id)
-    batch = admit_rows(clean, warehouse.quarantine_path(load_id))
-    applied = draft.read_or_empty(ARRIVALS, _ARRIVALS_SCHEMA, batch.months)
-    newer = lookup(batch.rows, applied, [FACTS.natural_key]).where(
-        "applied IS NULL OR arrival > applied"
-    )
-    changes = plan_load(replace(batch, rows=newer), draft)
-    arrivals = changes[FACTS].selectExpr(FACTS.natural_key, "arrival AS applied")
-    together(
-        warehouse.spark,
-        lambda: write_changes(changes, draft, batch.months),
-        lambda: draft.upsert(ARRIVALS, arrivals, batch.months),
-    )
-    draft.commit()
+    with warehouse.begin(load_id) as draft:
+        write_batch(admit_rows(clean, warehouse.quarantine_path(load_id)), draft, by_row=True)
+        draft.commit()
 
 
 def load_stream(raw: DataFrame, warehouse: Warehouse, job: StreamJob) -> Snapshot:

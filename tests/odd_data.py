@@ -93,6 +93,8 @@ def odd_tables(seed=1):
             (2, "12345678900", None, None, " ", "SP", "Campinas", None),
         ],
         "ddistribuidor": [(5, "ALFA", None), (1, "BETA", "1"), (2, "alfa", "1"), (3, "GONE", "1")],
+        "customer_master": [(2**40, "22222222"), (9, "33333333"), (4, "33333333"), (1, None)],
+        "sku_master": [(1, "P1", 2**35), (2, "p1", 5), (3, "😀", 7), (4, "😀", 7), (5, None, 8)],
     }
 
 

@@ -39,7 +39,7 @@ def test_a_report_on_a_warehouse_and_its_upkeep(spark, odd_dir, tmp_path, capsys
     main(["roll-back", f"--warehouse={root}", "--version=0"])
     assert Warehouse(spark, root).snapshot().read(FACTS.name).isEmpty()
     main(["unused", f"--warehouse={root}", "--keep=1"])
-    assert f"{root}/drevenda/00000001-import" in capsys.readouterr().out.splitlines()
+    assert f"{root}/drevenda/00000001-import-" in capsys.readouterr().out
 
 
 def test_feeds_without_the_sales_columns_fail_with_their_names(spark, odd_dir, tmp_path, capsys):

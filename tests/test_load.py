@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from starflow.model import DATES, FACTS, PRODUCTS, RESELLERS
+from starflow.model import DATES, FACTS, PLACEHOLDERS, PRODUCTS, RESELLERS
 from starflow.plans.backfill import backfill
 from starflow.plans.cleaning import clean_rows, current_sales
-from starflow.plans.enrichment import CUSTOMER_ROOTS, fill_master_ids, fill_partner_ids
+from starflow.plans.enrichment import fill_master_ids, fill_partner_ids
 from starflow.plans.load import append_dimension, load_batch, load_feeds
 from starflow.plans.staging import publish_staged
 from starflow.plans.star import facts_with_natural_keys, prepare_batch
+from starflow.plans.upkeep import compact, free_space, unused_paths
 from starflow.plans.validation import ConstraintError
 from starflow.quality.warehouse import fact_changes
 from starflow.sinks.backups import read_backup
@@ -52,9 +53,14 @@ def break_method(monkeypatch, name):
     monkeypatch.setattr(Draft, name, stop)
 
 
-def test_loading_again_changes_nothing(spark, warehouse, first_load):
+def fact_files(snapshot):
+    return set(snapshot.read(FACTS.name).inputFiles())
+
+
+def test_loading_again_changes_nothing_and_writes_no_fact(spark, warehouse, first_load):
     again = load_feeds(raw_rows(spark, SEPTEMBER, OCTOBER), warehouse, "again")
     assert star_rows(again.star()) == star_rows(first_load.star())
+    assert set(warehouse.folders_on_disk(FACTS.name).values()) == {1}
 
 
 def test_a_second_batch_is_mapped_to_the_stored_keys(spark, warehouse):
@@ -77,16 +83,20 @@ def test_a_second_batch_is_mapped_to_the_stored_keys(spark, warehouse):
     assert (2, "P1", "MON", None) in rows_of(loaded.read(PRODUCTS.name))
 
 
-def test_other_months_and_older_versions_are_left_alone(spark, warehouse, first_load):
-    loaded = load_feeds(raw_rows(spark, {"projeto": "Z"}), warehouse, "october")
+def test_only_the_files_of_updated_facts_are_rewritten(spark, warehouse, first_load):
+    stored = fact_files(warehouse.snapshot())
+    inserted = fact_files(load_feeds(raw_rows(spark, {"pn": "P5"}), warehouse, "insert"))
+    assert stored < inserted
 
-    before, after = first_load.folders[FACTS.name], loaded.folders[FACTS.name]
-    assert after["202509"] == before["202509"] and after["202510"] != before["202510"]
+    update = raw_rows(spark, OCTOBER, {"pn": "P5", "projeto": "Z"})
+    updated = fact_files(load_feeds(update, warehouse, "update"))
+    assert updated & inserted == stored and len(updated) == len(inserted)
     assert sales_in(warehouse.snapshot(1)) == sales_in(first_load)
 
 
-def test_a_load_can_be_listed_and_rolled_back(spark, warehouse, first_load):
-    loaded = load_feeds(raw_rows(spark, {"projeto": "Z"}, {"pn": "P5"}), warehouse, "mistake")
+def test_a_load_can_be_listed_rolled_back_and_repeated(spark, warehouse, first_load):
+    mistake = raw_rows(spark, {"projeto": "Z"}, {"pn": "P5"})
+    loaded = load_feeds(mistake, warehouse, "mistake")
     changes = fact_changes(warehouse.snapshot(1), loaded)
     listed = changes.select("fato_id", "change", "changed_columns", "projeto")
     assert rows_of(listed) == [(2, "update", "projeto", "Z"), (3, "insert", None, None)]
@@ -96,10 +106,28 @@ def test_a_load_can_be_listed_and_rolled_back(spark, warehouse, first_load):
     assert star_rows(restored.star()) == star_rows(first_load.star())
     undone = fact_changes(loaded, restored).select("fato_id", "change")
     assert rows_of(undone) == [(2, "update"), (3, "delete")]
+    assert warehouse.roll_back(1) == restored and restored.last_fact_id == 2
 
-    assert warehouse.unused_folders(keep_versions=2) == []
+    assert unused_paths(warehouse, keep_versions=2) == []
     of_the_mistake = [folder for folder in data_folders(warehouse) if "mistake" in folder]
-    assert warehouse.unused_folders() == sorted(f"{warehouse.root}/{f}" for f in of_the_mistake)
+    assert unused_paths(warehouse) == sorted(f"{warehouse.root}/{f}" for f in of_the_mistake)
+    assert sales_in(load_feeds(mistake, warehouse, "mistake")) == sales_in(loaded)
+
+
+def test_upkeep_changes_no_row_and_deletes_only_what_its_own_run_wrote(spark, warehouse):
+    earlier = data_folders(warehouse)
+    loaded = load_feeds(raw_rows(spark, {"pn": "P5"}), warehouse, "second")
+    rows, before = star_rows(loaded.star()), fact_files(loaded)
+    assert compact(warehouse, target_bytes=100) == loaded
+
+    merged = compact(warehouse)
+    left = free_space(warehouse)
+    assert star_rows(merged.star()) == rows and compact(warehouse) == merged
+    assert (len(before), len(fact_files(merged)), len(before & fact_files(merged))) == (3, 2, 1)
+    assert left and all("-first-" in path for path in left) and earlier < data_folders(warehouse)
+    assert not any("-second-" in folder for folder in data_folders(warehouse))
+    with pytest.raises(FileNotFoundError):
+        warehouse.roll_back(loaded.version)
 
 
 def test_unloadable_rows_are_kept_whole_and_use_no_key(spark, warehouse, tmp_path):
@@ -134,22 +162,33 @@ def test_a_refused_batch_writes_backups_but_no_table(spark, warehouse, tmp_path)
     assert (backup[FACTS].count(), backup[RESELLERS].count()) == (3, 2)
 
 
-@pytest.mark.parametrize("stop_at", ["upsert", "commit"])
+@pytest.mark.parametrize("stop_at, is_killed", [("upsert", False), ("commit", True)])
 def test_a_stopped_load_is_unseen_and_can_be_restarted(
-    spark, warehouse, first_load, monkeypatch, stop_at
+    spark, warehouse, first_load, monkeypatch, stop_at, is_killed
 ):
-    batch = raw_rows(spark, {"pn": "P5", "salesdate": "1/11/2025"})
+    batch, stored = raw_rows(spark, {"pn": "P5", "salesdate": "1/11/2025"}), data_folders(warehouse)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         break_method(patch, stop_at)
+        if is_killed:
+            break_method(patch, "__exit__")
         load_feeds(batch, warehouse, "stopped")
 
-    assert f"{DATES.name}/00000002-stopped" in data_folders(warehouse)
+    left = data_folders(warehouse) - stored
+    assert any(folder.startswith(f"{DATES.name}/00000002-stopped") for folder in left) == is_killed
     assert star_rows(warehouse.snapshot().star()) == star_rows(first_load.star())
 
     loaded = load_feeds(batch, Warehouse(spark, warehouse.root), "stopped")
     assert sales_in(loaded) == [*sales_in(first_load), (3, 3, "P5", 10, None)]
-    listed = {folder for table in loaded.folders.values() for folder in table.values()}
-    assert data_folders(warehouse) == listed
+    listed = {folder for table in loaded.folders.values() for folder in table}
+    assert data_folders(warehouse) == (listed | left if is_killed else listed)
+    assert unused_paths(warehouse) == sorted(f"{warehouse.root}/{folder}" for folder in left)
+
+
+def test_a_backfill_of_an_older_delivery_overwrites_nothing(spark, warehouse, first_load):
+    older = {"delivered_on": date(2025, 9, 29), "projeto": "OLD"}
+    ledger = backfill(raw_rows(spark, older, {**older, "pn": "P5"}), warehouse)
+    assert rows_of(ledger) == [(older["delivered_on"], 2, 1, 0, 1, 3)]
+    assert sales_in(warehouse.snapshot()) == [*sales_in(first_load), (3, 3, "P5", 10, "OLD")]
 
 
 def test_a_restarted_backfill_skips_what_the_ledger_holds(spark, warehouse):
@@ -191,18 +230,22 @@ def test_publishing_staged_facts_twice_equals_once(spark, warehouse):
 
 
 def test_filled_ids_are_stable_and_the_table_still_loads(spark, warehouse):
+    listed = [(2**40, "77777777"), (6, "00000007"), (5, "00000007")]
+    customers = frame(spark, listed, SCHEMAS["customer_master"])
+    skus = frame(spark, [(1, "P1", 9)], SCHEMAS["sku_master"])
+
     def enrich(*lines):
         sales = current_sales(
             clean_rows(raw_rows(spark, *lines)), "cnpj_revenda", "distributor", "end_customer_code"
         )
         fill_partner_ids(sales, warehouse)
-        facts = fill_master_ids(sales, warehouse).read(FACTS.name)
-        return rows_of(facts.select("fato_id", "id_revenda", "id_dist", "id_cf_raiz", "id_skus"))
+        facts = fill_master_ids(sales, customers, skus, warehouse)
+        return rows_of(facts.select("fato_id", *PLACEHOLDERS, "customer_status", "sku_status"))
 
     company = {"endcustomer_code": "77.777.777/0001-77"}
-    assert enrich(company) == [(1, 0, 0, 0, 1), (2, 1, 1, 1, 2)]
+    first = [(1, 0, 0, 0, 0, "unknown", "unlisted"), (2, 1, 2**40, 9, 1, "filled", "filled")]
+    assert enrich(company) == first
 
     variant = {"pn": "p1 ", "tier2_partnercode": "5", "endcustomer_code": "00000007000111"}
     load_feeds(raw_rows(spark, variant), warehouse, "later")
-    assert enrich(company, variant) == [(1, 0, 0, 0, 1), (2, 1, 1, 1, 2), (3, 2, 1, 2, 2)]
-    assert rows_of(warehouse.snapshot().read(CUSTOMER_ROOTS)) == [("00000007", 2), ("77777777", 1)]
+    assert enrich(company, variant) == [*first, (3, 2, 5, 9, 1, "ambiguous", "filled")]

@@ -1,10 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from starflow.model import DIMENSIONS, FACTS, PRODUCTS, RESELLERS
 from starflow.plans.star import transform
 from starflow.sinks.backups import read_backup, write_backup
 from starflow.sinks.export import export_sales
-from starflow.sinks.warehouse import Warehouse
+from starflow.sinks.warehouse import Warehouse, months_of
 from starflow.sources.tables import read_star
 from tests.support import frame, raw_rows, rows_of, setting, star_rows
 
@@ -31,14 +32,18 @@ def test_an_import_is_an_exact_copy_and_happens_once(spark, warehouse, odd_dir):
         warehouse.import_tables(stored)
 
 
-def test_of_two_loads_from_one_version_only_the_first_commits(spark, warehouse):
-    first, second = warehouse.begin(), warehouse.begin()
-    first.append(PRODUCTS.name, product(spark, 1))
-    second.append(PRODUCTS.name, product(spark, 2))
-    first.commit()
-    with pytest.raises(FileExistsError):
-        second.commit()
+@pytest.mark.parametrize("loser_writes", ["first", "second", "after the commit"])
+def test_of_two_loads_of_one_name_only_the_first_commits(spark, warehouse, loser_writes):
+    with warehouse.begin("weekly") as winner, warehouse.begin("weekly") as loser:
+        steps = [lambda: winner.append(PRODUCTS.name, product(spark, 1)), winner.commit]
+        place = ["first", "second", "after the commit"].index(loser_writes)
+        steps.insert(place, lambda: loser.append(PRODUCTS.name, product(spark, 2)))
+        for step in steps:
+            step()
+        with pytest.raises(FileExistsError):
+            loser.commit()
     assert rows_of(warehouse.snapshot().read(PRODUCTS.name).select("pn")) == [("P1",)]
+    assert len(warehouse.folders_on_disk(PRODUCTS.name)) == 1
 
 
 def test_a_table_of_many_appends_is_rewritten_as_one(spark, warehouse, monkeypatch):
@@ -52,15 +57,25 @@ def test_a_table_of_many_appends_is_rewritten_as_one(spark, warehouse, monkeypat
 
 def test_a_load_cannot_overwrite_its_own_write(spark, warehouse):
     draft = warehouse.begin()
-    draft.append(PRODUCTS.name, product(spark, 1))
-    with pytest.raises(ValueError, match="already written"):
-        draft.append(PRODUCTS.name, product(spark, 2))
+    for key in (1, 2):
+        draft.append(PRODUCTS.name, product(spark, key))
+    assert rows_of(draft.commit().read(PRODUCTS.name).select("pn")) == [("P1",), ("P2",)]
+
+
+def test_an_upsert_keeps_its_files_other_facts_and_refuses_stale_ones(spark, warehouse, odd_dir):
+    facts = warehouse.import_tables(read_star(spark, odd_dir, [FACTS])).located_facts()
+    changed, draft = facts.where("qty = 1").withColumn("projeto", F.lit("Z")), warehouse.begin()
+    draft.upsert(changed)
+    expected = changed.unionByName(facts.where("qty != 1")).select(FACTS.columns)
+    assert rows_of(draft.commit().read(FACTS.name)) == rows_of(expected)
+    with pytest.raises(ValueError, match="not part of fsellout"):
+        warehouse.begin().upsert(changed)
 
 
-def test_an_upsert_cannot_lose_a_month_that_it_did_not_read(spark, warehouse, odd_dir):
-    facts = warehouse.import_tables(read_star(spark, odd_dir, [FACTS])).read(FACTS.name)
-    with pytest.raises(ValueError, match="outside the given months"):
-        warehouse.begin().upsert(FACTS.name, facts.where("qty = 1"), months=[])
+def test_keys_with_false_dates_make_no_months(spark):
+    days = ["20240229", "20250229", "20251301", "99990101", "00010101", "12345678"]
+    keys = frame(spark, [(f"ALFA_1_P1_{day}_1",) for day in days], "chave_negocio string")
+    assert months_of(keys) == ["202402", "undated"]
 
 
 @pytest.mark.parametrize("load_id", ["..", "a/b", " ", "*"])

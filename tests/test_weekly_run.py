@@ -1,15 +1,23 @@
 """The weekly run loads all deliveries at once; here they are replayed one row at a time."""
 
+import shutil
+from collections import Counter
 from datetime import date
+from functools import partial
 from itertools import groupby
 
-from starflow.jobs.deliveries import etl_files_to_warehouse, etl_run_log
+import pytest
+
+from starflow.jobs.deliveries import etl_files_to_warehouse, etl_run_log, restore_from_backups
 from starflow.model import DIMENSIONS, FACT_DIMENSIONS, FACTS, PRODUCTS, TABLES
+from starflow.plans.restore import restore_backups
 from starflow.plans.weekly_run import run_landing
+from starflow.rules import HEADER_COLUMNS
 from starflow.sinks.backups import read_backup
 from starflow.sinks.warehouse import Warehouse
 from starflow.sources.tables import read_star
-from tests.support import rows_of, sql_result, star_rows, write_data_folder
+from tests.odd_data import csv_line
+from tests.support import SOUND_LINE, rows_of, sql_result, star_rows, write_data_folder
 from tests.test_golden_run import MOB, MON
 
 
@@ -111,17 +119,64 @@ def test_against_loading_row_by_row(job_args, tmp_path):
     ]
 
 
-def test_failed_deliveries_are_reported_and_retried(spark, tmp_path):
-    def deliver(day, feed, text):
+@pytest.fixture
+def deliver(tmp_path):
+    def write(day, feed, text):
         folder = tmp_path / "landing" / f"2025-10-{day}" / feed
         folder.mkdir(parents=True, exist_ok=True)
         (folder / "1.csv").write_text(text, encoding="utf-8")
 
-    def run():
-        return run_landing(
-            spark, *(f"{tmp_path}/{name}" for name in ("landing", "star", "backups"))
-        )
-
+    return write
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    return partial(run_landing, spark, *(f"{tmp_path}/{n}" for n in ("landing", "star", "backups")))
+
+
+def test_a_repaired_delivery_adds_its_keys_but_overwrites_no_later_row(deliver, run):
+    def file(*changes):
+        lines = ({**SOUND_LINE, **change} for change in changes)
+        records = ([line.get(column) for column in HEADER_COLUMNS.values()] for line in lines)
+        return "\n".join(map(csv_line, [HEADER_COLUMNS, *records]))
+
+    deliver("06", "MON", file({"projeto": "OLD"}, {"pn": "P2", "projeto": "ONLY"}))
+    deliver("13", "MON", file({"projeto": "NEW"}))
+    deliver("13", "MOB", file())
+    run()
+    deliver("06", "MOB", file())
+    repaired = run()
+    facts = repaired.snapshot.read(FACTS.name).select("fato_id", "projeto")
+    assert repaired.failures == {} and rows_of(facts) == [(1, "NEW"), (2, "ONLY")]
+
+
+def test_restoring_backups_against_loading_row_by_row(wide_spark, odd_dir, tmp_path):
+    deliveries = clean_deliveries(odd_dir, tmp_path / "as_feed")
+    # The same rows once more, in the order that decides within a backup, add no member.
+    order = ("projeto", "salestype", "pn", "invoice_number")
+    for rows in deliveries.values():
+        rows += sorted(rows, key=lambda row: [(row[c] is not None, row[c]) for c in order])
+    expected, log = replay(wide_spark, odd_dir, deliveries)
+    stored_ids = set(rows_of(read_star(wide_spark, odd_dir)[FACTS].select(FACTS.columns[:2])))
+
+    restore_from_backups(wide_spark, odd_dir, str(tmp_path))
+    warehouse = Warehouse(wide_spark, f"{tmp_path}/warehouse")
+    restored = star_rows(warehouse.snapshot().star())
+    facts = restored[FACTS.name]
+    assert all(restored[table.name] == expected[table.name] for table in DIMENSIONS)
+    assert Counter(fact[1:] for fact in facts) == Counter(f[1:] for f in expected[FACTS.name])
+    assert [fact[0] for fact in facts] == [fact[0] for fact in expected[FACTS.name]]
+    assert stored_ids < {fact[:2] for fact in facts}
+
+    partial_backup = tmp_path / "backups" / "Dproduto" / "delivered_on=2026-01-05"
+    shutil.copytree(partial_backup.with_name("delivered_on=2025-04-14"), partial_backup)
+    again, skipped = restore_backups(f"{tmp_path}/backups", warehouse)
+    assert star_rows(again.star()) == restored
+    assert "fsellout.* absent" in skipped.pop(date(2026, 1, 5))
+    assert list(skipped) == [day for day, status, *_ in log if status == "refused"]
+
+
+def test_failed_deliveries_are_reported_and_retried(deliver, run):
     deliver("06", "MON", MON)
     deliver("13", "MON", MON)
     deliver("13", "MOB", MOB.replace(";MG;", ";Minas Gerais;"))
