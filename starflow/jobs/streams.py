@@ -10,6 +10,7 @@ from starflow.model import FACTS, RESELLERS
 from starflow.plans.changes import SALE_COLUMNS
 from starflow.plans.star import facts_with_natural_keys
 from starflow.sources.feeds import stream_feeds
+from starflow.sources.landing import file_id
 from starflow.sources.tables import feed_paths
 from starflow.streaming import monitors
 from starflow.streaming.duplicates import track_cross_feed_duplicates
@@ -24,7 +25,8 @@ def stream_ingest_feed_files(
 ) -> DataFrame:
     """Append each landed file to a raw table once, and report on every file."""
     job = _job(spark, output_dir, "ingest")
-    return ingest_landing(spark, inputs.landing_copy(spark, data_dir, job.folder), job).summary()
+    files = ingest_landing(spark, inputs.landing_copy(spark, data_dir, job.folder), job).summary()
+    return files.withColumn("file", file_id()).withColumnRenamed("file", "file_id")
 
 
 def stream_load_warehouse(

@@ -10,9 +10,9 @@ from starflow.functions.cells import null_if_missing
 from starflow.operators.frames import sum_where
 from starflow.operators.joins import lookup
 from starflow.runtime.scratch import materialize
-from starflow.sources.delimited import split_cells, without_byte_order_mark
+from starflow.sources.delimited import count_cells, split_cells, without_byte_order_mark
 from starflow.sources.feeds import arrival
-from starflow.sources.landing import FILE_KEY
+from starflow.sources.landing import FILE_KEY, file_id
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def describe_files(records: DataFrame) -> DataFrame:
     """
     has_text = F.col("text") != ""
     # Counting lines by width first leaves a handful of rows per file, however long the file is.
-    width = F.array_size(split_cells(F.col("text"))).alias("width")
+    width = count_cells(F.col("text")).alias("width")
     widths = records.groupBy(*FILE_KEY, width).agg(
         F.count_if(has_text).alias("lines"),
         F.min(F.when(has_text, F.struct("record_no", "text"))).alias("first"),
@@ -77,17 +77,22 @@ def bind_cells(records: DataFrame, files: DataFrame) -> DataFrame:
     Absent columns, the end of a short record and missing cells are null.
     """
     found = ", ".join(f"INT(array_position(header, '{name}')) - 1" for name in rules.HEADER_COLUMNS)
-    layouts = files.where(F.col("feed").isin(*rules.FEEDS)).selectExpr(
-        *FILE_KEY, f"array({found}) AS positions"
+    feed = Window.partitionBy("delivered_on", "feed").orderBy(file_id().asc_nulls_last(), "file")
+    layouts = files.where(F.col("feed").isin(*rules.FEEDS)).select(
+        *FILE_KEY,
+        file_id().alias("file_id"),
+        F.row_number().over(feed).alias("file_no"),
+        F.expr(f"array({found}) AS positions"),
     )
-    key = [*FILE_KEY, "record_no"]
+    key = [*FILE_KEY, "file_id", "file_no", "record_no"]
     cells = (f"get(cells, positions[{i}]) AS {name}" for i, name in enumerate(rules.SALES_COLUMNS))
     return (
         lookup(records.where("record_no > 0 AND text != ''"), layouts, FILE_KEY, "inner")
         .withColumn("cells", split_cells(F.col("text")))
         .selectExpr(*key, *cells)
         .select(*key, *(null_if_missing(name).alias(name) for name in rules.SALES_COLUMNS))
-        .withColumn("arrival", arrival("file_id", "record_no"))
+        .withColumn("arrival", arrival("file_no", "record_no"))
+        .drop("file_no")
     )
 
 
@@ -103,4 +108,4 @@ def extract(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     for check in unreadable:
         log.warning("Delivery %s cannot be read: %s", check.delivered_on, check.status)
     readable = files.where(~F.col("delivered_on").isin([c.delivered_on for c in unreadable]))
-    return bind_cells(records, readable), checks
+    return bind_cells(records, readable).drop("file"), checks

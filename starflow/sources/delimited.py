@@ -2,16 +2,20 @@
 
 Spark's CSV reader does not suit the feeds. It binds all files by the position of one header, hides
 surplus cells, and gives a whole file to one task if cells may hold line breaks. So files are read
-as plain text, which Spark splits freely. A line starts a record unless an odd number of quotes
-comes before it in its file, and that parity is a running total over the file's splits.
+as plain text, which Spark splits freely, and lines are numbered by their position in the scan.
+
+A quote opens a cell only as the cell's first character; elsewhere it is text, as in ``24" LED``.
+Whatever it holds, a line does one of three things to the state of being inside a quoted cell: it
+leaves it, flips it, or settles it one way. So does a whole split, which tells each split the state
+in which it starts. Only splits in which a cell spans lines are then sorted and put together.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starflow.runtime.scratch import checkpoint, materialize
+from starflow.runtime.scratch import materialize
 from starflow.runtime.sizing import fits_broadcast
 
 DELIMITER = ";"
@@ -20,17 +24,39 @@ BYTE_ORDER_MARK = "\ufeff"
 # Lines end at a line feed only, so that a carriage return inside a cell survives.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-_CELL = rf'(?:"[^"]*+")++|[^"{DELIMITER}]*+'
+_CELL = rf'(?:"[^"]*+")++|(?!")[^{DELIMITER}]*+'
 _WELL_QUOTED = rf"\A(?:{_CELL})(?:{DELIMITER}(?:{_CELL}))*+\z"
-_SPLIT = ("path", "split_start")
+# Text after a closing quote makes a record malformed, but does not keep its cell open.
+_CLOSED_CELL = rf'(?:"[^"]*+")*+(?!")[^{DELIMITER}]*+'
+_ALL_CLOSED = rf"\A{_CLOSED_CELL}(?:{DELIMITER}{_CLOSED_CELL})*+\z"
+_SPLIT = ["path", "split_start"]
 
 
 def split_cells(record: Column) -> Column:
     """The record's cells without their quotes; null if its quoting is broken."""
+
+    def unquote(cell: Column) -> Column:
+        inner = F.regexp_replace(cell, r'\A"|"\z|"(")', "$1")
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+    plain = F.when(_has_no_quoted_cell(record), F.split(record, DELIMITER, -1))
+    return plain.otherwise(F.transform(_written_cells(record), unquote))
+
+
+def count_cells(record: Column) -> Column:
+    """The size of ``split_cells``, without building the cells where none is quoted."""
+    delimiters = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(DELIMITER)))
+    plain = F.when(_has_no_quoted_cell(record), delimiters + 1)
+    return plain.otherwise(F.array_size(_written_cells(record)))
+
+
+def _has_no_quoted_cell(record: Column) -> Column:
+    return ~record.startswith('"') & ~record.contains(f'{DELIMITER}"')
+
+
+def _written_cells(record: Column) -> Column:
     found = F.regexp_extract_all(F.concat(record, F.lit(DELIMITER)), F.lit(f"({_CELL}){DELIMITER}"))
-    unquoted = F.transform(found, lambda cell: F.regexp_replace(cell, r'\A"|"\z|"(")', "$1"))
-    plain = F.when(~record.contains('"'), F.split(record, DELIMITER, -1))
-    return plain.when(record.rlike(_WELL_QUOTED), unquoted)
+    return F.when(record.rlike(_WELL_QUOTED), found)
 
 
 def without_byte_order_mark(header: Column) -> Column:
@@ -51,74 +77,116 @@ def assemble_records(lines: DataFrame, file_of_path: Mapping[str, Column]) -> Da
     are parts of one file, in the order of their names. Returns those columns, text, and record_no,
     which is 0 for the header. Empty lines stay, as empty text, so that no file goes unnoticed.
     """
-    counted = checkpoint(_count_within_splits(lines))
-    splits = materialize(_place_splits(counted, file_of_path))
-    # What the counts from the start of a split mean depends on whether it starts inside quotes.
-    placed = counted.join(splits, list(_SPLIT)).selectExpr(
-        *file_of_path,
-        "records_before + IF(starts_inside, odd_lines, even_lines) - 1 AS record_no",
-        "is_balanced AND (odd_quotes OR starts_inside != odd_before) AS is_fragment",
-        "struct(split_no, line_no, line) AS piece",
-    )
-    if not fits_broadcast(splits):
-        # The join has become a shuffle, which must not be repeated for every use of the records.
-        placed = checkpoint(placed)
+    marked = materialize(_mark_lines(lines))
+    splits = materialize(_describe_splits(marked, file_of_path))
+    spanned = splits.where("spans_lines").select(*_SPLIT, "starts_inside")
+    followed = materialize(_follow_quotes(marked.join(spanned, _SPLIT)))
+    places = materialize(_place_splits(splits, followed, list(file_of_path)))
+
     key = [*file_of_path, "record_no"]
-    whole = placed.where("NOT is_fragment").selectExpr(*key, "piece.line AS text")
+    plain = marked.join(places.where("NOT spans_lines"), _SPLIT).selectExpr(
+        *file_of_path, "records_before + text_no - first_text_no AS record_no", "line AS text"
+    )
+    pieces = followed.join(places, _SPLIT).withColumn(
+        "record_no", F.expr("records_before + records_so_far - 1")
+    )
+    whole = pieces.where("NOT is_fragment").selectExpr(*key, "line AS text")
+    in_order = F.sort_array(F.collect_list(F.struct("split_no", "line_no", "line")))
     joined = (
-        placed.where("is_fragment")
+        pieces.where("is_fragment")
         .groupBy(*key)
-        .agg(F.array_join(F.sort_array(F.collect_list("piece"))["line"], "\n").alias("text"))
+        .agg(F.array_join(in_order["line"], "\n").alias("text"))
     )
     without_return = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS text"
-    return whole.unionByName(joined).selectExpr(*key, without_return)
-
-
-def _count_within_splits(lines: DataFrame) -> DataFrame:
-    """Count the non-empty lines so far that follow an even, and an odd, number of quotes."""
-    so_far = Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, 0
+    records = plain.unionByName(whole).unionByName(joined).selectExpr(*key, without_return)
+    # With very many splits the joins become shuffles, which must not be repeated for every use.
+    return records if fits_broadcast(places) else materialize(records)
+
+
+def _mark_lines(lines: DataFrame) -> DataFrame:
+    """Number all lines, and those with text, and find what each does to the state of quoting."""
+    line, position = F.col("line"), F.monotonically_increasing_id
+    has_quote = line.contains('"')
+    tested = lines.select(
+        "*",
+        position().alias("line_no"),
+        # This counter advances only for the rows in which it is evaluated.
+        F.when(~line.isin("", "\r"), position()).alias("text_no"),
+        (has_quote & ~line.rlike(_ALL_CLOSED)).alias("opens"),
+        (has_quote & F.concat(F.lit('"'), line).rlike(_ALL_CLOSED)).alias("closes"),
     )
-    has_text = ~F.col("line").isin("", "\r")
-    odd_quotes, odd_before = F.col("odd_quotes"), F.col("odd_before")
-    return (
-        lines.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS line_no",
-            """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 AS odd_quotes""",
-        )
-        .withColumn("odd_before", (F.count_if(odd_quotes).over(so_far) % 2 == 1) != odd_quotes)
-        .withColumns(
-            {
-                "even_lines": F.count_if(has_text & ~odd_before).over(so_far),
-                "odd_lines": F.count_if(has_text & odd_before).over(so_far),
-            }
-        )
+    return tested.selectExpr(
+        "*", "INT(opens AND closes) AS flips", "IF(opens != closes, INT(opens), NULL) AS settles"
     )
 
 
-def _place_splits(counted: DataFrame, file_of_path: Mapping[str, Column]) -> DataFrame:
-    """One row per split, with the state in which the splits before it leave its file."""
-    file = Window.partitionBy(*file_of_path)
-    in_order = file.orderBy(F.length("path"), *_SPLIT)
+def _with_state(steps: DataFrame, in_order: WindowSpec, initial: Column, name: str) -> DataFrame:
+    """Add whether each step starts inside quotes. A step first ``settles``, then has ``flips``."""
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    records = F.expr("IF(starts_inside, odd_lines, even_lines)")
-    return (
-        counted.groupBy(*_SPLIT)
+    counted = steps.withColumn("flips_before", F.zeroifnull(F.sum("flips").over(before)))
+    base = F.last(F.expr("settles - flips_before"), ignorenulls=True).over(before)
+    state = F.coalesce(base, initial.cast("int")) + F.col("flips_before")
+    return counted.withColumn(name, state % 2 != 0)
+
+
+def _file_order(file_key: list[str]) -> WindowSpec:
+    return Window.partitionBy(*file_key).orderBy(F.length("path"), *_SPLIT)
+
+
+def _describe_splits(marked: DataFrame, file_of_path: Mapping[str, Column]) -> DataFrame:
+    """One row per split: its lines of text, the state it starts in, and if a cell spans lines."""
+    settling = F.when(F.isnotnull("settles"), 2 * F.col("line_no") + F.col("settles"))
+    # Each task reduces its lines to one row, and one more for each of the rare lines that flip.
+    splits = (
+        marked.groupBy(*_SPLIT, F.expr("IF(flips = 1, line_no, NULL) AS flip_no"))
         .agg(
-            F.count_if("odd_quotes").alias("flips"),
-            F.max("even_lines").alias("even_lines"),
-            F.max("odd_lines").alias("odd_lines"),
+            F.count("text_no").alias("texts"),
+            F.min("text_no").alias("first_text_no"),
+            F.some("opens").alias("opens"),
+            F.max(settling).alias("settling"),
         )
-        .withColumns(dict(file_of_path))
-        .withColumn("starts_inside", F.zeroifnull(F.sum("flips").over(before)) % 2 == 1)
-        .select(
-            *_SPLIT,
-            *file_of_path,
-            "starts_inside",
-            F.zeroifnull(F.sum(records).over(before)).alias("records_before"),
-            F.row_number().over(in_order).alias("split_no"),
-            # A quote that is never closed must not pull the rest of a file into one record.
-            (F.sum("flips").over(file) % 2 == 0).alias("is_balanced"),
+        .withColumn("settling", F.max("settling").over(Window.partitionBy(*_SPLIT)))
+        .groupBy(*_SPLIT)
+        .agg(
+            F.sum("texts").alias("texts"),
+            F.min("first_text_no").alias("first_text_no"),
+            F.some("opens").alias("opens"),
+            F.expr("max(settling) % 2 AS settles"),
+            F.expr("count_if(2 * flip_no > coalesce(settling, -1)) AS flips"),
         )
+        .withColumns(dict(file_of_path))
+    )
+    in_order = _file_order(list(file_of_path))
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends_outside = F.expr("(coalesce(settles, INT(starts_inside)) + flips) % 2 = 0")
+    # A quote that is never closed must not pull the rest of a file into one record.
+    spans_lines = F.expr("starts_inside OR opens") & F.last(ends_outside).over(whole_file)
+    placed = _with_state(splits, in_order, F.lit(False), "starts_inside")
+    return placed.withColumn("spans_lines", spans_lines)
+
+
+def _follow_quotes(lines: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*_SPLIT).orderBy("line_no")
+    starts = F.expr("count_if(text_no IS NOT NULL AND NOT is_inside)")
+    return _with_state(lines, in_order, F.col("starts_inside"), "is_inside").select(
+        *_SPLIT,
+        "line_no",
+        "line",
+        F.expr("is_inside OR opens AS is_fragment"),
+        starts.over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("records_so_far"),
+    )
+
+
+def _place_splits(splits: DataFrame, followed: DataFrame, file_key: list[str]) -> DataFrame:
+    """Add each split's place in its file, and the number of records that begin before it."""
+    in_order = _file_order(file_key)
+    counts = followed.groupBy(*_SPLIT).agg(F.max("records_so_far").alias("records"))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return splits.join(counts, _SPLIT, "left").select(
+        *_SPLIT,
+        *file_key,
+        "spans_lines",
+        "first_text_no",
+        F.row_number().over(in_order).alias("split_no"),
+        F.zeroifnull(F.sum(F.coalesce("records", "texts")).over(before)).alias("records_before"),
     )

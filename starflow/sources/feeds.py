@@ -19,6 +19,9 @@ FEED_SCHEMA = ", ".join(
     ["row_id bigint", "delivered_on date", *(f"{name} string" for name in rules.SALES_COLUMNS)]
 )
 
+# By default a file stream silently skips any file dated a week before the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class MissingColumnsError(ValueError):
     """No feed has some of the required sales columns."""
@@ -70,6 +73,6 @@ def stream_feeds(
         reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
         # A plain path has to be a folder, whereas a pattern may also match a single file.
         folder, separator, name = path.rstrip("/").rpartition("/")
-        return reader.parquet(f"{folder}{separator}{{{name}}}")
+        return reader.options(**ANY_FILE_AGE).parquet(f"{folder}{separator}{{{name}}}")
 
     return unite_feeds({feed: stream(path) for feed, path in paths.items()})

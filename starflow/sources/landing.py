@@ -2,9 +2,9 @@
 
 A file is a plain file, or a folder of its consecutive parts. Folder names may also take Spark's
 ``delivered_on=``, ``feed=`` and ``file_id=`` form. Files that are named by a number, as ``7.csv``
-is, are loaded in that order; any other name gets a stable id from its hash.
+is, are loaded in that order, and all others after them in the order of their names.
 
-Every reader returns file records: delivered_on, feed, file_id, record_no and text.
+Every reader returns file records: delivered_on, feed, file (its path), record_no and text.
 """
 
 from collections.abc import Collection, Mapping
@@ -22,17 +22,22 @@ from starflow.sources.delimited import (
     assemble_records,
     located_lines,
 )
+from starflow.sources.feeds import ANY_FILE_AGE
 
-FILE_KEY = ("delivered_on", "feed", "file_id")
+FILE_KEY = ("delivered_on", "feed", "file")
 
-_LAYOUT = (
-    r".*/(?:delivered_on=)?(\d{4}-\d\d-\d\d)/(?:feed=)?([^/]+)/(?:file_id=)?([^/]+)(?:/[^/]+)?\z"
-)
+_LAYOUT = r"(.*/(?:delivered_on=)?(\d{4}-\d\d-\d\d)/(?:feed=)?([^/]+)/[^/]+)(?:/[^/]+)?\z"
+
+
+def file_id() -> Column:
+    """The number that ``file`` is named by, or null. It orders files, but need not be unique."""
+    number = F.regexp_extract("file", r"(?:\A|/)(?:file_id=)?(-?\d+)(?:\.csv(?:\.\w+)?)?\z", 1)
+    return number.try_cast("bigint")
 
 
-def _file_id(name: Column) -> Column:
-    number = F.regexp_extract(name, r"\A(-?\d+)(?:\.csv)?\z", 1).try_cast("bigint")
-    return F.coalesce(number, F.xxhash64(name))
+def _decoded(path: Column) -> Column:
+    """Spark reports paths as URIs, whose escapes would sort differently from the names."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
 
 
 def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -43,8 +48,8 @@ def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def landed_records(lines: DataFrame) -> DataFrame:
     """File records from the located lines of a landing folder. Stray files are left out."""
-    day, feed, name = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
-    file_of_path = dict(zip(FILE_KEY, (day.try_cast("date"), feed, _file_id(name))))
+    file, day, feed = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
+    file_of_path = dict(zip(FILE_KEY, (day.try_cast("date"), feed, _decoded(file))))
     return assemble_records(lines, file_of_path).where("delivered_on IS NOT NULL")
 
 
@@ -61,36 +66,41 @@ def read_landing(spark: SparkSession, landing_dir: str, skip: Collection[date] =
 
 def read_delivery(spark: SparkSession, paths: Mapping[str, str], delivered_on: date) -> DataFrame:
     """The records of one delivery, from a path per feed. An absent path is an absent feed."""
-    day, file_id = F.lit(delivered_on), _file_id(F.substring_index("path", "/", -1))
+    day, file = F.lit(delivered_on), _decoded(F.col("path"))
     feeds = (
-        assemble_records(_scan(spark, [path]), dict(zip(FILE_KEY, (day, F.lit(feed), file_id))))
+        assemble_records(_scan(spark, [path]), dict(zip(FILE_KEY, (day, F.lit(feed), file))))
         for feed, path in paths.items()
         if files.exists(spark, path)
     )
     # This row of no feed gets the delivery checked and reported even if no file came at all.
-    expected = spark.range(1).select(day, F.lit(""), "id", "id", F.lit(""))
+    expected = spark.range(1).select(day, F.lit(""), F.lit(""), "id", F.lit(""))
     return union_all([expected.toDF(*FILE_KEY, "record_no", "text"), *feeds])
 
 
 def stream_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The located lines of each file that appears. Files, and folders of parts, arrive whole."""
-    return located_lines(spark.readStream.options(**TEXT_OPTIONS).text(landing_dir))
+    return located_lines(spark.readStream.options(**TEXT_OPTIONS, **ANY_FILE_AGE).text(landing_dir))
 
 
 def archived_records(archive: DataFrame) -> DataFrame:
     """File records from a table of archived file text; record_no only gives their order."""
-    return archive.selectExpr(*FILE_KEY, "line_id AS record_no", "line_text AS text")
+    records = archive.selectExpr("delivered_on", "feed", "STRING(file_id)", "line_id", "line_text")
+    return records.toDF(*FILE_KEY, "record_no", "text")
 
 
 def restore_landing(archive: DataFrame, landing_dir: str) -> None:
-    """Write archived file text to a new landing folder. Many tasks share a long file, in parts."""
-    order, text = [*FILE_KEY, "line_id"], F.col("line_text")
+    """Write archived file text to a new landing folder, which appears whole or not at all.
+
+    Many tasks share a long file, in parts.
+    """
+    folders, text = ["delivered_on", "feed", "file_id"], F.col("line_text")
     # Readers drop a byte-order mark that opens a part. An empty line shields one that is data.
     at_risk = (position_in_partition() == 0) & text.startswith(BYTE_ORDER_MARK)
-    (
-        archive.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(*FILE_KEY, F.concat(F.when(at_risk, "\n").otherwise(""), text))
-        .write.partitionBy(*FILE_KEY)
-        .text(landing_dir, lineSep="\n")
-    )
+    with files.publishing_folder(archive.sparkSession, landing_dir) as unfinished:
+        (
+            archive.repartitionByRange(*folders, "line_id")
+            .sortWithinPartitions(*folders, "line_id")
+            .select(*folders, F.concat(F.when(at_risk, "\n").otherwise(""), text))
+            .write.partitionBy(*folders)
+            .text(unfinished, lineSep="\n")
+        )

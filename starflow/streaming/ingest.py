@@ -12,8 +12,9 @@ from starflow.sources.landing import FILE_KEY, landed_records, stream_landing
 from starflow.streaming.runner import StreamJob
 from starflow.streaming.tables import AppendTable
 
-_FILE = "delivered_on date, feed string, file_id bigint"
-_RAW = ", ".join([_FILE, "record_no bigint", *(f"{name} string" for name in rules.SALES_COLUMNS)])
+_FILE = "delivered_on date, feed string, file string"
+_CELLS = ", ".join(f"{name} string" for name in rules.SALES_COLUMNS)
+_RAW = f"{_FILE}, file_id bigint, record_no bigint, {_CELLS}"
 
 
 @dataclass(frozen=True)

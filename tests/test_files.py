@@ -11,12 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starflow.plans.extract import describe_files, extract
-from starflow.sources.delimited import split_cells
-from starflow.sources.landing import read_landing, restore_landing
+from starflow.plans.extract import bind_cells, describe_files, extract
+from starflow.sources.delimited import count_cells, split_cells
+from starflow.sources.landing import file_id, read_landing, restore_landing
 from starflow.sources.tables import read_input
 from tests.odd_data import csv_line
-from tests.support import SCHEMAS, frame, rows_of, setting
+from tests.support import SCHEMAS, frame, rows_of, setting, shuffled_rows
 
 ALPHABET = 'a;;""\n\r\\ é😀'
 
@@ -56,11 +56,49 @@ def test_records_that_span_splits_are_put_together(spark, tmp_path, ending):
     assert rows_of(read.select("record_no", split_cells(F.col("text")))) == list(enumerate(records))
 
 
+def test_a_quote_opens_a_cell_only_at_its_start(wide_spark, tmp_path):
+    def cell(text):
+        must_quote = text.startswith('"') or set(text) & set(";\r\n")
+        return '"' + text.replace('"', '""') + '"' if must_quote else text
+
+    rng = random.Random(6)
+    cells = ['24" LED', '27"', 'a""b', "x", "", '"', '";"', 'y\n24" LED\n";\n', "\n", '"\n\n"']
+    records = [rng.choices(cells[: rng.choice([5, 5, 10])], k=3) for _ in range(400)]
+    text = "\n".join(";".join(map(cell, record)) for record in records)
+    assert list(csv.reader(io.StringIO(text, ""), delimiter=";")) == records
+
+    with setting(wide_spark, "spark.sql.files.maxPartitionBytes", "100"):
+        read = read_landing(wide_spark, land(tmp_path, text)).where("text != ''")
+    found = read.select("record_no", split_cells(F.col("text")), count_cells(F.col("text")))
+    assert rows_of(found) == [(n, record, 3) for n, record in enumerate(records)]
+
+
+def test_a_file_without_multi_line_cells_is_not_shuffled(spark, tmp_path):
+    records = ["PN;QTY", *(f'{n}" LED;"a;b"' for n in range(5000))]
+
+    def read():
+        found = read_landing(spark, land(tmp_path, "\n\n".join(records))).where("text != ''")
+        assert rows_of(found.select("record_no", "text")) == list(enumerate(records))
+
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
+        assert 0 < shuffled_rows(spark, read) < 50
+
+
+def test_files_are_told_apart_by_name_and_load_by_number_and_then_name(spark, tmp_path):
+    names = ["01.csv", "1.csv", "2.csv", "10.csv", *(f"W40 ({n}).csv" for n in "1234"), "W40!.csv"]
+    for n, name in enumerate(names):
+        text = f"PN;QTY\n{name};1" if n % 2 else f"QTY;PN\n1;{name}"
+        land(tmp_path, text, f"2025-01-06/MON/{name}")
+    records = read_landing(spark, str(tmp_path))
+    raw = bind_cells(records, describe_files(records)).orderBy("arrival")
+    assert [(row.pn, row.record_no) for row in raw.collect()] == [(name, 1) for name in names]
+
+
 @pytest.mark.parametrize(
     "body, malformed",
     [
-        ('1;24" LED\n2;x\n3;y', 1),
-        ('1;24" LED\n2;x\n3;27" LED', 1),
+        ('1;24" LED\n2;x\n3;y', 0),
+        ('1;"24" LED\n2;x', 1),
         ('1;"cut off\n', 1),
         ("1;2;\n1;2;3\n1", 2),
         ('"1;2;3";\n', 0),
@@ -78,7 +116,7 @@ def test_the_landing_layout(spark, tmp_path):
         land(tmp_path, f"PN\n{name}\n", name)
 
     records = read_landing(spark, str(tmp_path), skip=[date(2025, 1, 13)]).where("record_no = 1")
-    assert rows_of(records.select("feed", F.col("file_id") == 7, "text")) == [
+    assert rows_of(records.select("feed", file_id().eqNullSafe(7), "text")) == [
         ("MOB", False, names[1]),
         ("MON", True, names[0]),
     ]

@@ -1,7 +1,9 @@
-"""Streams get their rows in random instalments, crash on the way, and must still end up right."""
+"""Streams get their rows in ever older files, crash on the way, and must still end up right."""
 
+import os
 import random
 import shutil
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +16,14 @@ from starflow.streaming.ingest import ingest_landing
 from starflow.streaming.runner import STATE_SETTINGS, StreamJob
 from starflow.streaming.tables import AppendTable, UpdateTable
 from tests.odd_data import odd_tables
-from tests.support import assert_same_table, frame, rows_of, sql_result, write_data_folder
+from tests.support import (
+    assert_same_table,
+    frame,
+    rows_of,
+    scratch_tables,
+    sql_result,
+    write_data_folder,
+)
 
 FEEDS = ("feed_mon", "feed_mob")
 
@@ -26,7 +35,15 @@ def instalments(folder, count=3):
         random.Random(3).shuffle(tables[feed])
     for n in range(count):
         part = {feed: tables[feed][n::count] for feed in FEEDS}
-        yield n, write_data_folder(folder, {**tables, **part} if n == 0 else part, f"part-{n}")
+        write_data_folder(folder, {**tables, **part} if n == 0 else part, f"part-{n}")
+        back_date(folder.glob(f"*/part-{n}.parquet"), days=200 * n)
+        yield n, folder
+
+
+def back_date(paths, days):
+    """A file that is moved or synced into a folder keeps the time at which it was written."""
+    for path in paths:
+        os.utime(path, (time.time(), time.time() - days * 86_400))
 
 
 def crash_after(monkeypatch, owner, method, run):
@@ -59,11 +76,13 @@ def test_instalments_and_a_crash_change_nothing(spark, odd_dir, tmp_path, monkey
     def run():
         return job(spark, f"{tmp_path}/data", f"{tmp_path}/output")
 
+    scratch = scratch_tables(spark)
     for n, _ in instalments(tmp_path / "data"):
         if n == 1:
             crash_after(monkeypatch, AppendTable, "write", run)
         else:
             result = run()
+    assert scratch_tables(spark) <= scratch
     assert_same_table(result, sql_result(odd_dir, job.__name__))
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
@@ -110,6 +129,7 @@ def test_each_landed_file_is_ingested_once(spark, odd_dir, tmp_path, monkeypatch
     random.Random(4).shuffle(files)
     for n in range(3):
         for file in files[n::3]:
+            back_date(file.iterdir(), days=200 * n)
             shutil.copytree(file, tmp_path / "landing" / file.relative_to(tmp_path / "all"))
         if n == 1:
             crash_after(monkeypatch, AppendTable, "write", run)
