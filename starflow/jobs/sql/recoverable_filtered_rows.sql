@@ -1,6 +1,6 @@
 -- uses: consolidate_feeds, coerce_quantity, quarantine_filtered_rows
 WITH tidied AS (
-  SELECT distributor, reason, bad_value, coalesce(TRY_CAST(q.qty AS INTEGER), 0) AS units,
+  SELECT distributor, reason, bad_value, q.qty AS units,
          [upper(trim(regexp_replace(cell, '[\s\v]+', ' ', 'g'), ' '))
           FOR cell IN [salesdate, salestype, product_type]] AS cells,
          replace(split_part(cells[1], ' ', 1), '-', '/') AS day
@@ -8,7 +8,7 @@ WITH tidied AS (
   JOIN consolidate_feeds USING (feed, row_id)
   JOIN coerce_quantity q USING (feed, row_id)
 )
-SELECT distributor, reason, count(*) AS row_count, sum(units)::BIGINT AS lost_units,
+SELECT distributor, reason, count(*) AS row_count, sum(units)::DECIMAL(38, 0) AS lost_units,
        min(bad_value) AS example
 FROM tidied
 WHERE (reason <> 'date'

@@ -23,15 +23,13 @@ DOUBT = 3
 
 
 def _with_grams(codes: DataFrame) -> DataFrame:
-    """One row per n-gram of pn. The empty n-gram, which every code has, is the fallback rule."""
-    lengths = ", ".join(map(str, (0, *GRAM_LENGTHS)))
-    return (
-        codes.withColumn("text", F.concat(F.lit("^"), fold_code(F.col("pn")), F.lit("$")))
-        .selectExpr("*", "explode(sequence(1, length(text))) AS start")
-        .selectExpr("*", f"explode(array({lengths})) AS n")
-        .where("IF(n = 0, start = 1, start + n - 1 <= length(text))")
-        .selectExpr(*codes.columns, "substr(text, start, n) AS gram")
-    )
+    """One row per n-gram of pn, without the code itself, which may be very long.
+
+    The empty n-gram, which every code has, is the fallback rule.
+    """
+    text = F.concat(F.lit("^"), fold_code(F.col("pn")), F.lit("$"))
+    grams = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}})).")) for n in GRAM_LENGTHS)
+    return codes.withColumn("gram", F.explode(F.concat(F.array(F.lit("")), *grams))).drop("pn")
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
@@ -50,12 +48,14 @@ def learn_rules(examples: DataFrame) -> DataFrame:
 
 def apply_rules(codes: DataFrame, learned: DataFrame) -> DataFrame:
     """Add predicted_type to one row per pn."""
-    return (
-        lookup(_with_grams(codes), learned, ["gram"])
+    numbered = materialize(codes.withColumn("code_id", F.monotonically_increasing_id()))
+    predictions = (
+        lookup(_with_grams(numbered.select("code_id", "pn")), learned, ["gram"])
         .fillna({"label": OTHER, "confidence": -1})
-        .groupBy(*codes.columns)
+        .groupBy("code_id")
         .agg(F.expr("min_by(label, struct(-confidence, label)) AS predicted_type"))
     )
+    return numbered.join(predictions, "code_id").drop("code_id")
 
 
 def backtest_types(consolidated: DataFrame, test_from: date) -> DataFrame:

@@ -153,7 +153,7 @@ def near_misses(raw: DataFrame) -> DataFrame:
 
     A slip is the wrong case or spacing in a sales or product type, or a date that is padded, has a
     time, uses dashes or starts with the year. One row per distributor and first failing rule, so
-    that each sender can be told what to fix.
+    that each sender can be told what to fix. Units are a decimal, as their sum may exceed 64 bits.
     """
 
     def tidy(cell: str) -> Column:
@@ -173,7 +173,7 @@ def near_misses(raw: DataFrame) -> DataFrame:
         .groupBy(null_if_missing("distributor").alias("distributor"), "reason")
         .agg(
             F.count("*").alias("row_count"),
-            F.sum(F.zeroifnull(quantity(F.col("qty")).try_cast("int"))).alias("lost_units"),
+            F.sum(quantity(F.col("qty")).cast("decimal(38, 0)")).alias("lost_units"),
             F.min("bad_value").alias("example"),
         )
     )

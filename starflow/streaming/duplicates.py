@@ -23,15 +23,26 @@ _PAIRS = (
 
 
 def cross_feed_pairs(mon_from: DataFrame, mob_from: DataFrame, max_days: int) -> DataFrame:
-    """Pair the MON rows of one table with the MOB rows of another that have their business key."""
+    """Pair the MON rows of one table with the MOB rows of another that have their business key.
 
-    def side(rows: DataFrame, feed: str) -> DataFrame:
+    Time is cut into periods, and a row is compared only with the two periods within its reach.
+    """
+
+    def side(rows: DataFrame, feed: str, reach: int) -> DataFrame:
+        first, last = (
+            f"floor((unix_date(delivered_on) + {days}) / {2 * max_days + 1})"
+            for days in (-reach, reach)
+        )
         return rows.where(F.col("feed") == feed.upper()).selectExpr(
-            "chave_negocio", f"row_id AS {feed}_row_id", f"delivered_on AS {feed}_day"
+            "chave_negocio",
+            f"explode(sequence({first}, {last})) AS period",
+            f"row_id AS {feed}_row_id",
+            f"delivered_on AS {feed}_day",
         )
 
+    mon, mob = side(mon_from, "mon", 0), side(mob_from, "mob", max_days)
     return (
-        tiled_join(side(mon_from, "mon"), side(mob_from, "mob"), ["chave_negocio"])
+        tiled_join(mon, mob, ["chave_negocio", "period"])
         .selectExpr(
             "mon_row_id",
             "mob_row_id",

@@ -12,7 +12,7 @@ from starflow import rules
 from starflow.jobs import inputs, learning
 from starflow.learning.churn import score_churn
 from starflow.learning.demand import forecast_demand
-from starflow.learning.product_types import backtest_types
+from starflow.learning.product_types import apply_rules, backtest_types, learn_rules
 from starflow.learning.recommendations import backtest_recommendations
 from starflow.learning.segments import segment_by_mix
 from starflow.model import DATES
@@ -196,3 +196,10 @@ def test_recommendations_do_not_see_the_future(spark, wide_spark, data_dir):
         for clean in (past, inputs.clean(spark, data_dir))
     )
     assert blind == sighted
+
+
+def test_a_very_long_code_is_read_to_its_end(spark):
+    examples = [*((f"{n}-TAB", "TABLET") for n in "12"), *((f"MON{n}", "MON") for n in "345")]
+    learned = learn_rules(frame(spark, examples, "pn string, label string"))
+    codes = frame(spark, [("é" * 50_000 + "-tab",), ("é" * 50_000,)], "pn string")
+    assert rows_of(apply_rules(codes, learned).select("predicted_type")) == [("MON",), ("TABLET",)]

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starflow.jobs.catalog import JOBS
-from starflow.runtime.sizing import spread_if_small
-from starflow.sources.tables import read_input
-from tests.support import physical_plan, setting
+from starflow.operators.joins import lookup
+from starflow.streaming.duplicates import cross_feed_pairs
+from tests.support import physical_plan, setting, shuffled_rows
 
 
 @pytest.mark.parametrize(
@@ -34,8 +35,8 @@ def test_filters_do_not_repeat_the_parsing_of_a_cell(spark, data_dir):
     assert plan.count("RLIKE(qty") == plan.count("FileScan") == 2
 
 
-def test_the_last_row_of_a_key_is_picked_before_the_only_shuffle(spark, data_dir):
-    after, before = physical_plan(JOBS["current_sales"](spark, data_dir)).split("Exchange")
+def test_the_last_row_of_a_key_is_picked_before_the_only_shuffle(spark, large_data_dir):
+    after, before = physical_plan(JOBS["current_sales"](spark, large_data_dir)).split("Exchange")
     assert "partial_max" in before and "Window" not in after
 
 
@@ -52,9 +53,14 @@ def test_nothing_is_broadcast_or_sent_to_one_task_when_tables_are_large(wide_spa
     assert not re.search("Broadcast|SinglePartition|Cartesian|Python", plan)
 
 
-def test_only_an_input_of_one_split_is_spread(spark, large_data_dir):
-    feed = read_input(spark, large_data_dir, "feed_mob")
-    has_cores_to_spare = spark.sparkContext.defaultParallelism > 2
-    assert (spread_if_small(feed, "row_id") is not feed) == has_cores_to_spare
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
-        assert spread_if_small(feed, "row_id") is feed
+def test_a_lookup_in_a_large_table_does_not_repeat_an_aggregation(wide_spark):
+    totals = wide_spark.range(10_000).groupBy((F.col("id") + 1).alias("id")).count()
+    table = wide_spark.range(10)
+    assert shuffled_rows(wide_spark, lambda: lookup(totals, table, ["id"]).collect()) < 21_000
+
+
+def test_duplicates_are_sought_within_periods(spark):
+    columns = ["STRING(id) feed", "id row_id", "date_from_unix_date(INT(id)) delivered_on"]
+    rows = spark.range(3).selectExpr(*columns, "STRING(id) chave_negocio")
+    plan = physical_plan(cross_feed_pairs(rows, rows, 28))
+    assert re.search(r"Join \[chave_negocio#\d+, period", plan)

@@ -3,6 +3,7 @@ import pytest
 from starflow.model import DIMENSIONS, FACTS, PRODUCTS, TABLES
 from starflow.plans.cleaning import clean_rows, filtered_rows
 from starflow.plans.star import transform
+from starflow.quality.feeds import near_misses
 from starflow.sources.feeds import FEED_SCHEMA, MissingColumnsError, read_feeds, unite_feeds
 from starflow.sources.tables import feed_paths
 from tests.support import feed_lines, frame, raw_rows, rows_of, sql_result, star_rows
@@ -56,3 +57,9 @@ def test_the_star_does_not_depend_on_physical_order(spark, odd_dir):
         assert rows_of(shuffled[dimension]) == rows_of(
             sql_result(odd_dir, f"build_{name}_dimension")
         )
+
+
+def test_units_lost_to_a_slip_are_summed_whole(spark):
+    slips = [{"salestype": "sellout", "qty": qty} for qty in ("2147483648", "8e18", "8e18", "-1")]
+    lost = near_misses(raw_rows(spark, *slips)).select("row_count", "lost_units")
+    assert rows_of(lost) == [(4, 16_000_000_002_147_483_647)]
