@@ -85,12 +85,10 @@ def _members_and_groups(
     )
     firsts = F.min("doc_id").alias("doc_id"), F.min("key").alias("key")
     distinct = materialize(members.groupBy("fingerprint").agg(*firsts))
-    labels = connected_components(near_links(distinct.select("fingerprint"), max_distance))
-    labelled = materialize(
-        distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left").withColumn(
-            "label", F.coalesce("label", "fingerprint")
-        )
-    )
+    components = connected_components(near_links(distinct.select("fingerprint"), max_distance))
+    matched = distinct.join(components, F.expr("fingerprint = node"), "left")
+    label = F.coalesce("component", "fingerprint").alias("label")
+    labelled = materialize(matched.select(*distinct.columns, label))
     heads = labelled.groupBy("label").agg(*firsts).toDF("label", "component_id", "keeper")
     return members, lookup(labelled.drop("doc_id"), heads, ["label"])
 
