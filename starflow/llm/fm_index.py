@@ -32,16 +32,13 @@ class FmIndex:
 
         A negative symbol stands for one that the index does not hold.
         """
+        unknown_before = offsets_of(symbols >> len(self._levels) != 0)
+        active, matched = np.flatnonzero(unknown_before[ends] == unknown_before[ends - sizes]), 0
         bounds = np.zeros((2, len(ends)), np.int64)
-        bounds[1] = self._sampled.size
-        active, matched = np.arange(len(ends)), 0
+        bounds[1, active] = self._sampled.size
         while len(active):
             matched += 1
-            wanted = symbols[ends[active] - matched]
-            in_alphabet = wanted >> len(self._levels) == 0
-            bounds[:, active[~in_alphabet]] = 0
-            active, wanted = active[in_alphabet], wanted[in_alphabet]
-            rows = bounds[:, active]
+            wanted, rows = symbols[ends[active] - matched], bounds[:, active]
             for bit, level in enumerate(self._levels):
                 rows = level.descend(rows, wanted >> bit & 1)
             bounds[:, active] = rows
