@@ -13,7 +13,7 @@ from starflow.llm.decontamination import drop_contaminated
 from starflow.llm.language_id import keep_identified
 from starflow.llm.mixing import mix_sources
 from starflow.llm.simhash import drop_near_duplicates
-from starflow.runtime.scratch import materialize
+from starflow.runtime.scratch import RollingTable, scratch_scope
 from starflow.sources.tables import read_input
 
 
@@ -51,12 +51,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, jobs.SOURCE_WEIGHTS)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
     """Write token files, and return doc_id, start, n_tokens and ids_crc32 as they hold them.
 
     Every copy of a row is written. Null ids come last, and a null or empty text is one end id.
     """
-    return jobs.tokenize_and_verify(docs)
+    return jobs.tokenize_and_verify(docs, token_dir)
 
 
 STAGES = [
@@ -68,9 +70,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the last one's result."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the last one's result.
+
+    The token files go to the new folder ``token_dir``, or else last as long as the application. A
+    stage's other tables are freed as soon as the next has been written.
+    """
+    first, *others = (stage for _, stage in STAGES)
+    docs = RollingTable(first(spark, read_input(spark, sf_dir, "documents"), sf_dir))
+    for stage in others:
+        options = {"token_dir": token_dir} if stage is tokenize else {}
+        with scratch_scope():
+            docs.replace(stage(spark, docs.rows, sf_dir, **options))
+    return docs.rows
