@@ -45,7 +45,8 @@ def restore_backups(backup_dir: str, warehouse: Warehouse) -> tuple[Snapshot, di
     members = union_all(
         stack_members(backup[d], d, F.struct(_DAY, F.col(d.key).alias("key"))) for d in DIMENSIONS
     )
-    batch = unite_deliveries(Batch(facts, members), but=skipped)
+    sales = facts.drop(*(table.key for table in FACT_DIMENSIONS))
+    batch = unite_deliveries(Batch(sales, members), but=skipped)
     return load_batch(batch, warehouse, load_id="restore"), skipped
 
 

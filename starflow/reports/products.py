@@ -26,9 +26,9 @@ def monthly_best_sellers(star: Star, count: int = 10) -> DataFrame:
         .join(star[PRODUCTS], "produto_key")
         .select(*group, "pn", "units")
     )
-    totals = sold.groupBy(*group).agg(F.sum("units").alias("total"))
+    totals = sold.groupBy(F.struct(*group).alias("summed")).agg(F.sum("units").alias("total"))
     best = top_per_key(sold, group, [F.desc("units"), "pn"], count, "sales_rank")
-    return lookup(best, totals, group, null_safe=True).selectExpr(
+    return best.join(totals, F.struct(*group) == F.col("summed")).selectExpr(
         *group, "sales_rank", "pn", "units", "units / total AS unit_share"
     )
 

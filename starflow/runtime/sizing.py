@@ -24,4 +24,4 @@ def fits_broadcast(table: DataFrame) -> bool:
 def needs_shuffle(rows: DataFrame) -> bool:
     """Whether computing ``rows`` takes more than scans and broadcast joins."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    return re.search(r"- Exchange \w*[pP]artition", plan) is not None
+    return re.search(r"\bExchange \w*[pP]artition", plan) is not None
