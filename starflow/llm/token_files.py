@@ -9,13 +9,14 @@ on any file system that Spark writes, also when tasks are run again:
     blocks            their ids, as ``patched_blocks`` describes
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from starflow.llm.columns import whole_text
 from starflow.llm.tokenizing import text_encoder
 
 _SEGMENTS = "shard int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, blocks binary"
-_SEGMENT_TEXT_BYTES = 2**18
+_SEGMENT_BYTES = 2**18
 
 # The blocks are compressed already, and readers hold a whole row group of them in memory.
 _ENVELOPE = {
@@ -48,16 +49,16 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
 
     def write_shard(sorted_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for batch in sorted_batches:
-            encode = load_encoder()
-            for rows in batches.text_chunks(batch["text"], _SEGMENT_TEXT_BYTES):
-                encoded = [encode(text) + end for text in batches.as_bytes(batch["text"][rows])]
-                ids = np.frombuffer(b"".join(encoded), np.uint32)
+        for chunk in _cut(sorted_batches, "text", 2 * batches.CHUNK_BYTES):
+            encoded = pc.binary_join_element_wise(load_encoder()(chunk["text"]), end, b"")
+            for rows in _cut([chunk.append_column("ids", encoded)], "ids", _SEGMENT_BYTES):
+                data, bounds = batches.to_buffers(rows["ids"])
+                ids = data.view(np.uint32)
                 segment = {
-                    "shard": batch["shard"][:1],
+                    "shard": rows["shard"][:1],
                     "offset": [offset],
-                    "doc_ids": batches.list_array([0, len(encoded)], batch["doc_id"][rows]),
-                    "lengths": [[len(document) // ids.itemsize for document in encoded]],
+                    "doc_ids": batches.list_array([0, len(rows)], rows["doc_id"]),
+                    "lengths": [np.diff(bounds) // ids.itemsize],
                     "blocks": [patched_blocks.pack(ids)],
                 }
                 yield pa.record_batch(segment)
@@ -104,3 +105,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     return segments.mapInArrow(read_segments, schema)
+
+
+def _cut(rows: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    return (batch[some] for batch in rows for some in batches.text_chunks(batch[column], limit))

@@ -6,6 +6,9 @@ import string
 from array import array
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # A tokenizer with these steps ignores case, drops white space and encodes each run of letters on
@@ -40,58 +43,72 @@ _WORD_BY_WORD = {
 
 # Lower-case letters that those steps leave as they are, whatever stands beside them.
 _PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-_PLAIN_WORD = re.compile(f"([A-Z{_PLAIN_LETTERS}]+)([.,;:!?]*)")
+_CLOSING_MARKS = ".,;:!?"
 _MARKUP_TOKEN = re.compile(r"<[!-~]*>")
 
-_CACHE_BYTES = 2**27
-_ENTRY_BYTES = 120
+_CACHE_BYTES = 2**25
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a whole UTF-8 text to its ids as 32-bit integers, adding no special ones.
+def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from whole texts to their ids, packed as 32-bit integers, adding no special ones.
 
     Any truncation or padding that the definition asks for is switched off.
     """
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    is_word_by_word = (
+    if (
         all(settings[step] == expected for step, expected in _WORD_BY_WORD.items())
         and all(_MARKUP_TOKEN.fullmatch(added["content"]) for added in settings["added_tokens"])
         and not settings["model"].get("dropout")
-    )
-    if not is_word_by_word:
-        return lambda text: _encode(tokenizer, text.decode())
-    ids_of = _WordIds(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+    ):
+        return _WordEncoder(tokenizer)
+    return lambda texts: pa.array([_encode(tokenizer, t) for t in texts.to_pylist()], pa.binary())
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> bytes:
     return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
-class _WordIds(dict):
-    """The ids of the words met so far. It starts afresh when it has used up its memory."""
+class _WordEncoder:
+    """Remembers the ids of the words that it meets first, which are mostly the frequent ones."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._merge, self._bytes = tokenizer, tokenizer.model.tokenize, 0
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(letter): split(letter)[0][0] for letter in _PLAIN_LETTERS}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = _encode(self._tokenizer, text)
-        elif plain[2] or not text.islower():
-            ids = self[plain[1].lower().encode()] + self[plain[2].encode()]
-        else:
-            # Nothing is left to normalise or split, which is two thirds of the tokenizer's time.
-            tokens = self._merge(text if text.isascii() else text.translate(self._spelling))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        if self._bytes > _CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        self._bytes += _ENTRY_BYTES + len(word) + len(ids)
-        self[word] = ids
-        return ids
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        vocabulary, letters = coded.dictionary, string.ascii_uppercase + _PLAIN_LETTERS
+        # "Word," has the ids of "word" and then those of ",".
+        is_plain = pc.match_substring_regex(vocabulary, f"^[{letters}]+[{_CLOSING_MARKS}]*$")
+        stems = pc.ascii_lower(pc.ascii_rtrim(vocabulary, _CLOSING_MARKS))
+        heads = pc.if_else(is_plain, stems, vocabulary)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(vocabulary, letters), "")
+        ids = self._ids_of(pa.concat_arrays([heads, tails]))
+        word_ids = pc.binary_join_element_wise(ids[: len(heads)], ids[len(heads) :], b"")
+        in_order = pa.ListArray.from_arrays(words.offsets, word_ids.take(coded.indices))
+        return pc.binary_join(in_order, b"")
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        matches = pc.index_in(self._known, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        new_ids = pa.array(map(self._encode_word, new.to_pylist()), pa.binary())
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        if self._known.nbytes + new.nbytes + ids.nbytes <= _CACHE_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places).take(coded.indices)
+
+    def _encode_word(self, word: str) -> bytes:
+        if word.strip(_PLAIN_LETTERS) or not word:
+            return _encode(self._tokenizer, word)
+        # Nothing is left to normalise or split, which is two thirds of the tokenizer's time.
+        tokens = self._merge(word if word.isascii() else word.translate(self._spelling))
+        return array("I", [token.id for token in tokens]).tobytes()
