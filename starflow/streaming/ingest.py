@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starflow import rules
 from starflow.plans.extract import bind_cells, describe_files
 from starflow.runtime.scratch import materialize
-from starflow.sources.landing import FILE_KEY, landed_records, stream_landing
+from starflow.sources.landing import FILE_KEY, file_id, landed_records, stream_landing
 from starflow.streaming.runner import StreamJob
 from starflow.streaming.tables import AppendTable
 
@@ -25,13 +25,14 @@ class Ingested:
     files: DataFrame
 
     def summary(self) -> DataFrame:
-        """Per file, its status and what the raw table holds of it."""
+        """Per file, its number if it has one, its status and what the raw table holds of it."""
         held = self.rows.groupBy(*FILE_KEY).agg(
             F.count("*").alias("records"),
             F.count_distinct("pn").alias("products"),
             F.count_if(F.isnull("qty")).alias("missing_quantities"),
         )
-        return self.files.join(held, list(FILE_KEY), "left").fillna(0)
+        files = self.files.join(held, list(FILE_KEY), "left").fillna(0)
+        return files.withColumn("file", file_id()).withColumnRenamed("file", "file_id")
 
 
 def ingest_landing(spark: SparkSession, landing_dir: str, job: StreamJob) -> Ingested:
