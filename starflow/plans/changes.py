@@ -15,7 +15,7 @@ from starflow.operators.numbering import number_rows
 from starflow.plans.arrivals import is_superseded
 from starflow.plans.cleaning import current_sales
 from starflow.plans.star import MEMBER_KEY, Batch, number_members, with_attributes, with_fact_keys
-from starflow.plans.validation import require_none, star_violations
+from starflow.plans.validation import cell_violations, require_none
 from starflow.runtime.parallel import together
 from starflow.runtime.scratch import materialize
 from starflow.sinks.warehouse import FILE
@@ -96,7 +96,8 @@ def plan_changes(batch: Batch, target: Target, by_row: bool = False) -> Star:
     if target.applied is not None:
         facts = facts.join(target.applied, FACTS.natural_key, "left").where(~is_superseded(by_row))
     changes = {**added, FACTS: match_facts(facts, target, "first_arrival")}
-    require_none(star_violations(changes, dimensions))
+    # Each key was grouped into one row, and one without a member is null, so cells tell it all.
+    require_none(cell_violations(changes))
     return changes
 
 

@@ -45,6 +45,12 @@ def months_of(rows: DataFrame) -> list[str]:
     return sorted(month for (month,) in months.collect())
 
 
+def _with_month(facts: DataFrame) -> DataFrame:
+    if _MONTH in facts.columns:
+        return facts
+    return facts.withColumn(_MONTH, key_month(F.col(FACTS.natural_key)))
+
+
 def _month_of(folder: str) -> str:
     """A fact folder's month. Other tables have only the month ''."""
     return folder.partition(f"/{_MONTH}=")[2]
@@ -152,7 +158,7 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table other than the facts, which is created if it is new."""
-        rows, crowded = self._conform(name, rows), self._crowded_files(name, [""])
+        rows, crowded = self._conform(name, rows), self._crowded_files(name)
         if crowded:
             rows = rows.unionByName(self.read_paths(name, crowded)).hint("rebalance")
         self.exchange(name, crowded, rows)
@@ -166,21 +172,19 @@ class Draft(Snapshot):
         """Write one fact per business key, from stored rows that also have the column ``FILE``.
 
         It is null for a new fact, and otherwise as ``located_facts`` gave it. Only those files are
-        rewritten. One row per file or month is collected.
+        rewritten. One row per file is collected.
         """
-        month = key_month(F.col(FACTS.natural_key)).alias(_MONTH)
-        touched = changed.groupBy(month, FILE).agg(F.max(FACTS.key).alias("last_id")).collect()
-        if not touched:
+        last_ids = dict(changed.groupBy(FILE).agg(F.max(FACTS.key)).collect())
+        if not last_ids:
             return
-        replaced = {row[FILE] for row in touched} - {None}
-        replaced.update(self._crowded_files(FACTS.name, {row[_MONTH] for row in touched}))
+        replaced = {*last_ids, *self._crowded_files(FACTS.name)} - {None}
         kept = self.read_paths(FACTS.name, replaced).join(
             changed.where(F.isnotnull(FILE)), FACTS.key, "left_anti"
         )
-        rows = self._conform(FACTS.name, changed).unionByName(kept).withColumn(_MONTH, month)
+        rows = _with_month(self._conform(FACTS.name, changed).unionByName(kept))
         # Rebalancing gathers a month into few files, yet splits a large one over many tasks.
         self.exchange(FACTS.name, replaced, rows.hint("rebalance", _MONTH))
-        self.last_fact_id = max({self.last_fact_id, *(row.last_id for row in touched)} - {None})
+        self.last_fact_id = max({self.last_fact_id, *last_ids.values()} - {None})
 
     def exchange(self, name: str, old_files: Collection[str], rows: DataFrame) -> None:
         """Write ``rows``, as they are partitioned, in place of some of a table's files."""
@@ -194,8 +198,7 @@ class Draft(Snapshot):
         self._written.append(new)
         written = [new.path.removeprefix(f"{warehouse.root}/")]
         if name == FACTS.name:
-            by_month = rows.withColumn(_MONTH, key_month(F.col(FACTS.natural_key)))
-            by_month.write.mode("append").partitionBy(_MONTH).parquet(new.path)
+            _with_month(rows).write.mode("append").partitionBy(_MONTH).parquet(new.path)
             written = warehouse.subfolders(written[0], f"{_MONTH}=.+")
         else:
             rows.write.mode("append").parquet(new.path)
@@ -228,9 +231,9 @@ class Draft(Snapshot):
         warehouse.own_folders.extend(written)
         return Snapshot(warehouse, **state)
 
-    def _crowded_files(self, name: str, months: Iterable[str]) -> list[str]:
-        by_month = self.folders_by_month(name)
-        crowded = (f for m in months if len(by_month[m]) >= MAX_APPENDS for f in by_month[m])
+    def _crowded_files(self, name: str) -> list[str]:
+        months = self.folders_by_month(name).values()
+        crowded = (folder for month in months if len(month) >= MAX_APPENDS for folder in month)
         sizes = self.file_sizes(name, crowded)
         return [path for path, size in sizes.items() if size < SMALL_FILE_BYTES]
 
