@@ -39,9 +39,10 @@ def test_the_report_against_brute_force(spark, large_data_dir):
     assert recall(found, matrix, range(0, len(matrix), 50)) >= 0.9
 
 
-def test_recall_holds_on_a_full_shard_without_structure_and_follows_the_effort(spark):
+def test_recall_holds_on_a_full_shard_without_structure_and_follows_the_effort(spark, tmp_path):
     matrix = np.random.default_rng(6).standard_normal((2**15, 64))
-    table = vectors(spark, enumerate(matrix))
+    pq.write_table(pa.table({"vec_id": range(2**15), "embedding": list(matrix)}), tmp_path / "all")
+    table = spark.read.parquet(f"{tmp_path}/all")
     index, queries = build_index(table), table.where("vec_id < 100")
     assert recall(nearest_neighbours(index, queries), matrix, range(100)) >= 0.9
     assert 0.2 < recall(nearest_neighbours(index, queries, effort=2000), matrix, range(100)) < 0.9
