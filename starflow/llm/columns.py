@@ -23,8 +23,11 @@ def document_key() -> Column:
 
 
 def keyed_rows(rows: DataFrame, key: Column) -> DataFrame:
-    """``key`` and ``row``, a struct that keeps the caller's names apart from an operator's own."""
-    return rows.select(key.alias("key"), F.struct("*").alias("row"))
+    """The fields of ``key``, and ``row``, which keeps the caller's names apart from other ones.
+
+    A join on a struct would cast it, and a window after that join would shuffle the texts again.
+    """
+    return rows.select(key.alias("key"), F.struct("*").alias("row")).select("key.*", "row")
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -30,7 +30,8 @@ def drop_repeated_lines(documents: DataFrame, min_length: int = 10) -> DataFrame
     as it does. Rows with the same id count as one document, and each is returned. A null id counts
     as the largest. A null or empty text is one empty line, and comes back as the empty text.
     """
-    joined = keyed_rows(documents, document_key()).join(keep_bitmaps(documents, min_length), "key")
+    bitmaps = keep_bitmaps(documents, min_length).select("*", "key.*")
+    joined = keyed_rows(documents, document_key()).join(bitmaps, ["id", "digest"])
     kept = map_texts(_kept_lines, "string", "keep").alias("text")
     cleaned = joined.withColumn("text", F.col("row.text")).withColumn("text", kept)
     return unnest(cleaned, F.struct("text", "n_lines", "n_dropped"))

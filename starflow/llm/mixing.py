@@ -30,12 +30,13 @@ def mix_sources(
 ) -> DataFrame:
     """Every row of ``documents``, unchanged, as many times as ``plan_mix`` takes it."""
     plan = plan_mix(documents, weights, budget, max_epochs, seed)
-    taken = plan.groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("twins"))
+    key, totals = ["id", "digest", "origin"], F.expr("sum(copies) AS copies")
+    taken = plan.select("key.*", "copies").groupBy(key).agg(totals, F.count("*").alias("twins"))
     # Repeated rows have one key, and share its copies evenly.
-    twin = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    twin = F.row_number().over(Window.partitionBy(key).orderBy(key))
     return (
         keyed_rows(documents, _row_key())
-        .join(taken.where("copies > 0"), "key")
+        .join(taken.where("copies > 0"), key)
         .withColumn("twin", twin)
         .selectExpr("row", "explode(array_repeat(0, int((copies + twin - 1) div twins)))")
         .select("row.*")
@@ -113,4 +114,4 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _row_key() -> Column:
-    return F.struct(document_key().alias("document"), F.xxhash64("source").alias("source"))
+    return document_key().withField("origin", F.xxhash64("source"))

@@ -63,12 +63,12 @@ def drop_near_duplicates(
     Rows of one id are ordered by a hash of their text, and then by their other values.
     """
     _, groups = _members_and_groups(documents, shingle_words, max_distance)
-    keepers = groups.where("key = keeper").select("key")
-    other_values = F.to_json(F.col("row").dropFields("text"))
+    keepers = groups.where("key = keeper").select("key.*")
+    twins = Window.partitionBy(keepers.columns).orderBy(F.to_json(F.col("row").dropFields("text")))
     return (
         keyed_rows(documents, document_key())
-        .join(keepers, "key", "left_semi")
-        .withColumn("twin", F.row_number().over(Window.partitionBy("key").orderBy(other_values)))
+        .join(keepers, keepers.columns)
+        .withColumn("twin", F.row_number().over(twins))
         .where("twin = 1")
         .select("row.*")
     )

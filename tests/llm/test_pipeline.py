@@ -8,6 +8,7 @@ from starflow.runtime.parallel import for_each
 from starflow.runtime.scratch import materialize
 from tests.llm.corpus import documents, run_sql
 from tests.llm.test_simhash import expected_rows
+from tests.support import physical_plan
 
 REPORTS = [job for name, job in vars(jobs).items() if name.endswith("_report")]
 
@@ -38,6 +39,13 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus, tables, c
     assert Counter(corpus_pipeline.run(spark, corpus_dir).collect()) == Counter(written)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate, corpus_pipeline.mix])
+def test_texts_are_not_shuffled_again_after_meeting_their_decisions(wide_spark, corpus_dir, stage):
+    table = wide_spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    after_join, _ = physical_plan(stage(wide_spark, table, corpus_dir)).split("Join", 1)
+    assert "Exchange" not in after_join
+
+
 @pytest.mark.parametrize("runs", [REPORTS, [corpus_pipeline.run]], ids=["reports", "pipeline"])
 def test_empty_tables_give_empty_results(spark, empty_corpus_dir, runs):
     results = for_each(spark, runs, lambda run: run(spark, empty_corpus_dir).collect())
