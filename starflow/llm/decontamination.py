@@ -15,20 +15,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.llm import batches
-from starflow.llm.columns import WORD, whole_text, with_fields
+from starflow.llm.columns import WORD, keyed_rows, unnest, whole_text, with_fields
 from starflow.llm.fm_index import FmIndex
+from starflow.operators.frames import union_all
+from starflow.operators.joins import lookup
 from starflow.operators.numbering import running_totals
 from starflow.runtime.scratch import materialize
 
 BLOCK_BYTES = 2**24
 
 _ALPHABET = string.ascii_lowercase + string.digits
-_SPANS = "array<struct<start: bigint, end: bigint>>"
-_FINDINGS = f"n_words bigint, hit_spans {_SPANS}, item_ids array<string>"
+_HITS = {"hit_spans": "array<struct<start: bigint, end: bigint>>", "item_ids": "array<string>"}
+_FINDINGS = ", ".join(["n_words bigint", *map(" ".join, _HITS.items())])
 
 
 class _Windows(NamedTuple):
@@ -57,15 +59,25 @@ def find_contamination(
 
     A null or empty text has no words, on either side. An item with a null id hits words but is not
     listed. Repeated rows get equal results, and no other column is read. A benchmark of more than
-    ``block_bytes`` takes one pass over the corpus for each block of that size.
+    ``block_bytes`` takes one pass over the corpus for each block of that size. Between passes only
+    the hits are stored, never the texts.
     """
-    nothing_yet = F.array().cast(_SPANS), F.array().cast("array<string>")
-    found = documents
-    for done, items in enumerate(_blocks(benchmark, block_bytes)):
-        windows = batches.per_worker(documents.sparkSession, partial(_windows, items, window_words))
-        earlier = ("hit_spans", "item_ids") if done else nothing_yet
+
+    def search(rows: DataFrame, items: pa.Table, *earlier: Column | str) -> DataFrame:
+        windows = batches.per_worker(rows.sparkSession, partial(_windows, items, window_words))
         findings = batches.map_texts(partial(_search_shard, windows), _FINDINGS, *earlier)
-        found = with_fields(materialize(found) if done else found, findings)
+        return with_fields(rows, findings)
+
+    def stored_hits(items: pa.Table) -> DataFrame:
+        hit = search(documents.select("text"), items, *_no_hits()).where("size(hit_spans) > 0")
+        return materialize(hit.select(_text_digest(), *_HITS))
+
+    blocks = _blocks(benchmark, block_bytes)
+    held_back = next(blocks)
+    if hits := list(map(stored_hits, blocks)):
+        found = search(_with_hits(documents, union_all(hits)), held_back, *_HITS)
+    else:
+        found = search(documents, held_back, *_no_hits())
     n_hit = F.expr("aggregate(hit_spans, 0L, (total, span) -> total + span.end - span.start)")
     contaminated = (n_hit > 0) & (one_in * n_hit >= F.col("n_words"))
     return with_fields(found, F.struct(n_hit.alias("n_hit"), contaminated.alias("contaminated")))
@@ -94,6 +106,23 @@ def cut_hit_spans(found: DataFrame) -> DataFrame:
     return found.withColumn("text", F.when(F.isnotnull("text"), new_text))
 
 
+def _no_hits() -> list[Column]:
+    return [F.array().cast(kind) for kind in _HITS.values()]
+
+
+def _text_digest() -> Column:
+    return F.sha2(whole_text(), 256).alias("digest")
+
+
+def _with_hits(documents: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add the spans and items that some blocks found in each text. Copies give one list a block."""
+    listed = (F.flatten(F.collect_set(name)).alias(name) for name in _HITS)
+    by_text = materialize(hits.groupBy("digest").agg(*listed))
+    met = lookup(keyed_rows(documents, F.struct(_text_digest())), by_text, ["digest"])
+    filled = (F.coalesce(name, none).alias(name) for name, none in zip(_HITS, _no_hits()))
+    return unnest(met, F.struct(*filled))
+
+
 def _blocks(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
     """At least one block of items. None exceeds ``limit`` bytes by more than its first item."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))

@@ -73,3 +73,15 @@ def run_sql(statement, **tables) -> pa.Table:
         for name, table in tables.items():
             connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
+
+
+def stored_tables(monkeypatch, module):
+    """A list that gains every table that ``module`` stores from now on."""
+    stored, materialize = [], module.materialize
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(module, "materialize", recorded)
+    return stored

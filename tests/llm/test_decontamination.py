@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starflow.llm import decontamination
 from starflow.llm.decontamination import cut_hit_spans, drop_contaminated, find_contamination
 from starflow.llm.fm_index import FmIndex
 from starflow.llm.jobs import CONTAMINATION_REPORT_SQL, contamination_report
-from tests.llm.corpus import BENCHMARK, ODD_ROWS, documents, prose, run_sql, words_of
+from tests.llm.corpus import BENCHMARK, ODD_ROWS, documents, prose, run_sql, stored_tables, words_of
 from tests.support import assert_same_table, frame, physical_plan
 
 
@@ -42,8 +43,8 @@ def brute_force(text, items, window):
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 150], ids=["one block", "three blocks"])
-def test_repetitive_texts_against_brute_force(spark, block_bytes):
-    rng = random.Random(8)
+def test_repetitive_texts_against_brute_force(spark, block_bytes, monkeypatch):
+    rng, stored = random.Random(8), stored_tables(monkeypatch, decontamination)
 
     def text(words):
         return "".join(rng.choice("aAbéÉ7") + rng.choice([" ", ", ", "_"]) for _ in range(words))
@@ -57,6 +58,7 @@ def test_repetitive_texts_against_brute_force(spark, block_bytes):
     assert len(results := results.collect()) == len(rows)
     for row in results:
         assert row[1:] == brute_force(row.text, items, 5)
+    assert not any("text" in table.columns for table in stored)
 
 
 def test_one_word_in_twenty_contaminates_and_no_match_crosses_documents(spark):
