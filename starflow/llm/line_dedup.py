@@ -63,7 +63,9 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 10) -> DataFrame:
 def _repeats(lines: DataFrame) -> DataFrame:
     """``key`` and ``position`` of the lines whose hash also occurs under a smaller id."""
     order = ["hash", "id", "position", "digest"]
-    ranges = lines.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The lines of repeated rows tie in all of that, and only their partition lets them span ranges.
+    located = lines.select(*order, F.spark_partition_id().alias("part"))
+    ranges = located.repartitionByRange(*order, "part").drop("part").sortWithinPartitions(*order)
     marked = materialize(
         ranges.mapInArrow(_stream_range, "hash binary, id bigint, position int, digest bigint")
     )

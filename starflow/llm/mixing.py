@@ -8,10 +8,11 @@ documents nor the sources ever come to one place.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.columns import document_key, keyed_rows, whole_text
+from starflow.llm.columns import document_key, whole_text
+from starflow.llm.decisions import take_rows
 from starflow.operators.frames import highest
 from starflow.operators.joins import lookup
 from starflow.operators.numbering import number_rows, running_totals
@@ -30,17 +31,7 @@ def mix_sources(
 ) -> DataFrame:
     """Every row of ``documents``, unchanged, as many times as ``plan_mix`` takes it."""
     plan = plan_mix(documents, weights, budget, max_epochs, seed)
-    key, totals = ["id", "digest", "origin"], F.expr("sum(copies) AS copies")
-    taken = plan.select("key.*", "copies").groupBy(key).agg(totals, F.count("*").alias("twins"))
-    # Repeated rows have one key, and share its copies evenly.
-    twin = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return (
-        keyed_rows(documents, _row_key())
-        .join(taken.where("copies > 0"), key)
-        .withColumn("twin", twin)
-        .selectExpr("row", "explode(array_repeat(0, int((copies + twin - 1) div twins)))")
-        .select("row.*")
-    )
+    return take_rows(documents, _row_key(), plan.selectExpr("key", "copies", "1 AS twins"))
 
 
 def plan_mix(
@@ -66,9 +57,11 @@ def plan_mix(
             "expected", F.round(epochs * 2**_FRACTION_BITS).cast("bigint")
         )
     )
+    # Repeated rows are interchangeable, and ordering them by partition lets them span slices too.
+    located = sized.withColumn("part", F.spark_partition_id())
     laid_out = running_totals(
-        lookup(sized, sources, ["source"], null_safe=True),
-        ["source", "size", F.xxhash64(F.lit(seed), "key")],
+        lookup(located, sources, ["source"], null_safe=True),
+        ["source", "size", F.xxhash64(F.lit(seed), "key"), "part"],
         {"end": F.col("expected")},
     )
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**_FRACTION_BITS))

@@ -13,11 +13,12 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.llm.batches import as_bytes, map_texts
-from starflow.llm.columns import document_key, keyed_rows
+from starflow.llm.columns import document_key
+from starflow.llm.decisions import take_rows
 from starflow.llm.hamming_trie import group_near_keys
 from starflow.operators.graph import connected_components
 from starflow.operators.joins import lookup
@@ -62,16 +63,10 @@ def drop_near_duplicates(
 
     Rows of one id are ordered by a hash of their text, and then by their other values.
     """
-    _, groups = _members_and_groups(documents, shingle_words, max_distance)
-    keepers = groups.where("key = keeper").select("key.*")
-    twins = Window.partitionBy(keepers.columns).orderBy(F.to_json(F.col("row").dropFields("text")))
-    return (
-        keyed_rows(documents, document_key())
-        .join(keepers, keepers.columns)
-        .withColumn("twin", F.row_number().over(twins))
-        .where("twin = 1")
-        .select("row.*")
-    )
+    members, groups = _members_and_groups(documents, shingle_words, max_distance)
+    counted = members.selectExpr("key", "0 AS copies", "1 AS twins")
+    keepers = groups.where("key = keeper").selectExpr("key", "1 AS copies", "0 AS twins")
+    return take_rows(documents, document_key(), counted.unionByName(keepers))
 
 
 def _members_and_groups(

@@ -64,10 +64,11 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
                 yield pa.record_batch(segment)
                 offset += len(ids)
 
-    order = F.col("doc_id").asc_nulls_last(), "digest"
+    # Repeated rows give the same ids, and ordering them by partition lets them span shards.
+    order = F.col("doc_id").asc_nulls_last(), "digest", "part"
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     (
-        texts.withColumn("digest", F.xxhash64("text"))
+        texts.withColumns({"digest": F.xxhash64("text"), "part": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select(F.spark_partition_id().alias("shard"), "doc_id", "text")
