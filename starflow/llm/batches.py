@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -17,6 +18,12 @@ Built = TypeVar("Built")
 # A task works on about this much text at a time, which bounds its memory. No text is ever cut.
 CHUNK_BYTES = 2**22
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCHES = {
+    BATCH_BYTES_SETTING: CHUNK_BYTES,
+    "spark.sql.parquet.columnarReaderBatchSize": 64,
+}
+
 
 def map_texts(
     function: Callable[..., pa.Array], returns: str, *others: Column | str, limit: int = CHUNK_BYTES
@@ -30,6 +37,23 @@ def map_texts(
     return F.arrow_udf(apply, returns)(whole_text(), *others)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Actions within the block scan a few texts at a time, and send Python about one chunk.
+
+    Spark's defaults suit narrow rows. They scan 4,096 texts into one array on the heap, and send up
+    to 64 MB, which is held in Arrow vectors, on its way, and in the worker.
+    """
+    before = {name: spark.conf.get(name) for name in _SMALL_BATCHES}
+    for name, value in _SMALL_BATCHES.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
     """A function that calls ``build`` once in each Python worker, for all tasks of one query."""
     # A worker keeps its copy of a broadcast value for as long as its tasks use it.

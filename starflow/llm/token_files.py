@@ -31,7 +31,7 @@ _SEGMENT_BYTES = 2**18
 _ENVELOPE = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(2**23),
+    "parquet.block.size": str(2**21),
     "parquet.page.size.row.check.min": "1",
 }
 
@@ -63,19 +63,21 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
                 }
                 yield pa.record_batch(segment)
                 offset += len(ids)
+        # The worker outlives the task, and Arrow would keep the pages of its largest chunk.
+        pa.default_memory_pool().release_unused()
 
     # Repeated rows give the same ids, and ordering them by partition lets them span shards.
     order = F.col("doc_id").asc_nulls_last(), "digest", "part"
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    (
+    segments = (
         texts.withColumns({"digest": F.xxhash64("text"), "part": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select(F.spark_partition_id().alias("shard"), "doc_id", "text")
         .mapInArrow(write_shard, _SEGMENTS)
-        .write.options(**_ENVELOPE)
-        .parquet(path)
     )
+    with batches.small_batches(documents.sparkSession):
+        segments.write.options(**_ENVELOPE).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -47,6 +47,7 @@ _CLOSING_MARKS = ".,;:!?"
 _MARKUP_TOKEN = re.compile(r"<[!-~]*>")
 
 _CACHE_BYTES = 2**25
+_CACHE_PIECES = 128
 
 
 def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
@@ -77,7 +78,7 @@ class _WordEncoder:
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(letter): split(letter)[0][0] for letter in _PLAIN_LETTERS}
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -95,16 +96,22 @@ class _WordEncoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
-        matches = pc.index_in(self._known, coded.dictionary)
+        matches = pc.index_in(self._known["word"], coded.dictionary)
+        known_ids = self._known["ids"].filter(matches.is_valid())
         places = np.full(len(coded.dictionary), -1)
-        places[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
+        places[matches.drop_null().to_numpy()] = np.arange(len(known_ids))
         new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
+        places[places < 0] = len(known_ids) + np.arange(len(new))
         new_ids = pa.array(map(self._encode_word, new.to_pylist()), pa.binary())
-        ids = pa.concat_arrays([self._known_ids, new_ids])
-        if self._known.nbytes + new.nbytes + ids.nbytes <= _CACHE_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(places).take(coded.indices)
+        self._remember(pa.table({"word": new, "ids": new_ids}))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(places).take(coded.indices)
+
+    def _remember(self, learned: pa.Table) -> None:
+        """Append without copying, so that the cache is not held twice."""
+        if len(learned) and self._known.nbytes + learned.nbytes <= _CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, learned])
+            if self._known["word"].num_chunks > _CACHE_PIECES:
+                self._known = self._known.combine_chunks()
 
     def _encode_word(self, word: str) -> bytes:
         if word.strip(_PLAIN_LETTERS) or not word:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from starflow.llm import batches, tokenizing
 from starflow.llm.jobs import TOKENIZER, token_report
 from starflow.llm.patched_blocks import pack, unpack
 from starflow.llm.token_files import read_token_files, write_token_files
@@ -65,6 +66,28 @@ def test_encoding_word_by_word_equals_encoding_the_text(encode, plain_ids, text)
     assert found == list(map(plain_ids, texts))
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 600, 2**20])
+def test_ids_do_not_depend_on_what_the_cache_holds(plain_ids, monkeypatch, cache_bytes):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", cache_bytes)
+    monkeypatch.setattr(tokenizing, "_CACHE_PIECES", 2)
+    encode = text_encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    for text in (prose(seed % 6, 12) for seed in range(12)):
+        found = np.frombuffer(encode(pa.array([text]))[0].as_py(), np.uint32)
+        assert found.tolist() == plain_ids(text)
+
+
+def test_small_batches_hold_a_chunk_and_leave_the_session_as_it_was(spark):
+    def sizes(arriving):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in arriving)
+
+    before = spark.conf.get(batches.BATCH_BYTES_SETTING)
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat('a', 100000) AS text")
+    with batches.small_batches(spark):
+        found = [row.size for row in texts.mapInArrow(sizes, "size bigint").collect()]
+    assert max(found) < 1.1 * batches.CHUNK_BYTES
+    assert spark.conf.get(batches.BATCH_BYTES_SETTING) == before
+
+
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  words,\nand More"
     encoded = text_encoder(Path(path).read_text(encoding="utf-8"))(pa.array([text]))[0].as_py()
