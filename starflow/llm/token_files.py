@@ -68,12 +68,13 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
 
     # Repeated rows give the same ids, and ordering them by partition lets them span shards.
     order = F.col("doc_id").asc_nulls_last(), "digest", "part"
-    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    # What comes before a range shuffle also runs for its sample, so texts are validated after it.
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
     segments = (
         texts.withColumns({"digest": F.xxhash64("text"), "part": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select(F.spark_partition_id().alias("shard"), "doc_id", "text")
+        .select(F.spark_partition_id().alias("shard"), "doc_id", whole_text().alias("text"))
         .mapInArrow(write_shard, _SEGMENTS)
     )
     with batches.small_batches(documents.sparkSession):

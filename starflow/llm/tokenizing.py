@@ -43,7 +43,7 @@ _WORD_BY_WORD = {
 
 # Lower-case letters that those steps leave as they are, whatever stands beside them.
 _PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-_CLOSING_MARKS = ".,;:!?"
+_PLAIN_CAPITALS = string.ascii_uppercase + "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
 _MARKUP_TOKEN = re.compile(r"<[!-~]*>")
 
 _CACHE_BYTES = 2**25
@@ -83,10 +83,10 @@ class _WordEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        vocabulary, letters = coded.dictionary, string.ascii_uppercase + _PLAIN_LETTERS
+        vocabulary, letters = coded.dictionary, _PLAIN_CAPITALS + _PLAIN_LETTERS
         # "Word," has the ids of "word" and then those of ",".
-        is_plain = pc.match_substring_regex(vocabulary, f"^[{letters}]+[{_CLOSING_MARKS}]*$")
-        stems = pc.ascii_lower(pc.ascii_rtrim(vocabulary, _CLOSING_MARKS))
+        is_plain = pc.match_substring_regex(vocabulary, f"^[{letters}]+[[:punct:]]*$")
+        stems = pc.utf8_lower(pc.ascii_rtrim(vocabulary, string.punctuation))
         heads = pc.if_else(is_plain, stems, vocabulary)
         tails = pc.if_else(is_plain, pc.utf8_ltrim(vocabulary, letters), "")
         ids = self._ids_of(pa.concat_arrays([heads, tails]))

@@ -1,4 +1,5 @@
 import os
+import string
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -66,6 +67,13 @@ def test_encoding_word_by_word_equals_encoding_the_text(encode, plain_ids, text)
     assert found == list(map(plain_ids, texts))
 
 
+def test_every_latin_letter_before_every_mark(encode, plain_ids):
+    letters = filter(str.isalpha, map(chr, range(256)))
+    texts = [f"{a}{mark} a{a}{mark}'{mark}" for a in letters for mark in string.punctuation]
+    found = [np.frombuffer(ids, np.uint32).tolist() for ids in encode(pa.array(texts)).to_pylist()]
+    assert found == list(map(plain_ids, texts))
+
+
 @pytest.mark.parametrize("cache_bytes", [0, 600, 2**20])
 def test_ids_do_not_depend_on_what_the_cache_holds(plain_ids, monkeypatch, cache_bytes):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", cache_bytes)
@@ -115,6 +123,14 @@ def test_files_of_several_shards_round_trip_in_id_order(wide_spark, plain_ids, t
         write_token_files(table, path, tokenizer_file(), end_id=2)
 
 
+def test_invalid_bytes_are_encoded_as_replacement_characters(spark, plain_ids, tmp_path):
+    # The corrupted text is made up for the test.
+    table = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    write_token_files(table, f"{tmp_path}/tokens", tokenizer_file(), end_id=2)
+    ids = read_token_files(spark, f"{tmp_path}/tokens").first().ids
+    assert np.frombuffer(ids, "<u4").tolist() == [*plain_ids("a\ufffdb"), 2]
+
+
 def test_the_report_against_the_plain_tokenizer(spark, corpus, corpus_dir, plain_ids):
     def expected(document):
         ids = np.array([*plain_ids(document["text"]), 2], "<u4")
