@@ -42,7 +42,8 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
     """Actions within the block scan a few texts at a time, and send Python about one chunk.
 
     Spark's defaults suit narrow rows. They scan 4,096 texts into one array on the heap, and send up
-    to 64 MB, which is held in Arrow vectors, on its way, and in the worker.
+    to 64 MB, which is held in Arrow vectors, on its way, and in the worker. The settings are the
+    session's, so its other threads also get small batches meanwhile, which changes no result.
     """
     before = {name: spark.conf.get(name) for name in _SMALL_BATCHES}
     for name, value in _SMALL_BATCHES.items():
