@@ -4,7 +4,6 @@ import math
 
 from pyspark.sql import DataFrame
 
-from starflow.operators.frames import union_all
 from starflow.runtime.parallel import for_each
 from starflow.sinks.warehouse import Snapshot, Warehouse
 
@@ -22,24 +21,29 @@ def compact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> Snap
         return latest
 
     def merged(name: str, sizes: dict[str, int]) -> DataFrame:
-        count = math.ceil(sum(sizes.values()) / target_bytes)
-        return draft.read_paths(name, sizes).repartition(count)
+        rows, count = draft.read_paths(name, sizes), math.ceil(sum(sizes.values()) / target_bytes)
+        return rows.repartition(count) if count > 1 else rows.coalesce(1)
 
     def merge_table(name: str) -> None:
         # Merged files compress better than their parts, and may come out small once more.
         while groups := _small_files(draft, name, target_bytes):
-            old_files = [path for sizes in groups for path in sizes]
-            draft.exchange(name, old_files, union_all(merged(name, sizes) for sizes in groups))
+            old_files = [path for sizes in groups.values() for path in sizes]
+            # Months stay apart, as Spark runs a union of single partitions in one task.
+            by_month = {month: merged(name, sizes) for month, sizes in groups.items()}
+            draft.exchange(name, old_files, by_month)
 
     with warehouse.begin("compaction") as draft:
         for_each(warehouse.spark, pending, merge_table)
         return draft.commit()
 
 
-def _small_files(snapshot: Snapshot, name: str, target_bytes: int) -> list[dict[str, int]]:
-    by_month = (snapshot.file_sizes(name, f) for f in snapshot.folders_by_month(name).values())
-    small = ({path: n for path, n in sizes.items() if 2 * n < target_bytes} for sizes in by_month)
-    return [sizes for sizes in small if len(sizes) > 1]
+def _small_files(snapshot: Snapshot, name: str, target_bytes: int) -> dict[str, dict[str, int]]:
+    def small_in(folders: list[str]) -> dict[str, int]:
+        sizes = snapshot.file_sizes(name, folders)
+        return {path: size for path, size in sizes.items() if 2 * size < target_bytes}
+
+    small = {month: small_in(folders) for month, folders in snapshot.folders_by_month(name).items()}
+    return {month: sizes for month, sizes in small.items() if len(sizes) > 1}
 
 
 def unused_paths(warehouse: Warehouse, keep_versions: int = 1) -> list[str]:

@@ -16,7 +16,7 @@ rewrites only the files that hold a changed fact. Of two loads from one version,
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, fields
 from posixpath import split
 
@@ -37,6 +37,7 @@ MAX_APPENDS = 32
 SMALL_FILE_BYTES = 2**24
 
 _MONTH = "key_month"
+_PARALLEL_WRITES = 32
 
 
 def months_of(rows: DataFrame) -> list[str]:
@@ -56,6 +57,21 @@ def _month_of(folder: str) -> str:
     return folder.partition(f"/{_MONTH}=")[2]
 
 
+def _write(name: str, rows: DataFrame | Mapping[str, DataFrame], folder: str) -> None:
+    def write_month(month: str) -> None:
+        rows[month].write.mode("append").parquet(f"{folder}/{_MONTH}={month}" if month else folder)
+
+    if isinstance(rows, Mapping):
+        months = list(rows)
+        for start in range(0, len(months), _PARALLEL_WRITES):
+            some = months[start : start + _PARALLEL_WRITES]
+            for_each(rows[some[0]].sparkSession, some, write_month)
+    elif name == FACTS.name:
+        _with_month(rows).write.mode("append").partitionBy(_MONTH).parquet(folder)
+    else:
+        rows.write.mode("append").parquet(folder)
+
+
 def _folder_name(load_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w-]*", load_id, re.ASCII):
         raise ValueError(f"A load id is made of letters, digits, '_' and '-', unlike {load_id!r}")
@@ -186,8 +202,13 @@ class Draft(Snapshot):
         self.exchange(FACTS.name, replaced, rows.hint("rebalance", _MONTH))
         self.last_fact_id = max({self.last_fact_id, *last_ids.values()} - {None})
 
-    def exchange(self, name: str, old_files: Collection[str], rows: DataFrame) -> None:
-        """Write ``rows``, as they are partitioned, in place of some of a table's files."""
+    def exchange(
+        self, name: str, old_files: Collection[str], rows: DataFrame | Mapping[str, DataFrame]
+    ) -> None:
+        """Write ``rows``, as they are partitioned, in place of some of a table's files.
+
+        Rows that are given by month, as in ``folders_by_month``, are written without a sort.
+        """
         warehouse, folders = self.warehouse, self.folders.setdefault(name, {})
         live = self.file_sizes(name, {split(path)[0] for path in old_files} & folders.keys())
         if stale := set(old_files) - live.keys():
@@ -197,11 +218,9 @@ class Draft(Snapshot):
         new = files.TemporaryFolder(warehouse.spark, f"{warehouse.root}/{name}", label)
         self._written.append(new)
         written = [new.path.removeprefix(f"{warehouse.root}/")]
+        _write(name, rows, new.path)
         if name == FACTS.name:
-            _with_month(rows).write.mode("append").partitionBy(_MONTH).parquet(new.path)
             written = warehouse.subfolders(written[0], f"{_MONTH}=.+")
-        else:
-            rows.write.mode("append").parquet(new.path)
 
         for folder, file in map(split, sorted(old_files)):
             folders[folder] = [*folders[folder], file]

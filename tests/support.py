@@ -118,8 +118,8 @@ def _nearly(value):
     return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
 
-def shuffled_rows(spark, action):
-    """Run ``action``, and count the rows that its stages wrote to shuffles."""
+def stages_of(spark, action):
+    """Run ``action``, and return the metrics of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured by a test")
     try:
@@ -130,7 +130,12 @@ def shuffled_rows(spark, action):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_rows(spark, action):
+    """Run ``action``, and count the rows that its stages wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
 def scratch_tables(spark):
