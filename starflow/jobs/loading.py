@@ -172,6 +172,7 @@ def fill_partner_keys(
     """Load the feeds, then link their facts to the reseller and distributor dimensions."""
     folder = inputs.output_folder(spark, output_dir)
     warehouse, sales = _load_keeping_sales(spark, data_dir, folder, "cnpj_revenda", "distributor")
+    sales = materialize(sales)
     facts = fill_partner_ids(sales, warehouse).read(FACTS.name)
     return facts.join(sales, "chave_negocio", "left").selectExpr(
         "fato_id", "chave_negocio", "id_revenda", "id_dist", "versions IS NOT NULL AS is_filled"
@@ -233,12 +234,8 @@ def _load_keeping_sales(
 ) -> tuple[Warehouse, DataFrame]:
     """The loaded warehouse, and those columns of the current sales that its facts lack."""
     warehouse, batch = _warehouse_and_batch(spark, data_dir, folder)
-    sales, _ = together(
-        spark,
-        lambda: materialize(current_sales(batch.rows, *columns)),
-        lambda: load.load_batch(batch, warehouse, load_id=_LOAD_ID),
-    )
-    return warehouse, sales
+    load.load_batch(batch, warehouse, load_id=_LOAD_ID)
+    return warehouse, current_sales(batch.rows, *columns)
 
 
 def _load_latest_delivery_apart(

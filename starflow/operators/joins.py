@@ -3,9 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starflow.operators.frames import union_all
 from starflow.runtime.scratch import materialize
 from starflow.runtime.sizing import fits_broadcast, needs_shuffle, shuffle_partitions
 
@@ -16,6 +17,11 @@ _MAX_BUCKETS = 2**16
 # A task of a many-to-many join pairs about this many rows of a key with as many others.
 TILE_ROWS = 2_000
 
+# A key filter is made of Spark's bitmaps, which have a fixed size. It never exceeds 16 MiB.
+_BITMAP_BITS = 2**15
+_BITS_PER_KEY = 16
+_MAX_BITMAPS = 2**12
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
@@ -68,6 +74,45 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys``, and those that cannot, without shuffling either.
+
+    Only the first part needs an exact join. The keys' hashes are broadcast as a filter of bounded
+    size, so very many keys just leave more rows in that part. ``keys`` is read twice.
+    """
+    if fits_broadcast(rows):
+        return rows, rows.where("false")
+    bitmaps = min(keys.count() * _BITS_PER_KEY // _BITMAP_BITS + 1, _MAX_BITMAPS)
+    key_hash = F.xxhash64(F.col(on).cast("string"))
+    place = {
+        "_bitmap": F.pmod(F.shiftright(key_hash, 32), F.lit(bitmaps)),
+        "_bit": F.pmod(key_hash, F.lit(_BITMAP_BITS)),
+    }
+    bits = keys.withColumns(place).groupBy("_bitmap").agg(F.expr("bitmap_construct_agg(_bit) _set"))
+    byte = "INT(conv(hex(substring(_set, INT(_bit DIV 8) + 1, 1)), 16, 10))"
+    is_set = F.expr(f"bit_get({byte}, INT(_bit % 8)) <=> 1")
+    marked = rows.withColumns(place).join(F.broadcast(bits), "_bitmap", "left")
+    return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
+
+
+def attach(rows: DataFrame, on: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """Left-join tables with at most one row per key to ``rows``, whose keys hardly repeat either.
+
+    All go through one range shuffle, so rows with neighbouring keys come out together and in order.
+    """
+    own = F.struct(*(name for name in rows.columns if name not in on)).alias("_row")
+    added = [name for table in tables for name in table.columns if name not in on]
+    parts = [rows.select(*on, own), *(table.dropna(subset=list(on)) for table in tables)]
+    values = (F.any_value(name, True).over(Window.partitionBy(*on)).alias(name) for name in added)
+    return (
+        union_all(parts, fill_absent=True)
+        .repartitionByRange(*on)
+        .select(*on, "_row", *values)
+        .where("_row IS NOT NULL")
+        .select(*on, "_row.*", *added)
+    )
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

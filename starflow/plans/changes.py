@@ -4,20 +4,20 @@ The same changes go to a Parquet warehouse or to a database. They are determinis
 that is run again after a failure hands out the same keys.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.model import DIMENSIONS, FACT_VALUES, FACTS, Star, Table
 from starflow.operators.frames import differing_fields, highest, union_all
+from starflow.operators.joins import split_by_keys
 from starflow.operators.numbering import number_rows
 from starflow.plans.arrivals import is_superseded
 from starflow.plans.cleaning import current_sales
 from starflow.plans.star import MEMBER_KEY, Batch, number_members, with_attributes, with_fact_keys
 from starflow.plans.validation import cell_violations, require_none
 from starflow.runtime.parallel import together
-from starflow.runtime.scratch import materialize
 from starflow.sinks.warehouse import FILE
 
 # The columns of a clean row that make its fact, in the order in which changes are reported.
@@ -66,20 +66,22 @@ def plan_members(batch: Batch, stored: Star) -> Star:
 def match_facts(facts: DataFrame, target: Target, first_seen: str) -> DataFrame:
     """Add fato_id, is_new, is_changed and the stored fact's file, to one row per business key.
 
-    A stored key keeps its id. Only new keys are sorted, by ``first_seen``, to follow the last id.
+    A stored key keeps its id. New keys follow the last id, in the order of ``first_seen``.
     """
     stored = target.tables[FACTS].select(
         FACTS.natural_key, FACTS.key, FILE, F.struct(*FACT_VALUES).alias("stored")
     )
     is_new = F.isnull(FACTS.key)
     is_same = F.expr(" AND ".join(f"{name} <=> stored.{name}" for name in FACT_VALUES))
-    matched = materialize(
+    matched = (
         facts.join(stored, FACTS.natural_key, "left")
         .withColumns({"is_new": is_new, "is_changed": is_new | ~is_same})
         .drop("stored")
     )
-    new = number_rows(matched.where("is_new"), [first_seen], FACTS.key, target.last_fact_id or 0)
-    return new.unionByName(matched.where("NOT is_new"))
+    # New keys sort first, so one stored table serves both kinds and their numbers have no gaps.
+    order = [F.desc("is_new"), first_seen]
+    numbered = number_rows(matched, order, "_id", target.last_fact_id or 0, dense=True)
+    return numbered.withColumn(FACTS.key, F.coalesce(FACTS.key, "_id")).drop("_id")
 
 
 def plan_changes(batch: Batch, target: Target, by_row: bool = False) -> Star:
@@ -95,6 +97,8 @@ def plan_changes(batch: Batch, target: Target, by_row: bool = False) -> Star:
     facts = current_sales(with_fact_keys(batch.rows, dimensions), *FACT_VALUES).drop("versions")
     if target.applied is not None:
         facts = facts.join(target.applied, FACTS.natural_key, "left").where(~is_superseded(by_row))
+    candidates, _ = split_by_keys(stored[FACTS], batch.rows, FACTS.natural_key)
+    target = replace(target, tables={FACTS: candidates})
     changes = {**added, FACTS: match_facts(facts, target, "first_arrival")}
     # Each key was grouped into one row, and one without a member is null, so cells tell it all.
     require_none(cell_violations(changes))

@@ -10,7 +10,7 @@ from starflow.functions.cells import fold_code
 from starflow.functions.keys import business_key
 from starflow.functions.tax_ids import company_root
 from starflow.model import DISTRIBUTORS, FACTS, PRODUCTS, RESELLERS
-from starflow.operators.joins import lookup
+from starflow.operators.joins import attach, lookup
 from starflow.plans.star import with_attributes
 from starflow.runtime.scratch import materialize
 from starflow.sinks.warehouse import Draft, Snapshot, Warehouse, months_of
@@ -25,7 +25,7 @@ def fill_partner_ids(sales: DataFrame, warehouse: Warehouse) -> Snapshot:
     resellers = draft.read(RESELLERS.name).select("cnpj_revenda", "drevenda_key")
     ids = lookup(_with_distributor_key(sales, draft), resellers, ["cnpj_revenda"])
     matched = draft.located_facts(months_of(sales)).join(
-        ids.select("chave_negocio", "drevenda_key", "ddist_key"), "chave_negocio"
+        ids.select("chave_negocio", "drevenda_key", "ddist_key"), "chave_negocio", "left"
     )
     return _fill(draft, materialize(matched), id_revenda="drevenda_key", id_dist="ddist_key")
 
@@ -61,10 +61,18 @@ def fill_master_ids(
     'unknown' if no sale names one, as facts themselves do not. Unfilled ids stay as they were.
     """
     draft = warehouse.begin("masters")
-    buyers = sales.select("chave_negocio", "end_customer_code").withColumn(
-        "code", company_root(F.col("end_customer_code"))
+    facts = draft.located_facts()
+    # The lookups move only ids and codes. Whole facts are shuffled once, to meet both results.
+    named = sales.select("chave_negocio", "end_customer_code").dropna()
+    roots = facts.join(named, "chave_negocio").select(
+        FACTS.key, company_root(F.col("end_customer_code")).alias("code")
+    )
+    companies = _listed(customers, F.col("cnpj_raiz"), "id_cf_raiz")
+    buyers = lookup(roots, companies, ["code"]).selectExpr(
+        FACTS.key,
+        "listed.id AS customer_id",
+        "coalesce(listed.status, nvl2(code, 'unlisted', 'not_a_company')) AS customer_status",
     )
-    buyers = lookup(buyers, _listed(customers, F.col("cnpj_raiz"), "id_cf_raiz"), ["code"])
     folded = fold_code(F.col("pn"))
     products = materialize(
         draft.read(PRODUCTS.name)
@@ -73,14 +81,12 @@ def fill_master_ids(
         .join(_listed(skus, folded, "id_skus"), "code", "left")
         .select(PRODUCTS.key, F.coalesce("exact", "listed").alias("sku"))
     )
-    unfilled = "nvl2(end_customer_code, nvl2(code, 'unlisted', 'not_a_company'), 'unknown')"
-    judged = materialize(
-        lookup(draft.located_facts(), products, [PRODUCTS.key])
-        .join(buyers, "chave_negocio", "left")
-        .withColumn("customer_status", F.coalesce("listed.status", F.expr(unfilled)))
-        .withColumn("sku_status", F.coalesce("sku.status", F.lit("unlisted")))
+    items = lookup(facts.select(FACTS.key, PRODUCTS.key), products, [PRODUCTS.key]).selectExpr(
+        FACTS.key, "sku.id AS sku_id", "sku.status AS sku_status"
     )
-    written = _fill(draft, judged, id_cf_raiz="listed.id", id_skus="sku.id").read(FACTS.name)
+    unfilled = {"customer_status": "unknown", "sku_status": "unlisted"}
+    judged = materialize(attach(facts, [FACTS.key], buyers, items).fillna(unfilled), dense=True)
+    written = _fill(draft, judged, id_cf_raiz="customer_id", id_skus="sku_id").read(FACTS.name)
     return written.join(judged.select(FACTS.key, "customer_status", "sku_status"), FACTS.key)
 
 
@@ -96,10 +102,8 @@ def _with_distributor_key(rows: DataFrame, draft: Draft) -> DataFrame:
 
 
 def _fill(draft: Draft, facts: DataFrame, **sources: str) -> Snapshot:
-    """Commit the located facts in which a placeholder's source column holds another id."""
-    differs = " OR ".join(f"NOT coalesce({new}, {old}) <=> {old}" for old, new in sources.items())
-    filled = {old: F.coalesce(new, old) for old, new in sources.items()}
+    """Commit the ids in the placeholders' source columns, given every fact of some files."""
     with draft:
         draft.widen(FACTS.name, *sources)
-        draft.upsert(facts.where(differs).withColumns(filled))
+        draft.update(facts, {old: F.coalesce(new, old) for old, new in sources.items()})
         return draft.commit()

@@ -53,7 +53,7 @@ def admit_rows(clean: DataFrame, quarantine_dir: str) -> Batch:
 
     One pass finds the members of both kinds of row, and so serves the load and its backup.
     """
-    judged = materialize(with_load_problem(clean))
+    judged = materialize(with_load_problem(clean), dense=True)
     marked = judged.withColumn("is_loadable", F.isnull("problem"))
     members, _ = together(
         clean.sparkSession,

@@ -15,6 +15,9 @@ from starflow.runtime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Version 2 pages store ascending ids and texts as differences.
+_DENSE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _setup = threading.Lock()
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -50,12 +53,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts as long as the application or scope.
 
     Unlike a checkpoint, the table lets its readers prune columns, and tells joins its true size.
+    A ``dense`` table is compressed harder, which pays for one that has a row per sale.
     """
-    return _store(rows, _new_folder(rows.sparkSession))
+    return _store(rows, _new_folder(rows.sparkSession), **(_DENSE_OPTIONS if dense else {}))
 
 
 def materialize_parts(rows: DataFrame, column: str) -> dict[str, DataFrame]:
@@ -92,8 +96,8 @@ def _new_folder(spark: SparkSession) -> files.TemporaryFolder:
     return folder
 
 
-def _store(rows: DataFrame, folder: files.TemporaryFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+def _store(rows: DataFrame, folder: files.TemporaryFolder, **options: str) -> DataFrame:
+    rows.write.mode("append").options(**options).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -18,14 +18,17 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, fields
+from functools import reduce
+from operator import and_
 from posixpath import split
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.functions.keys import key_month
 from starflow.model import FACTS, TABLES, Star, Table
-from starflow.operators.frames import empty_frame
+from starflow.operators.frames import empty_frame, union_all
+from starflow.operators.joins import split_by_keys
 from starflow.runtime import files
 from starflow.runtime.parallel import for_each
 
@@ -36,6 +39,11 @@ FILE = "stored_in"
 MAX_APPENDS = 32
 SMALL_FILE_BYTES = 2**24
 
+# This many rows, or stored bytes, of one month are written by the task that reads them. Fewer are
+# first gathered by a shuffle.
+_OWN_FILE_ROWS = 2**14
+_OWN_FILE_BYTES = 2**18
+
 _MONTH = "key_month"
 _PARALLEL_WRITES = 32
 
@@ -52,14 +60,30 @@ def _with_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn(_MONTH, key_month(F.col(FACTS.natural_key)))
 
 
+def _gather_months(facts: DataFrame, count: int, *strays: DataFrame) -> DataFrame:
+    """Partition ``count`` facts for writing. Only thin months and ``strays`` are shuffled."""
+    facts, thick = _with_month(facts), []
+    if count >= _OWN_FILE_ROWS:
+        shares = facts.withColumn("task", F.spark_partition_id()).groupBy(_MONTH, "task").count()
+        means = shares.groupBy(_MONTH).avg("count").collect()
+        thick = [month for month, rows in means if rows >= _OWN_FILE_ROWS]
+    stays = F.col(_MONTH).isin(thick) if thick else F.lit(False)
+    # Rebalancing gathers a month into few files, yet splits a large one over many tasks.
+    moved = union_all([facts.where(~stays), *map(_with_month, strays)]).hint("rebalance", _MONTH)
+    return moved.unionByName(facts.where(stays))
+
+
 def _month_of(folder: str) -> str:
     """A fact folder's month. Other tables have only the month ''."""
     return folder.partition(f"/{_MONTH}=")[2]
 
 
 def _write(name: str, rows: DataFrame | Mapping[str, DataFrame], folder: str) -> None:
+    def writer(part: DataFrame) -> DataFrameWriter:
+        return part.write.mode("append").option("compression", "zstd")
+
     def write_month(month: str) -> None:
-        rows[month].write.mode("append").parquet(f"{folder}/{_MONTH}={month}" if month else folder)
+        writer(rows[month]).parquet(f"{folder}/{_MONTH}={month}" if month else folder)
 
     if isinstance(rows, Mapping):
         months = list(rows)
@@ -67,9 +91,9 @@ def _write(name: str, rows: DataFrame | Mapping[str, DataFrame], folder: str) ->
             some = months[start : start + _PARALLEL_WRITES]
             for_each(rows[some[0]].sparkSession, some, write_month)
     elif name == FACTS.name:
-        _with_month(rows).write.mode("append").partitionBy(_MONTH).parquet(folder)
+        writer(_with_month(rows)).partitionBy(_MONTH).parquet(folder)
     else:
-        rows.write.mode("append").parquet(folder)
+        writer(rows).parquet(folder)
 
 
 def _folder_name(load_id: str) -> str:
@@ -188,19 +212,40 @@ class Draft(Snapshot):
         """Write one fact per business key, from stored rows that also have the column ``FILE``.
 
         It is null for a new fact, and otherwise as ``located_facts`` gave it. Only those files are
-        rewritten. One row per file is collected.
+        rewritten, and the other facts of large ones mostly bypass the join that drops the changed
+        ones. One row per file is collected.
         """
-        last_ids = dict(changed.groupBy(FILE).agg(F.max(FACTS.key)).collect())
-        if not last_ids:
+        totals = changed.groupBy(FILE).agg(F.max(FACTS.key), F.count("*")).collect()
+        if not totals:
             return
-        replaced = {*last_ids, *self._crowded_files(FACTS.name)} - {None}
-        kept = self.read_paths(FACTS.name, replaced).join(
-            changed.where(F.isnotnull(FILE)), FACTS.key, "left_anti"
-        )
-        rows = _with_month(self._conform(FACTS.name, changed).unionByName(kept))
-        # Rebalancing gathers a month into few files, yet splits a large one over many tasks.
-        self.exchange(FACTS.name, replaced, rows.hint("rebalance", _MONTH))
-        self.last_fact_id = max({self.last_fact_id, *last_ids.values()} - {None})
+        paths, last_ids, counts = zip(*totals)
+        crowded = set(self._crowded_files(FACTS.name))
+        replaced = {*paths, *crowded} - {None}
+        sizes = self._live_files(FACTS.name, replaced)
+        large = {path for path in replaced - crowded if sizes[path] >= _OWN_FILE_BYTES}
+
+        updated = changed.where(F.isnotnull(FILE))
+        suspects = untouched = self.read_paths(FACTS.name, ())
+        if large:
+            stored = self.read_paths(FACTS.name, large)
+            suspects, untouched = split_by_keys(stored, updated, FACTS.key)
+        suspects = suspects.unionByName(self.read_paths(FACTS.name, replaced - large))
+        kept = suspects.join(updated, FACTS.key, "left_anti")
+        rows = _gather_months(self._conform(FACTS.name, changed), sum(counts), kept)
+        self.exchange(FACTS.name, replaced, rows.unionByName(_with_month(untouched)))
+        self.last_fact_id = max({self.last_fact_id, *last_ids} - {None})
+
+    def update(self, facts: DataFrame, values: Mapping[str, Column]) -> None:
+        """Set columns other than the keys, from stored rows that hold every fact of their ``FILE``.
+
+        It takes no join. Only the files in which a value changes are rewritten.
+        """
+        is_same = reduce(and_, (value.eqNullSafe(F.col(name)) for name, value in values.items()))
+        totals = facts.groupBy(FILE).agg(F.count("*"), F.bool_and(is_same).alias("is_same"))
+        if counts := dict(totals.where("NOT is_same").drop("is_same").collect()):
+            rows = facts.where(F.col(FILE).isin(list(counts))).withColumns(dict(values))
+            rows = _gather_months(self._conform(FACTS.name, rows), sum(counts.values()))
+            self.exchange(FACTS.name, set(counts), rows)
 
     def exchange(
         self, name: str, old_files: Collection[str], rows: DataFrame | Mapping[str, DataFrame]
@@ -210,9 +255,7 @@ class Draft(Snapshot):
         Rows that are given by month, as in ``folders_by_month``, are written without a sort.
         """
         warehouse, folders = self.warehouse, self.folders.setdefault(name, {})
-        live = self.file_sizes(name, {split(path)[0] for path in old_files} & folders.keys())
-        if stale := set(old_files) - live.keys():
-            raise ValueError(f"These files are not part of {name} now: {sorted(stale)}")
+        live = self._live_files(name, old_files)
         warehouse.before_write(name)
         label = f"{self.version:08d}-{self.load_id}"
         new = files.TemporaryFolder(warehouse.spark, f"{warehouse.root}/{name}", label)
@@ -250,6 +293,14 @@ class Draft(Snapshot):
         warehouse.own_folders.extend(written)
         return Snapshot(warehouse, **state)
 
+    def _live_files(self, name: str, paths: Collection[str]) -> dict[str, int]:
+        """The sizes of these files and of their neighbours. All of ``paths`` must still count."""
+        folders = {split(path)[0] for path in paths} & self.folders.get(name, {}).keys()
+        live = self.file_sizes(name, folders)
+        if stale := set(paths) - live.keys():
+            raise ValueError(f"These files are not part of {name} now: {sorted(stale)}")
+        return live
+
     def _crowded_files(self, name: str) -> list[str]:
         months = self.folders_by_month(name).values()
         crowded = (folder for month in months if len(month) >= MAX_APPENDS for folder in month)

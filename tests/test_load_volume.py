@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starflow.model import FACTS, PLACEHOLDERS
+from starflow.model import FACTS, PLACEHOLDERS, PRODUCTS
+from starflow.operators.joins import attach, split_by_keys
+from starflow.plans.enrichment import fill_master_ids
+from starflow.plans.load import load_feeds
 from starflow.plans.upkeep import compact
 from starflow.sinks.warehouse import FILE, Warehouse
-from tests.support import rows_of, stages_of
+from tests.support import SCHEMAS, frame, raw_rows, rows_of, shuffled_rows, stages_of
 
 STORED = 100_000
 
@@ -30,6 +33,13 @@ def as_new(rows):
     return rows.withColumn(FILE, F.lit(None).cast("string"))
 
 
+def fact_shuffles(spark, action):
+    """The bytes that ``action`` shuffles, in units of one shuffle of the stored facts."""
+    once = facts(spark).repartition(FACTS.key).write.format("noop").mode("append").save
+    used, unit = (sum(s.shuffleWriteBytes() for s in stages_of(spark, a)) for a in (action, once))
+    return used / unit
+
+
 @pytest.fixture
 def warehouse(wide_spark, tmp_path):
     return Warehouse(wide_spark, str(tmp_path)).import_tables({FACTS: facts(wide_spark)}).warehouse
@@ -46,3 +56,50 @@ def test_compaction_streams_each_month_through_a_task_of_its_own(wide_spark, war
     assert max(stage.peakExecutionMemory() for stage in stages) == 0
     merged = warehouse.snapshot().read(FACTS.name)
     assert rows_of(merged) == rows_of(facts(wide_spark, 0, STORED + 2))
+
+
+def test_a_small_load_shuffles_few_of_the_stored_facts(wide_spark, warehouse):
+    first, *others = rows_of(facts(wide_spark))
+    raw = raw_rows(wide_spark, {"invoice_number": first[-2], "projeto": "Z"}, {})
+
+    assert shuffled_rows(wide_spark, lambda: load_feeds(raw, warehouse, "small")) < STORED / 100
+
+    updated, *kept, inserted = rows_of(warehouse.snapshot().read(FACTS.name))
+    assert updated == (*first[:-1], "Z") and kept == others
+    assert inserted[:2] == (STORED + 1, "ALFA_1001_P1_20251002_10")
+
+
+@pytest.mark.parametrize("bitmaps", [1, 100])
+def test_a_key_filter_loses_no_match_even_when_it_is_full(wide_spark, monkeypatch, bitmaps):
+    monkeypatch.setattr("starflow.operators.joins._MAX_BITMAPS", bitmaps)
+    parts = split_by_keys(wide_spark.range(60_000), wide_spark.range(0, 60_000, 2), "id")
+    suspects, others = ([key for (key,) in rows_of(part)] for part in parts)
+    assert sorted(suspects + others) == list(range(60_000))
+    assert others and all(key % 2 for key in others)
+
+
+def test_attaching_equals_left_joins_with_repeated_and_null_keys(session):
+    rows = frame(session, [(1, "a"), (1, "a"), (2, None), (None, "c")], "id int, own string")
+    one = frame(session, [(1, "x"), (3, "y"), (None, "z")], "id int, one string")
+    two = frame(session, [(1, None), (2, 7)], "id int, two int")
+    joined = rows.join(one, "id", "left").join(two, "id", "left")
+    assert rows_of(attach(rows, ["id"], one, two)) == rows_of(joined)
+
+
+def test_filling_master_ids_shuffles_whole_facts_once(wide_spark, warehouse):
+    with warehouse.begin() as draft:
+        draft.append(PRODUCTS.name, frame(wide_spark, [(1, "P1")], PRODUCTS.schema))
+        draft.commit()
+    sales = facts(wide_spark, 0, 1).withColumn("end_customer_code", F.lit("77777777000177"))
+    customers = frame(wide_spark, [(5, "77777777")], SCHEMAS["customer_master"])
+    skus = frame(wide_spark, [(1, "P1", 9)], SCHEMAS["sku_master"])
+
+    def fill():
+        fill_master_ids(sales, customers, skus, warehouse)
+
+    assert fact_shuffles(wide_spark, fill) < 3
+    filled = warehouse.snapshot()
+    ids = filled.read(FACTS.name).groupBy("id_cf_raiz", "id_skus").count()
+    assert rows_of(ids) == [(0, 9, STORED - 1), (5, 9, 1)]
+    fill()
+    assert warehouse.snapshot().folders == filled.folders
