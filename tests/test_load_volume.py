@@ -8,6 +8,7 @@ from starflow.operators.joins import attach, split_by_keys
 from starflow.plans.enrichment import fill_master_ids
 from starflow.plans.load import load_feeds
 from starflow.plans.upkeep import compact
+from starflow.quality.warehouse import undone_rows
 from starflow.sinks.warehouse import FILE, Warehouse
 from tests.support import SCHEMAS, frame, raw_rows, rows_of, shuffled_rows, stages_of
 
@@ -103,3 +104,9 @@ def test_filling_master_ids_shuffles_whole_facts_once(wide_spark, warehouse):
     assert rows_of(ids) == [(0, 9, STORED - 1), (5, 9, 1)]
     fill()
     assert warehouse.snapshot().folders == filled.folders
+
+
+def test_undone_rows_are_shuffled_as_values_once_per_state(wide_spark):
+    undone = undone_rows({FACTS: facts(wide_spark)}, {FACTS: facts(wide_spark, 0, STORED - 1)})
+    assert fact_shuffles(wide_spark, undone.write.format("noop").mode("append").save) < 2.3
+    assert rows_of(undone.groupBy("undo_action").count()) == [("kept", STORED - 1), ("removed", 1)]
