@@ -171,10 +171,10 @@ def fill_partner_keys(
     """Load the feeds, then link their facts to the reseller and distributor dimensions."""
     folder = inputs.output_folder(spark, output_dir)
     warehouse, sales = _load_keeping_sales(spark, data_dir, folder, "cnpj_revenda", "distributor")
-    sales = materialize(sales)
+    sales = materialize(sales.drop("arrival", "first_arrival", "versions"), dense=True)
     facts = fill_partner_ids(sales, warehouse).read(FACTS.name)
-    return facts.join(sales, "chave_negocio", "left").selectExpr(
-        "fato_id", "chave_negocio", "id_revenda", "id_dist", "versions IS NOT NULL AS is_filled"
+    return facts.join(sales.withColumn("is_sold", F.lit(True)), "chave_negocio", "left").selectExpr(
+        "fato_id", "chave_negocio", "id_revenda", "id_dist", "is_sold IS NOT NULL AS is_filled"
     )
 
 

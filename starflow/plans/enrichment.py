@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.functions.cells import fold_code
-from starflow.functions.keys import business_key
+from starflow.functions.keys import business_key, key_month
 from starflow.functions.tax_ids import company_root
 from starflow.model import DISTRIBUTORS, FACTS, PRODUCTS, RESELLERS
 from starflow.operators.joins import attach, lookup
@@ -24,10 +24,12 @@ def fill_partner_ids(sales: DataFrame, warehouse: Warehouse) -> Snapshot:
     draft = warehouse.begin("partners")
     resellers = draft.read(RESELLERS.name).select("cnpj_revenda", "drevenda_key")
     ids = lookup(_with_distributor_key(sales, draft), resellers, ["cnpj_revenda"])
-    matched = draft.located_facts(months_of(sales)).join(
-        ids.select("chave_negocio", "drevenda_key", "ddist_key"), "chave_negocio", "left"
-    )
-    return _fill(draft, materialize(matched), id_revenda="drevenda_key", id_dist="ddist_key")
+    # Facts that meet their sales month by month can be written without another shuffle.
+    month = key_month(F.col("chave_negocio")).alias("month")
+    facts = draft.located_facts(months_of(sales)).select("*", month)
+    ids = ids.select(month, "chave_negocio", "drevenda_key", "ddist_key")
+    matched = materialize(attach(facts, ["month", "chave_negocio"], ids), dense=True)
+    return _fill(draft, matched, id_revenda="drevenda_key", id_dist="ddist_key")
 
 
 def recover_distributors(warehouse: Warehouse) -> DataFrame:

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starflow.model import FACTS, PLACEHOLDERS, PRODUCTS
+from starflow.model import DISTRIBUTORS, FACTS, PLACEHOLDERS, PRODUCTS, RESELLERS
 from starflow.operators.joins import attach, split_by_keys
-from starflow.plans.enrichment import fill_master_ids
+from starflow.plans.enrichment import fill_master_ids, fill_partner_ids
 from starflow.plans.load import load_feeds
 from starflow.plans.upkeep import compact
 from starflow.quality.warehouse import undone_rows
@@ -110,3 +110,17 @@ def test_undone_rows_are_shuffled_as_values_once_per_state(wide_spark):
     undone = undone_rows({FACTS: facts(wide_spark)}, {FACTS: facts(wide_spark, 0, STORED - 1)})
     assert fact_shuffles(wide_spark, undone.write.format("noop").mode("append").save) < 2.3
     assert rows_of(undone.groupBy("undo_action").count()) == [("kept", STORED - 1), ("removed", 1)]
+
+
+def test_filling_partner_ids_shuffles_the_facts_once(wide_spark, warehouse):
+    with warehouse.begin() as draft:
+        draft.append(RESELLERS.name, frame(wide_spark, [(7, "22")], RESELLERS.schema))
+        draft.append(DISTRIBUTORS.name, frame(wide_spark, [(8, "ALFA")], DISTRIBUTORS.schema))
+        draft.commit()
+    partners = ["'22' AS cnpj_revenda", "'ALFA' AS distributor"]
+    sales = facts(wide_spark, 0, 10).selectExpr("chave_negocio", *partners)
+
+    assert shuffled_rows(wide_spark, lambda: fill_partner_ids(sales, warehouse)) < 1.1 * STORED
+
+    ids = warehouse.snapshot().read(FACTS.name).groupBy("id_revenda", "id_dist").count()
+    assert rows_of(ids) == [(0, 0, STORED - 10), (7, 8, 10)]
