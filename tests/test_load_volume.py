@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from starflow.model import DISTRIBUTORS, FACTS, PLACEHOLDERS, PRODUCTS, RESELLERS
 from starflow.operators.joins import attach, split_by_keys
+from starflow.plans.cleaning import clean_rows
 from starflow.plans.enrichment import fill_master_ids, fill_partner_ids
 from starflow.plans.load import load_feeds
+from starflow.plans.star import find_members
 from starflow.plans.upkeep import compact
 from starflow.quality.warehouse import undone_rows
 from starflow.sinks.warehouse import FILE, Warehouse
@@ -124,3 +126,10 @@ def test_filling_partner_ids_shuffles_the_facts_once(wide_spark, warehouse):
 
     ids = warehouse.snapshot().read(FACTS.name).groupBy("id_revenda", "id_dist").count()
     assert rows_of(ids) == [(0, 0, STORED - 10), (7, 8, 10)]
+
+
+def test_products_and_resellers_are_found_in_one_shuffle(wide_spark):
+    lines = ({"pn": f"P{n}", "tier2_partnercode": str(n)} for n in range(1, 1001))
+    members = find_members(clean_rows(raw_rows(wide_spark, *lines)))
+    assert shuffled_rows(wide_spark, members.collect) < 2100
+    assert members.count() == 2003
