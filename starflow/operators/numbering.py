@@ -28,13 +28,13 @@ def position_in_partition() -> Column:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, dense: bool = False
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, **storage: bool
 ) -> DataFrame:
     """Add the column ``name``, counting from ``after`` + 1 in an ``order`` without ties.
 
-    The rows are stored on the way; ``dense`` is as in ``materialize``.
+    The rows are stored on the way, with the ``storage`` options of ``materialize``.
     """
-    sliced = materialize(_sorted_slices(rows, order, name), dense)
+    sliced = materialize(_sorted_slices(rows, order, name), **storage)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     return sliced.withColumn(name, F.col(name) + _slice_start(sizes, after + 1)).drop("_slice")
 
