@@ -1,7 +1,7 @@
 """Building small inputs and comparing results. All names and tax IDs are made up for the tests."""
 
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date
 from pathlib import Path
 
@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from starflow.jobs.sql import statement
 from starflow.model import FACTS, TABLES
@@ -129,8 +130,21 @@ def stages_of(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return [store.lastStageAttempt(stage) for stage in stages]
+    stages = {stage.stageId(): stage for job in jobs for stage in _job_stages(store, job)}
+    return list(stages.values())
+
+
+def _job_stages(store, job):
+    """A long session forgets skipped stages, which did no work. No other stage may be missing."""
+    stages = []
+    for stage in job.stageIds:
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(stage))
+    totals = store.job(job.jobId)
+    ran = totals.numCompletedStages() + totals.numFailedStages() + totals.numActiveStages()
+    found = sum(stage.status().name() not in ("SKIPPED", "PENDING") for stage in stages)
+    assert found >= ran, f"Job {job.jobId} ran {ran} stages, but only {found} have metrics"
+    return stages
 
 
 def shuffled_rows(spark, action):
