Resume load_resume_after_stop from a journal

Symptom: The restart read and cleaned both feeds again, planned the same changes again and rewrote a finished backup.
Evidence: At ten times sf0.1 the job read 51,453,906 rows in 162 scans and 172 stages, and shuffled 780 MB. Both attempts ran the same 241 MB fact plan.
Fix: A load can record its checked changes and its finished backup in a journal on disk. resume_load writes and commits from there; after another commit, or with unfinished entries, the load starts anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2833 -> 1565 s, shuffle 5.22 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 4.02 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 13005 -> 7822 s, shuffle 54.93 -> 29.84 GB, spill 9.19 -> 7.36 GB, read 36.85 -> 24.67 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 1107 -> 1208 MB; with hot keys, at 1 GB of input CPU 2637 -> 1851 s, shuffle 5.18 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 4.12 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -25,10 +25,12 @@ from starflow.plans.enrichment import fill_master_ids, fill_partner_ids, recover
 from starflow.plans.staging import publish_staged
 from starflow.plans.star import Batch, facts_with_natural_keys, split_off_latest_delivery
 from starflow.quality.warehouse import fact_changes, table_totals, undone_rows
+from starflow.runtime.files import TemporaryFolder
 from starflow.runtime.parallel import together
-from starflow.runtime.scratch import materialize
+from starflow.runtime.scratch import materialize, shared_folder
 from starflow.sinks.database import Database, embedded_database
 from starflow.sinks.export import export_sales
+from starflow.sinks.journal import Journal
 from starflow.sinks.warehouse import Snapshot, Warehouse
 from starflow.sources.tables import CUSTOMER_MASTER, SKU_MASTER, STAGED_FACTS, read_input
 
@@ -62,9 +64,13 @@ def load_resume_after_stop(
             raise InterruptedError("The drill stops the load here")
 
     folder = inputs.output_folder(spark, output_dir)
-    with suppress(InterruptedError):
-        _load_with_backups(spark, data_dir, folder, before_write=stop_at_facts)
-    loaded = _load_with_backups(spark, data_dir, folder)
+    journal_dir = TemporaryFolder(spark, shared_folder(spark), "journal")
+    try:
+        with suppress(InterruptedError):
+            _resume_or_load(spark, data_dir, folder, journal_dir.path, before_write=stop_at_facts)
+        loaded = _resume_or_load(spark, data_dir, folder, journal_dir.path)
+    finally:
+        journal_dir.remove()
     return table_totals(loaded.star(), inputs.stored(spark, data_dir)).drop("with_project")
 
 
@@ -223,9 +229,22 @@ def _warehouse_and_batch(
     return warehouse, batch
 
 
-def _load_with_backups(spark: SparkSession, data_dir: str, folder: str, **hooks) -> Snapshot:
+def _load_with_backups(
+    spark: SparkSession, data_dir: str, folder: str, journal: Journal | None = None, **hooks
+) -> Snapshot:
     warehouse, batch = _warehouse_and_batch(spark, data_dir, folder)
-    return load.load_batch(batch, replace(warehouse, **hooks), f"{folder}/backups", _LOAD_ID)
+    warehouse = replace(warehouse, **hooks)
+    return load.load_batch(batch, warehouse, f"{folder}/backups", _LOAD_ID, journal)
+
+
+def _resume_or_load(
+    spark: SparkSession, data_dir: str, folder: str, journal_dir: str, **hooks
+) -> Snapshot:
+    """One attempt at the load. All that it knows of earlier ones is what they left on disk."""
+    journal = Journal(spark, journal_dir)
+    warehouse = replace(inputs.warehouse_copy(spark, data_dir, folder), **hooks)
+    resumed = load.resume_load(journal, warehouse, _LOAD_ID)
+    return resumed or _load_with_backups(spark, data_dir, folder, journal, **hooks)
 
 
 def _load_keeping_sales(

@@ -18,6 +18,7 @@ from starflow.runtime.parallel import for_each, together
 from starflow.runtime.scratch import materialize
 from starflow.sinks.backups import write_backup
 from starflow.sinks.database import Database
+from starflow.sinks.journal import Journal
 from starflow.sinks.quarantine import Rejects, set_aside
 from starflow.sinks.warehouse import FILE, Draft, Snapshot, Warehouse
 
@@ -43,9 +44,14 @@ def write_changes(changes: Star, draft: Draft) -> None:
     log.info("Load %s has written version %d", draft.load_id, draft.version)
 
 
-def write_batch(batch: Batch, draft: Draft, by_row: bool = False) -> None:
+def write_batch(
+    batch: Batch, draft: Draft, by_row: bool = False, journal: Journal | None = None
+) -> None:
     """Write a batch to a draft. A batch with a violation writes nothing."""
-    write_changes(plan_load(batch, draft, by_row), draft)
+    changes = plan_load(batch, draft, by_row)
+    if journal and not journal.has_changes(draft):
+        journal.record_changes(changes, draft)
+    write_changes(changes, draft)
 
 
 def admit_rows(clean: DataFrame, quarantine_dir: str) -> Batch:
@@ -69,19 +75,39 @@ def admit_rows(clean: DataFrame, quarantine_dir: str) -> Batch:
 
 
 def load_batch(
-    batch: Batch, warehouse: Warehouse, backup_dir: str | None = None, load_id: str = "batch"
+    batch: Batch,
+    warehouse: Warehouse,
+    backup_dir: str | None = None,
+    load_id: str = "batch",
+    journal: Journal | None = None,
 ) -> Snapshot:
     """Load a batch whole, or raise ``ConstraintError`` and leave the warehouse as it was.
 
     The backup is written even if the load fails. Loading the same batch again writes no fact.
+    A ``journal`` costs a copy of the changes, and lets ``resume_load`` finish a load that stopped.
     """
 
     def load() -> Snapshot:
         with warehouse.begin(load_id) as draft:
-            write_batch(batch, draft)
+            write_batch(batch, draft, journal=journal)
             return draft.commit()
 
-    return _with_backup(load, batch, backup_dir)
+    return _with_backup(load, batch, backup_dir, journal)
+
+
+def resume_load(
+    journal: Journal, warehouse: Warehouse, load_id: str = "batch", needs_backup: bool = True
+) -> Snapshot | None:
+    """Finish a stopped ``load_batch`` from its journal, without its batch.
+
+    Returns None if the batch has to be loaded anew: its changes or a needed backup were not
+    finished, or the warehouse has had a commit since.
+    """
+    with warehouse.begin(load_id) as draft:
+        if not journal.has_changes(draft) or (needs_backup and not journal.has_backup()):
+            return None
+        write_changes(journal.changes(draft), draft)
+        return draft.commit()
 
 
 def load_feeds(
@@ -123,8 +149,16 @@ def publish_batch(batch: Batch, database: Database, backup_dir: str | None = Non
     _with_backup(publish, batch, backup_dir)
 
 
-def _with_backup(load: Callable[[], Result], batch: Batch, backup_dir: str | None) -> Result:
+def _with_backup(
+    load: Callable[[], Result], batch: Batch, backup_dir: str | None, journal: Journal | None = None
+) -> Result:
     if backup_dir is None:
         return load()
     spark, whole = batch.rows.sparkSession, batch.before_quarantine or batch
-    return together(spark, load, lambda: write_backup(spark, build_star(whole), backup_dir))[0]
+
+    def back_up() -> None:
+        write_backup(spark, build_star(whole), backup_dir)
+        if journal:
+            journal.record_backup()
+
+    return together(spark, load, back_up)[0]
