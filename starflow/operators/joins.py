@@ -74,15 +74,20 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: str, key_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of the ``keys``, and those that cannot, without shuffling either.
 
     Only the first part needs an exact join. The keys' hashes are broadcast as a filter of bounded
-    size, so very many keys just leave more rows in that part. ``keys`` is read twice.
+    size, so very many keys just leave more rows in that part. ``keys`` is read twice, unless the
+    caller knows its ``key_count``, which only sizes the filter.
     """
     if fits_broadcast(rows):
         return rows, rows.where("false")
-    bitmaps = min(keys.count() * _BITS_PER_KEY // _BITMAP_BITS + 1, _MAX_BITMAPS)
+    if key_count is None:
+        key_count = keys.count()
+    bitmaps = min(key_count * _BITS_PER_KEY // _BITMAP_BITS + 1, _MAX_BITMAPS)
     key_hash = F.xxhash64(F.col(on).cast("string"))
     place = {
         "_bitmap": F.pmod(F.shiftright(key_hash, 32), F.lit(bitmaps)),

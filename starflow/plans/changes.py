@@ -97,7 +97,7 @@ def plan_changes(batch: Batch, target: Target, by_row: bool = False) -> Star:
     facts = current_sales(with_fact_keys(batch.rows, dimensions), *FACT_VALUES).drop("versions")
     if target.applied is not None:
         facts = facts.join(target.applied, FACTS.natural_key, "left").where(~is_superseded(by_row))
-    candidates, _ = split_by_keys(stored[FACTS], batch.rows, FACTS.natural_key)
+    candidates, _ = split_by_keys(stored[FACTS], batch.rows, FACTS.natural_key, batch.row_count)
     target = replace(target, tables={FACTS: candidates})
     changes = {**added, FACTS: match_facts(facts, target, "first_arrival")}
     # Each key was grouped into one row, and one without a member is null, so cells tell it all.

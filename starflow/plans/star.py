@@ -1,7 +1,7 @@
 """Dimensional modelling: clean rows become five dimensions and a fact batch."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 from itertools import zip_longest
@@ -69,12 +69,14 @@ class Batch:
 
     With ``split_by`` it is several independent batches, modelled in the same passes over the data.
     If rows were set aside, ``before_quarantine`` is the batch of them all, for the backup.
+    A known ``row_count`` spares the load a pass over the rows.
     """
 
     rows: DataFrame
     members: DataFrame
     split_by: tuple[str, ...] = ()
     before_quarantine: "Batch | None" = None
+    row_count: int | None = None
 
     @property
     def months(self) -> list[str]:
@@ -187,11 +189,15 @@ def unite_deliveries(batches: Batch, but: Iterable[date] = ()) -> Batch:
 def split_off_latest_delivery(batch: Batch) -> tuple[Batch, Batch]:
     """The batch of all earlier deliveries, and that of the latest one.
 
-    A member that any earlier row names has its first row there, so those need no new pass.
+    A member that any earlier row names has its first row there, so those need no new pass. The pass
+    that finds the latest day also counts both batches. One row per delivery is collected.
     """
-    is_latest = F.col("arrival.delivered_on").eqNullSafe(highest(batch.rows, "delivered_on"))
+    deliveries = materialize(batch.rows.groupBy("delivered_on").count())
+    day, counts = highest(deliveries, "delivered_on"), dict(deliveries.collect())
+    is_latest = F.col("arrival.delivered_on").eqNullSafe(day)
+    latest = replace(prepare_batch(batch.rows.where(is_latest)), row_count=counts.pop(day, 0))
     earlier = Batch(batch.rows.where(~is_latest), batch.members.where(~is_latest))
-    return earlier, prepare_batch(batch.rows.where(is_latest))
+    return replace(earlier, row_count=sum(counts.values())), latest
 
 
 def with_fact_keys(sales: DataFrame, dimensions: Star, split_by: Sequence[str] = ()) -> DataFrame:

@@ -22,12 +22,12 @@ from functools import reduce
 from operator import and_
 from posixpath import split
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.functions.keys import key_month
 from starflow.model import FACTS, TABLES, Star, Table
-from starflow.operators.frames import empty_frame, union_all
+from starflow.operators.frames import empty_frame, sum_where, union_all
 from starflow.operators.joins import split_by_keys
 from starflow.runtime import files
 from starflow.runtime.parallel import for_each
@@ -60,14 +60,24 @@ def _with_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn(_MONTH, key_month(F.col(FACTS.natural_key)))
 
 
-def _gather_months(facts: DataFrame, count: int, *strays: DataFrame) -> DataFrame:
-    """Partition ``count`` facts for writing. Only thin months and ``strays`` are shuffled."""
-    facts, thick = _with_month(facts), []
-    if count >= _OWN_FILE_ROWS:
-        shares = facts.withColumn("task", F.spark_partition_id()).groupBy(_MONTH, "task").count()
-        means = shares.groupBy(_MONTH).avg("count").collect()
-        thick = [month for month, rows in means if rows >= _OWN_FILE_ROWS]
-    stays = F.col(_MONTH).isin(thick) if thick else F.lit(False)
+def _shares(facts: DataFrame, *totals: Column) -> DataFrame:
+    """The rows, and any other ``totals``, that each task has of each month and stored file."""
+    placed = _with_month(facts).withColumn("task", F.spark_partition_id())
+    return placed.groupBy(_MONTH, FILE, "task").agg(F.count("*").alias("rows"), *totals)
+
+
+def _month_totals(shares: DataFrame, *totals: Column) -> list[Row]:
+    """Per month, its stored files, whether its tasks can fill files alone, and other ``totals``."""
+    is_thick = F.sum("rows") / F.size(F.collect_set("task")) >= _OWN_FILE_ROWS
+    stored_in = F.collect_set(FILE).alias("files")
+    return shares.groupBy(_MONTH).agg(stored_in, is_thick.alias("is_thick"), *totals).collect()
+
+
+def _gather_months(facts: DataFrame, months: list[Row], *strays: DataFrame) -> DataFrame:
+    """Partition the facts of ``months`` to write. Only thin months and ``strays`` are shuffled."""
+    facts, thick = _with_month(facts), [month[_MONTH] for month in months if month.is_thick]
+    # If all months are alike, a constant lets Spark drop one of the two scans.
+    stays = F.col(_MONTH).isin(thick) if 0 < len(thick) < len(months) else F.lit(bool(thick))
     # Rebalancing gathers a month into few files, yet splits a large one over many tasks.
     moved = union_all([facts.where(~stays), *map(_with_month, strays)]).hint("rebalance", _MONTH)
     return moved.unionByName(facts.where(stays))
@@ -213,27 +223,30 @@ class Draft(Snapshot):
 
         It is null for a new fact, and otherwise as ``located_facts`` gave it. Only those files are
         rewritten, and the other facts of large ones mostly bypass the join that drops the changed
-        ones. One row per file is collected.
+        ones. One pass counts all that the write needs, and collects the names of those files.
         """
-        totals = changed.groupBy(FILE).agg(F.max(FACTS.key), F.count("*")).collect()
-        if not totals:
+        months = _month_totals(
+            _shares(changed, F.max(FACTS.key).alias("last_id")),
+            F.max("last_id").alias("last_id"),
+            sum_where(F.isnotnull(FILE), F.col("rows")).alias("updates"),
+        )
+        if not months:
             return
-        paths, last_ids, counts = zip(*totals)
         crowded = set(self._crowded_files(FACTS.name))
-        replaced = {*paths, *crowded} - {None}
+        replaced = crowded.union(*(month.files for month in months))
         sizes = self._live_files(FACTS.name, replaced)
         large = {path for path in replaced - crowded if sizes[path] >= _OWN_FILE_BYTES}
 
         updated = changed.where(F.isnotnull(FILE))
         suspects = untouched = self.read_paths(FACTS.name, ())
         if large:
-            stored = self.read_paths(FACTS.name, large)
-            suspects, untouched = split_by_keys(stored, updated, FACTS.key)
+            stored, updates = self.read_paths(FACTS.name, large), sum(m.updates for m in months)
+            suspects, untouched = split_by_keys(stored, updated, FACTS.key, updates)
         suspects = suspects.unionByName(self.read_paths(FACTS.name, replaced - large))
         kept = suspects.join(updated, FACTS.key, "left_anti")
-        rows = _gather_months(self._conform(FACTS.name, changed), sum(counts), kept)
+        rows = _gather_months(self._conform(FACTS.name, changed), months, kept)
         self.exchange(FACTS.name, replaced, rows.unionByName(_with_month(untouched)))
-        self.last_fact_id = max({self.last_fact_id, *last_ids} - {None})
+        self.last_fact_id = max({self.last_fact_id, *(month.last_id for month in months)} - {None})
 
     def update(self, facts: DataFrame, values: Mapping[str, Column]) -> None:
         """Set columns other than the keys, from stored rows that hold every fact of their ``FILE``.
@@ -244,7 +257,7 @@ class Draft(Snapshot):
         totals = facts.groupBy(FILE).agg(F.count("*"), F.bool_and(is_same).alias("is_same"))
         if counts := dict(totals.where("NOT is_same").drop("is_same").collect()):
             rows = facts.where(F.col(FILE).isin(list(counts))).withColumns(dict(values))
-            rows = _gather_months(self._conform(FACTS.name, rows), sum(counts.values()))
+            rows = _gather_months(self._conform(FACTS.name, rows), _month_totals(_shares(rows)))
             self.exchange(FACTS.name, set(counts), rows)
 
     def exchange(

@@ -152,6 +152,11 @@ def shuffled_rows(spark, action):
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
+def read_rows(spark, action):
+    """Run ``action``, and count the rows that its stages read from tables."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 def scratch_tables(spark):
     """The intermediate tables and checkpoints that are in the session's shared folder now."""
     shared = Path(spark.conf.get("spark.checkpoint.dir"))

@@ -1,5 +1,7 @@
 """How much data the warehouse's jobs move and hold. All sales are made up for the tests."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,12 +9,13 @@ from starflow.model import DISTRIBUTORS, FACTS, PLACEHOLDERS, PRODUCTS, RESELLER
 from starflow.operators.joins import attach, split_by_keys
 from starflow.plans.cleaning import clean_rows
 from starflow.plans.enrichment import fill_master_ids, fill_partner_ids
-from starflow.plans.load import load_feeds
-from starflow.plans.star import find_members
+from starflow.plans.load import load_batch, load_feeds
+from starflow.plans.star import find_members, prepare_batch, split_off_latest_delivery
 from starflow.plans.upkeep import compact
 from starflow.quality.warehouse import undone_rows
+from starflow.runtime.scratch import materialize
 from starflow.sinks.warehouse import FILE, Warehouse
-from tests.support import SCHEMAS, frame, raw_rows, rows_of, shuffled_rows, stages_of
+from tests.support import SCHEMAS, frame, raw_rows, read_rows, rows_of, shuffled_rows, stages_of
 
 STORED = 100_000
 
@@ -72,6 +75,42 @@ def test_a_small_load_shuffles_few_of_the_stored_facts(wide_spark, warehouse):
     assert inserted[:2] == (STORED + 1, "ALFA_1001_P1_20251002_10")
 
 
+@pytest.mark.parametrize("undated, passes", [(0, 2), (3, 3)])
+def test_an_upsert_counts_its_facts_in_one_pass(wide_spark, tmp_path, undated, passes):
+    thin = facts(wide_spark, 0, undated).withColumn(FACTS.natural_key, F.lit(None).cast("string"))
+    rows = materialize(as_new(facts(wide_spark).union(thin).union(thin)))
+    draft = Warehouse(wide_spark, str(tmp_path)).begin()
+
+    assert read_rows(wide_spark, lambda: draft.upsert(rows)) <= passes * rows.count()
+
+    assert rows_of(draft.commit().read(FACTS.name)) == rows_of(rows.drop(FILE))
+    assert draft.last_fact_id == STORED
+
+
+def test_loads_of_split_deliveries_count_no_keys_again(wide_spark, warehouse, monkeypatch):
+    update = {"invoice_number": facts(wide_spark).first().invoice_number, "projeto": "Z"}
+    raw = raw_rows(wide_spark, {}, {**update, "delivered_on": date(2025, 10, 13)})
+    parts = split_off_latest_delivery(prepare_batch(materialize(clean_rows(raw))))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(raw), "count", lambda _: pytest.fail("A table was read to count it"))
+        for part in parts:
+            load_batch(part, warehouse)
+
+    projects = warehouse.snapshot().read(FACTS.name).groupBy("projeto").count()
+    assert rows_of(projects) == [(None, STORED), ("Z", 1)]
+
+
+@pytest.mark.parametrize(
+    "days, counts", [([6, 13, 13, None], [2, 2]), ([None], [0, 1]), ([], [0, 0])]
+)
+def test_split_deliveries_know_their_rows_with_null_days_and_repeated_ids(spark, days, counts):
+    lines = ({"delivered_on": day and date(2025, 10, day), "row_id": 1} for day in days)
+    rows = materialize(clean_rows(raw_rows(spark, *lines)))
+    parts = split_off_latest_delivery(prepare_batch(rows))
+    assert [part.rows.count() for part in parts] == [part.row_count for part in parts] == counts
+
+
 @pytest.mark.parametrize("bitmaps", [1, 100])
 def test_a_key_filter_loses_no_match_even_when_it_is_full(wide_spark, monkeypatch, bitmaps):
     monkeypatch.setattr("starflow.operators.joins._MAX_BITMAPS", bitmaps)
