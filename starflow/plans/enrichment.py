@@ -13,7 +13,7 @@ from starflow.model import DISTRIBUTORS, FACTS, PRODUCTS, RESELLERS
 from starflow.operators.joins import attach, lookup
 from starflow.plans.star import with_attributes
 from starflow.runtime.scratch import materialize
-from starflow.sinks.warehouse import Draft, Snapshot, Warehouse, months_of
+from starflow.sinks.warehouse import MONTH, Draft, Snapshot, Warehouse, months_of
 
 
 def fill_partner_ids(sales: DataFrame, warehouse: Warehouse) -> Snapshot:
@@ -25,10 +25,10 @@ def fill_partner_ids(sales: DataFrame, warehouse: Warehouse) -> Snapshot:
     resellers = draft.read(RESELLERS.name).select("cnpj_revenda", "drevenda_key")
     ids = lookup(_with_distributor_key(sales, draft), resellers, ["cnpj_revenda"])
     # Facts that meet their sales month by month can be written without another shuffle.
-    month = key_month(F.col("chave_negocio")).alias("month")
+    month = key_month(F.col("chave_negocio")).alias(MONTH)
     facts = draft.located_facts(months_of(sales)).select("*", month)
     ids = ids.select(month, "chave_negocio", "drevenda_key", "ddist_key")
-    matched = materialize(attach(facts, ["month", "chave_negocio"], ids), dense=True)
+    matched = materialize(attach(facts, [MONTH, "chave_negocio"], ids), dense=True)
     return _fill(draft, matched, id_revenda="drevenda_key", id_dist="ddist_key")
 
 

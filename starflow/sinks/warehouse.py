@@ -22,7 +22,7 @@ from functools import reduce
 from operator import and_
 from posixpath import split
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starflow.functions.keys import key_month
@@ -35,6 +35,9 @@ from starflow.runtime.parallel import for_each
 # The column that says which file holds a stored fact.
 FILE = "stored_in"
 
+# The column, and folder name, for the month in a fact's business key.
+MONTH = "key_month"
+
 # A table or month that lies in this many folders has its small files merged by its next load.
 MAX_APPENDS = 32
 SMALL_FILE_BYTES = 2**24
@@ -44,7 +47,6 @@ SMALL_FILE_BYTES = 2**24
 _OWN_FILE_ROWS = 2**14
 _OWN_FILE_BYTES = 2**18
 
-_MONTH = "key_month"
 _PARALLEL_WRITES = 32
 
 
@@ -55,37 +57,37 @@ def months_of(rows: DataFrame) -> list[str]:
 
 
 def _with_month(facts: DataFrame) -> DataFrame:
-    if _MONTH in facts.columns:
+    if MONTH in facts.columns:
         return facts
-    return facts.withColumn(_MONTH, key_month(F.col(FACTS.natural_key)))
+    return facts.withColumn(MONTH, key_month(F.col(FACTS.natural_key)))
 
 
 def _shares(facts: DataFrame, *totals: Column) -> DataFrame:
     """The rows, and any other ``totals``, that each task has of each month and stored file."""
     placed = _with_month(facts).withColumn("task", F.spark_partition_id())
-    return placed.groupBy(_MONTH, FILE, "task").agg(F.count("*").alias("rows"), *totals)
+    return placed.groupBy(MONTH, FILE, "task").agg(F.count("*").alias("rows"), *totals)
 
 
 def _month_totals(shares: DataFrame, *totals: Column) -> list[Row]:
     """Per month, its stored files, whether its tasks can fill files alone, and other ``totals``."""
     is_thick = F.sum("rows") / F.size(F.collect_set("task")) >= _OWN_FILE_ROWS
     stored_in = F.collect_set(FILE).alias("files")
-    return shares.groupBy(_MONTH).agg(stored_in, is_thick.alias("is_thick"), *totals).collect()
+    return shares.groupBy(MONTH).agg(stored_in, is_thick.alias("is_thick"), *totals).collect()
 
 
 def _gather_months(facts: DataFrame, months: list[Row], *strays: DataFrame) -> DataFrame:
     """Partition the facts of ``months`` to write. Only thin months and ``strays`` are shuffled."""
-    facts, thick = _with_month(facts), [month[_MONTH] for month in months if month.is_thick]
+    facts, thin = _with_month(facts), [month[MONTH] for month in months if not month.is_thick]
     # If all months are alike, a constant lets Spark drop one of the two scans.
-    stays = F.col(_MONTH).isin(thick) if 0 < len(thick) < len(months) else F.lit(bool(thick))
+    stays = ~F.col(MONTH).isin(thin) if 0 < len(thin) < len(months) else F.lit(not thin)
     # Rebalancing gathers a month into few files, yet splits a large one over many tasks.
-    moved = union_all([facts.where(~stays), *map(_with_month, strays)]).hint("rebalance", _MONTH)
+    moved = union_all([facts.where(~stays), *map(_with_month, strays)]).hint("rebalance", MONTH)
     return moved.unionByName(facts.where(stays))
 
 
 def _month_of(folder: str) -> str:
     """A fact folder's month. Other tables have only the month ''."""
-    return folder.partition(f"/{_MONTH}=")[2]
+    return folder.partition(f"/{MONTH}=")[2]
 
 
 def _write(name: str, rows: DataFrame | Mapping[str, DataFrame], folder: str) -> None:
@@ -93,7 +95,7 @@ def _write(name: str, rows: DataFrame | Mapping[str, DataFrame], folder: str) ->
         return part.write.mode("append").option("compression", "zstd")
 
     def write_month(month: str) -> None:
-        writer(rows[month]).parquet(f"{folder}/{_MONTH}={month}" if month else folder)
+        writer(rows[month]).parquet(f"{folder}/{MONTH}={month}" if month else folder)
 
     if isinstance(rows, Mapping):
         months = list(rows)
@@ -101,7 +103,7 @@ def _write(name: str, rows: DataFrame | Mapping[str, DataFrame], folder: str) ->
             some = months[start : start + _PARALLEL_WRITES]
             for_each(rows[some[0]].sparkSession, some, write_month)
     elif name == FACTS.name:
-        writer(_with_month(rows)).partitionBy(_MONTH).parquet(folder)
+        writer(_with_month(rows)).partitionBy(MONTH).parquet(folder)
     else:
         writer(rows).parquet(folder)
 
@@ -251,14 +253,18 @@ class Draft(Snapshot):
     def update(self, facts: DataFrame, values: Mapping[str, Column]) -> None:
         """Set columns other than the keys, from stored rows that hold every fact of their ``FILE``.
 
-        It takes no join. Only the files in which a value changes are rewritten.
+        It takes no join. Only the files in which a value changes are rewritten. If the rows are
+        stored with their ``MONTH`` and in its order, the write skips to the months that it needs.
         """
         is_same = reduce(and_, (value.eqNullSafe(F.col(name)) for name, value in values.items()))
-        totals = facts.groupBy(FILE).agg(F.count("*"), F.bool_and(is_same).alias("is_same"))
-        if counts := dict(totals.where("NOT is_same").drop("is_same").collect()):
-            rows = facts.where(F.col(FILE).isin(list(counts))).withColumns(dict(values))
-            rows = _gather_months(self._conform(FACTS.name, rows), _month_totals(_shares(rows)))
-            self.exchange(FACTS.name, set(counts), rows)
+        shares = _shares(facts, F.bool_and(is_same).alias("is_same")).withColumn(
+            "is_file_same", F.bool_and("is_same").over(Window.partitionBy(FILE))
+        )
+        if months := _month_totals(shares.where("NOT is_file_same")):
+            paths = {path for month in months for path in month.files}
+            rows = _with_month(facts).where(F.col(FILE).isin(paths)).withColumns(dict(values))
+            rows = _gather_months(self._conform(FACTS.name, rows, MONTH), months)
+            self.exchange(FACTS.name, paths, rows)
 
     def exchange(
         self, name: str, old_files: Collection[str], rows: DataFrame | Mapping[str, DataFrame]
@@ -276,7 +282,7 @@ class Draft(Snapshot):
         written = [new.path.removeprefix(f"{warehouse.root}/")]
         _write(name, rows, new.path)
         if name == FACTS.name:
-            written = warehouse.subfolders(written[0], f"{_MONTH}=.+")
+            written = warehouse.subfolders(written[0], f"{MONTH}=.+")
 
         for folder, file in map(split, sorted(old_files)):
             folders[folder] = [*folders[folder], file]
@@ -320,9 +326,10 @@ class Draft(Snapshot):
         sizes = self.file_sizes(name, crowded)
         return [path for path, size in sizes.items() if size < SMALL_FILE_BYTES]
 
-    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
+    def _conform(self, name: str, rows: DataFrame, *others: str) -> DataFrame:
         columns = self.columns.setdefault(name, dict(rows.dtypes))
-        return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in columns.items()))
+        typed = (f"CAST({c} AS {kind}) AS {c}" for c, kind in columns.items())
+        return rows.selectExpr(*typed, *others)
 
 
 @dataclass(frozen=True)
@@ -405,5 +412,5 @@ class Warehouse:
         return {
             folder: int(split(attempt)[1][:8])
             for attempt in self.subfolders(name, r"\d{8}-.+")
-            for folder in self.subfolders(attempt, f"{_MONTH}=.+") or [attempt]
+            for folder in self.subfolders(attempt, f"{MONTH}=.+") or [attempt]
         }

@@ -167,6 +167,42 @@ def test_filling_partner_ids_shuffles_the_facts_once(wide_spark, warehouse):
     assert rows_of(ids) == [(0, 0, STORED - 10), (7, 8, 10)]
 
 
+def test_filling_partner_ids_reads_the_matched_facts_twice(wide_spark, warehouse):
+    undated = facts(wide_spark, 0, 1).withColumn(FACTS.natural_key, F.lit("undated"))
+    with warehouse.begin() as draft:
+        draft.upsert(as_new(undated))
+        draft.append(DISTRIBUTORS.name, frame(wide_spark, [(8, "ALFA")], DISTRIBUTORS.schema))
+        draft.commit()
+    partners = ["'22' AS cnpj_revenda", "'ALFA' AS distributor"]
+    sales = facts(wide_spark, 0, 10).union(undated).selectExpr("chave_negocio", *partners)
+
+    # The range shuffle before them reads the stored facts twice as well.
+    assert read_rows(wide_spark, lambda: fill_partner_ids(sales, warehouse)) < 4.5 * STORED
+
+    ids = warehouse.snapshot().read(FACTS.name).groupBy("id_dist").count()
+    assert rows_of(ids) == [(0, STORED - 10), (8, 11)]
+
+
+def test_filling_partner_ids_keeps_null_keys_repeated_ids_and_unchanged_files(spark, tmp_path):
+    sold, other = facts(spark, 0, 1), facts(spark, 2, 3)
+    keyless = sold.withColumn(FACTS.natural_key, F.lit(None).cast("string"))
+    warehouse = Warehouse(spark, str(tmp_path))
+    unchanged = warehouse.import_tables({FACTS: other}).read(FACTS.name).inputFiles()
+    with warehouse.begin() as draft:
+        draft.upsert(as_new(sold.union(sold).union(keyless)))
+        draft.append(DISTRIBUTORS.name, frame(spark, [(8, "ALFA")], DISTRIBUTORS.schema))
+        draft.commit()
+    partners = ["STRING(NULL) AS cnpj_revenda", "'ALFA' AS distributor"]
+    sales = sold.union(keyless).selectExpr("chave_negocio", *partners)
+
+    filled = fill_partner_ids(sales, warehouse)
+
+    ids = filled.read(FACTS.name).select("fato_id", "id_revenda", "id_dist")
+    assert rows_of(ids) == [(1, 0, 0), (1, 0, 8), (1, 0, 8), (3, 0, 0)]
+    assert set(unchanged) < set(ids.inputFiles())
+    assert fill_partner_ids(sales, warehouse).folders == filled.folders
+
+
 def test_products_and_resellers_are_found_in_one_shuffle(wide_spark):
     lines = ({"pn": f"P{n}", "tier2_partnercode": str(n)} for n in range(1, 1001))
     members = find_members(clean_rows(raw_rows(wide_spark, *lines)))
